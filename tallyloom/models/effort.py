@@ -1,0 +1,30 @@
+"""How much computing the forest studies may use. Effort never changes which rows are used."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from tallyloom.models.elimination import EliminationSettings
+from tallyloom.models.forest import ForestSettings
+from tallyloom.models.tuning import settings_grid
+
+
+@dataclass(frozen=True)
+class ForestEffort:
+    """The settings of a single forest, of feature elimination and of the tuning grid."""
+
+    forest: ForestSettings
+    elimination: EliminationSettings
+    grid: Sequence[ForestSettings]
+
+
+# A hundred fully grown trees everywhere, and elimination of one feature at a time.
+THOROUGH = ForestEffort(ForestSettings(), EliminationSettings(), settings_grid(ForestSettings()))
+
+# The same folds and grid with smaller forests, and elimination of half the features at a time.
+QUICK = ForestEffort(
+    forest=ForestSettings(trees=50, max_depth=8),
+    elimination=EliminationSettings(ForestSettings(trees=20, max_depth=5), drop_share=0.5),
+    grid=settings_grid(ForestSettings(trees=5)),
+)
+
+EFFORTS = {"thorough": THOROUGH, "quick": QUICK}
