@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyloom.operators.images import Backbone, embed_images
 from tallyloom.plans.partitioning import spread
 from tallyloom.scans.manifest import IMAGE_ROOT, KEY, labeled_manifest
+from tallyloom.scans.tree import ImageTree
+from tallyloom.sources.image_files import arriving_files
 from tallyloom.streaming.appended_table import AppendedTable
 
 
@@ -20,6 +22,17 @@ def follow_embeddings(
     return AppendedTable(files.sparkSession, store_uri).follow(embed_images(entries, backbone), interval)
 
 
+def follow_class_folders(
+    spark: SparkSession, image_root: str, backbone: Backbone, store_uri: str, interval: str | None = None
+) -> StreamingQuery:
+    """:func:`follow_embeddings` for the files that land in a folder tree.
+
+    Hidden files are left alone, so an upload can be written under a hidden name and then renamed.
+    """
+    root = ImageTree.at(spark, image_root).name
+    return follow_embeddings(arriving_files(spark, image_root), backbone, store_uri, interval, root)
+
+
 def stored_embeddings(spark: SparkSession, store_uri: str) -> DataFrame:
     """``file_path``, ``label`` and ``embedding`` of all scans so far."""
     return AppendedTable(spark, store_uri).read().where("embedding IS NOT NULL")

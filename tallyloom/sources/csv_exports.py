@@ -136,7 +136,7 @@ def infer_types(lines: DataFrame, names: Sequence[str], missing_tokens: Sequence
         .selectExpr(
             "column_position",
             f"array({literal_list(names)})[column_position] AS column_name",
-            f"coalesce(array({literal_list(_INFERRED_TYPES)})[width], 'double') AS inferred_type",
+            f"coalesce(get(array({literal_list(_INFERRED_TYPES)}), width), 'double') AS inferred_type",
             "missing_count",
         )
     )

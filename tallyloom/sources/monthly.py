@@ -4,7 +4,7 @@ One scan over all the files fails as soon as a column is an integer in one month
 another. So each file is read with its own schema, and the months are united by column name.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -35,8 +35,8 @@ def scan_monthly_parquet(
 ) -> DataFrame:
     """Unite the files ``<source>/<pattern>`` into one table, with each row's month in ``file_month``.
 
-    ``pattern`` is a format string with the field ``month``. Columns named in ``types`` get that
-    spelling and type. Every footer is read before this returns, so a job stops before it writes.
+    ``pattern`` is a format string with the field ``month``. The columns in ``types`` must be there, and
+    get that spelling and type. Every footer is read before this returns, so a job stops before it writes.
     """
     if not months or len(set(months)) != len(months):
         raise ValueError(f"Expected one or more distinct months, got {list(months)}")
@@ -45,14 +45,18 @@ def scan_monthly_parquet(
         path = storage.join(source, pattern.format(month=month))
         try:
             rows = spark.read.option("ignoreCorruptFiles", False).parquet(path)
-            return cast_columns(rows, types).withColumn("file_month", F.lit(month))
         except (PySparkException, Py4JJavaError) as error:
             raise MonthlyFileError(month, f"{path} is missing or unreadable") from error
+        _require_columns(month, rows, types)
+        return cast_columns(rows, types).withColumn("file_month", F.lit(month))
 
     tables = map_concurrently(spark, read_month, months)
-    columns = [{name.lower() for name in table.columns} for table in tables]
-    expected = set.union(*columns)
-    for month, present in zip(months, columns):
-        if lacking := expected - present:
-            raise MonthlyFileError(month, f"its file lacks the columns {sorted(lacking)}")
+    all_columns = {name for table in tables for name in table.columns}
+    for month, table in zip(months, tables):
+        _require_columns(month, table, all_columns)
     return union_by_name(tables)
+
+
+def _require_columns(month: int, rows: DataFrame, names: Iterable[str]) -> None:
+    if lacking := {name.lower() for name in names} - {name.lower() for name in rows.columns}:
+        raise MonthlyFileError(month, f"its file lacks the columns {sorted(lacking)}")

@@ -23,7 +23,8 @@ def write_csv_report(report: DataFrame, output_uri: str, name: str) -> DataFrame
     path = _own_folder(output_uri, name)
     dialect = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     report.write.mode("overwrite").csv(path, **dialect)
-    return report.sparkSession.read.csv(path, schema=report.schema, multiLine=True, **dialect)
+    # Unless null has a token of its own, the reader takes quoted empty text for null as well.
+    return report.sparkSession.read.csv(path, schema=report.schema, multiLine=True, nullValue="\0", **dialect)
 
 
 def write_csv_reports(reports: Mapping[str, DataFrame], output_uri: str) -> dict[str, DataFrame]:

@@ -51,10 +51,15 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Load a document stored by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one file, such as a model."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.open(location)
     try:
-        return json.loads(stream.readAllBytes())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
