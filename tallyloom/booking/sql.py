@@ -78,14 +78,18 @@ WHERE value IS NOT NULL
 GROUP BY column_name, value
 """
 
+_INDICATORS = " || ".join(
+    f"[(level IS NOT DISTINCT FROM {name})::INT FOR level IN {name}_levels]" for name in FEATURE_COLUMNS.categories
+)
+_LEVELS = ", ".join(
+    f"(SELECT list_sort(list_distinct(list({name}))) FROM hotel_searches) AS {name}_levels"
+    for name in FEATURE_COLUMNS.categories
+)
+_HOT_NAMES = ", ".join(f"'{name}_' || {name}" for name in FEATURE_COLUMNS.categories)
+
 ONE_HOT_ENCODING = f"""
-WITH cells AS ({_cells(FEATURE_COLUMNS.categories, "INT")}),
-vocabulary AS (SELECT column_no, list_sort(list_distinct(list(value))) AS levels FROM cells GROUP BY column_no)
-SELECT row_id,
-       flatten(list([coalesce(level = value, false)::INT FOR level IN levels] ORDER BY column_no)) AS indicators,
-       coalesce(string_agg(column_name || '_' || value, ',' ORDER BY column_no), '') AS hot_names
-FROM cells JOIN vocabulary USING (column_no)
-GROUP BY row_id
+SELECT row_id, {_INDICATORS} AS indicators, concat_ws(',', {_HOT_NAMES}) AS hot_names
+FROM (SELECT *, {_LEVELS} FROM hotel_searches)
 """
 
 SELECTED_FEATURE_VALUES = f"""

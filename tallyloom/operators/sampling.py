@@ -50,7 +50,7 @@ def assign_parts(
         found = cutoffs.first()
         marked = rows.withColumn("_cutoffs", F.lit(found.cutoffs if found else []).cast("array<bigint>"))
     else:
-        marked = Lookup.measure(cutoffs).attach(rows, stratum, "stratum", {"cutoffs": "_cutoffs"})
+        marked = Lookup.measure(cutoffs).attach(rows, stratum, "stratum", {"cutoffs": "_cutoffs"}, match_null=True)
     passed = F.array_size(F.filter("_cutoffs", lambda cutoff: draws >= cutoff))
     return marked.withColumn(name, F.coalesce(passed, F.lit(0))).drop("_cutoffs")
 

@@ -39,22 +39,24 @@ class Lookup:
         """The table, marked for broadcast if it is small."""
         return F.broadcast(self.table) if self.is_small else self.table
 
-    def attach(self, rows: DataFrame, row_key: Column, key: str, values: Mapping[str, str]) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, row_key: Column, key: str, values: Mapping[str, str], match_null: bool = False
+    ) -> DataFrame:
         """Add columns of the entry whose ``key`` equals ``row_key``, or nulls if there is none.
 
-        ``values`` maps the columns wanted to their new names. Keys are unique, and a null key matches
-        a null. The lookup's ``row_count`` column tells how common each key is, which decides how a
-        lookup too large to broadcast is joined.
+        ``values`` maps the columns wanted to their new names. Keys are unique. The lookup's
+        ``row_count`` column tells how common each key is, which decides how a large lookup is joined.
         """
         wanted = [f"{quoted(column)} AS {quoted(name)}" for column, name in values.items()]
+        is_match = row_key.eqNullSafe(F.col("_key")) if match_null else row_key == F.col("_key")
         if self.is_small:
             entries = self.table.selectExpr(f"{quoted(key)} AS _key", *wanted)
-            return rows.join(F.broadcast(entries), row_key.eqNullSafe(F.col("_key")), "left").drop("_key")
-        entry = f"struct({', '.join(wanted)}) AS _entry"
-        return _attach_large(rows, row_key, self.table.selectExpr(f"{quoted(key)} AS _key", "row_count", entry))
+            return rows.join(F.broadcast(entries), is_match, "left").drop("_key")
+        entries = self.table.selectExpr(f"{quoted(key)} AS _key", "row_count", f"struct({', '.join(wanted)}) AS _entry")
+        return _attach_large(rows, row_key, entries, is_match)
 
 
-def _attach_large(rows: DataFrame, row_key: Column, entries: DataFrame) -> DataFrame:
+def _attach_large(rows: DataFrame, row_key: Column, entries: DataFrame, is_match: Column) -> DataFrame:
     """Broadcast the hot keys and shuffle the long tail.
 
     Fewer than ``MAX_HOT_KEYS`` keys can each hold more than that fraction of all rows, which bounds
@@ -63,15 +65,18 @@ def _attach_large(rows: DataFrame, row_key: Column, entries: DataFrame) -> DataF
     """
     total = entries.agg(F.sum("row_count")).first()[0] or 0
     is_hot = (F.col("row_count") > total / MAX_HOT_KEYS) | F.isnull("_key")
-    hot = entries.where(is_hot).selectExpr("_key AS _hot_key", "_entry AS _hot_entry")
-    tail = entries.where(~is_hot).selectExpr("_key", "_entry", "xxhash64(string(_key)) AS _route")
+    hot = entries.where(is_hot).select("_key", "_entry")
+    tail = entries.where(~is_hot).selectExpr("_key AS _tail_key", "_entry AS _tail_entry")
 
-    is_settled = F.isnotnull("_hot_entry") | row_key.isNull()
-    scattered = F.xxhash64(*map(quoted, rows.columns))
-    route = F.when(is_settled, scattered).otherwise(F.xxhash64(row_key.cast("string")))
+    def route(key: Column) -> Column:
+        return F.xxhash64(key.cast(tail.schema["_tail_key"].dataType))
+
+    is_settled = F.isnotnull("_entry") | row_key.isNull()
+    row_route = F.when(is_settled, F.xxhash64(*map(quoted, rows.columns))).otherwise(route(row_key))
+    tail_key = F.col("_tail_key")
     return (
-        rows.join(F.broadcast(hot), row_key.eqNullSafe(F.col("_hot_key")), "left")
-        .join(tail, (route == F.col("_route")) & (row_key == F.col("_key")), "left")
-        .withColumn("_entry", F.coalesce("_hot_entry", "_entry"))
+        rows.join(F.broadcast(hot), is_match, "left")
+        .join(tail, (row_route == route(tail_key)) & (row_key == tail_key), "left")
+        .withColumn("_entry", F.coalesce("_entry", "_tail_entry"))
         .select(*map(quoted, rows.columns), "_entry.*")
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
 from tallyloom.functions.sql_text import literal, literal_list, quoted
+from tallyloom.plans.concurrency import run_concurrently
 from tallyloom.plans.scratch import materialize
 from tallyloom.sources.outputs import write_csv_report, write_table
 
@@ -101,15 +102,14 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, field_order: Sequence[str]
     A line is rejected if its quoting is broken, if it has the wrong number of fields, or if a number
     field is neither a missing-value token nor a plain number that fits its type. Text is never trimmed.
     """
-    values = {name: f"get(_fields, {index})" for index, name in enumerate(field_order or layout.columns)}
-    bad_numbers = " ".join(
-        f"WHEN NOT {_fits(values[name], sql_type)} THEN {literal(f'{name} is no {sql_type}')}"
-        for name, sql_type in layout.columns.items()
-        if sql_type != "string"
-    )
+    positions = {name: position for position, name in enumerate(field_order or layout.columns)}
     reason = f"""CASE WHEN _fields IS NULL THEN 'broken quoting'
-                      WHEN size(_fields) != {len(values)} THEN 'wrong number of fields' {bad_numbers} END"""
-    typed = [f"try_cast({values[name]} AS {kind}) AS {quoted(name)}" for name, kind in layout.columns.items()]
+                      WHEN size(_fields) != {len(positions)} THEN 'wrong number of fields'
+                      ELSE {_first_misfit(layout.columns, positions)} END"""
+    typed = [
+        f"try_cast(get(_fields, {positions[name]}) AS {sql_type}) AS {quoted(name)}"
+        for name, sql_type in layout.columns.items()
+    ]
     judged = _split_fields(lines, layout.missing_tokens).selectExpr("*", _computed_once(reason, "reason"))
     rejection = "IF(reason IS NULL, NULL, struct(file_name, line_text, reason)) AS _rejection"
     return ParsedLines(judged.selectExpr(*typed, rejection))
@@ -162,9 +162,13 @@ def scan_csv_inferred(
 
 def load_export(spark: SparkSession, data_source: str, output_uri: str, layout: CsvLayout) -> DataFrame:
     """Load an export into the Parquet table ``<output_uri>/rows``, with ``rejected_lines`` beside it."""
-    export = scan_csv_null_tokens(spark, data_source, layout).stored()
-    write_csv_report(export.rejected, output_uri, "rejected_lines")
-    return write_table(export.accepted, output_uri, "rows")
+    export = scan_csv_null_tokens(spark, data_source, layout)
+    rows, _ = run_concurrently(
+        spark,
+        lambda: write_table(export.accepted, output_uri, "rows"),
+        lambda: write_csv_report(export.rejected, output_uri, "rejected_lines"),
+    )
+    return rows
 
 
 def _split_fields(lines: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
@@ -183,6 +187,25 @@ def _computed_once(expression: str, name: str) -> str:
     return f"explode(array({expression})) AS {name}"
 
 
+def _first_misfit(columns: Mapping[str, str], positions: Mapping[str, int]) -> str:
+    """SQL that names the first column whose field does not fit its type, or is null if all do.
+
+    It loops over the columns. A branch for each would generate a method too long for the JVM to compile.
+    """
+    checked = {name: sql_type for name, sql_type in columns.items() if sql_type != "string"}
+    if not checked:
+        return "NULL"
+    checks = ", ".join(
+        f"struct({positions[name]} AS place, '{sql_type}' AS kind, {literal(f'{name} is no {sql_type}')} AS problem)"
+        for name, sql_type in checked.items()
+    )
+    fits = " ".join(
+        f"WHEN '{sql_type}' THEN {_fits('get(_fields, one.place)', sql_type)}"
+        for sql_type in dict.fromkeys(checked.values())
+    )
+    return f"get(filter(array({checks}), one -> NOT CASE one.kind {fits} END), 0).problem"
+
+
 def _fits(value: str, sql_type: str) -> str:
     """SQL that is true where the text is null or a value of the type."""
     shape = f"{value} RLIKE r'{_NUMBER_SHAPES[sql_type]}' AND " if sql_type in _NUMBER_SHAPES else ""

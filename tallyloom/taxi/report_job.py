@@ -1,12 +1,11 @@
 """From a year of monthly trip files to CSV reports."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.totals import Totals
-from tallyloom.plans.partitioning import cached
+from tallyloom.plans.scratch import materialize
 from tallyloom.sources.outputs import write_csv_reports
 from tallyloom.taxi.reports import REPORTS, Report
 from tallyloom.taxi.trips import ALL_MONTHS, FILE_PATTERN, load_trips, sql_view, with_pickup_hour
@@ -27,7 +26,7 @@ def run_reports(
 ) -> dict[str, DataFrame]:
     """Preview each named report and replace its CSV folder ``<output_uri>/df_<name>``.
 
-    The trips are scanned once, however many reports are wanted, and stay available to SQL as
+    No column is read twice, however many reports are wanted. The trips stay available to SQL as
     ``taxi_trip``. A missing or unreadable month raises ``MonthlyFileError`` before anything is
     written. Returns each report as read back from its folder.
     """
@@ -37,32 +36,40 @@ def run_reports(
     trips = load_trips(spark, data_source, pattern, months)
     sql_view(trips)
 
-    with _computed_together(with_pickup_hour(trips), wanted) as results:
-        files = {each.folder: each.sort(results[each.name]).toDF(*each.header) for each in wanted}
-        for report in wanted:
-            files[report.folder].show(PREVIEW_ROWS, vertical=not report.totals.keys)
-        written = write_csv_reports(files, output_uri)
+    results = _compute_once(with_pickup_hour(trips), wanted)
+    files = {each.folder: each.sort(results[each.name]).toDF(*each.header) for each in wanted}
+    for report in wanted:
+        files[report.folder].show(PREVIEW_ROWS, vertical=not report.totals.keys)
+    written = write_csv_reports(files, output_uri)
     return {each.name: written[each.folder].toDF(*results[each.name].columns) for each in wanted}
 
 
-@contextmanager
-def _computed_together(trips: DataFrame, reports: Sequence[Report]) -> Iterator[dict[str, DataFrame]]:
-    """Cache the sums behind all the reports, so that previews, sorting and writing never rescan the trips."""
-    if len(reports) == 1:
-        with cached(reports[0].totals.compute(trips)) as result:
-            yield {reports[0].name: result}
-        return
+def _compute_once(trips: DataFrame, reports: Sequence[Report]) -> dict[str, DataFrame]:
+    """Store the sums behind the reports, so that previews, sorting and writing never rescan the trips.
 
-    groupings = {
-        report.name: _CODE_COLUMNS if set(report.totals.keys) <= set(_CODE_COLUMNS) else tuple(report.totals.keys)
-        for report in reports
-    }
+    The grouped reports use the same few columns and share one scan. The revenue components use none
+    of those, so they are cheaper to read on their own than to carry through every grouping.
+    """
+    grouped = [report for report in reports if report.totals.keys]
+    results = _from_one_scan(trips, grouped) if len(grouped) > 1 else {}
+    for report in reports:
+        if report.name not in results:
+            results[report.name] = materialize(report.totals.compute(trips), report.name)
+    return results
+
+
+def _from_one_scan(trips: DataFrame, reports: Sequence[Report]) -> dict[str, DataFrame]:
+    groupings = list(dict.fromkeys(map(_grouping, reports)))
     shared = Totals(
-        keys=list(dict.fromkeys(key for grouping in groupings.values() for key in grouping)),
+        keys=[key for grouping in groupings for key in grouping],
         measures=[measure for report in reports for measure in report.totals.measures],
     )
-    with cached(shared.sums_by_each(trips, list(dict.fromkeys(groupings.values())))) as sums:
-        yield {
-            report.name: report.totals.finish(report.totals.merge(shared.of_grouping(sums, groupings[report.name])))
-            for report in reports
-        }
+    sums = materialize(shared.sums_by_each(trips, groupings), "report-sums")
+    return {
+        report.name: report.totals.finish(report.totals.merge(shared.of_grouping(sums, _grouping(report))))
+        for report in reports
+    }
+
+
+def _grouping(report: Report) -> tuple[str, ...]:
+    return _CODE_COLUMNS if set(report.totals.keys) <= set(_CODE_COLUMNS) else tuple(report.totals.keys)
