@@ -65,6 +65,6 @@ def _study_features(labelled: DataFrame, effort: ForestEffort) -> dict[str, Data
     examples = Examples.encode(labelled, KEY, FEATURE_COLUMNS).with_balanced_halves()
     forest = random_forest(examples.training, effort.forest)
     return {
-        "forest_confusion": held_out_confusion(forest.predict(examples.rows)),
+        "forest_confusion": held_out_confusion(forest.predict(examples.vectors())),
         "top_features": top_features(feature_importances(labelled.sparkSession, forest, examples.encoder.names)),
     }

@@ -19,6 +19,7 @@ from tallyloom.scans import job as scan_job
 from tallyloom.scans import streams as scan_streams
 from tallyloom.scans.filters import backbone_from_filters
 from tallyloom.scorecards.binary import BINARY_SCORES, follow_daily_confusion
+from tallyloom.session import SESSION_SETTINGS
 from tallyloom.sources import storage
 from tallyloom.sources.csv_exports import load_export
 from tallyloom.sources.monthly import MonthlyFileError
@@ -200,8 +201,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
 def main(argv: Sequence[str] | None = None) -> None:
     args = parse_arguments(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    builder = SparkSession.builder.appName(f"tallyloom {args.job}").config("spark.ui.enabled", "false")
-    with builder.getOrCreate() as spark:
+    with SparkSession.builder.appName(f"tallyloom {args.job}").config(map=SESSION_SETTINGS).getOrCreate() as spark:
         try:
             args.run(spark, args)
         except MonthlyFileError as error:

@@ -7,7 +7,7 @@ which costs one call into the JVM per expression instead of one per operator.
 import re
 from collections.abc import Iterable
 
-Scalar = str | int | float | bool
+Scalar = str | int | float | bool | None
 
 _PLAIN_TEXT = re.compile(r"[\w .,:/#?<>()\[\]+-]*", re.ASCII)
 
@@ -19,6 +19,8 @@ def quoted(name: str) -> str:
 
 def literal(value: Scalar) -> str:
     """Write a value as SQL. Unusual text is hex-encoded, so data is never read as syntax."""
+    if value is None:
+        return "NULL"
     if isinstance(value, str):
         return f"'{value}'" if _PLAIN_TEXT.fullmatch(value) else f"string(X'{value.encode().hex()}')"
     if isinstance(value, float):

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 from statistics import fmean
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -82,9 +83,9 @@ def recursive_feature_elimination(examples: Examples, settings: EliminationSetti
             is_held_out = F.col("fold_no").eqNullSafe(held_out_fold)
             steps, kept = [], list(range(examples.width))
             for next_size in [*sizes[1:], 0]:
-                narrowed = shards.select_features(kept)
-                forest = Forest.fit(narrowed.where(~is_held_out), settings.forest)
-                held_out_recall = None if held_out_fold is None else _recall(forest, narrowed.rows.where(is_held_out))
+                narrowed = _sliced(shards, kept) if steps else shards
+                forest = Forest.fit(narrowed.where(~is_held_out), len(kept), settings.forest)
+                held_out_recall = None if held_out_fold is None else _recall(forest, narrowed.where(is_held_out))
                 steps.append((kept, held_out_recall))
                 kept = _most_important(kept, forest.importances(), next_size)
             return steps
@@ -95,6 +96,11 @@ def recursive_feature_elimination(examples: Examples, settings: EliminationSetti
     return Elimination(examples.encoder.names, recalls, {len(kept): kept for kept, _ in on_all_rows})
 
 
+def _sliced(vectors: DataFrame, positions: list[int]) -> DataFrame:
+    slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=positions)
+    return slicer.transform(vectors.withColumnRenamed("features", "all_features"))
+
+
 def _recall(forest: Forest, held_out: DataFrame) -> float:
     return forest.predict(held_out.where("label = 1")).agg(recall(F.col("label"), F.col("predicted"))).first()[0]
 

@@ -1,13 +1,12 @@
-"""Encoded and labelled rows to learn from."""
+"""Labelled rows to learn from, with the encoder that turns them into vectors."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from tallyloom.functions.sql_text import literal_list
 from tallyloom.operators.features import FeatureColumns, FeatureEncoder
 from tallyloom.operators.sampling import balanced_halves, train_test_split
 from tallyloom.plans.scratch import materialize
@@ -15,17 +14,24 @@ from tallyloom.plans.scratch import materialize
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a unique ``key``, a 0/1 ``label`` and the array ``features`` that ``encoder`` made."""
+    """Rows with a unique ``key``, a 0/1 ``label`` and the ``sources``, the columns that features come from.
+
+    A category stays one column here. It becomes indicators only in :meth:`vectors`, so the wide form
+    is never shuffled, and is built only for the rows that a model reads.
+    """
 
     rows: DataFrame
     key: str
+    sources: Sequence[str]
     encoder: FeatureEncoder
 
     @classmethod
     def encode(cls, clean: DataFrame, key: str, columns: FeatureColumns) -> Self:
-        """Learn all features from clean rows and store the vectors, which training reads many times."""
+        """Learn all features from clean rows, and store the rows with their shares for the passes that follow."""
         encoder = FeatureEncoder.fit(clean, columns)
-        return cls(materialize(encoder.to_vectors(clean, [key, "label"]), "examples"), key, encoder)
+        sources = [*columns.numbers, *columns.categories, *encoder.shares.output_names.values()]
+        rows = materialize(encoder.shares.transform(clean).select(key, "label", *sources), "examples")
+        return cls(rows, key, sources, encoder)
 
     @property
     def width(self) -> int:
@@ -33,9 +39,16 @@ class Examples:
 
     @property
     def training(self) -> Self:
-        """The examples whose ``split_name`` is 'train'."""
         return self.where("split_name = 'train'")
 
+    @property
+    def held_out(self) -> Self:
+        return self.where("split_name = 'test'")
+
+    def vectors(self) -> DataFrame:
+        """The rows with the ``pyspark.ml`` vector ``features`` in place of the sources."""
+        return self.rows.withColumn("features", array_to_vector(self.encoder.vector())).drop(*self.sources)
+
     def with_test_split(self, test_share: float) -> Self:
         return self.with_rows(train_test_split(self.rows, self.key, test_share))
 
@@ -49,7 +62,5 @@ class Examples:
         return self.with_rows(self.rows.where(condition))
 
     def select_features(self, positions: Sequence[int]) -> Self:
-        """Narrow the vectors, and their encoder, to the features at these positions."""
-        wanted = f"CAST(array({literal_list(positions)}) AS ARRAY<INT>)"
-        narrowed = self.rows.withColumn("features", F.expr(f"transform({wanted}, position -> features[position])"))
-        return type(self)(narrowed, self.key, self.encoder.select_features(positions))
+        """The same rows, with only the features at these positions."""
+        return replace(self, encoder=self.encoder.select_features(positions))

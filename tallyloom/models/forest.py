@@ -1,24 +1,24 @@
 """Random forests for a 0/1 label, on ``pyspark.ml``."""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
-from tallyloom.functions.scores import apply_threshold
+from tallyloom.functions.scores import apply_threshold, rate
 from tallyloom.models.examples import Examples
 from tallyloom.operators.frequencies import balanced_class_weights
 from tallyloom.operators.ranking import top_rows
 from tallyloom.operators.sampling import stratified_folds
-from tallyloom.plans.partitioning import cached, shard_count, shuffled_shards
-from tallyloom.plans.scratch import materialize, scratch_path
+from tallyloom.plans.partitioning import shard_count, shuffled_shards
+from tallyloom.plans.scratch import pinned, scratch_path
 from tallyloom.sources import storage
 from tallyloom.sources.tables import small_table
 
@@ -27,7 +27,8 @@ log = logging.getLogger(__name__)
 UNLIMITED_DEPTH = 0
 DEEPEST_TREE = 30
 
-MIN_SHARD_ROWS = 2_000
+# Every shard sends statistics for every open node, so small shards cost more than they gain.
+MIN_SHARD_ROWS = 8_000
 MAX_SHARD_ROWS = 500_000
 
 # Beyond this depth, remembering each row's node is cheaper than sending the trees to every task.
@@ -39,12 +40,18 @@ _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Bootstrapped Gini trees that try the square root of the number of features at each split."""
+    """Bootstrapped Gini trees that try the square root of the number of features at each split.
+
+    Fully grown trees would grow with the data, and a forest is sent to every task that scores with it.
+    So each leaf must also hold its share of the weight under a budget of ``max_leaves`` for the whole
+    forest. With a hundred trees, the default first matters at some 50,000 training rows.
+    """
 
     trees: int = 100
     max_depth: int = UNLIMITED_DEPTH
     min_split_rows: int = 2
     min_leaf_rows: int = 1
+    max_leaves: int = 10_000_000
     seed: int = DEFAULT_SEED
 
     @property
@@ -52,70 +59,57 @@ class ForestSettings:
         return self.max_depth or DEEPEST_TREE
 
 
-@contextmanager
-def training_shards(examples: Examples, seed: int) -> Iterator[Examples]:
-    """Cache examples in a layout that depends only on their keys.
+def training_shards(examples: Examples, seed: int) -> AbstractContextManager[DataFrame]:
+    """The examples' vectors, pinned in a layout that depends only on their keys.
 
     A tree's bootstrap sample follows the partitioning, so this is what makes a forest repeatable.
     """
     shards = shard_count(examples.rows.count(), MIN_SHARD_ROWS, MAX_SHARD_ROWS)
-    with cached(shuffled_shards(examples.rows, examples.key, shards, seed)) as sharded:
-        yield examples.with_rows(sharded)
+    return pinned(examples.with_rows(shuffled_shards(examples.rows, examples.key, shards, seed)).vectors())
 
 
-def folded_shards(examples: Examples, folds: int, seed: int) -> AbstractContextManager[Examples]:
+def folded_shards(examples: Examples, folds: int, seed: int) -> AbstractContextManager[DataFrame]:
     """:func:`training_shards` for cross-validation, with a stratified ``fold_no`` on every row."""
-    # Dozens of fits follow, and each would otherwise plan the examples' whole lineage again.
-    folded = materialize(stratified_folds(examples.rows, examples.key, "label", folds, seed), "folds")
+    folded = stratified_folds(examples.rows, examples.key, "label", folds, seed)
     return training_shards(examples.with_rows(folded), seed)
 
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest over ``width`` features. Without training rows it has no model and scores 0."""
+    """A fitted forest over vectors of ``width`` features. Without training rows it has no model and scores 0."""
 
     model: RandomForestClassificationModel | None
     width: int
 
     @classmethod
-    def fit(cls, shards: Examples, settings: ForestSettings) -> Self:
+    def fit(cls, shards: DataFrame, width: int, settings: ForestSettings) -> Self:
         """Fit on :func:`training_shards`, weighting rows by their ``class_weight`` if they have one."""
-        rows, width = shards.rows, shards.width
-        if not width or rows.isEmpty():
+        if not width or shards.isEmpty():
             log.warning("There is nothing to train on; the forest will give every row probability 0")
             return cls(None, width)
-        weight = F.col("class_weight") if "class_weight" in rows.columns else F.lit(1.0)
-        instances = rows.select(
-            array_to_vector("features").alias("_vector"),
-            F.col("label").alias("label", metadata=_BINARY_LABEL),
-            weight.alias("_weight"),
-        )
         estimator = RandomForestClassifier(
-            featuresCol="_vector",
-            weightCol="_weight",
+            weightCol="class_weight" if "class_weight" in shards.columns else "",
             predictionCol="",
             rawPredictionCol="",
             numTrees=settings.trees,
             maxDepth=settings.levels,
             minInstancesPerNode=settings.min_leaf_rows,
+            minWeightFractionPerNode=settings.trees / settings.max_leaves,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=settings.levels > _NODE_CACHE_DEPTH,
             seed=settings.seed,
         )
-        model = estimator.fit(instances)
+        model = estimator.fit(shards.withMetadata("label", _BINARY_LABEL))
         # Two leaves of the smallest size already need a node of twice that size.
         if settings.min_split_rows > 2 * settings.min_leaf_rows:
-            model = _without_small_splits(rows.sparkSession, model, settings.min_split_rows)
+            model = _without_small_splits(shards.sparkSession, model, settings.min_split_rows)
         return cls(model, width)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the ``probability`` of label 1, which is null where they are."""
-        probability = F.lit(0.0)
-        if self.model:
-            vector = array_to_vector(F.expr(f"coalesce(features, array_repeat(0D, {self.width}))"))
-            rows = self.model.transform(rows.withColumn("_vector", vector))
-            probability = vector_to_array("probability")[1]
-        return rows.withColumn("probability", F.when(F.isnotnull("features"), probability)).drop("features", "_vector")
+        """Replace ``features`` by the ``probability`` of label 1."""
+        if self.model is None:
+            return rows.withColumn("probability", F.lit(0.0)).drop("features")
+        return self.model.transform(rows).withColumn("probability", vector_to_array("probability")[1]).drop("features")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """:meth:`score` the rows and add the more probable label as ``predicted``."""
@@ -123,20 +117,20 @@ class Forest:
 
     def leaves(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by ``leaves``: in each tree, the number from the left of the leaf reached."""
-        only_leaves = {self.model.leafCol: "leaves", self.model.probabilityCol: ""}
-        reached = self.model.transform(rows.withColumn("_vector", array_to_vector("features")), only_leaves)
-        return reached.withColumn("leaves", vector_to_array("leaves").cast("array<int>")).drop("features", "_vector")
+        reached = self.model.transform(rows, {self.model.leafCol: "leaves", self.model.probabilityCol: ""})
+        return reached.withColumn("leaves", vector_to_array("leaves").cast("array<int>")).drop("features")
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """All tree nodes as a table. Within a tree, ``node`` numbers them in preorder from 0."""
-        return spark.read.parquet(storage.join(_saved(spark, self.model), "data")).selectExpr(
-            "treeID AS tree",
-            "nodeData.id AS node",
-            "nodeData.leftChild AS left_child",
-            "nodeData.rightChild AS right_child",
-            "nodeData.rawCount AS row_count",
-            "coalesce(try_divide(nodeData.impurityStats[1], nodeData.impurityStats[0] + nodeData.impurityStats[1]), 0)"
-            " AS probability",
+        node = F.col("nodeData")
+        negative, positive = node.impurityStats[0], node.impurityStats[1]
+        return spark.read.parquet(storage.join(_saved(spark, self.model), "data")).select(
+            F.col("treeID").alias("tree"),
+            node.id.alias("node"),
+            node.leftChild.alias("left_child"),
+            node.rightChild.alias("right_child"),
+            node.rawCount.alias("row_count"),
+            rate(positive, negative + positive).alias("probability"),
         )
 
     def importances(self) -> list[float]:
@@ -161,7 +155,7 @@ class Forest:
 def random_forest(examples: Examples, settings: ForestSettings) -> Forest:
     """Fit one forest, the same for any row order or partitioning of the examples."""
     with training_shards(examples, settings.seed) as shards:
-        return Forest.fit(shards, settings)
+        return Forest.fit(shards, examples.width, settings)
 
 
 def weighted_random_forest(examples: Examples, settings: ForestSettings) -> Forest:

@@ -66,18 +66,18 @@ def grid_search(examples: Examples, grid: Sequence[ForestSettings], folds: int =
     spark = examples.rows.sparkSession
     families = defaultdict(list)
     for settings in dict.fromkeys(grid):
-        families[settings.trees, settings.min_leaf_rows, settings.seed].append(settings)
+        families[replace(settings, max_depth=UNLIMITED_DEPTH, min_split_rows=2)].append(settings)
 
     with folded_shards(examples, folds, grid[0].seed) as shards:
 
-        def weigh(fold: int) -> Examples:
-            return shards.with_rows(balanced_class_weights(shards.rows.where(F.col("fold_no") != fold), "label"))
+        def weigh(fold: int) -> DataFrame:
+            return balanced_class_weights(shards.where(F.col("fold_no") != fold), "label")
 
         def judge(task: tuple[list[ForestSettings], int]) -> dict[ForestSettings, float]:
             family, fold = task
             fully_grown = replace(family[0], max_depth=max(each.levels for each in family), min_split_rows=2)
-            forest = Forest.fit(training[fold], fully_grown)
-            return recalls_when_cut(forest, shards.rows.where(F.col("fold_no") == fold), family)
+            forest = Forest.fit(training[fold], examples.width, fully_grown)
+            return recalls_when_cut(forest, shards.where(F.col("fold_no") == fold), family)
 
         training = map_concurrently(spark, weigh, range(folds))
         results = map_concurrently(spark, judge, product(families.values(), range(folds)))

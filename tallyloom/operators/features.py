@@ -5,7 +5,8 @@ from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.functions.sql_text import literal_list, quoted
 from tallyloom.operators.frequencies import FrequencyEncoding
@@ -107,14 +108,17 @@ class FeatureEncoder:
 
     def to_vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, followed by all features in one array of doubles, ``features``."""
+        return self.shares.transform(rows).select(*map(quoted, keep), self.vector().alias("features"))
+
+    def vector(self) -> Column:
+        """The array of all features, for rows that already have their shares."""
         blocks = []
         for column, run in groupby(self.features, lambda feature: feature.column if feature.is_indicator else None):
             if column is None:
                 blocks.append(f"array({', '.join(f'double({quoted(feature.name)})' for feature in run)})")
             else:
                 blocks.append(indicator_block(column, [feature.level for feature in run], "DOUBLE"))
-        vector = f"concat({', '.join(blocks)})" if blocks else "CAST(array() AS ARRAY<DOUBLE>)"
-        return self.shares.transform(rows).selectExpr(*map(quoted, keep), f"{vector} AS features")
+        return F.expr(f"concat({', '.join(blocks)})" if blocks else "CAST(array() AS ARRAY<DOUBLE>)")
 
     def nonzero_entries(self, vectors: DataFrame) -> DataFrame:
         """The result of :meth:`to_vectors` in long form: a row for each feature that is not 0."""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.sql_text import literal_list, quoted
 from tallyloom.plans.lookup import Lookup
+from tallyloom.plans.scratch import checkpointed
 from tallyloom.sources import storage
 
 
@@ -53,7 +54,8 @@ class FrequencyEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], suffix: str) -> Self:
-        return cls({name: name + suffix for name in columns}, Lookup.measure(value_frequencies(rows, columns)))
+        frequencies = Lookup.measure_stored(checkpointed(value_frequencies(rows, columns)))
+        return cls({name: name + suffix for name in columns}, frequencies)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add each column's share: null for a null value, and 0 for a value not seen in fitting."""
@@ -77,7 +79,7 @@ class FrequencyEncoding:
     def load(cls, spark: SparkSession, path: str) -> Self:
         description = storage.read_json(spark, storage.join(path, "frequencies.json"))
         table = spark.read.schema(description["schema"]).parquet(storage.join(path, "frequencies"))
-        return cls(description["output_names"], Lookup.measure(table))
+        return cls(description["output_names"], Lookup.measure_stored(table))
 
     @cached_property
     def _per_column(self) -> dict[str, Lookup]:

@@ -9,16 +9,16 @@ result is the same for any row order or partitioning.
 Keys should be unique. Rows that share a key stay together, so sizes can be off by their number.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, DRAW_BITS, draw
-from tallyloom.functions.sql_text import literal_list
-from tallyloom.operators.ranking import top_rows
+from tallyloom.functions.sql_text import Scalar, literal, literal_list
 from tallyloom.plans.lookup import Lookup
+from tallyloom.plans.partitioning import number_rows
 
 # Each pass divides a range into 2 ** ZOOM_BITS smaller ones, until one task can rank what is left.
 ZOOM_BITS = 10
@@ -26,59 +26,49 @@ MAX_RANKED_DRAWS = 1_000_000
 
 HOLDOUT_SEED = 123
 
-# From the number of rows in a stratum to the running totals at which its parts end, last part aside.
-Boundaries = Callable[[Column], Sequence[Column]]
+# A class of ``row_count`` rows gives four fifths to training and half the rest to testing, both floored.
+STRATIFIED_TRAIN_ROWS = "(row_count * 4 div 5)"
+STRATIFIED_TEST_ROWS = f"((row_count - {STRATIFIED_TRAIN_ROWS}) div 2)"
 
 
 def assign_parts(
     rows: DataFrame,
     draws: Column,
-    boundaries: Boundaries,
+    boundaries: Sequence[str],
     name: str,
-    stratum: Column | None = None,
+    stratum: str | None = None,
     population: DataFrame | None = None,
 ) -> DataFrame:
     """Cut each stratum into random parts of exact size, and add each row's part, from 0, as ``name``.
 
-    Sizes refer to ``population``, which defaults to the rows. It may be a subset of them, or a table
-    of the same keys and strata that is cheaper to scan.
+    ``boundaries`` are the running totals at which the parts end, the last part aside, as SQL over the
+    stratum's ``row_count`` and its value, ``stratum``. Sizes refer to ``population``, by default the
+    rows. It may be a subset of them, or a table of the same keys and strata that is cheaper to scan.
     """
-    stratum_or_all = F.lit(0) if stratum is None else stratum
+    strata = F.col(stratum) if stratum else F.lit(0)
     population = rows if population is None else population
-    cutoffs = _find_cutoffs(population.select(stratum_or_all.alias("stratum"), draws.alias("draw")), boundaries)
-    if stratum is None:
-        found = cutoffs.first()
-        marked = rows.withColumn("_cutoffs", F.lit(found.cutoffs if found else []).cast("array<bigint>"))
+    cutoffs = _find_cutoffs(population.select(strata.alias("stratum"), draws.alias("draw")), boundaries)
+    if stratum:
+        marked = Lookup.measure(cutoffs).attach(rows, strata, "stratum", {"cutoffs": "_cutoffs"}, match_null=True)
     else:
-        marked = Lookup.measure(cutoffs).attach(rows, stratum, "stratum", {"cutoffs": "_cutoffs"}, match_null=True)
-    passed = F.array_size(F.filter("_cutoffs", lambda cutoff: draws >= cutoff))
-    return marked.withColumn(name, F.coalesce(passed, F.lit(0))).drop("_cutoffs")
+        found = [cutoff for row in cutoffs.collect() for cutoff in row.cutoffs]
+        marked = rows.withColumn("_cutoffs", F.lit(found).cast("array<bigint>"))
+    passed = [F.when(draws >= F.get("_cutoffs", index), 1).otherwise(0) for index in range(len(boundaries))]
+    return marked.withColumn(name, sum(passed)).drop("_cutoffs")
 
 
 def train_test_split(rows: DataFrame, key: str, test_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``split_name``: 'test' for exactly ``ceil(test_share * N)`` rows and 'train' for the rest."""
-    parts = assign_parts(rows, draw(key, seed, "split"), lambda n: [_ceil_share(n, test_share)], "split_name")
+    parts = assign_parts(rows, draw(key, seed, "split"), [_ceil_share(test_share)], "split_name")
     return _name_parts(parts, "test", "train")
 
 
-def stratified_sizes(count: Column) -> tuple[Column, Column, Column]:
-    """Train, test and validation rows of a class: four fifths, half the rest (both floored), the remainder."""
-    train = _floor_share(count, 0.8)
-    test = _floor_share(count - train, 0.5)
-    return train, test, count - train - test
-
-
 def stratified_split(
     rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED, population: DataFrame | None = None
 ) -> DataFrame:
-    """Add ``split_name``: 'train', 'test' or 'val', in the :func:`stratified_sizes` of each class."""
-
-    def boundaries(count: Column) -> list[Column]:
-        train, test, _ = stratified_sizes(count)
-        return [train, train + test]
-
-    draws = draw(key, seed, "stratified split")
-    parts = assign_parts(rows, draws, boundaries, "split_name", F.col(label), population)
+    """Add ``split_name``: 'train', 'test' or 'val' for 80%, 10% and the remainder of each class."""
+    boundaries = [STRATIFIED_TRAIN_ROWS, f"{STRATIFIED_TRAIN_ROWS} + {STRATIFIED_TEST_ROWS}"]
+    parts = assign_parts(rows, draw(key, seed, "stratified split"), boundaries, "split_name", label, population)
     return _name_parts(parts, "train", "test", "val")
 
 
@@ -92,8 +82,7 @@ def validation_holdout(
 ) -> DataFrame:
     """Draw ``split_name`` anew for the M rows outside 'test': ``floor(share * M)`` are 'val', the rest 'train'."""
     pooled = (rows if population is None else population).where("split_name != 'test'")
-    draws = draw(key, seed, "validation holdout")
-    parts = assign_parts(rows, draws, lambda n: [_floor_share(n, share)], "_part", population=pooled)
+    parts = assign_parts(rows, draw(key, seed, "holdout"), [_floor_share(share)], "_part", population=pooled)
     redrawn = F.expr("CASE WHEN split_name = 'test' THEN 'test' WHEN _part = 0 THEN 'val' ELSE 'train' END")
     return parts.withColumn("split_name", redrawn).drop("_part")
 
@@ -102,17 +91,14 @@ def stratified_folds(rows: DataFrame, key: str, label: str, folds: int = 5, seed
     """Add ``fold_no``, from 0. Within each class, the sizes of the folds differ by at most one."""
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, got {folds}")
-
-    def boundaries(count: Column) -> list[Column]:
-        return [_ceil_share(count, fold / folds) for fold in range(1, folds)]
-
-    return assign_parts(rows, draw(key, seed, "folds"), boundaries, "fold_no", F.col(label))
+    boundaries = [_ceil_share(fold / folds) for fold in range(1, folds)]
+    return assign_parts(rows, draw(key, seed, "folds"), boundaries, "fold_no", label)
 
 
 def mark_undersample(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add ``is_kept``, true for as many random rows of each class as the smallest class has."""
-    smallest = rows.groupBy(label).count().agg(F.min("count")).first()[0] or 0
-    parts = assign_parts(rows, draw(key, seed, "undersample"), lambda _: [F.lit(smallest)], "is_kept", F.col(label))
+    size, _ = _smallest_class(rows, label)
+    parts = assign_parts(rows, draw(key, seed, "undersample"), [str(size)], "is_kept", label)
     return parts.withColumn("is_kept", F.col("is_kept") == 0)
 
 
@@ -122,61 +108,66 @@ def undersample(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED)
 
 
 def balanced_halves(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add ``split_name``: 'train' and 'test' halve a class-balanced sample, and other rows are 'unused'."""
-    marked = mark_undersample(rows, key, label, seed)
-    draws = draw(key, seed, "balanced halves")
-    parts = assign_parts(marked, draws, lambda n: [_ceil_share(n, 0.5)], "_part", population=marked.where("is_kept"))
-    names = F.expr("CASE WHEN NOT is_kept THEN 'unused' WHEN _part = 0 THEN 'test' ELSE 'train' END")
-    return parts.withColumn("split_name", names).drop("_part", "is_kept")
+    """Add ``split_name``: 'train' and 'test' halve the :func:`undersample` of two classes; other rows are 'unused'."""
+    size, smallest = _smallest_class(rows, label)
+    # If that size is odd, the smaller class gives its spare row to 'test' and the other to 'train'.
+    boundaries = [f"({size}L + int(stratum <=> {literal(smallest)})) div 2", str(size)]
+    parts = assign_parts(rows, draw(key, seed, "undersample"), boundaries, "split_name", label)
+    return _name_parts(parts, "test", "train", "unused")
 
 
 def sample_n(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Exactly ``size`` random rows, or all if there are fewer, numbered from 1 in ``draw_no``."""
+    """Exactly ``size`` random rows, or all if there are fewer, numbered from 1 in a leading ``draw_no``."""
     draws = draw(key, seed, "sample")
-    drawn = assign_parts(rows, draws, lambda _: [F.lit(size)], "_part").where("_part = 0").drop("_part")
-    return top_rows(drawn, [draws], size, "draw_no")
+    drawn = assign_parts(rows, draws, [str(size)], "_part").where("_part = 0").withColumn("_draw", draws)
+    numbered = number_rows(drawn, ["_draw"], "_number")
+    return numbered.selectExpr("int(_number + 1) AS draw_no", "*").drop("_part", "_draw", "_number")
 
 
-def _find_cutoffs(draws: DataFrame, boundaries: Boundaries) -> DataFrame:
+def _find_cutoffs(draws: DataFrame, boundaries: Sequence[str]) -> DataFrame:
     """Per stratum, its ``row_count`` and in ``cutoffs`` the draw of the first row past each boundary."""
     shift = DRAW_BITS - ZOOM_BITS
     ranges = _ranges_holding_rank(
-        draws.groupBy("stratum", F.shiftright("draw", shift).alias("range"))
+        draws.groupBy("stratum", F.expr(f"shiftright(draw, {shift}) AS range"))
         .count()
-        .withColumn("row_count", F.sum("count").over(Window.partitionBy("stratum")))
-        .select("*", F.posexplode(F.array(*boundaries(F.col("row_count")))).alias("boundary", "rank"))
+        .selectExpr("*", "sum(count) OVER (PARTITION BY stratum) AS row_count")
+        .selectExpr("*", f"posexplode(array({', '.join(boundaries)})) AS (boundary, rank)")
     )
     while shift:
         open_ranges = Lookup.measure(ranges.withColumnRenamed("stratum", "_stratum"))
         is_inside = F.expr(f"stratum <=> _stratum AND shiftright(draw, {shift}) = range")
-        is_last_pass = open_ranges.table.where(F.col("count") > MAX_RANKED_DRAWS).isEmpty()
+        is_last_pass = not open_ranges.table.where(f"count > {MAX_RANKED_DRAWS}").take(1)
         shift = 0 if is_last_pass else max(shift - ZOOM_BITS, 0)
         ranges = _ranges_holding_rank(
             draws.join(open_ranges.join_side(), is_inside)
-            .groupBy("stratum", "row_count", "boundary", "rank", F.shiftright("draw", shift).alias("range"))
+            .groupBy("stratum", "row_count", "boundary", "rank", F.expr(f"shiftright(draw, {shift}) AS range"))
             .count()
         )
-    return ranges.groupBy("stratum", "row_count").agg(F.collect_list("range").alias("cutoffs"))
+    return ranges.groupBy("stratum", "row_count").agg(F.expr("collect_list(range) AS cutoffs"))
 
 
 def _ranges_holding_rank(histogram: DataFrame) -> DataFrame:
     """Keep, for each boundary, the range of draws that holds its ``rank``, which becomes relative to it."""
-    in_draw_order = Window.partitionBy("stratum", "boundary").orderBy("range")
-    rows_before = F.sum("count").over(in_draw_order) - F.col("count")
-    return histogram.withColumn("rank", F.col("rank") - rows_before).where("rank >= 0 AND rank < count")
+    rows_before = "sum(count) OVER (PARTITION BY stratum, boundary ORDER BY range) - count"
+    return histogram.withColumn("rank", F.expr(f"rank - ({rows_before})")).where("rank >= 0 AND rank < count")
+
+
+def _smallest_class(rows: DataFrame, label: str) -> tuple[int, Scalar]:
+    """Its number of rows and its label."""
+    return rows.groupBy(label).count().select("count", label).orderBy("count", label).first() or (0, None)
 
 
 def _name_parts(parts: DataFrame, *names: str) -> DataFrame:
     return parts.withColumn("split_name", F.expr(f"array({literal_list(names)})[split_name]"))
 
 
-def _floor_share(count: Column, share: float) -> Column:
-    """``floor(share * count)`` in whole numbers, because in floating point 0.29 * 100 is below 29."""
+def _floor_share(share: float) -> str:
+    """SQL for ``floor(share * row_count)`` in whole numbers, because in floating point 0.29 * 100 is below 29."""
     if not 0 <= share <= 1:
         raise ValueError("A share must lie between 0 and 1")
     fraction = Fraction(share).limit_denominator(100_000)
-    return F.call_function("div", count * fraction.numerator, F.lit(fraction.denominator))
+    return f"(row_count * {fraction.numerator} div {fraction.denominator})"
 
 
-def _ceil_share(count: Column, share: float) -> Column:
-    return count - _floor_share(count, 1 - share)
+def _ceil_share(share: float) -> str:
+    return f"(row_count - {_floor_share(1 - share)})"

@@ -17,7 +17,7 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table that has been computed once and measured, so that it is broadcast only if small."""
+    """A table whose size has been measured, so that it is broadcast only if it is small."""
 
     table: DataFrame
     is_small: bool
@@ -25,15 +25,21 @@ class Lookup:
     @classmethod
     def measure(cls, table: DataFrame) -> Self:
         """Hold a table within the broadcast bounds in memory; write a larger one to scratch."""
+        lookup = cls.measure_stored(table)
+        return lookup if lookup.is_small else cls(materialize(table, "lookup"), is_small=False)
+
+    @classmethod
+    def measure_stored(cls, table: DataFrame) -> Self:
+        """:meth:`measure` for a table that is cheap to read again, and so stays where it is if large."""
         head = table.limit(MAX_BROADCAST_ROWS + 1).toArrow()
         if head.num_rows <= MAX_BROADCAST_ROWS and head.nbytes <= MAX_BROADCAST_BYTES:
             return cls(table.sparkSession.createDataFrame(head, table.schema), is_small=True)
-        return cls(materialize(table, "lookup"), is_small=False)
+        return cls(table, is_small=False)
 
     def where(self, condition: Column | str) -> Self:
         """A part of the lookup. A part of a large lookup may be small, so it is measured again."""
         part = self.table.where(condition)
-        return type(self)(part, is_small=True) if self.is_small else self.measure(part)
+        return type(self)(part, is_small=True) if self.is_small else self.measure_stored(part)
 
     def join_side(self) -> DataFrame:
         """The table, marked for broadcast if it is small."""

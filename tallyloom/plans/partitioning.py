@@ -1,8 +1,7 @@
 """Laying rows out over tasks."""
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import DataFrame
@@ -10,16 +9,22 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import draw
 from tallyloom.functions.sql_text import literal_list
-from tallyloom.plans.scratch import materialize
+from tallyloom.plans.scratch import checkpointed
+
+_BALANCED_TASKS_PER_CORE = 3
 
 # monotonically_increasing_id() holds the partition above this many bits and the row number below.
 _ROW_NUMBER_BITS = 33
 
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
-    """Use every core for costly per-row work. A batch scan that already fills them is not shuffled."""
+    """Deal a small scan, or a stream's batches, evenly over the cores before costly per-row work.
+
+    A scan with several tasks per core balances itself, and is not shuffled.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.isStreaming or scan.rdd.getNumPartitions() < cores else scan
+    tasks = 0 if scan.isStreaming else scan.rdd.getNumPartitions()
+    return scan if tasks >= _BALANCED_TASKS_PER_CORE * cores else scan.repartition(max(tasks, cores), key)
 
 
 def shard_count(row_count: int, min_rows: int, max_rows: int) -> int:
@@ -36,19 +41,9 @@ def shuffled_shards(rows: DataFrame, key: str, shards: int, seed: int) -> DataFr
     return rows.repartition(shards, order).sortWithinPartitions(order)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a block. Blocks lost with an executor are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 0 in the given order, without bringing them into one task."""
-    ordered = materialize(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    ordered = checkpointed(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = f"int(shiftright(_id, {_ROW_NUMBER_BITS}))"
     sizes = dict(ordered.groupBy(F.expr(partition)).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)

@@ -1,12 +1,14 @@
-"""Intermediate tables in the cluster's shared checkpoint folder.
+"""Intermediate results in the cluster's shared checkpoint folder.
 
-A written table outlives any executor, cuts the lineage, and lets later passes read only the
-columns they need. Each application works in a new subfolder, which is removed when it exits.
+What is written there outlives any executor and cuts the lineage. Scratch tables go to a new
+subfolder for each application, which is removed when it exits.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,12 +23,15 @@ _lock = threading.Lock()
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints. Only a local session may leave it unset."""
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if configured:
-        return configured
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    return f"file://{tempfile.gettempdir()}"
+    with _lock:
+        folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not context.master.startswith("local"):
+                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+            folder = _new_folder(spark, f"file://{tempfile.gettempdir()}")
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
+    return folder
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -35,15 +40,35 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _application_folders:
-            folder = storage.join(shared, f"tallyloom-{uuid.uuid4().hex}")
-            storage.make_temporary_folder(spark, folder)
-            _application_folders[owner] = folder
+            _application_folders[owner] = _new_folder(spark, shared)
     return storage.join(_application_folders[owner], f"{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute the rows once into a scratch table, and return a scan of that table."""
+    """Compute the rows once into a scratch table, of which later passes read only the columns they need."""
     spark = rows.sparkSession
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a reliable checkpoint, which keeps their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def pinned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Checkpoint rows and cache them for the length of a block. A lost executor's share is read again."""
+    kept = checkpointed(rows).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def _new_folder(spark: SparkSession, parent: str) -> str:
+    folder = storage.join(parent, f"tallyloom-{uuid.uuid4().hex}")
+    storage.make_temporary_folder(spark, folder)
+    return folder

@@ -51,15 +51,15 @@ def train_readmission_model(
 
     forest = weighted_random_forest(selected.training, replace(search.best, trees=effort.forest.trees))
     ReadmissionModel(selected.encoder, forest).save(spark, storage.join(output_uri, "model"))
-    flagged = forest.score(selected.rows).withColumn("predicted", flag_readmission(F.col("probability")))
+    flagged = forest.score(selected.vectors()).withColumn("predicted", flag_readmission(F.col("probability")))
     predictions = write_table(flagged, output_uri, "predictions")
     reports = {
         "rejected_lines": export.rejected,
         "removed_columns": small_table(spark, zip(clean.removed_columns), "column_name string"),
-        "first_forest_confusion": held_out_confusion(first_forest.predict(balanced.rows)),
+        "first_forest_confusion": held_out_confusion(first_forest.predict(balanced.vectors())),
         "top_features": top_features(feature_importances(spark, first_forest, examples.encoder.names)),
         "feature_selection": elimination.report(spark),
-        "selected_forest_confusion": held_out_confusion(refitted_forest.predict(balanced_selected.rows)),
+        "selected_forest_confusion": held_out_confusion(refitted_forest.predict(balanced_selected.vectors())),
         "grid_search": search.report(spark),
         "test_confusion": held_out_confusion(predictions),
     }

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +43,10 @@ class ReadmissionModel:
         """
         marked = encounters.withColumn("is_scored", is_complete(encounters, self.encoder.input_columns, [MISSING]))
         vectors = self.encoder.to_vectors(marked, [*keep, "is_scored"])
-        scored = self.forest.score(vectors.withColumn("features", F.expr("IF(is_scored, features, NULL)")))
-        return scored.withColumn("predicted", flag_readmission(F.col("probability")))
+        filled = F.expr(f"IF(is_scored, features, array_repeat(0D, {self.forest.width}))")
+        scored = self.forest.score(vectors.withColumn("features", array_to_vector(filled)))
+        probability = F.expr("IF(is_scored, probability, NULL)")
+        return scored.withColumns({"probability": probability, "predicted": flag_readmission(probability)})
 
     def save(self, spark: SparkSession, model_uri: str) -> None:
         """Store the model as the next version under ``model_uri``."""

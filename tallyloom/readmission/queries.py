@@ -79,7 +79,7 @@ def trial_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def balanced_forest(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
     """Every clean encounter, scored by a forest that saw half of a class-balanced sample."""
     examples = _examples(spark, data_dir).with_balanced_halves()
-    predictions = forests.random_forest(examples.training, effort.forest).predict(examples.rows)
+    predictions = forests.random_forest(examples.training, effort.forest).predict(examples.vectors())
     held_out_confusion(predictions).show()
     return predictions
 
@@ -89,8 +89,9 @@ def weighted_forest(spark: SparkSession, data_dir: str, effort: ForestEffort = Q
     examples = _examples(spark, data_dir).with_test_split(TEST_SHARE)
     training = balanced_class_weights(examples.training.rows, "label")
     forest = forests.random_forest(examples.with_rows(training), effort.forest)
-    rows = training.unionByName(examples.rows.where("split_name = 'test'"), allowMissingColumns=True)
-    return forest.score(rows).withColumn("predicted", flag_readmission(F.col("probability")))
+    rows = training.unionByName(examples.held_out.rows, allowMissingColumns=True)
+    scored = forest.score(examples.with_rows(rows).vectors())
+    return scored.withColumn("predicted", flag_readmission(F.col("probability")))
 
 
 def feature_importances(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
@@ -99,6 +100,11 @@ def feature_importances(spark: SparkSession, data_dir: str, effort: ForestEffort
     return forests.feature_importances(spark, forests.random_forest(training, effort.forest), training.encoder.names)
 
 
+def top_features(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+    """The 20 highest of the :func:`feature_importances`, ranked."""
+    return forests.top_features(feature_importances(spark, data_dir, effort))
+
+
 def feature_elimination(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
     """Which features survive recursive elimination on half of a class-balanced sample."""
     training = _examples(spark, data_dir).with_balanced_halves().training

@@ -20,7 +20,9 @@ FINE_TUNING = TrainingSettings(epochs=7, batch_size=16, learning_rate=0.001, min
 BACKBONE_STEP = 0.02
 
 
-def fine_tune(entries: DataFrame, backbone: ConvolutionBackbone, settings: TrainingSettings = FINE_TUNING) -> ScanTraining:
+def fine_tune(
+    entries: DataFrame, backbone: ConvolutionBackbone, settings: TrainingSettings = FINE_TUNING
+) -> ScanTraining:
     """Train filters and head on a stratified split of the labelled files that decode.
 
     The head is first trained alone on the frozen backbone. Otherwise its random first gradients

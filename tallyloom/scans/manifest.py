@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.frequencies import class_counts
-from tallyloom.operators.sampling import stratified_sizes
+from tallyloom.operators.sampling import STRATIFIED_TEST_ROWS, STRATIFIED_TRAIN_ROWS
 from tallyloom.plans.lookup import Lookup
 from tallyloom.sources.tables import Table
 
@@ -37,13 +37,10 @@ def class_balance(manifest: DataFrame) -> DataFrame:
     """Each class's number and share of files, and how the stratified split divides them."""
     counts = Lookup.measure(class_counts(manifest, "label")).table
     total = counts.agg(F.sum("row_count")).first()[0] or 1
-    count = F.col("row_count")
-    train, test, validation = stratified_sizes(count)
-    return counts.select(
+    return counts.selectExpr(
         "label",
-        count.alias("file_count"),
-        (count / total).alias("share"),
-        train.alias("train_count"),
-        test.alias("test_count"),
-        validation.alias("val_count"),
-    )
+        "row_count AS file_count",
+        f"row_count / {total} AS share",
+        f"{STRATIFIED_TRAIN_ROWS} AS train_count",
+        f"{STRATIFIED_TEST_ROWS} AS test_count",
+    ).withColumn("val_count", F.expr("file_count - train_count - test_count"))

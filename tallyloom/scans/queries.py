@@ -15,6 +15,8 @@ from tallyloom.scans.manifest import KEY, SCAN_FILES, class_balance, class_label
 from tallyloom.scans.split_store import SplitStore
 from tallyloom.sources.outputs import warn_about
 
+PREVIEW_SCANS = 16
+
 
 def manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file in a class folder, with its label and name."""
@@ -58,6 +60,12 @@ def decoded_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select(KEY, "label", "is_valid", "height", "width", "pixels")
 
 
+def preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_SCANS) -> DataFrame:
+    """A random handful of decoded entries with their labels, to check by eye. Only those are decoded."""
+    drawn = sampling.sample_n(labeled_manifest(SCAN_FILES.read(spark, data_dir)), KEY, count)
+    return images.decode_images(drawn).select("draw_no", KEY, "label", "is_valid", "height", "width", "pixels")
+
+
 def resized_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics of each scan's three channels at the network's input size."""
     statistics = images.resized_channel_statistics(_entries(spark, data_dir), *INPUT_SIZE)

@@ -45,7 +45,8 @@ def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def final_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loss, accuracy, and micro precision and recall of each run's last epoch on each split."""
-    metrics = evaluation.class_metrics(decoded(EPOCH_SCORES.read(spark, data_dir)), ["run_id", "split_name", "epoch_no"])
+    rows = decoded(EPOCH_SCORES.read(spark, data_dir))
+    metrics = evaluation.class_metrics(rows, ["run_id", "split_name", "epoch_no"])
     final = evaluation.at_last_epoch(metrics, "epoch_no", ["run_id"])
     return final.withColumnsRenamed({"precision": "micro_precision", "recall": "micro_recall"})
 

@@ -3,7 +3,8 @@
 from tallyloom.sources.csv_exports import CsvLayout
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
-_SHAPES = {"int": "[+-]?[0-9]+", "bigint": "[+-]?[0-9]+", "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"}
+_INTEGER = "[+-]?[0-9]+"
+_SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "double": r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"}
 
 
 def split_lines(table: str, layout: CsvLayout) -> str:

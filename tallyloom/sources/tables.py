@@ -31,8 +31,8 @@ class Table:
         return spark.read.schema(self.schema).parquet(storage.join(data_dir, f"{self.name}.parquet"))
 
     def read_stream(self, spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
-        """Follow the Parquet files of this table that arrive in a folder, however old they are."""
-        reader = spark.readStream.schema(self.schema)
+        """Follow the Parquet files of this table that arrive under a folder, however deep or old they are."""
+        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE).parquet(inbox)
 
 

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tallyloom.sources import storage
 
@@ -44,7 +45,7 @@ class Versions:
             raise FileNotFoundError(f"Nothing has been stored under {self.root}")
         return self.path(version)
 
-    def read(self, schema: str | None = None) -> DataFrame:
+    def read(self, schema: StructType | str | None = None) -> DataFrame:
         """Scan the newest complete version."""
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.latest_path())

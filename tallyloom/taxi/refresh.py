@@ -17,20 +17,24 @@ def deliver_month(
     spark: SparkSession, data_source: str, store_uri: str, month: int, pattern: str = FILE_PATTERN
 ) -> None:
     """Merge one month's file into the report at ``store_uri``, replacing what that month gave before."""
-    totals, store = DAY_HOUR.totals, Versions(spark, store_uri)
+    store = Versions(spark, store_uri)
     trips = with_pickup_hour(load_trips(spark, data_source, pattern, [month]))
-    contributions = totals.sums(trips, F.lit(month).alias("file_month"))
+    contributions = DAY_HOUR.totals.sums(trips, F.lit(month).alias("file_month"))
     if store.latest() is not None:
-        stored = store.read().selectExpr(*totals.keys, "inline(contributions)")
+        stored = store.read(_report(contributions).schema).selectExpr(*DAY_HOUR.totals.keys, "inline(contributions)")
         contributions = contributions.unionByName(stored.where(F.col("file_month") != month))
-    merged = totals.merge(
-        contributions,
-        F.count("*").cast("int").alias("file_count"),
-        F.collect_list(F.struct("file_month", *totals.terms)).alias("contributions"),
-    )
-    store.publish(totals.finish(merged))
+    store.publish(_report(contributions))
 
 
 def stored_report(spark: SparkSession, store_uri: str) -> DataFrame:
     """The current report, with the number of files behind each hour in ``file_count``."""
     return Versions(spark, store_uri).read().drop("contributions")
+
+
+def _report(contributions: DataFrame) -> DataFrame:
+    merged = DAY_HOUR.totals.merge(
+        contributions,
+        F.count("*").cast("int").alias("file_count"),
+        F.collect_list(F.struct("file_month", *DAY_HOUR.totals.terms)).alias("contributions"),
+    )
+    return DAY_HOUR.totals.finish(merged)

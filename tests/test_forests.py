@@ -46,7 +46,7 @@ def forest(examples):
 
 @pytest.fixture(scope="module")
 def held_out(examples):
-    return examples.rows.where("split_name = 'test'")
+    return examples.held_out.vectors()
 
 
 def recall_of(forest, rows):
@@ -79,6 +79,11 @@ def test_one_class_or_no_rows_give_a_constant(examples, held_out, condition, pro
     assert constant.importances() == [0] * examples.width
 
 
+def test_the_leaf_budget_bounds_the_model(spark, examples):
+    bounded = random_forest(examples, ForestSettings(trees=2, max_leaves=20))
+    assert 2 < bounded.nodes(spark).where("left_child < 0").count() <= 20
+
+
 def test_cutting_a_grown_forest_agrees_with_fitting_each_setting(spark, examples, held_out):
     grown = ForestSettings(trees=5, max_depth=8)
     cautious, stump = replace(grown, min_split_rows=150), replace(grown, max_depth=1)

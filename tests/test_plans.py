@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -14,8 +15,7 @@ from tests.support import physical_plan, rows_of, settings
 
 
 def session_without_checkpoint_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
-    return SimpleNamespace(conf={}, sparkContext=context)
+    return SimpleNamespace(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
 
 
 def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
@@ -24,8 +24,12 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
-def test_only_a_local_session_may_go_without_a_checkpoint_folder():
-    assert shared_folder(session_without_checkpoint_folder("local[2]")).startswith("file://")
+def test_only_a_local_session_may_go_without_a_checkpoint_folder(monkeypatch):
+    monkeypatch.setattr(storage, "make_temporary_folder", Mock())
+    local = session_without_checkpoint_folder("local[2]")
+    folder = shared_folder(local)
+    assert folder.startswith("file://")
+    local.sparkContext.setCheckpointDir.assert_called_once_with(folder)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_without_checkpoint_folder("yarn"))
 

@@ -73,7 +73,8 @@ def test_one_hot_columns_keep_every_level_in_numeric_order(spark):
 
 def test_one_hot_arrays_tell_apart_any_text_and_allow_a_column_without_levels(spark):
     schema = "t string, nothing int"
-    encoding = OneHotEncoding.fit(small_table(spark, [(t, None) for t in ("a", "A", "", "é'")], schema), ["t", "nothing"])
+    seen = small_table(spark, [(t, None) for t in ("a", "A", "", "é'")], schema)
+    encoding = OneHotEncoding.fit(seen, ["t", "nothing"])
     later = small_table(spark, [("A", None), ("new", 1), ("é'", None), (None, None)], schema)
     assert encoding.names == ["t_", "t_A", "t_a", "t_é'"]
     assert rows_of(later.select("t", encoding.indicators(), encoding.hot_names(), encoding.unseen_count())) == [
@@ -115,7 +116,12 @@ SCHEMA = "id int, age int, drug string, drug_mix string, ward int, code string"
 
 @pytest.fixture(scope="module")
 def patients(spark):
-    rows = [(1, 30, "Up", "No", 11, "a"), (2, 0, "No", "No", 2, "a"), (3, 5, "No", "No", 2, "a"), (4, 9, "Up", "No", 2, "b")]
+    rows = [
+        (1, 30, "Up", "No", 11, "a"),
+        (2, 0, "No", "No", 2, "a"),
+        (3, 5, "No", "No", 2, "a"),
+        (4, 9, "Up", "No", 2, "b"),
+    ]
     return small_table(spark, rows, SCHEMA)
 
 
@@ -148,7 +154,8 @@ def test_cardinality_is_close_and_ignores_repeats_and_layout(long_tail):
     exact_values, exact = long_tail.agg(F.count("code"), F.count_distinct("code")).first()
     assert (values, estimate) == (exact_values, pytest.approx(exact, rel=0.03))
     assert nothing == ("nothing", 0, 0)
-    assert approx_cardinalities(long_tail.union(long_tail).repartition(5), ["code"]).first()[1:] == (2 * values, estimate)
+    doubled = long_tail.union(long_tail).repartition(5)
+    assert approx_cardinalities(doubled, ["code"]).first()[1:] == (2 * values, estimate)
 
 
 def test_sketched_shares_are_close_and_never_too_low(long_tail):

@@ -110,6 +110,11 @@ def test_earlier_stays_matter_most_and_survive_elimination(spark, small_dir):
     assert "number_inpatient" in selection[selection.is_selected].feature_name.values
 
 
+def test_top_features_are_ranked(spark, tiny_dir):
+    top = queries.top_features(spark, tiny_dir, SMALL_SEARCH).toPandas()
+    assert top.feature_rank.tolist() == list(range(1, 21)) and top.importance.is_monotonic_decreasing
+
+
 def test_tuning_saves_the_refitted_best_forest(spark, tiny_dir, tmp_path):
     report = queries.tuned_settings(spark, tiny_dir, SMALL_SEARCH, str(tmp_path))
     (best,) = report.where("is_best").collect()

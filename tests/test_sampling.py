@@ -32,7 +32,7 @@ def test_parts_equal_those_of_a_full_ranking(rows, monkeypatch, is_huge):
         monkeypatch.setattr(sampling, "MAX_RANKED_DRAWS", 30)
         monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 1)
     draws = draw("id", 1, "test")
-    parts = sampling.assign_parts(rows, draws, lambda n: [F.lit(0), F.lit(2), n - 1, n], "part", F.col("label"))
+    parts = sampling.assign_parts(rows, draws, ["0", "2", "row_count - 1", "row_count"], "part", "label")
     rank = F.row_number().over(Window.partitionBy("label").orderBy(draws))
     size = F.count("*").over(Window.partitionBy("label"))
     assert rows_of(parts) == rows_of(rows.withColumn("part", 1 + (rank > 2).cast("int") + (rank == size).cast("int")))
@@ -82,7 +82,7 @@ def test_folds_differ_by_at_most_one_row_per_class(rows):
         assert max(folds) == math.ceil(size / 5) and min(folds) == size // 5
 
 
-def test_undersample_keeps_whole_rows_and_its_halves_are_independent_of_it(rows):
+def test_undersample_keeps_whole_rows_and_later_splits_are_independent_of_it(rows):
     two_classes = rows.where("label IN ('hot', 'mid')")
     kept = sampling.undersample(two_classes, "id", "label")
     assert kept.columns == rows.columns
@@ -91,7 +91,10 @@ def test_undersample_keeps_whole_rows_and_its_halves_are_independent_of_it(rows)
     halves = sizes(sampling.balanced_halves(two_classes, "id", "label"), "label", "split_name")
     assert halves["hot", "unused"] == 2001 - 487 and halves["mid", "unused"] == 0
     assert halves["hot", "test"] + halves["mid", "test"] == 487
-    assert halves["hot", "test"] == pytest.approx(487 / 2, abs=35)
+    assert halves["hot", "test"] == halves["mid", "train"] == 243
+
+    later_split = sizes(sampling.train_test_split(kept, "id", 0.5), "label", "split_name")
+    assert later_split["hot", "test"] == pytest.approx(487 / 2, abs=35)
 
 
 @pytest.mark.parametrize("size", [50, 5000])

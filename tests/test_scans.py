@@ -27,11 +27,8 @@ SCANS = {"data/a/scan (1).v2.txt": GREY[..., [0, 0, 0]], "data/A/.hidden": COLOU
 
 # The damaged files are made up for the tests.
 UNREADABLE = {"data/a/empty.png": b"", "data/a/cut.png": encode_png(GREY)[:-20], "data/01/notes.png": b"text"}
-ODD_TREE = {
-    **dict(zip(SCANS, map(encode_png, (GREY, COLOURED)))),
-    **UNREADABLE,
-    **dict.fromkeys(["data/loose.png", "data/a/old/x.png", "data/train_test_val/x.png", "Data/a/x.png"], encode_png(GREY)),
-}
+MISPLACED = ["data/loose.png", "data/a/old/x.png", "data/train_test_val/x.png", "Data/a/x.png"]
+ODD_TREE = dict(zip(SCANS, map(encode_png, (GREY, COLOURED)))) | UNREADABLE | dict.fromkeys(MISPLACED, encode_png(GREY))
 FILTERS = np.random.default_rng(5).normal(0, 0.02, (2, 2523))
 
 
@@ -62,6 +59,12 @@ def test_content_decides_what_is_a_scan(spark, edge_dir):
     assert channels == [(path, channel) for path in sorted(SCANS) for channel in range(3)]
 
 
+def test_preview_shows_sixteen_of_the_decoded_entries(spark, tiny_dir):
+    preview = rows_of(queries.preview(spark, tiny_dir))
+    assert [row[0] for row in preview] == list(range(1, 17))
+    assert len({row[1:] for row in preview} & set(rows_of(queries.decoded_scans(spark, tiny_dir)))) == 16
+
+
 def test_only_whole_filters_give_activations(spark, edge_dir, caplog):
     assert rows_of(queries.embeddings(spark, edge_dir)) == [
         (path, filter_no, pytest.approx(activation))
@@ -161,7 +164,8 @@ def test_fine_tuning_changes_the_filters_and_saves_a_working_model(spark, small_
 
 
 def test_every_file_is_classified_by_its_picture_alone(spark, small_dir):
-    files = queries.classified_files(spark, small_dir).toPandas().merge(read_table(small_dir, "scan_files"), how="outer")
+    classified = queries.classified_files(spark, small_dir).toPandas()
+    files = classified.merge(read_table(small_dir, "scan_files"), how="outer")
     assert (files.is_valid == files.file_bytes.map(decode_rgb).notna()).all()
     assert (files.predicted.notna() == files.is_valid).all()
     assert (files[files.is_valid].groupby("file_bytes").confidence.nunique() == 1).all()
