@@ -83,16 +83,18 @@ class BookingTraining:
         return _decided(score_batch(self.examples, self.history[-1]))
 
     def progress(self) -> DataFrame:
-        """After each epoch, the recall and the class-balanced loss on the training rows."""
+        """After each epoch, the recall and the class-balanced loss on the training rows; 0 without any."""
         scored = score_epochs(self.examples.where("split_name = 'train'").select("label", "inputs"), self.history)
         per_class = scored.groupBy(F.col("epoch_no").alias("round_no"), "label").agg(
             F.count("*").alias("row_count"),
             mean_cross_entropy(F.get("probabilities", "label")).alias("loss"),
             F.avg(predict_booking(F.get("probabilities", 1))).alias("flagged_share"),
         )
-        return per_class.groupBy("round_no").agg(
-            F.sum("row_count").alias("train_rows"),
-            F.avg("loss").alias("loss"),
+        every_epoch = self.examples.sparkSession.range(1, len(self.history) + 1, numPartitions=1)
+        complete = per_class.unionByName(every_epoch.selectExpr("int(id) AS round_no"), allowMissingColumns=True)
+        return complete.groupBy("round_no").agg(
+            F.expr("coalesce(sum(row_count), 0) AS train_rows"),
+            F.expr("coalesce(avg(loss), 0) AS loss"),
             F.expr("max(IF(label = 1, flagged_share, 0)) AS recall"),
         )
 

@@ -2,7 +2,7 @@
 
 from tallyloom.booking.searches import DAY_FEATURES, FEATURE_COLUMNS, SEARCH_CSV, SEARCHES, SELECTED_FEATURES
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
-from tallyloom.sources.sql import fits, judged_lines, split_lines
+from tallyloom.sources.sql import fits, checked_lines, split_lines
 
 
 def _date(column: str) -> str:
@@ -66,7 +66,7 @@ EXPORT_TYPES = " UNION ALL ".join(
 
 REJECTED_LINES = f"""
 SELECT file_name, line_text, reason
-FROM ({judged_lines("search_csv_lines", SEARCH_CSV)})
+FROM ({checked_lines("search_csv_lines", SEARCH_CSV)})
 WHERE reason IS NOT NULL
 """
 

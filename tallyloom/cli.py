@@ -147,7 +147,7 @@ def scans_split(spark: SparkSession, args: Arguments) -> None:
 
 @job("backbone")
 def scans_train(spark: SparkSession, args: Arguments) -> None:
-    """Train and judge a classifier on a frozen backbone."""
+    """Train and evaluate a classifier on a frozen backbone."""
     scan_job.train_scan_classifier(spark, args.data_source, args.output_uri, _backbone(spark, args.backbone))
 
 

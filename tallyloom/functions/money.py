@@ -1,6 +1,6 @@
 """Exact money totals over floating-point columns.
 
-A money total rounds each amount half up to six decimals, adds exactly and floors to cents:
+Each amount is rounded half up to six decimals, and their exact sum is floored to cents:
 0.29 stays 0.29, 1.999 gives 1.99 and -0.001 gives -0.01. Flooring a floating-point sum instead
 would let the order of addition decide the last cent.
 

@@ -20,10 +20,10 @@ class ForestEffort:
 # A hundred fully grown trees everywhere, and elimination of one feature at a time.
 THOROUGH = ForestEffort(ForestSettings(), EliminationSettings(), settings_grid(ForestSettings()))
 
-# The same folds and grid with smaller forests, and elimination of half the features at a time.
+# The same folds and grid with smaller forests, and elimination of most remaining features at a time.
 QUICK = ForestEffort(
     forest=ForestSettings(trees=50, max_depth=8),
-    elimination=EliminationSettings(ForestSettings(trees=20, max_depth=5), drop_share=0.5),
+    elimination=EliminationSettings(ForestSettings(trees=20, max_depth=5), drop_share=0.6),
     grid=settings_grid(ForestSettings(trees=5)),
 )
 

@@ -71,7 +71,7 @@ class Elimination:
 
 
 def recursive_feature_elimination(examples: Examples, settings: EliminationSettings) -> Elimination:
-    """Eliminate within each stratified fold to judge the set sizes, and on all examples to fill them.
+    """Eliminate within each stratified fold to compare the set sizes, and on all examples to fill them.
 
     These eliminations do not depend on each other, so their forests are fitted side by side.
     """

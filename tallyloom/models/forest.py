@@ -6,7 +6,11 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import (
+    DecisionTreeClassificationModel,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +42,19 @@ _NODE_CACHE_DEPTH = 10
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 
+class _Model(RandomForestClassificationModel):
+    """Wraps its trees on demand. PySpark does so on every fit, at some sixty calls into the JVM per tree."""
+
+    @property
+    def trees(self) -> list[DecisionTreeClassificationModel]:
+        return super().trees
+
+
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model: object) -> _Model:
+        return _Model(java_model)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """Bootstrapped Gini trees that try the square root of the number of features at each split.
@@ -87,7 +104,7 @@ class Forest:
         if not width or shards.isEmpty():
             log.warning("There is nothing to train on; the forest will give every row probability 0")
             return cls(None, width)
-        estimator = RandomForestClassifier(
+        estimator = _Classifier(
             weightCol="class_weight" if "class_weight" in shards.columns else "",
             predictionCol="",
             rawPredictionCol="",

@@ -2,7 +2,7 @@
 
 A depth limit and a minimum number of rows to split only decide where a tree stops, never how it
 splits. So the settings that differ only in those share one fully grown forest per fold, and each is
-judged by cutting its trees short. The usual grid of 27 settings needs 15 fits instead of 135.
+evaluated by cutting its trees short. The usual grid of 27 settings needs 15 fits instead of 135.
 """
 
 from collections import defaultdict
@@ -62,7 +62,7 @@ class GridSearch:
 
 
 def grid_search(examples: Examples, grid: Sequence[ForestSettings], folds: int = 5) -> GridSearch:
-    """Judge every setting on the same stratified folds, with class weights learned without the held-out fold."""
+    """Try every setting on the same stratified folds, with class weights learned without the held-out fold."""
     spark = examples.rows.sparkSession
     families = defaultdict(list)
     for settings in dict.fromkeys(grid):
@@ -73,14 +73,14 @@ def grid_search(examples: Examples, grid: Sequence[ForestSettings], folds: int =
         def weigh(fold: int) -> DataFrame:
             return balanced_class_weights(shards.where(F.col("fold_no") != fold), "label")
 
-        def judge(task: tuple[list[ForestSettings], int]) -> dict[ForestSettings, float]:
+        def validate(task: tuple[list[ForestSettings], int]) -> dict[ForestSettings, float]:
             family, fold = task
             fully_grown = replace(family[0], max_depth=max(each.levels for each in family), min_split_rows=2)
             forest = Forest.fit(training[fold], examples.width, fully_grown)
             return recalls_when_cut(forest, shards.where(F.col("fold_no") == fold), family)
 
         training = map_concurrently(spark, weigh, range(folds))
-        results = map_concurrently(spark, judge, product(families.values(), range(folds)))
+        results = map_concurrently(spark, validate, product(families.values(), range(folds)))
 
     return GridSearch({each: sum(result.get(each, 0.0) for result in results) / folds for each in grid})
 
@@ -95,7 +95,7 @@ def recalls_when_cut(
     answers = forest.nodes(held_out.sparkSession).groupBy("tree").applyInArrow(
         lambda nodes: _answers_by_leaf(nodes, limits), "leaf_id bigint, row_count bigint, answers array<double>"
     )
-    # Rows that reach the same leaves get the same answers, so they are judged once.
+    # Rows that reach the same leaves get the same answers, so they are looked up once.
     routes = forest.leaves(held_out.where("label = 1")).groupBy("leaves").count()
     visits = routes.selectExpr("xxhash64(leaves) AS route", "count", "posexplode(leaves) AS (tree, leaf)")
     leaf_id = F.expr(f"shiftleft(bigint(tree), {_LEAF_BITS}) + leaf")

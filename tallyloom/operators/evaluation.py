@@ -124,7 +124,7 @@ def threshold_tradeoff(rows: DataFrame, by: Sequence[str]) -> DataFrame:
 def class_metrics(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group, ``row_count`` and the four ``METRICS`` of ``probabilities`` against ``actual_class``.
 
-    Accuracy judges the most probable class. Precision and recall are micro averages over all pairs
+    Accuracy goes by the most probable class. Precision and recall are micro averages over all pairs
     of a row and a class, so a row whose best class is right but unsure counts as a miss for them.
     """
     actual = F.col("actual_class")

@@ -13,12 +13,15 @@ from tallyloom.functions.sql_text import literal, literal_list, quoted
 # A theta sketch keeps the 2 ** 14 smallest hashes: exact below that, with 0.8% standard error above.
 THETA_SKETCH_BITS = 14
 
+# The tasks' sketches are first merged in this many groups, so that no one task receives them all.
+SKETCH_MERGE_GROUPS = 1_000
+
 # An estimate is too high by more than 0.001 with probability below (1 / (0.001 * width)) ** depth.
 COUNT_MIN_WIDTH = 16_384
 COUNT_MIN_DEPTH = 6
 
 # Quantiles are within one part in this many of the requested rank.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 1_000
 
 
 def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,12 +29,17 @@ def approx_cardinalities(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     The estimate depends only on the set of values, not on their order, repeats or partitioning.
     """
+    sketches = [f"theta_sketch_agg({quoted(name)}, {THETA_SKETCH_BITS})" for name in columns]
+    counts = [f"count({quoted(name)})" for name in columns]
+    merged_in_groups = rows.groupBy((F.spark_partition_id() % SKETCH_MERGE_GROUPS).alias("group")).agg(
+        F.expr(f"array({', '.join(sketches)}) AS sketches"), F.expr(f"array({', '.join(counts)}) AS counts")
+    )
     summaries = ", ".join(
-        f"""struct({literal(name)} AS column_name, count({quoted(name)}) AS value_count,
-                   theta_sketch_estimate(theta_sketch_agg({quoted(name)}, {THETA_SKETCH_BITS})) AS distinct_estimate)"""
-        for name in columns
+        f"""struct({literal(name)} AS column_name, coalesce(sum(counts[{at}]), 0) AS value_count,
+                   theta_sketch_estimate(theta_union_agg(sketches[{at}], {THETA_SKETCH_BITS})) AS distinct_estimate)"""
+        for at, name in enumerate(columns)
     )
-    return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
+    return merged_in_groups.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
 
 
 @dataclass(frozen=True)

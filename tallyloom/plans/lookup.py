@@ -67,7 +67,8 @@ def _attach_large(rows: DataFrame, row_key: Column, entries: DataFrame, is_match
 
     Fewer than ``MAX_HOT_KEYS`` keys can each hold more than that fraction of all rows, which bounds
     the broadcast. Rows that it settles, and rows without a key, are scattered evenly over the
-    shuffle instead of meeting in one task.
+    shuffle instead of meeting in one task. A key that is hot only in new rows is left to adaptive
+    execution, which splits skewed join partitions.
     """
     total = entries.agg(F.sum("row_count")).first()[0] or 0
     is_hot = (F.col("row_count") > total / MAX_HOT_KEYS) | F.isnull("_key")

@@ -1,7 +1,7 @@
 """The exact encounter queries restated in DuckDB SQL, for the tests to compare with."""
 
 from tallyloom.readmission.encounters import CATEGORIES, COUNTS, DIAGNOSES, ENCOUNTER_CSV, ENCOUNTERS
-from tallyloom.sources.sql import judged_lines
+from tallyloom.sources.sql import checked_lines
 
 _CELLS = " UNION ALL ".join(
     f"""
@@ -79,6 +79,6 @@ QUALIFY feature_value != 0
 
 REJECTED_LINES = f"""
 SELECT file_name, line_text, reason
-FROM ({judged_lines("encounter_csv_lines", ENCOUNTER_CSV)})
+FROM ({checked_lines("encounter_csv_lines", ENCOUNTER_CSV)})
 WHERE reason IS NOT NULL
 """

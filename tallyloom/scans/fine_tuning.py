@@ -14,7 +14,10 @@ from tallyloom.sources import storage
 from tallyloom.sources.outputs import warn_about
 from tallyloom.sources.versions import Versions
 
-FINE_TUNING = TrainingSettings(epochs=7, batch_size=16, learning_rate=0.001, min_shard_rows=40)
+# The examples are whole files, so batches and shards stay small.
+FINE_TUNING = TrainingSettings(
+    epochs=7, batch_size=16, learning_rate=0.001, max_batch_size=64, min_shard_rows=40, max_shard_rows=5_000
+)
 
 # The filters learn at this fraction of the head's rate, so that they keep what they were pretrained on.
 BACKBONE_STEP = 0.02

@@ -1 +1 @@
-"""Judging models by the scores they logged."""
+"""Evaluating models by the scores they logged."""

@@ -36,8 +36,8 @@ def with_decisions(scores: DataFrame) -> DataFrame:
     return scores.withColumn("predicted", decision.otherwise(predict_booking(probability)))
 
 
-def judged(scores: DataFrame) -> DataFrame:
-    """The decided scores that can be judged: those with a probability and a known outcome."""
+def usable(scores: DataFrame) -> DataFrame:
+    """The decided scores that can be evaluated: those with a probability and a known outcome."""
     return with_decisions(scores.where("actual IN (0, 1) AND probability IS NOT NULL AND NOT isnan(probability)"))
 
 
@@ -48,28 +48,28 @@ def decisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's decisions against the outcomes, zero cells included."""
-    return evaluation.confusion_matrix(judged(BINARY_SCORES.read(spark, data_dir)), "actual", "predicted", by=MODEL)
+    return evaluation.confusion_matrix(usable(BINARY_SCORES.read(spark, data_dir)), "actual", "predicted", by=MODEL)
 
 
 def model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's recall, accuracy and cross-entropy."""
-    return evaluation.binary_metrics(judged(BINARY_SCORES.read(spark, data_dir)), MODEL)
+    return evaluation.binary_metrics(usable(BINARY_SCORES.read(spark, data_dir)), MODEL)
 
 
 def threshold_tradeoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each model trades precision for recall as its threshold moves from 0 to 100 percent."""
-    return evaluation.threshold_tradeoff(judged(BINARY_SCORES.read(spark, data_dir)), MODEL)
+    return evaluation.threshold_tradeoff(usable(BINARY_SCORES.read(spark, data_dir)), MODEL)
 
 
 def recall_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thresholds at which each model reaches the recall targets, within a small rank error."""
-    positives = judged(BINARY_SCORES.read(spark, data_dir)).where("actual = 1")
+    positives = usable(BINARY_SCORES.read(spark, data_dir)).where("actual = 1")
     return approx_recall_thresholds(positives, MODEL, RECALL_TARGETS_PCT)
 
 
 def follow_daily_confusion(scores: DataFrame, store_uri: str, interval: str | None = None) -> StreamingQuery:
     """Start or resume counting streaming scores per model and day. A late score counts on its own day."""
-    dated = judged(scores).withColumn("score_date", F.to_date("scored_at"))
+    dated = usable(scores).withColumn("score_date", F.to_date("scored_at"))
     store = RunningTotals(scores.sparkSession, store_uri, DAILY_OUTCOMES.keys)
     return store.follow(DAILY_OUTCOMES.compute(dated), interval)
 

@@ -7,7 +7,7 @@ SELECT *, CASE WHEN isnan(probability) THEN NULL
 FROM binary_scores
 """
 
-JUDGED_SCORES = f"SELECT * FROM ({_DECIDED}) WHERE actual IN (0, 1) AND predicted IS NOT NULL"
+USABLE_SCORES = f"SELECT * FROM ({_DECIDED}) WHERE actual IN (0, 1) AND predicted IS NOT NULL"
 
 DECISIONS = f"SELECT score_id, model_name, predicted FROM ({_DECIDED})"
 
@@ -15,7 +15,7 @@ BINARY_CONFUSION_MATRICES = f"""
 SELECT model_name, model_version, (cell // 2)::INT AS actual, (cell % 2)::INT AS predicted,
        count(*) FILTER (own_cell = cell) AS row_count
 FROM (SELECT model_name, model_version, 2 * actual + predicted AS own_cell, unnest(range(4)) AS cell
-      FROM ({JUDGED_SCORES}))
+      FROM ({USABLE_SCORES}))
 GROUP BY ALL
 """
 
@@ -24,7 +24,7 @@ SELECT model_name, model_version, count(*) AS row_count,
        coalesce(avg(predicted) FILTER (actual = 1), 0) AS recall,
        avg((predicted = actual)::INT) AS accuracy,
        avg(-ln(least(greatest(IF(actual = 1, probability, 1 - probability), 1e-7), 1 - 1e-7))) AS cross_entropy
-FROM ({JUDGED_SCORES})
+FROM ({USABLE_SCORES})
 GROUP BY ALL
 """
 
@@ -34,7 +34,7 @@ SELECT model_name, model_version, pct::INT AS threshold_pct,
        count(*) FILTER (probability >= pct / 100 AND actual = 0) AS false_positives,
        true_positives / greatest(sum(actual), 1) AS recall_rate,
        true_positives / greatest(true_positives + false_positives, 1) AS precision_rate
-FROM (SELECT *, unnest(range(101)) AS pct FROM ({JUDGED_SCORES}))
+FROM (SELECT *, unnest(range(101)) AS pct FROM ({USABLE_SCORES}))
 GROUP BY model_name, model_version, pct
 """
 

@@ -7,11 +7,12 @@ set aside with a reason instead of being lost or half read.
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
@@ -25,9 +26,9 @@ LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_no": "int", "l
 
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _WELL_QUOTED_LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
-_INTEGER = r"\A[+-]?[0-9]+\z"
-_DECIMAL = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
-_NUMBER_SHAPES = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+_NUMBER_SHAPES = {"int": "[+-]?[0-9]+", "bigint": "[+-]?[0-9]+", "double": _DECIMAL}
+_SHAPES_THAT_ALWAYS_FIT = {"int": "-?[0-9]{1,9}+", "bigint": "-?[0-9]{1,18}+", "double": _DECIMAL, "string": _FIELD}
 
 # From narrowest to widest: a column gets the first type that all its values fit.
 _INFERRED_TYPES = ("bigint", "double", "string")
@@ -102,28 +103,29 @@ def parse_lines(lines: DataFrame, layout: CsvLayout, field_order: Sequence[str]
     A line is rejected if its quoting is broken, if it has the wrong number of fields, or if a number
     field is neither a missing-value token nor a plain number that fits its type. Text is never trimmed.
     """
-    positions = {name: position for position, name in enumerate(field_order or layout.columns)}
-    reason = f"""CASE WHEN _fields IS NULL THEN 'broken quoting'
-                      WHEN size(_fields) != {len(positions)} THEN 'wrong number of fields'
-                      ELSE {_first_misfit(layout.columns, positions)} END"""
-    typed = [
-        f"try_cast(get(_fields, {positions[name]}) AS {sql_type}) AS {quoted(name)}"
-        for name, sql_type in layout.columns.items()
-    ]
-    judged = _split_fields(lines, layout.missing_tokens).selectExpr("*", _computed_once(reason, "reason"))
+    columns = {name: layout.columns[name] for name in field_order or layout.columns}
+    typed = {
+        name: f"try_cast(get(_fields, {position}) AS {sql_type}) AS {quoted(name)}"
+        for position, (name, sql_type) in enumerate(columns.items())
+    }
+    # One pattern passes nearly every good line. Only the others are checked field by field.
+    is_plainly_good = F.col("line_text").rlike(_plain_line(columns.values(), layout.missing_tokens))
+    reason = F.when(~is_plainly_good, F.expr(_rejection_reason(columns, layout.missing_tokens)))
+    checked = _with_costly(lines.select("file_name", "line_text").where("line_text != ''"), "reason", reason)
+    split = _with_costly(checked, "_fields", F.expr(_fields(layout.missing_tokens)))
     rejection = "IF(reason IS NULL, NULL, struct(file_name, line_text, reason)) AS _rejection"
-    return ParsedLines(judged.selectExpr(*typed, rejection))
+    return ParsedLines(split.selectExpr(*map(typed.get, layout.columns), rejection))
 
 
 def infer_types(lines: DataFrame, names: Sequence[str], missing_tokens: Sequence[str]) -> DataFrame:
-    """Each column's narrowest type and its number of missing fields, judged by all well-formed lines.
+    """Each column's narrowest type and its number of missing fields, over all well-formed lines.
 
     Missing-value tokens do not force a number column to text. A column without values is a double.
     """
     width = f"""CASE WHEN value IS NULL THEN NULL WHEN {_fits("value", "bigint")} THEN 0
                      WHEN {_fits("value", "double")} THEN 1 ELSE 2 END"""
     observed = (
-        _split_fields(lines, missing_tokens)
+        _with_costly(lines.where("line_text != ''"), "_fields", F.expr(_fields(missing_tokens)))
         .where(F.array_size("_fields") == len(names))
         .selectExpr("posexplode(_fields) AS (column_position, value)")
         .selectExpr("column_position", f"{width} AS width", "value IS NULL AS is_missing")
@@ -171,42 +173,44 @@ def load_export(spark: SparkSession, data_source: str, output_uri: str, layout:
     return rows
 
 
-def _split_fields(lines: DataFrame, missing_tokens: Sequence[str]) -> DataFrame:
-    """Add ``_fields``: the unquoted fields with missing ones as null, or null if the quoting is broken."""
+def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a generator, so that the optimizer does not copy its expression into later filters."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _fields(missing_tokens: Sequence[str]) -> str:
+    """SQL for a line's unquoted fields with missing ones as null; null if its quoting is broken."""
     unquoted = """IF(startswith(raw, '"'), replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)"""
     fields = f"""CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
                       WHEN line_text RLIKE r'{_WELL_QUOTED_LINE}'
                       THEN transform(regexp_extract_all(line_text || ',', r'({_FIELD}),'), raw -> {unquoted}) END"""
-    if missing_tokens:
-        fields = f"transform({fields}, text -> IF(text IN ({literal_list(missing_tokens)}), NULL, text))"
-    return lines.where("line_text != ''").selectExpr("file_name", "line_text", _computed_once(fields, "_fields"))
-
-
-def _computed_once(expression: str, name: str) -> str:
-    """Name a costly expression through a generator, so that it is not copied into every later filter."""
-    return f"explode(array({expression})) AS {name}"
-
-
-def _first_misfit(columns: Mapping[str, str], positions: Mapping[str, int]) -> str:
-    """SQL that names the first column whose field does not fit its type, or is null if all do.
-
-    It loops over the columns. A branch for each would generate a method too long for the JVM to compile.
-    """
-    checked = {name: sql_type for name, sql_type in columns.items() if sql_type != "string"}
-    if not checked:
-        return "NULL"
-    checks = ", ".join(
-        f"struct({positions[name]} AS place, '{sql_type}' AS kind, {literal(f'{name} is no {sql_type}')} AS problem)"
-        for name, sql_type in checked.items()
-    )
-    fits = " ".join(
-        f"WHEN '{sql_type}' THEN {_fits('get(_fields, one.place)', sql_type)}"
-        for sql_type in dict.fromkeys(checked.values())
+    if not missing_tokens:
+        return fields
+    return f"transform({fields}, text -> IF(text IN ({literal_list(missing_tokens)}), NULL, text))"
+
+
+def _plain_line(sql_types: Iterable[str], missing_tokens: Sequence[str]) -> str:
+    """A pattern that only good lines match, though not all of them do."""
+    tokens = [re.escape(token) for token in missing_tokens if not set(token) & set(',"')]
+    fields = ["|".join([_SHAPES_THAT_ALWAYS_FIT.get(sql_type, "(?!)"), *tokens]) for sql_type in sql_types]
+    # Each field is an atomic group with its ending, so a bad line is not tried again in other ways.
+    endings = [","] * (len(fields) - 1) + [r"\z"]
+    return r"\A" + "".join(f"(?>(?:{choices}){ending})" for choices, ending in zip(fields, endings))
+
+
+def _rejection_reason(columns: Mapping[str, str], missing_tokens: Sequence[str]) -> str:
+    """SQL for the first thing that is wrong with a line, null if nothing is."""
+    misfits = " ".join(
+        f"WHEN NOT {_fits(f'fields[{position}]', sql_type)} THEN {literal(f'{name} is no {sql_type}')}"
+        for position, (name, sql_type) in enumerate(columns.items())
+        if sql_type != "string"
     )
-    return f"get(filter(array({checks}), one -> NOT CASE one.kind {fits} END), 0).problem"
+    reason = f"""CASE WHEN fields IS NULL THEN 'broken quoting'
+                      WHEN size(fields) != {len(columns)} THEN 'wrong number of fields' {misfits} END"""
+    return f"transform(array({_fields(missing_tokens)}), fields -> {reason})[0]"
 
 
 def _fits(value: str, sql_type: str) -> str:
     """SQL that is true where the text is null or a value of the type."""
-    shape = f"{value} RLIKE r'{_NUMBER_SHAPES[sql_type]}' AND " if sql_type in _NUMBER_SHAPES else ""
+    shape = rf"{value} RLIKE r'\A{_NUMBER_SHAPES[sql_type]}\z' AND " if sql_type in _NUMBER_SHAPES else ""
     return f"({value} IS NULL OR {shape}try_cast({value} AS {sql_type}) IS NOT NULL)"

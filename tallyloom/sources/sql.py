@@ -27,7 +27,7 @@ def fits(value: str, sql_type: str) -> str:
     return f"({is_number} AND ({value} IS NULL OR try_cast({value} AS {sql_type}) IS NOT NULL))"
 
 
-def judged_lines(table: str, layout: CsvLayout) -> str:
+def checked_lines(table: str, layout: CsvLayout) -> str:
     """:func:`split_lines` with the ``reason`` for rejecting a line, null if it is accepted."""
     bad_numbers = " ".join(
         f"WHEN NOT {fits(f'fields[{position}]', sql_type)} THEN '{name} is no {sql_type}'"

@@ -51,6 +51,8 @@ def test_every_line_is_accepted_rejected_or_empty(spark):
         ",a,2": "id is no int",
         "1,a,inf": "amount is no double",
         "1,a,2d": "amount is no double",
+        "?1,a,2": "id is no int",
+        "1,a,2\n": "amount is no double",
     }
     parsed = parse_lines(lines(spark, [*accepted, *accepted, "", *rejected]), LAYOUT)
     assert rows_of(parsed.accepted) == sorted([*accepted.values()] * 2)

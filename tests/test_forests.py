@@ -98,7 +98,7 @@ def test_cutting_a_grown_forest_agrees_with_fitting_each_setting(spark, examples
     assert len(set(recalls.values())) == 3
 
 
-def test_grid_search_judges_every_setting(spark, examples):
+def test_grid_search_tries_every_setting(spark, examples):
     grid = settings_grid(ForestSettings(trees=5), max_depths=(2, 6), min_split_rows=(2, 50), min_leaf_rows=(1, 20))
     search = grid_search(examples, grid, folds=3)
     report = search.report(spark).toPandas()
