@@ -12,6 +12,7 @@ from tallyloom.booking.searches import SEARCH_CSV, SEARCHES, SELECTED_FEATURES
 from tallyloom.frames.queries import DOWNSCALE_FACTOR
 from tallyloom.models.backbones import OnnxBackbone
 from tallyloom.models.effort import EFFORTS
+from tallyloom.operators.cleaning import missing_counts
 from tallyloom.operators.images import Backbone, downscale_frames
 from tallyloom.readmission import job as readmission_job
 from tallyloom.readmission.encounters import ENCOUNTER_CSV
@@ -23,11 +24,11 @@ from tallyloom.session import SESSION_SETTINGS
 from tallyloom.sources import storage
 from tallyloom.sources.csv_exports import load_export
 from tallyloom.sources.monthly import MonthlyFileError
-from tallyloom.sources.outputs import write_csv_report, write_table
+from tallyloom.sources.outputs import write_csv_report, write_csv_reports, write_table
 from tallyloom.taxi import streams as taxi_streams
 from tallyloom.taxi.refresh import deliver_month
 from tallyloom.taxi.report_job import run_reports
-from tallyloom.taxi.reports import REPORTS
+from tallyloom.taxi.reports import REPORTS, control_totals, reconcile_revenue
 from tallyloom.taxi.trips import ALL_MONTHS, FILE_PATTERN, TRIPS, answer_sql, load_trips
 
 Arguments = argparse.Namespace
@@ -68,6 +69,18 @@ def taxi_reports(spark: SparkSession, args: Arguments) -> None:
     run_reports(spark, args.data_source, args.output_uri, args.reports, args.pattern, args.months)
 
 
+@job("pattern", "months")
+def taxi_check(spark: SparkSession, args: Arguments) -> None:
+    """Write control totals, missing values and a revenue reconciliation for monthly trip files."""
+    trips = load_trips(spark, args.data_source, args.pattern, args.months, month_column="file_month")
+    checks = {
+        "control_totals": control_totals(trips),
+        "missing_profile": missing_counts(trips, by=["file_month"]),
+        "reconciliation": reconcile_revenue(trips),
+    }
+    write_csv_reports(checks, args.output_uri)
+
+
 @job("sql", "pattern", "months")
 def taxi_sql(spark: SparkSession, args: Arguments) -> None:
     """Answer a SQL question about monthly trip files."""

@@ -112,7 +112,7 @@ def recalls_when_cut(
 
 def _answers_by_leaf(nodes: pa.Table, limits: np.ndarray) -> pa.Table:
     """For each leaf of one tree and each (depth, rows to split), the probability where the path to it stops."""
-    tree = {name: nodes.sort_by("node")[name].to_numpy() for name in nodes.column_names}
+    tree = {name: column.to_numpy() for name, column in zip(nodes.column_names, nodes.sort_by("node").columns)}
     answers = np.repeat(tree["probability"][:, None], len(limits), axis=1)
     has_stopped = tree["row_count"][:, None] < limits[:, 1]
     level, depth = np.array([0]), 0

@@ -9,7 +9,7 @@ from tallyloom.operators.sampling import stratified_split
 from tallyloom.plans.scratch import materialize
 from tallyloom.scans.classifier import ScanClassifier, ScanTraining, train_head
 from tallyloom.scans.filters import filters_of
-from tallyloom.scans.manifest import KEY
+from tallyloom.scans.manifest import KEY, UNREADABLE_FILES
 from tallyloom.sources import storage
 from tallyloom.sources.outputs import warn_about
 from tallyloom.sources.versions import Versions
@@ -32,7 +32,7 @@ def fine_tune(
     would spoil the pretrained filters.
     """
     embedded = materialize(embed_images(entries.selectExpr("*", "file_bytes AS inputs"), backbone), "scans")
-    warn_about(embedded.where("embedding IS NULL").select(KEY), "files that do not decode")
+    warn_about(embedded.where("embedding IS NULL").select(KEY), UNREADABLE_FILES)
     scans = stratified_split(embedded.where("embedding IS NOT NULL"), KEY, "label", settings.seed)
 
     warm_up = train_head(scans.drop("inputs"), backbone.output_width)

@@ -11,7 +11,7 @@ from tallyloom.plans.scratch import materialize, scratch_path
 from tallyloom.scans.classifier import ScanClassifier, train_head
 from tallyloom.scans.filters import BACKBONE_FILTERS, activations, backbone_from_filters
 from tallyloom.scans.fine_tuning import fine_tune, save_fine_tuned
-from tallyloom.scans.manifest import KEY, SCAN_FILES, class_balance, class_label, labeled_manifest
+from tallyloom.scans.manifest import KEY, SCAN_FILES, UNREADABLE_FILES, class_balance, class_label, labeled_manifest
 from tallyloom.scans.split_store import SplitStore
 from tallyloom.sources.outputs import warn_about
 
@@ -141,5 +141,5 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _embedded_scans(spark: SparkSession, data_dir: str, backbone: ConvolutionBackbone) -> DataFrame:
     embedded = materialize(images.embed_images(_entries(spark, data_dir), backbone), "embeddings")
-    warn_about(embedded.where("embedding IS NULL").select(KEY), "files that do not decode")
+    warn_about(embedded.where("embedding IS NULL").select(KEY), UNREADABLE_FILES)
     return embedded.where("embedding IS NOT NULL")

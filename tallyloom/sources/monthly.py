@@ -4,6 +4,7 @@ One scan over all the files fails as soon as a column is an integer in one month
 another. So each file is read with its own schema, and the months are united by column name.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -11,6 +12,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyloom.operators.cleaning import cast_columns
 from tallyloom.plans.concurrency import map_concurrently
@@ -25,38 +27,57 @@ class MonthlyFileError(Exception):
         self.month = month
 
 
-def union_by_name(tables: Sequence[DataFrame]) -> DataFrame:
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Append tables by column name, ignoring case, widening number types and keeping repeats."""
     return reduce(DataFrame.unionByName, tables)
 
 
 def scan_monthly_parquet(
-    spark: SparkSession, source: str, pattern: str, months: Sequence[int], types: Mapping[str, str]
+    spark: SparkSession,
+    source: str,
+    pattern: str,
+    months: Sequence[int],
+    types: Mapping[str, str],
+    month_column: str | None = None,
 ) -> DataFrame:
-    """Unite the files ``<source>/<pattern>`` into one table, with each row's month in ``file_month``.
+    """Unite the files ``<source>/<pattern>``, optionally noting each row's month in ``month_column``.
 
     ``pattern`` is a format string with the field ``month``. The columns in ``types`` must be there, and
     get that spelling and type. Every footer is read before this returns, so a job stops before it writes.
     """
-    if not months or len(set(months)) != len(months):
-        raise ValueError(f"Expected one or more distinct months, got {list(months)}")
+    paths = {month: storage.join(source, pattern.format(month=month)) for month in months}
+    if not months or len(set(paths.values())) != len(months):
+        raise ValueError(f"Expected one file for each of one or more months, got {pattern!r} for {list(months)}")
+    schemas = _checked_schemas(spark, paths, types)
 
-    def read_month(month: int) -> DataFrame:
-        path = storage.join(source, pattern.format(month=month))
+    def scan(alike: Sequence[int]) -> DataFrame:
+        return cast_columns(spark.read.schema(schemas[alike[0]]).parquet(*map(paths.get, alike)), types)
+
+    if month_column:
+        return union_by_name(scan([month]).withColumn(month_column, F.lit(month)) for month in months)
+    # Months with the same schema share a scan, which keeps the plan small however many there are.
+    months_by_schema = defaultdict(list)
+    for month, schema in schemas.items():
+        months_by_schema[schema].append(month)
+    return union_by_name(map(scan, months_by_schema.values()))
+
+
+def _checked_schemas(spark: SparkSession, paths: Mapping[int, str], required: Iterable[str]) -> dict[int, StructType]:
+    def read_schema(month: int) -> StructType:
         try:
-            rows = spark.read.option("ignoreCorruptFiles", False).parquet(path)
+            schema = spark.read.option("ignoreCorruptFiles", False).parquet(paths[month]).schema
         except (PySparkException, Py4JJavaError) as error:
-            raise MonthlyFileError(month, f"{path} is missing or unreadable") from error
-        _require_columns(month, rows, types)
-        return cast_columns(rows, types).withColumn("file_month", F.lit(month))
+            raise MonthlyFileError(month, f"{paths[month]} is missing or unreadable") from error
+        _require_columns(month, schema, required)
+        return schema
 
-    tables = map_concurrently(spark, read_month, months)
-    all_columns = {name for table in tables for name in table.columns}
-    for month, table in zip(months, tables):
-        _require_columns(month, table, all_columns)
-    return union_by_name(tables)
+    schemas = dict(zip(paths, map_concurrently(spark, read_schema, paths)))
+    all_columns = {name for schema in schemas.values() for name in schema.names}
+    for month, schema in schemas.items():
+        _require_columns(month, schema, all_columns)
+    return schemas
 
 
-def _require_columns(month: int, rows: DataFrame, names: Iterable[str]) -> None:
-    if lacking := {name.lower() for name in names} - {name.lower() for name in rows.columns}:
+def _require_columns(month: int, schema: StructType, names: Iterable[str]) -> None:
+    if lacking := {name.lower() for name in names} - {name.lower() for name in schema.names}:
         raise MonthlyFileError(month, f"its file lacks the columns {sorted(lacking)}")

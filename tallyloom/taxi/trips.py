@@ -41,10 +41,14 @@ TRIPS = Table("taxi_trips", {"file_month": "int", **TRIP_COLUMNS})
 
 
 def load_trips(
-    spark: SparkSession, data_source: str, pattern: str = FILE_PATTERN, months: Sequence[int] = ALL_MONTHS
+    spark: SparkSession,
+    data_source: str,
+    pattern: str = FILE_PATTERN,
+    months: Sequence[int] = ALL_MONTHS,
+    month_column: str | None = None,
 ) -> DataFrame:
     """All rows of the monthly files as one typed table, however names, order and number types drift."""
-    return scan_monthly_parquet(spark, data_source, pattern, months, TRIP_COLUMNS)
+    return scan_monthly_parquet(spark, data_source, pattern, months, TRIP_COLUMNS, month_column)
 
 
 def with_pickup_hour(trips: DataFrame) -> DataFrame:

@@ -25,10 +25,12 @@ def test_trip_jobs_agree(spark, tiny_dir, tmp_path):
     trips.write.parquet(str(tmp_path / "inbox"))
     pattern = ("--pattern", "file_month={month}")
     run(spark, "taxi-reports", tmp_path / "months", tmp_path, *pattern, "--reports", "vendor")
+    run(spark, "taxi-check", tmp_path / "months", tmp_path, *pattern)
     run(spark, "taxi-sql", tmp_path / "months", tmp_path, *pattern, "--sql", "SELECT count(*) AS n FROM taxi_trip")
     run(spark, "taxi-stream", tmp_path / "inbox", tmp_path / "store", "--report", "vendor")
     streamed = current_report(spark, VENDOR, str(tmp_path / "store")).toPandas()
     assert read_report(tmp_path / "df_vendor").TripCount.sum() == trips.count()
+    assert read_report(tmp_path / "control_totals").trip_count.sum() == trips.count()
     assert read_report(tmp_path / "answer").n.sum() == streamed.trip_count.sum() == trips.count()
 
 

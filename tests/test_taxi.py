@@ -84,12 +84,14 @@ def test_query_matches_sql_without_trips(spark, tmp_path, query):
 def test_scans_read_only_what_they_need(spark, tiny_dir, source):
     vendor_count = physical_plan(queries.first_vendor_trip_count(spark, tiny_dir))
     assert "EqualTo(vendorid,1)" in vendor_count and "ReadSchema: struct<vendorid:bigint>" in vendor_count
-    by_vendor = physical_plan(reports.VENDOR.totals.compute(load_trips(spark, str(source), months=[1, 2])))
+    write_month(source, 3, MONTHS[2])
+    by_vendor = physical_plan(reports.VENDOR.totals.compute(load_trips(spark, str(source), months=[1, 2, 3])))
+    assert by_vendor.count("FileScan") == 2
     assert "ReadSchema: struct<VENDORID:int>" in by_vendor and "partial_sum" in by_vendor
 
 
 def test_drifting_months_become_one_typed_table(spark, source):
-    trips = load_trips(spark, str(source), months=[2, 1])
+    trips = load_trips(spark, str(source), months=[2, 1], month_column="file_month")
     assert dict(trips.dtypes) == TRIPS.columns
     assert rows_of(reports.control_totals(trips)) == [
         (1, 1, 1, 0.29, 1.0, 1.5, NEW_YEAR, NEW_YEAR),
