@@ -27,7 +27,8 @@ TEST_SHARE = 0.3
 HIDDEN_WIDTHS = (32, 128, 64)
 DROPOUT = (0.0, 0.5, 0.25)
 
-TRAINING = TrainingSettings(epochs=40, batch_size=64, learning_rate=0.001, weight_decay=0.1)
+# Bookings are rare and noisy, so without strong weight decay the network learns them by heart.
+TRAINING = TrainingSettings(epochs=40, batch_size=64, learning_rate=0.002, weight_decay=2.0)
 
 
 def predict_booking(probability: Column) -> Column:
