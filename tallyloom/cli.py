@@ -43,7 +43,7 @@ OPTIONS = {
     "months": {"nargs": "+", "type": int, "default": list(ALL_MONTHS), "help": "default: 1 to 12"},
     "sql": {"required": True, "help": "a query over the view taxi_trip"},
     "effort": {"choices": EFFORTS, "default": "thorough", "help": "forest sizes (default: %(default)s)"},
-    "features": {"nargs": "+", "default": SELECTED_FEATURES, "help": "the network's inputs (default: the usual 40)"},
+    "features": {"nargs": "+", "help": "train on these features, such as those that an earlier run selected"},
     "model_uri": {"required": True, "help": "the folder 'model' that a training job wrote"},
     "backbone": {"required": True, "help": "a Parquet table of convolution filters, or an .onnx file"},
     "filters": {"required": True, "help": "a Parquet table of convolution filters"},
@@ -108,10 +108,11 @@ def encounters_load(spark: SparkSession, args: Arguments) -> None:
     load_export(spark, args.data_source, args.output_uri, ENCOUNTER_CSV)
 
 
-@job("effort")
+@job("effort", "features")
 def readmission_train(spark: SparkSession, args: Arguments) -> None:
     """Select features for, tune and fit the readmission forest on encounter CSV files."""
-    readmission_job.train_readmission_model(spark, args.data_source, args.output_uri, EFFORTS[args.effort])
+    effort = EFFORTS[args.effort]
+    readmission_job.train_readmission_model(spark, args.data_source, args.output_uri, effort, args.features)
 
 
 @job("model_uri")
@@ -136,7 +137,8 @@ def searches_stream_frequencies(spark: SparkSession, args: Arguments) -> None:
 @job("effort", "features")
 def booking_train(spark: SparkSession, args: Arguments) -> None:
     """Train the booking network on search CSV files."""
-    booking_job.train_booking_model(spark, args.data_source, args.output_uri, EFFORTS[args.effort], args.features)
+    effort, features = EFFORTS[args.effort], args.features or SELECTED_FEATURES
+    booking_job.train_booking_model(spark, args.data_source, args.output_uri, effort, features)
 
 
 @job("model_uri")

@@ -77,7 +77,7 @@ def accuracy(actual: Column, predicted: Column) -> Column:
 
 def mean_cross_entropy(true_class_probability: Column) -> Column:
     """Aggregate: the mean loss. It is summed in whole units, so equal epochs tie in any row order."""
-    units = (cross_entropy(true_class_probability) * _LOSS_UNITS).cast("bigint").cast("decimal(19, 0)")
+    units = (cross_entropy(true_class_probability) * _LOSS_UNITS).cast("bigint").cast("decimal(28, 0)")
     return F.avg(units).cast("double") / _LOSS_UNITS
 
 

@@ -89,6 +89,11 @@ class FeatureEncoder:
     def input_columns(self) -> list[str]:
         return list(dict.fromkeys(feature.column for feature in self.features))
 
+    def positions(self, names: Sequence[str]) -> list[int]:
+        """Where the named features stand. An unknown name is an error."""
+        by_name = {name: position for position, name in enumerate(self.names)}
+        return [by_name[name] for name in names]
+
     def select_features(self, positions: Sequence[int]) -> Self:
         """An encoder for the features at these positions only."""
         features = [self.features[position] for position in positions]

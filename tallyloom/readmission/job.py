@@ -1,5 +1,6 @@
 """From a raw encounter export to a tuned forest, and from a later export to readmission flags."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,42 +25,33 @@ TEST_SHARE = 0.5
 
 
 def train_readmission_model(
-    spark: SparkSession, data_source: str, output_uri: str, effort: ForestEffort = THOROUGH
+    spark: SparkSession,
+    data_source: str,
+    output_uri: str,
+    effort: ForestEffort = THOROUGH,
+    features: Sequence[str] | None = None,
 ) -> DataFrame:
     """Select features, tune and fit a class-weighted forest, and return its predictions for all clean encounters.
 
-    Half of the encounters are set aside first, so their outcomes play no part in selection, tuning or
-    fitting. The model goes to ``<output_uri>/model``, beside a CSV folder for each report.
+    Half of the encounters are set aside first, so no forest is selected, tuned or fitted on
+    them. Naming ``features``, such as those that an earlier run selected, skips the costly selection.
+    The model goes to ``<output_uri>/model``, beside the predictions and a CSV folder for each report.
     """
     export = read_encounters(spark, data_source).stored()
     clean = clean_encounters(export.accepted)
     examples = encode_encounters(clean).with_test_split(TEST_SHARE)
 
-    balanced = _balanced_sample(examples)
-    first_forest, elimination = run_concurrently(
-        spark,
-        lambda: random_forest(balanced.training, effort.forest),
-        lambda: recursive_feature_elimination(balanced.training, effort.elimination),
-    )
-
-    selected, balanced_selected = (each.select_features(elimination.selected) for each in (examples, balanced))
-    refitted_forest, search = run_concurrently(
-        spark,
-        lambda: random_forest(balanced_selected.training, effort.forest),
-        lambda: grid_search(selected.training, effort.grid),
-    )
-
+    positions, reports = (examples.encoder.positions(features), {}) if features else _select_features(examples, effort)
+    selected = examples.select_features(positions)
+    search = grid_search(selected.training, effort.grid)
     forest = weighted_random_forest(selected.training, replace(search.best, trees=effort.forest.trees))
     ReadmissionModel(selected.encoder, forest).save(spark, storage.join(output_uri, "model"))
+
     flagged = forest.score(selected.vectors()).withColumn("predicted", flag_readmission(F.col("probability")))
     predictions = write_table(flagged, output_uri, "predictions")
-    reports = {
+    reports |= {
         "rejected_lines": export.rejected,
         "removed_columns": small_table(spark, zip(clean.removed_columns), "column_name string"),
-        "first_forest_confusion": held_out_confusion(first_forest.predict(balanced.vectors())),
-        "top_features": top_features(feature_importances(spark, first_forest, examples.encoder.names)),
-        "feature_selection": elimination.report(spark),
-        "selected_forest_confusion": held_out_confusion(refitted_forest.predict(balanced_selected.vectors())),
         "grid_search": search.report(spark),
         "test_confusion": held_out_confusion(predictions),
     }
@@ -75,6 +67,24 @@ def score_encounter_export(spark: SparkSession, data_source: str, output_uri: st
     return write_table(scores, output_uri, "scores")
 
 
+def _select_features(examples: Examples, effort: ForestEffort) -> tuple[list[int], dict[str, DataFrame]]:
+    """The positions that survive elimination on a balanced sample, and reports on a forest before and after."""
+    spark, balanced = examples.rows.sparkSession, _balanced_sample(examples)
+    first_forest, elimination = run_concurrently(
+        spark,
+        lambda: random_forest(balanced.training, effort.forest),
+        lambda: recursive_feature_elimination(balanced.training, effort.elimination),
+    )
+    narrowed = balanced.select_features(elimination.selected)
+    refitted_forest = random_forest(narrowed.training, effort.forest)
+    return elimination.selected, {
+        "first_forest_confusion": held_out_confusion(first_forest.predict(balanced.vectors())),
+        "top_features": top_features(feature_importances(spark, first_forest, examples.encoder.names)),
+        "feature_selection": elimination.report(spark),
+        "selected_forest_confusion": held_out_confusion(refitted_forest.predict(narrowed.vectors())),
+    }
+
+
 def _balanced_sample(examples: Examples) -> Examples:
     """Equally many encounters of each label from each side of the split, so that it halves the sample."""
     cells = examples.rows.withColumn("cell", F.concat_ws(":", "split_name", "label"))

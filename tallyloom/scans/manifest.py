@@ -1,5 +1,6 @@
 """Which files are scans, and of which class. The folder that a file lies in is its label."""
 
+import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -23,9 +24,8 @@ UNREADABLE_FILES = "files that do not decode (formats other than PNG need Pillow
 
 def class_label(root: str = IMAGE_ROOT, excluded: Collection[str] = (SPLIT_FOLDER,)) -> Column:
     """``label`` for a ``file_path`` of the form ``<root>/<label>/<name>``; null for loose, deeper or excluded files."""
-    parts = F.split(KEY, "/")
-    is_entry = (F.array_size(parts) == 3) & (F.get(parts, 0) == root) & (F.get(parts, 2) != "")
-    return F.when(is_entry & ~F.get(parts, 1).isin("", *excluded), F.get(parts, 1)).alias("label")
+    folder = F.regexp_extract(KEY, rf"\A{re.escape(root)}/([^/]+)/[^/]+\z", 1)
+    return F.when(~folder.isin("", *excluded), folder).alias("label")
 
 
 def labeled_manifest(

@@ -1,3 +1,5 @@
+from unittest.mock import patch
+
 import pytest
 
 from tallyloom.cli import JOBS, parse_arguments
@@ -19,6 +21,35 @@ def test_every_job_explains_itself(job, capsys):
     assert "--data_source" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("job", "target"),
+    [
+        ("taxi-refresh", "deliver_month"),
+        ("encounters-load", "load_export"),
+        ("readmission-train", "readmission_job.train_readmission_model"),
+        ("readmission-score", "readmission_job.score_encounter_export"),
+        ("searches-load", "load_export"),
+        ("searches-stream-frequencies", "booking_streams.follow_frequencies"),
+        ("booking-train", "booking_job.train_booking_model"),
+        ("booking-score", "booking_job.score_search_export"),
+        ("booking-stream", "booking_streams.follow_scores"),
+        ("scans-split", "scan_job.split_image_tree"),
+        ("scans-train", "scan_job.train_scan_classifier"),
+        ("scans-fine-tune", "scan_job.fine_tune_scan_classifier"),
+        ("scans-score", "scan_job.classify_image_tree"),
+        ("scans-stream", "scan_streams.follow_class_folders"),
+        ("scores-stream", "follow_daily_confusion"),
+    ],
+)
+def test_command_reaches_its_job(spark, tiny_dir, tmp_path, job, target):
+    filters = f"{tiny_dir}/backbone_filters.parquet"
+    required = {"model_uri": "model", "backbone": filters, "filters": filters}
+    options = [f"--{name}={value}" for name, value in required.items() if name in JOBS[job][1]]
+    with patch(f"tallyloom.cli.{target}", autospec=True) as called:
+        run(spark, job, tmp_path, "out", *options)
+    assert "out" in called.call_args.args
+
+
 def test_trip_jobs_agree(spark, tiny_dir, tmp_path):
     trips = TRIPS.read(spark, tiny_dir)
     trips.write.partitionBy("file_month").parquet(str(tmp_path / "months"))

@@ -161,3 +161,11 @@ def test_job_from_a_published_export_to_scores(spark, small_dir, clean, tmp_path
     scores = score_encounter_export(spark, str(source), str(tmp_path / "scored"), str(output / "model")).toPandas()
     both = predictions.merge(scores, on="encounter_id")
     assert len(scores) == len(export) and (both.probability_x == both.probability_y).all()
+
+
+def test_job_reuses_named_features_without_selecting_again(spark, tiny_dir, tmp_path):
+    source, features = tmp_path / "encounters.csv", ["number_inpatient", "gender_Female", "diag_1_freq"]
+    read_table(tiny_dir, "hospital_encounters").convert_dtypes().to_csv(source, index=False, na_rep="?")
+    train_readmission_model(spark, str(source), str(tmp_path), SMALL_SEARCH, features)
+    assert ReadmissionModel.load(spark, str(tmp_path / "model")).encoder.names == features
+    assert not (tmp_path / "feature_selection").exists()
