@@ -16,7 +16,7 @@ from tallyloom.operators.cleaning import missing_profile
 from tallyloom.operators.evaluation import held_out_confusion
 from tallyloom.plans.concurrency import run_concurrently
 from tallyloom.sources import storage
-from tallyloom.sources.outputs import write_csv_report, write_csv_reports, write_table
+from tallyloom.sources.outputs import write_csv_reports, write_table
 
 
 def train_booking_model(
@@ -33,8 +33,8 @@ def train_booking_model(
     data. The model goes to ``<output_uri>/model``, beside a CSV folder for each report. Mostly missing
     columns are reported, not dropped.
     """
-    export = searches.read_searches(spark, data_source).stored()
-    labelled = searches.labelled_searches(export.accepted)
+    export = searches.read_searches(spark, data_source).stored().set_rejected_aside(output_uri)
+    labelled = searches.labelled_searches(export)
     training, forest_reports = run_concurrently(
         spark,
         lambda: train_booking_network(labelled, TEST_SHARE, features, settings),
@@ -43,9 +43,8 @@ def train_booking_model(
     training.model.save(spark, storage.join(output_uri, "model"))
     predictions = write_table(training.predictions(), output_uri, "predictions")
     reports = {
-        "rejected_lines": export.rejected,
-        "missing_profile": missing_profile(export.accepted, USUAL_MISSING_TOKENS, searches.MAX_MISSING_SHARE),
-        "malformed_dates": searches.malformed_dates(export.accepted),
+        "missing_profile": missing_profile(export, USUAL_MISSING_TOKENS, searches.MAX_MISSING_SHARE),
+        "malformed_dates": searches.malformed_dates(export),
         **forest_reports,
         "test_confusion": held_out_confusion(predictions),
     }
@@ -55,10 +54,9 @@ def train_booking_model(
 
 def score_search_export(spark: SparkSession, data_source: str, output_uri: str, model_uri: str) -> DataFrame:
     """Write and return a saved model's ``scores`` for an export, with its ``rejected_lines`` beside them."""
-    export = searches.read_searches(spark, data_source).stored()
-    scores = BookingModel.load(spark, model_uri).score(export.accepted)
-    write_csv_report(export.rejected, output_uri, "rejected_lines")
-    return write_table(scores, output_uri, "scores")
+    model = BookingModel.load(spark, model_uri)
+    export = searches.read_searches(spark, data_source).set_rejected_aside(output_uri)
+    return write_table(model.score(export), output_uri, "scores")
 
 
 def _study_features(labelled: DataFrame, effort: ForestEffort) -> dict[str, DataFrame]:

@@ -30,7 +30,7 @@ from tallyloom.operators.scaling import standardize
 from tallyloom.operators.sketches import CountMinEncoding, approx_cardinalities
 from tallyloom.plans.scratch import scratch_path
 from tallyloom.sources.csv_exports import ParsedLines, data_lines, infer_types, parse_lines
-from tallyloom.sources.outputs import warn_about
+from tallyloom.sources.outputs import set_aside
 
 # Searches from this day on are "later" ones, which play no part in fitting.
 FIRST_LATER_DAY = date(2024, 7, 1)
@@ -44,8 +44,8 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complete searches, with days of the year for their dates. Malformed dates are logged."""
-    warn_about(malformed_dates(spark, data_dir), "searches with a malformed date")
+    """The complete searches, with days of the year for their dates. Malformed dates are set aside."""
+    set_aside(malformed_dates(spark, data_dir), "malformed_dates")
     return searches.clean_searches(SEARCHES.read(spark, data_dir))
 
 
@@ -145,9 +145,8 @@ def export_scores(spark: SparkSession, data_dir: str, model_uri: str | None = No
     """The later export in ``search_csv_lines``, scored by a network trained on all clean searches and reloaded."""
     model_uri = model_uri or scratch_path(spark, "booking-model")
     train_booking_network(_labelled(spark, data_dir)).model.save(spark, model_uri)
-    export = _later_export(spark, data_dir).stored()
-    warn_about(export.rejected, "lines of the search export")
-    return BookingModel.load(spark, model_uri).score(export.accepted, [KEY, OUTCOME])
+    export = _later_export(spark, data_dir).set_rejected_aside()
+    return BookingModel.load(spark, model_uri).score(export, [KEY, OUTCOME])
 
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:

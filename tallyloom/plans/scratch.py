@@ -28,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-            folder = _new_folder(spark, f"file://{tempfile.gettempdir()}")
+            folder = storage.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}")
         if context.getCheckpointDir() is None:
             context.setCheckpointDir(folder)
     return folder
@@ -40,7 +40,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _application_folders:
-            _application_folders[owner] = _new_folder(spark, shared)
+            _application_folders[owner] = storage.make_temporary_folder(spark, shared)
     return storage.join(_application_folders[owner], f"{purpose}-{uuid.uuid4().hex}")
 
 
@@ -66,9 +66,3 @@ def pinned(rows: DataFrame) -> Iterator[DataFrame]:
         yield kept
     finally:
         kept.unpersist()
-
-
-def _new_folder(spark: SparkSession, parent: str) -> str:
-    folder = storage.join(parent, f"tallyloom-{uuid.uuid4().hex}")
-    storage.make_temporary_folder(spark, folder)
-    return folder

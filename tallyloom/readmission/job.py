@@ -18,7 +18,7 @@ from tallyloom.plans.scratch import materialize
 from tallyloom.readmission.encounters import KEY, clean_encounters, read_encounters
 from tallyloom.readmission.model import ReadmissionModel, encode_encounters, flag_readmission
 from tallyloom.sources import storage
-from tallyloom.sources.outputs import write_csv_report, write_csv_reports, write_table
+from tallyloom.sources.outputs import write_csv_reports, write_table
 from tallyloom.sources.tables import small_table
 
 TEST_SHARE = 0.5
@@ -37,8 +37,7 @@ def train_readmission_model(
     them. Naming ``features``, such as those that an earlier run selected, skips the costly selection.
     The model goes to ``<output_uri>/model``, beside the predictions and a CSV folder for each report.
     """
-    export = read_encounters(spark, data_source).stored()
-    clean = clean_encounters(export.accepted)
+    clean = clean_encounters(read_encounters(spark, data_source).stored().set_rejected_aside(output_uri))
     examples = encode_encounters(clean).with_test_split(TEST_SHARE)
 
     positions, reports = (examples.encoder.positions(features), {}) if features else _select_features(examples, effort)
@@ -50,7 +49,6 @@ def train_readmission_model(
     flagged = forest.score(selected.vectors()).withColumn("predicted", flag_readmission(F.col("probability")))
     predictions = write_table(flagged, output_uri, "predictions")
     reports |= {
-        "rejected_lines": export.rejected,
         "removed_columns": small_table(spark, zip(clean.removed_columns), "column_name string"),
         "grid_search": search.report(spark),
         "test_confusion": held_out_confusion(predictions),
@@ -61,10 +59,9 @@ def train_readmission_model(
 
 def score_encounter_export(spark: SparkSession, data_source: str, output_uri: str, model_uri: str) -> DataFrame:
     """Write and return a saved model's ``scores`` for an export, with its ``rejected_lines`` beside them."""
-    export = read_encounters(spark, data_source).stored()
-    scores = ReadmissionModel.load(spark, model_uri).score(export.accepted)
-    write_csv_report(export.rejected, output_uri, "rejected_lines")
-    return write_table(scores, output_uri, "scores")
+    model = ReadmissionModel.load(spark, model_uri)
+    encounters = read_encounters(spark, data_source).set_rejected_aside(output_uri)
+    return write_table(model.score(encounters), output_uri, "scores")
 
 
 def _select_features(examples: Examples, effort: ForestEffort) -> tuple[list[int], dict[str, DataFrame]]:

@@ -18,7 +18,6 @@ from tallyloom.readmission.encounters import ENCOUNTER_CSV, ENCOUNTER_LINES, ENC
 from tallyloom.readmission.job import TEST_SHARE
 from tallyloom.readmission.model import ReadmissionModel, encode_encounters, flag_readmission
 from tallyloom.sources.csv_exports import ParsedLines, data_lines, parse_lines
-from tallyloom.sources.outputs import warn_about
 
 TRIAL_SAMPLE_SIZE = 5_000
 
@@ -129,9 +128,8 @@ def export_scores(spark: SparkSession, data_dir: str, effort: ForestEffort = QUI
     """The later export in ``encounter_csv_lines``, flagged by a forest that saw all clean encounters."""
     examples = _examples(spark, data_dir)
     model = ReadmissionModel(examples.encoder, forests.weighted_random_forest(examples, effort.forest))
-    export = _later_export(spark, data_dir).stored()
-    warn_about(export.rejected, "lines of the encounter export")
-    return model.score(export.accepted.select("*", encounters.label()), [KEY, "label"])
+    export = _later_export(spark, data_dir).set_rejected_aside()
+    return model.score(export.select("*", encounters.label()), [KEY, "label"])
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

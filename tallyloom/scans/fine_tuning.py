@@ -1,6 +1,6 @@
 """Fine-tuning the convolution backbone together with the classifier head."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from tallyloom.models.backbones import ConvolutionBackbone, FineTunedNetwork
 from tallyloom.models.training import TrainingSettings, train_network
@@ -9,9 +9,9 @@ from tallyloom.operators.sampling import stratified_split
 from tallyloom.plans.scratch import materialize
 from tallyloom.scans.classifier import ScanClassifier, ScanTraining, train_head
 from tallyloom.scans.filters import filters_of
-from tallyloom.scans.manifest import KEY, UNREADABLE_FILES
+from tallyloom.scans.manifest import KEY
 from tallyloom.sources import storage
-from tallyloom.sources.outputs import warn_about
+from tallyloom.sources.outputs import set_aside
 from tallyloom.sources.versions import Versions
 
 # The examples are whole files, so batches and shards stay small.
@@ -24,25 +24,23 @@ BACKBONE_STEP = 0.02
 
 
 def fine_tune(
-    entries: DataFrame, backbone: ConvolutionBackbone, settings: TrainingSettings = FINE_TUNING
+    entries: DataFrame, backbone: ConvolutionBackbone, output_uri: str, settings: TrainingSettings = FINE_TUNING
 ) -> ScanTraining:
     """Train filters and head on a stratified split of the labelled files that decode.
 
-    The head is first trained alone on the frozen backbone. Otherwise its random first gradients
-    would spoil the pretrained filters.
+    The head is first trained alone on the frozen backbone. Otherwise its random first gradients would
+    spoil the pretrained filters. The results go to ``<output_uri>/filters`` and ``<output_uri>/model``.
     """
+    spark = entries.sparkSession
     embedded = materialize(embed_images(entries.selectExpr("*", "file_bytes AS inputs"), backbone), "scans")
-    warn_about(embedded.where("embedding IS NULL").select(KEY), UNREADABLE_FILES)
+    set_aside(embedded.where("embedding IS NULL").select(KEY), "unreadable_files", output_uri)
     scans = stratified_split(embedded.where("embedding IS NOT NULL"), KEY, "label", settings.seed)
 
     warm_up = train_head(scans.drop("inputs"), backbone.output_width)
     network = FineTunedNetwork.starting_from(backbone, warm_up.history[-1], BACKBONE_STEP)
     examples = scans.where("split_name = 'train'").withColumn("class_index", warm_up.classes.index("label"))
-    return ScanTraining(warm_up.classes, scans, train_network(examples, KEY, network, settings))
+    history = train_network(examples, KEY, network, settings)
 
-
-def save_fine_tuned(spark: SparkSession, training: ScanTraining, output_uri: str) -> None:
-    """Store the tuned filters under ``<output_uri>/filters`` and their head under ``<output_uri>/model``."""
-    network = training.history[-1]
-    Versions(spark, storage.join(output_uri, "filters")).publish(filters_of(spark, network.backbone))
-    ScanClassifier(training.classes, network.head).save(spark, storage.join(output_uri, "model"))
+    Versions(spark, storage.join(output_uri, "filters")).publish(filters_of(spark, history[-1].backbone))
+    ScanClassifier(warm_up.classes, history[-1].head).save(spark, storage.join(output_uri, "model"))
+    return ScanTraining(warm_up.classes, scans, history)

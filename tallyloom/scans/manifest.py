@@ -19,8 +19,6 @@ SCAN_FILES = Table("scan_files", {KEY: "string", "modified_at": "timestamp_ntz",
 IMAGE_ROOT = "data"
 SPLIT_FOLDER = "train_test_val"
 
-UNREADABLE_FILES = "files that do not decode (formats other than PNG need Pillow on the executors)"
-
 
 def class_label(root: str = IMAGE_ROOT, excluded: Collection[str] = (SPLIT_FOLDER,)) -> Column:
     """``label`` for a ``file_path`` of the form ``<root>/<label>/<name>``; null for loose, deeper or excluded files."""

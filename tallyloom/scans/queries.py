@@ -10,10 +10,10 @@ from tallyloom.plans.partitioning import spread
 from tallyloom.plans.scratch import materialize, scratch_path
 from tallyloom.scans.classifier import ScanClassifier, train_head
 from tallyloom.scans.filters import BACKBONE_FILTERS, activations, backbone_from_filters
-from tallyloom.scans.fine_tuning import fine_tune, save_fine_tuned
-from tallyloom.scans.manifest import KEY, SCAN_FILES, UNREADABLE_FILES, class_balance, class_label, labeled_manifest
+from tallyloom.scans.fine_tuning import fine_tune
+from tallyloom.scans.manifest import KEY, SCAN_FILES, class_balance, class_label, labeled_manifest
 from tallyloom.scans.split_store import SplitStore
-from tallyloom.sources.outputs import warn_about
+from tallyloom.sources.outputs import set_aside
 
 PREVIEW_SCANS = 16
 
@@ -88,7 +88,7 @@ def brightness_shifts(spark: SparkSession, data_dir: str, epoch: int = 1) -> Dat
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each scan's activation of each backbone filter. Files that do not decode are logged."""
+    """Each scan's activation of each backbone filter. Files that do not decode are set aside."""
     backbone = load_backbone(spark, data_dir)
     return activations(_embedded_scans(spark, data_dir, backbone), backbone)
 
@@ -102,9 +102,8 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fine_tuning_history(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
     """The learning curves of backbone and head trained together. Both are saved, by default to scratch."""
-    training = fine_tune(_entries(spark, data_dir), load_backbone(spark, data_dir))
-    save_fine_tuned(spark, training, output_uri or scratch_path(spark, "fine-tuned"))
-    return training.learning_curves()
+    output_uri = output_uri or scratch_path(spark, "fine-tuned")
+    return fine_tune(_entries(spark, data_dir), load_backbone(spark, data_dir), output_uri).learning_curves()
 
 
 def classified_files(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
@@ -141,5 +140,5 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _embedded_scans(spark: SparkSession, data_dir: str, backbone: ConvolutionBackbone) -> DataFrame:
     embedded = materialize(images.embed_images(_entries(spark, data_dir), backbone), "embeddings")
-    warn_about(embedded.where("embedding IS NULL").select(KEY), UNREADABLE_FILES)
+    set_aside(embedded.where("embedding IS NULL").select(KEY), "unreadable_files")
     return embedded.where("embedding IS NOT NULL")

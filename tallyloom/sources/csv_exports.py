@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
 from tallyloom.functions.sql_text import literal, literal_list, quoted
-from tallyloom.plans.concurrency import run_concurrently
 from tallyloom.plans.scratch import materialize
-from tallyloom.sources.outputs import write_csv_report, write_table
+from tallyloom.sources.outputs import set_aside, write_table
 
 # A table of unparsed exports has a row per line, and line 1 of each file is its header.
 LINE_COLUMNS = {"line_id": "bigint", "file_name": "string", "line_no": "int", "line_text": "string"}
@@ -68,8 +67,13 @@ class ParsedLines:
         """``file_name``, ``line_text`` and ``reason`` of each line that was set aside."""
         return self.table.where("_rejection IS NOT NULL").select("_rejection.*")
 
+    def set_rejected_aside(self, output_uri: str | None = None) -> DataFrame:
+        """Write the report ``rejected_lines``, and return the accepted rows."""
+        set_aside(self.rejected, "rejected_lines", output_uri)
+        return self.accepted
+
     def stored(self) -> Self:
-        """Parse once, for callers that read both sides or make several passes."""
+        """Parse once, for callers that make many passes."""
         return type(self)(materialize(self.table, "parsed-lines"))
 
 
@@ -164,13 +168,8 @@ def scan_csv_inferred(
 
 def load_export(spark: SparkSession, data_source: str, output_uri: str, layout: CsvLayout) -> DataFrame:
     """Load an export into the Parquet table ``<output_uri>/rows``, with ``rejected_lines`` beside it."""
-    export = scan_csv_null_tokens(spark, data_source, layout)
-    rows, _ = run_concurrently(
-        spark,
-        lambda: write_table(export.accepted, output_uri, "rows"),
-        lambda: write_csv_report(export.rejected, output_uri, "rejected_lines"),
-    )
-    return rows
+    rows = scan_csv_null_tokens(spark, data_source, layout).set_rejected_aside(output_uri)
+    return write_table(rows, output_uri, "rows")
 
 
 def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:

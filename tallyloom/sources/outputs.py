@@ -1,4 +1,4 @@
-"""What jobs leave behind: CSV reports for people, Parquet tables for other jobs, and log notices.
+"""What jobs leave behind: CSV reports for people, and Parquet tables for other jobs.
 
 A rerun replaces only the job's own named folders under ``output_uri``, never ``output_uri`` itself.
 """
@@ -7,9 +7,9 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyloom.plans.concurrency import map_concurrently
+from tallyloom.plans.scratch import scratch_path
 from tallyloom.sources import storage
 
 log = logging.getLogger(__name__)
@@ -41,12 +41,11 @@ def write_table(rows: DataFrame, output_uri: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def warn_about(rows: DataFrame, description: str) -> int:
-    """Log how many rows were set aside, with one of them as an example, and return their number."""
-    count, example = rows.agg(F.count("*"), F.min(F.to_json(F.struct("*")))).first()
-    if count:
-        log.warning("Set aside %d %s, such as %s", count, description, example)
-    return count
+def set_aside(rows: DataFrame, name: str, output_uri: str | None = None) -> None:
+    """Write rows that cannot be used as a report, by default to scratch, and log their number and place."""
+    output_uri = output_uri or scratch_path(rows.sparkSession, "set-aside")
+    if count := write_csv_report(rows, output_uri, name).count():
+        log.warning("Set aside %d %s in %s", count, name.replace("_", " "), _own_folder(output_uri, name))
 
 
 def _own_folder(output_uri: str, name: str) -> str:

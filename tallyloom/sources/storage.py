@@ -1,6 +1,7 @@
 """Small file operations on any storage that the Spark session can reach."""
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -64,13 +65,13 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed when the application exits. An existing one is refused."""
-    filesystem, location = _resolve(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a folder with a new, random name, which is removed when the application exits."""
+    folder = join(parent, f"tallyloom-{uuid.uuid4().hex}")
+    filesystem, location = _resolve(spark, folder)
     filesystem.mkdirs(location)
     filesystem.deleteOnExit(location)
+    return folder
 
 
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -50,9 +50,9 @@ class Versions:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(self.latest_path())
 
-    def publish(self, rows: DataFrame, partition_by: Sequence[str] = (), version: int | None = None) -> int:
-        """Write the rows as a new version, by default the next, and return its number."""
-        version = version or self._next_version()
+    def publish(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write the rows as the next version and return its number."""
+        version = self._next_version()
         rows.write.option(_MARK_SUCCESS, True).parquet(self.path(version), partitionBy=list(partition_by) or None)
         return version
 

@@ -8,7 +8,6 @@ batch that is replayed after a stop stores the same totals again, so nothing is
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,27 +36,26 @@ class RunningTotals:
 
     def store(self, changed: DataFrame) -> None:
         """Record new totals for some groups."""
-        version = self._changes.publish(changed)
-        if version - (self._snapshots.latest() or 0) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.publish(self.read(), version=version)
+        if self._changes_after(self._snapshots.latest()).publish(changed) >= BATCHES_PER_SNAPSHOT:
+            self._snapshots.publish(self.read())
 
     def read(self) -> DataFrame:
         """The current totals of all groups."""
-        snapshot = self._snapshots.latest() or 0
-        newer = list(takewhile(lambda version: version > snapshot, self._changes.complete_versions()))
-        if not newer:
+        snapshot = self._snapshots.latest()
+        changes = self._changes_after(snapshot)
+        paths = [changes.path(version) for version in changes.complete_versions()]
+        if not paths:
             return self._snapshots.read()
-        rows = self.spark.read.option("basePath", self._changes.root).parquet(*map(self._changes.path, newer))
+        rows = self.spark.read.option("basePath", changes.root).parquet(*paths)
         if snapshot:
             older = self.spark.read.parquet(self._snapshots.path(snapshot))
-            rows = rows.unionByName(older.withColumn("version", F.lit(snapshot)))
+            rows = rows.unionByName(older.withColumn("version", F.lit(0)))
         totals = F.struct(*(name for name in rows.columns if name not in {*self.keys, "version"}))
         return rows.groupBy(*self.keys).agg(F.max_by(totals, "version").alias("newest")).select(*self.keys, "newest.*")
 
-    @property
-    def _changes(self) -> Versions:
-        return Versions(self.spark, storage.join(self.root, "changes"))
-
     @property
     def _snapshots(self) -> Versions:
         return Versions(self.spark, storage.join(self.root, "snapshots"))
+
+    def _changes_after(self, snapshot: int | None) -> Versions:
+        return Versions(self.spark, storage.join(self.root, "changes", f"after-snapshot-{snapshot or 0}"))

@@ -25,7 +25,7 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
 
 
 def test_only_a_local_session_may_go_without_a_checkpoint_folder(monkeypatch):
-    monkeypatch.setattr(storage, "make_temporary_folder", Mock())
+    monkeypatch.setattr(storage, "make_temporary_folder", lambda _, parent: f"{parent}/new")
     local = session_without_checkpoint_folder("local[2]")
     folder = shared_folder(local)
     assert folder.startswith("file://")
@@ -34,9 +34,9 @@ def test_only_a_local_session_may_go_without_a_checkpoint_folder(monkeypatch):
         shared_folder(session_without_checkpoint_folder("yarn"))
 
 
-def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
-    with pytest.raises(FileExistsError):
-        storage.make_temporary_folder(spark, str(tmp_path))
+def test_a_temporary_folder_is_always_a_new_one(spark, tmp_path):
+    made = {storage.make_temporary_folder(spark, str(tmp_path)) for _ in range(2)}
+    assert len(made) == 2 and made == {str(folder) for folder in tmp_path.iterdir()}
 
 
 @pytest.fixture

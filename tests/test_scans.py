@@ -71,7 +71,7 @@ def test_only_whole_filters_give_activations(spark, edge_dir, caplog):
         for path in sorted(SCANS)
         for filter_no, activation in zip((3, 9), slow_embedding(SCANS[path], FILTERS, np.array([0.1, -99.0])))
     ]
-    assert "3 files that do not decode" in caplog.text
+    assert "Set aside 3 unreadable files" in caplog.text
 
 
 def test_splits_have_the_announced_sizes(spark, data_dir):
