@@ -15,8 +15,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
-        # On tiny tables, the optimizing compiler costs more time than it saves.
-        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.default.parallelism", "3")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone with daylight saving exposes code that leans on the session's time zone.
         .config("spark.sql.session.timeZone", "America/New_York")
