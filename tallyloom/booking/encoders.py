@@ -26,6 +26,7 @@ class SearchEncoders:
 
     @classmethod
     def fit(cls, clean: DataFrame) -> Self:
+        """Learn all three from clean searches."""
         learned = run_concurrently(
             clean.sparkSession,
             lambda: OneHotEncoding.fit(clean, FEATURE_COLUMNS.categories),
@@ -54,5 +55,6 @@ class SearchEncoders:
 
     @classmethod
     def load(cls, spark: SparkSession, uri: str) -> Self:
+        """The newest encoders that were stored completely."""
         folder = Versions(spark, uri).latest_path()
         return cls(*(part.load(spark, folder) for part in (OneHotEncoding, FrequencyEncoding, Standardizer)))

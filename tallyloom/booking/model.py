@@ -38,6 +38,8 @@ def predict_booking(probability: Column) -> Column:
 
 @dataclass(frozen=True)
 class BookingModel:
+    """The encoder of the features, and the network, which also holds their scaling."""
+
     encoder: FeatureEncoder
     network: DenseNetwork
 

@@ -214,6 +214,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Arguments:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the job that the command line names in a session of its own."""
     args = parse_arguments(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     with SparkSession.builder.appName(f"tallyloom {args.job}").config(map=SESSION_SETTINGS).getOrCreate() as spark:

@@ -49,6 +49,7 @@ class Elimination:
 
     @property
     def selected(self) -> list[int]:
+        """The positions of the features in the winning set."""
         return self.survivors[self.best_size]
 
     @property

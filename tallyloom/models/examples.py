@@ -50,9 +50,11 @@ class Examples:
         return self.rows.withColumn("features", array_to_vector(self.encoder.vector())).drop(*self.sources)
 
     def with_test_split(self, test_share: float) -> Self:
+        """Add a random ``split_name``, which :attr:`training` and :attr:`held_out` select by."""
         return self.with_rows(train_test_split(self.rows, self.key, test_share))
 
     def with_balanced_halves(self) -> Self:
+        """Add a ``split_name`` that halves a class-balanced sample and leaves the other rows unused."""
         return self.with_rows(balanced_halves(self.rows, self.key, "label"))
 
     def with_rows(self, rows: DataFrame) -> Self:

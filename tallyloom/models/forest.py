@@ -73,6 +73,7 @@ class ForestSettings:
 
     @property
     def levels(self) -> int:
+        """The depth limit in force: ``pyspark.ml`` grows no tree deeper than 30."""
         return self.max_depth or DEEPEST_TREE
 
 

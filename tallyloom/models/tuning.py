@@ -51,6 +51,7 @@ class GridSearch:
         return max(self.recalls, key=self.recalls.get)
 
     def report(self, spark: SparkSession) -> DataFrame:
+        """A row per setting, with its mean recall and the best one marked."""
         return small_table(
             spark,
             [

@@ -34,6 +34,8 @@ class FeatureColumns:
     share_suffix: str
 
     def without(self, columns: Collection[str]) -> Self:
+        """The same, less the given columns."""
+
         def remaining(names: Sequence[str]) -> list[str]:
             return [name for name in names if name not in columns]
 
@@ -87,6 +89,7 @@ class FeatureEncoder:
 
     @property
     def input_columns(self) -> list[str]:
+        """The columns that a row must have values in."""
         return list(dict.fromkeys(feature.column for feature in self.features))
 
     def positions(self, names: Sequence[str]) -> list[int]:

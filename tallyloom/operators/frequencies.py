@@ -54,6 +54,7 @@ class FrequencyEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], suffix: str) -> Self:
+        """Learn the shares of all values, to be added as ``<column><suffix>``."""
         frequencies = Lookup.measure_stored(checkpointed(value_frequencies(rows, columns)))
         return cls({name: name + suffix for name in columns}, frequencies)
 

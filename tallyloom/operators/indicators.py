@@ -72,6 +72,7 @@ class OneHotEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """Learn the levels in one pass. Too many of them are an error; none is ever left out."""
         types = {name: level_type(rows, name) for name in columns}
         found = value_counts(rows, columns).drop("row_count").limit(MAX_INDICATORS + 1).collect()
         if len(found) > MAX_INDICATORS:

@@ -53,6 +53,7 @@ class CountMinEncoding:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Self:
+        """Count the values into sketches in one pass. Only the fixed number of counters is collected."""
         size = COUNT_MIN_DEPTH * COUNT_MIN_WIDTH
         cells = ", ".join(
             f"IF({quoted(name)} IS NULL, NULL, {index * size} + {cell})"

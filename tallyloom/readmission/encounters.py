@@ -78,6 +78,7 @@ def label() -> Column:
 
 
 def with_missing_as_null(encounters: DataFrame) -> DataFrame:
+    """Replace every '?' by null."""
     return encounters.replace(MISSING, None)
 
 

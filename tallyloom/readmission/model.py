@@ -32,6 +32,8 @@ def encode_encounters(clean: CleanEncounters) -> Examples:
 
 @dataclass(frozen=True)
 class ReadmissionModel:
+    """A forest and the encoder of exactly the features that it was fitted on."""
+
     encoder: FeatureEncoder
     forest: Forest
 

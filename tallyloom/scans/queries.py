@@ -123,6 +123,7 @@ def classified_files(spark: SparkSession, data_dir: str, model_uri: str | None =
 
 
 def load_backbone(spark: SparkSession, data_dir: str) -> ConvolutionBackbone:
+    """The pretrained network in ``backbone_filters``."""
     return backbone_from_filters(BACKBONE_FILTERS.read(spark, data_dir))
 
 

@@ -36,6 +36,7 @@ class Versions:
                 yield version
 
     def latest(self) -> int | None:
+        """The newest complete version, or None if there is none yet."""
         return next(self.complete_versions(), None)
 
     def latest_path(self) -> str:

@@ -39,6 +39,7 @@ class Report:
         return [*map(F.desc_nulls_last, self.descending_by), *map(F.asc_nulls_first, self.totals.keys)]
 
     def sort(self, rows: DataFrame) -> DataFrame:
+        """The finished rows in :meth:`order`. A report without keys has only one."""
         return rows.orderBy(*self.order()) if self.totals.keys else rows
 
 
