@@ -11,20 +11,18 @@ from tallyloom.functions.draws import draw
 from tallyloom.functions.sql_text import literal_list
 from tallyloom.plans.scratch import checkpointed
 
-_BALANCED_TASKS_PER_CORE = 3
-
 # monotonically_increasing_id() holds the partition above this many bits and the row number below.
 _ROW_NUMBER_BITS = 33
 
 
-def spread(scan: DataFrame, key: str) -> DataFrame:
+def spread(scan: DataFrame, key: str, tasks_per_core: int = 3) -> DataFrame:
     """Deal a small scan, or a stream's batches, evenly over the cores before costly per-row work.
 
-    A scan with several tasks per core balances itself, and is not shuffled.
+    A scan that already has ``tasks_per_core`` balances itself, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = 0 if scan.isStreaming else scan.rdd.getNumPartitions()
-    return scan if tasks >= _BALANCED_TASKS_PER_CORE * cores else scan.repartition(max(tasks, cores), key)
+    return scan if tasks >= tasks_per_core * cores else scan.repartition(max(tasks, cores), key)
 
 
 def shard_count(row_count: int, min_rows: int, max_rows: int) -> int:
