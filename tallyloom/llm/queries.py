@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from tallyloom.llm import quality
 from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import store
+from tallyloom.llm.jaccard import JoinSettings, similarity_groups
+from tallyloom.llm.language import fit_language_model
 from tallyloom.llm.line_chunks import remove_repeated_chunks
+from tallyloom.llm.lm_scoring import score_documents
 from tallyloom.llm.packing import pack_documents
+from tallyloom.llm.substrings import remove_repeated_substrings
 from tallyloom.llm.tables import read_documents, read_table, tokenizer_file
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.tokens import TOKEN
@@ -44,6 +48,38 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(f"quality.{name}" for name in fields))
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model for which a quarter of the documents are held out."""
+    docs, is_held_out = read_documents(spark, data_dir), _is_in_fold(2, folds=4)
+    return (
+        fit_language_model(docs.where(~is_held_out))
+        .identify(docs)
+        .select("doc_id", is_held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score")
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and number of links, at 85% similarity of four-word shingles."""
+    groups = similarity_groups(read_documents(spark, data_dir), JoinSettings(shingle_words=4, percent=85))
+    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 100-byte strings that also start earlier, and a digest of the rest."""
+    return remove_repeated_substrings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        _total_length("removed_spans").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models for which a tenth of the documents are held out."""
+    return score_documents(read_documents(spark, data_dir), _is_in_fold(0, folds=10), tokenizer_file())
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each document as it is read back."""
     docs = read_table(spark, data_dir, "documents")
@@ -80,5 +116,10 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_documents(spark, data_dir), tokenizer_file(), PACKING_END_ID, with_ids=False)
 
 
+def _is_in_fold(fold: int, folds: int) -> Column:
+    """Whether the checksum of the id's digits leaves this remainder; false for a null id."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
 def _total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
