@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.documents import store
+from tallyloom.llm.documents import join_summary, store
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,13 +23,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node that it touches."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return join_summary(edges, smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    return edges.join(smallest, "node").selectExpr("if(root = smallest, node, root) node", "smallest root").distinct()
+    pointed = join_summary(edges, smallest, "node").selectExpr("if(root = smallest, node, root) node", "smallest root")
+    return pointed.distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

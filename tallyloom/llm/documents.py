@@ -20,10 +20,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def attach(docs: DataFrame, findings: DataFrame, column: str, how: str = "left") -> DataFrame:
-    """Add ``column`` from a table that has one row per key, replacing any column of that name."""
+    """Add ``column`` from a table that has one row per key, replacing any column of that name.
+
+    Findings grow with the corpus, so they are never broadcast and the plan is the same at every size.
+    """
     same_id = F.col("docs.doc_id").eqNullSafe(F.col("findings.doc_id"))
     same_text = F.hash("docs.text") == F.col("findings.text_hash")
-    joined = docs.drop(column).alias("docs").join(findings.alias("findings"), same_id & same_text, how)
+    joined = docs.drop(column).alias("docs").join(findings.hint("merge").alias("findings"), same_id & same_text, how)
     return joined.select("docs.*", f"findings.{column}")
 
 
@@ -42,6 +45,15 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join rows in which one key may be very frequent with an aggregate by that key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate by
+    the join key does not. Storing it first makes the join splittable.
+    """
+    return rows.join(store(summary, f"by-{on}"), on, how)
+
+
 def open_location(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path of a location as Spark spells it, for tasks that use files directly."""
     return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@="))

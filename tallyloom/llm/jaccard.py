@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import mix, offsets_of, run_heads, window_hashes
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.documents import KEY, attach, keyed_texts, store
+from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store
 from tallyloom.llm.skip_join import OrderedSets, similar_sets
 from tallyloom.llm.texts import Words, list_array, struct_array, text_function
 
@@ -79,8 +79,8 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
 
     sets = _ordered_sets(texts, _may_link(distinct, settings), settings)
     cliques = _cliques(sets, settings)
-    links = store(_join_tiles(sets.join(cliques, "set_id", "left"), settings), "set-links")
-    groups = _groups(classes, links.unionByName(_clique_links(cliques.join(classes, "set_id"))))
+    links = _join_tiles(sets.join(cliques.selectExpr("set_id", "root clique"), "set_id", "left"), settings)
+    groups = _groups(classes, store(links, "set-links").unionByName(cliques))
     first = F.coalesce("first", document)
     return profiles.join(groups, "digest", "left").select(
         *KEY,
@@ -145,7 +145,7 @@ def _ordered_sets(texts: DataFrame, open_sets: DataFrame, settings: JoinSettings
 
     postings = whole.select("set_id", F.explode("tokens").alias("token"))
     shared = postings.groupBy("token").agg(F.count("*").alias("holders"), F.min("set_id").alias("home"))
-    ranked = postings.join(shared.where("holders > 1"), "token").repartition("set_id").groupBy("set_id")
+    ranked = join_summary(postings, shared.where("holders > 1"), "token").repartition("set_id").groupBy("set_id")
     ranked = ranked.agg(F.sort_array(F.collect_list(F.struct("holders", "home", "token"))).alias("ranked"))
 
     listed = F.size("ranked")
@@ -158,27 +158,24 @@ def _ordered_sets(texts: DataFrame, open_sets: DataFrame, settings: JoinSettings
 
 
 def _cliques(sets: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``set_id`` and ``clique`` of the sets that certainly link with all others of that clique.
+    """The sets that certainly link with all others of the same ``root``, and how many documents those are.
 
     A crowd's consensus is the shingles that most of its sets hold. Sets that hold ``a`` and ``b`` of
     its ``n`` shingles share at least ``a + b - n``, so each set can check its own half of the bound.
     """
     crowded = sets.where("crowd IS NOT NULL")
     if crowded.isEmpty():
-        return crowded.selectExpr("set_id", "crowd clique").limit(0)
-    postings = crowded.select("crowd", "set_id", "size", F.explode("tokens").alias("token"))
+        return crowded.selectExpr("set_id", "set_id root", "copies n_links").limit(0)
+    postings = crowded.select("crowd", "set_id", "copies", "size", F.explode("tokens").alias("token"))
     crowds = crowded.groupBy("crowd").agg(F.count("*").alias("n_sets"))
-    consensus = postings.groupBy("crowd", "token").count().join(crowds, "crowd").where("2 * count > n_sets")
+    consensus = join_summary(postings.groupBy("crowd", "token").count(), crowds, "crowd").where("2 * count > n_sets")
     consensus = store(consensus.select("crowd", "token"), "consensus")
-    held = postings.join(consensus, ["crowd", "token"]).groupBy("crowd", "set_id", "size").count()
-    held = held.join(consensus.groupBy("crowd").agg(F.count("*").alias("total")), "crowd")
+    held = postings.join(consensus, ["crowd", "token"]).groupBy("crowd", "set_id", "copies", "size").count()
+    held = join_summary(held, consensus.groupBy("crowd").agg(F.count("*").alias("total")), "crowd")
     is_close = f"{100 + settings.percent} * (2 * count - total) >= {2 * settings.percent} * size"
-    return store(held.where(is_close).selectExpr("set_id", "crowd clique"), "cliques")
-
-
-def _clique_links(members: DataFrame) -> DataFrame:
-    cliques = members.groupBy("clique").agg(F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
-    return members.join(cliques, "clique").selectExpr("set_id", "root", "documents - copies n_links")
+    members = store(held.where(is_close).select("crowd", "set_id", "copies"), "clique-members")
+    cliques = members.groupBy("crowd").agg(F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
+    return join_summary(members, cliques, "crowd").selectExpr("set_id", "root", "documents - copies n_links")
 
 
 def _join_tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -236,4 +233,4 @@ def _groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     sets = classes.join(roots, "set_id", "left").join(totals, "set_id", "left")
     sets = sets.selectExpr("digest", "first", "coalesce(root, set_id) root", "coalesce(n_links, 0) + copies - 1 n_links")
     sets = store(sets.where("n_links > 0"), "linked-sets")
-    return sets.drop("first").join(sets.groupBy("root").agg(F.min("first").alias("first")), "root")
+    return join_summary(sets.drop("first"), sets.groupBy("root").agg(F.min("first").alias("first")), "root")

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.llm.arrays import mix, offsets_of, owners, run_heads, runs, window_hashes
-from tallyloom.llm.documents import KEY, attach, keyed_texts, store
+from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store
 from tallyloom.llm.induced_sort import sorted_suffixes
 from tallyloom.llm.spill import DiskQueue, Workspace
 from tallyloom.llm.texts import batch_slices, cut_spans
@@ -156,7 +156,7 @@ def _passages(pieces: DataFrame, anchor_bytes: int, length: int) -> DataFrame:
     anchors = pieces.select("piece", "content").mapInArrow(list_anchors, "anchor long, piece long, times long")
     anchors = store(anchors, "anchors")
     homes = anchors.groupBy("anchor").agg(F.sum("times").alias("total"), F.min("piece").alias("home"))
-    homes = anchors.join(homes.where("total > 1"), "anchor").repartition("piece").groupBy("piece")
+    homes = join_summary(anchors, homes.where("total > 1"), "anchor").repartition("piece").groupBy("piece")
     homes = store(homes.agg(F.sort_array(F.collect_set(F.struct("anchor", "home"))).alias("homes")), "homes")
     return store(pieces.join(homes, "piece").mapInArrow(cut_passages, from_arrow_schema(_PASSAGES)), "passages")
 
