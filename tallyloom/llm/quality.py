@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.draws import DEFAULT_SEED, draw
 from tallyloom.llm.documents import store
 from tallyloom.llm.text_statistics import text_statistics
 from tallyloom.plans.lookup import Lookup
@@ -104,15 +105,16 @@ def calibrate(
     """Choose cutoffs from all documents that pass the base rules and have a ``quality`` label (1 good, 0 bad).
 
     Null labels and null ids are ignored, a document with both labels counts as good, and repeated
-    rows count once. Copies of a text fall on the same side of the split. A null stratum is a stratum
-    like any other. Strata whose holdouts are too small to prove anything are tested as one pool, for
-    which the guarantee then holds. Without labels nothing is rejected beyond the base rules.
+    rows count once. A null stratum is a stratum like any other. Strata whose holdouts are too small
+    to prove anything are tested as one pool, for which the guarantee then holds. Without labels
+    nothing is rejected beyond the base rules.
     """
     verdicts = labels.where(F.isnotnull("quality")).groupBy("doc_id").agg((F.max("quality") > 0).alias("is_good"))
     counts = measured.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "quality")
     labelled = store(counts.join(verdicts, "doc_id").distinct(), "labelled-counts")
     labelled = labelled.where(~fails_base_rules(F.col("quality")))
-    is_holdout = F.col("is_good") & (F.pmod(F.xxhash64("quality"), 100) >= limits.design_percent)
+    percentile = F.pmod(draw("doc_id", DEFAULT_SEED, "quality holdout"), 100)
+    is_holdout = F.col("is_good") & (percentile >= limits.design_percent)
     path = _design_path(labelled.where(~is_holdout), limits.rejection_cost)
     return QualityFilter(path, Lookup.measure(_certify(labelled.where(is_holdout), path, limits)), stratum)
 
