@@ -14,7 +14,7 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyloom.llm.arrays import offsets_of, owners, ranges, run_heads, runs, stable_order
-from tallyloom.llm.output_tree import BRANCHES, MAX_SCORE, Choices, OutputTree
+from tallyloom.llm.output_tree import BRANCHES, Choices, OutputTree, bounded
 
 # As a target this id is padding, and as an input it selects the last embedding, that of a text's start.
 _NO_TOKEN = -1
@@ -90,8 +90,12 @@ class AttentionModel:
     def learn(self, windows: Windows, rate: float) -> None:
         """Take one AdaGrad step, touching only the embeddings and output nodes that the batch uses."""
         for name, (rows, gradient) in self.gradients(windows).items():
-            self._squares[name][rows] = squares = self._squares[name][rows] + gradient * gradient
-            self.weights[name][rows] -= rate * gradient / np.sqrt(squares + _INITIAL_SQUARES)
+            squares = gradient * gradient
+            squares += self._squares[name][rows]
+            self._squares[name][rows] = squares
+            gradient /= np.sqrt(squares, out=squares)
+            gradient *= rate
+            self.weights[name][rows] -= gradient
 
     def gradients(self, windows: Windows) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
         """For each weight array, the rows that the summed negative log probability depends on, and how."""
@@ -133,19 +137,20 @@ class AttentionModel:
         own, visible = embedded[stride:], sliding_window_view(embedded, 2 * stride, axis=0)[::stride].transpose(0, 2, 1)
         queries = (own @ weights["query"]).reshape(len(visible), stride, -1)
         attention = queries @ visible.transpose(0, 2, 1)
-        np.exp(np.clip(attention, -MAX_SCORE, MAX_SCORE, out=attention), out=attention)
+        np.exp(bounded(attention), out=attention)
         # The mask: no token sees a later one, nor the text before its own.
         attention *= np.exp(weights["distance"])[self._distances] * (self._distances >= 0)
         attention[windows.starts_text, :, :stride] = 0
         attention *= 1 / _row_sums(attention).reshape(-1, stride, 1)
         context = (attention @ visible).reshape(own.shape)
         mixed = own + context @ weights["value"]
-        hidden = np.maximum(mixed @ weights["expand"], 0)
+        hidden = mixed @ weights["expand"]
+        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
         choices = Choices(self.tree, weights["output"], mixed + hidden @ weights["contract"], windows.targets.ravel())
         return choices, own, visible, queries, attention, context, mixed, hidden
 
     def _initialise(self) -> None:
-        random = np.random.default_rng(0)
+        random, self.state[1] = np.random.default_rng(0), _INITIAL_SQUARES
         for name in ("embedding", "query", "value", "expand", "contract"):
             self.weights[name][:] = random.normal(0, 0.1, self.weights[name].shape)
         self.weights["distance"][:] = -0.5 * np.log1p(np.arange(2 * self.stride))

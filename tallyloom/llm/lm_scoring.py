@@ -22,6 +22,8 @@ from tallyloom.llm.texts import batch_slices, binary_array, flat_values, slice_b
 from tallyloom.llm.tokens import ENCODING_SLICE_BYTES, SharedTokenizer
 from tallyloom.llm.unigrams import SMOOTHING, UnigramModel
 
+_SCORING_BATCH_TOKENS = 16_384
+
 
 @dataclass(frozen=True)
 class ScoringSettings:
@@ -98,7 +100,7 @@ def _train(training: DataFrame, n_ids: int, dtype: np.dtype, settings: ScoringSe
         model, scores = AttentionModel(architecture, OutputTree(**tree.value), trained.value), np.zeros(len(ids))
         for first, length in slice_bounds(ids):
             texts = flat_values(ids.slice(first, length), dtype)
-            for windows in windows_of(*texts, architecture.stride, settings.batch_tokens):
+            for windows in windows_of(*texts, architecture.stride, _SCORING_BATCH_TOKENS):
                 np.add.at(scores, first + windows.text, model.log_probabilities(windows).sum(axis=1))
         return pa.array(scores / math.log(10))
 

@@ -10,23 +10,23 @@ from typing import Self
 
 import numpy as np
 
-from tallyloom.llm.arrays import offsets_of, owners, ranges, runs, stable_order
+from tallyloom.llm.arrays import offsets_of, ranges, runs, stable_order
 
 BRANCHES = 16
-# Scores are kept within this bound, so that they can be exponentiated in single precision as they are.
-MAX_SCORE = 30.0
 
-_TILE = 32
+_MAX_SCORE = 30.0
+_TILE = 16
 
 
 @dataclass(frozen=True)
 class OutputTree:
-    """The path of token ``t`` is ``nodes`` and ``branches`` from ``offsets[t]``; the token -1 has none."""
+    """``paths[:, t]`` lists the edges above token ``t`` as ``node * BRANCHES + branch``, and then -1.
 
-    offsets: np.ndarray
+    The token -1 has no edges and probability 1.
+    """
+
+    paths: np.ndarray
     depths: np.ndarray
-    nodes: np.ndarray
-    branches: np.ndarray
     shares: np.ndarray
     log_frequencies: np.ndarray
 
@@ -44,57 +44,67 @@ class OutputTree:
             weights.append(own_weights)
 
         edge_above = np.append(np.argsort(np.ravel(children)), -1)
-        levels = [edge_above[: len(counts)]]
+        levels = [np.append(edge_above[: len(counts)], -1)]
         while (levels[-1] >= 0).any():
             levels.append(np.where(levels[-1] >= 0, edge_above[leaves + levels[-1] // BRANCHES], -1))
-        paths = np.column_stack(levels)
-        nodes, branches = np.divmod(paths[paths >= 0], BRANCHES)
-        depths = (paths >= 0).sum(axis=1)
+        paths = np.array(levels, np.int32)
         shares = np.float32(weights / np.sum(weights, axis=1, keepdims=True))
-        log_frequencies = np.append(np.log(counts / counts.sum()), 0)
-        return cls(offsets_of(depths), np.append(depths, 0), nodes, branches, shares, log_frequencies)
+        return cls(paths, (paths >= 0).sum(axis=0), shares, np.append(np.log(counts / counts.sum()), 0))
 
 
 class Choices:
     """All choices of one batch of targets, grouped by node into equal tiles for batched products."""
 
     def __init__(self, tree: OutputTree, node_weights: np.ndarray, states: np.ndarray, targets: np.ndarray) -> None:
-        self._depths = depths = tree.depths.take(targets)
-        steps, self._token = ranges(tree.offsets.take(targets), depths), owners(depths)
-        nodes = tree.nodes.take(steps)
-        order = stable_order(nodes)
-        heads, counts = runs(nodes.take(order))
-        self.nodes, tiles = nodes[order[heads]], -(-counts // _TILE)
-        self._first_tiles, tile_nodes = offsets_of(tiles)[:-1], self.nodes.repeat(tiles)
-        self._rows = np.empty_like(order)
-        self._rows[order] = ranges(self._first_tiles * _TILE, counts)
-        self._taken = self._rows * BRANCHES + tree.branches.take(steps)
+        paths = tree.paths[: tree.depths.take(targets).max()].take(targets, axis=1)
+        places = np.flatnonzero(paths >= 0)
+        self._shape, self._places = paths.shape, places.take(stable_order(paths.take(places)))
+        edges, token = paths.take(self._places), self._places - self._places // len(targets) * len(targets)
+        nodes = edges // BRANCHES
+        heads, counts = runs(nodes)
+        self.nodes, self._tiles = nodes[heads], -(-counts // _TILE)
+        tile_nodes = self.nodes.repeat(self._tiles)
+        self._rows = ranges(offsets_of(self._tiles)[:-1] * _TILE, counts)
+        self._taken = (self._rows - nodes) * BRANCHES + edges
 
         sources = np.zeros(len(tile_nodes) * _TILE, np.int64)
-        sources[self._rows] = self._token
+        sources[self._rows] = token
         self._states = states.take(sources, axis=0).reshape(len(tile_nodes), _TILE, -1)
         self._weights, self._shares = node_weights.take(tile_nodes, axis=0), tree.shares.take(tile_nodes, axis=0)
-        scores = self._states @ self._weights
-        np.clip(scores, -MAX_SCORE, MAX_SCORE, out=scores)
+        scores = bounded(self._states @ self._weights)
         chosen = scores.take(self._taken)
         self._odds = np.exp(scores, out=scores)
         self._totals = (self._odds @ self._shares[:, :, None]).take(self._rows)
-        gains = np.bincount(self._token, chosen - np.log(self._totals), minlength=len(targets))
+        gains = np.bincount(token, chosen - np.log(self._totals), minlength=len(targets))
         self.log_probabilities = tree.log_frequencies.take(targets) + gains
 
     def gradients(self) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of the summed negative log probability by the states, and by the weights of ``nodes``."""
         scales = np.zeros((*self._odds.shape[:2], 1), self._odds.dtype)
-        scales.put(self._rows, 1 / self._totals)
-        errors = self._odds * self._shares[:, None, :]
-        errors *= scales
-        errors.put(self._taken, errors.take(self._taken) - 1)
-        by_weights = np.add.reduceat(self._states.transpose(0, 2, 1) @ errors, self._first_tiles)
-        by_rows = (errors @ self._weights.transpose(0, 2, 1)).reshape(-1, self._states.shape[-1])
-        by_rows = np.concatenate([by_rows, np.zeros_like(by_rows[:1])])
-        row_at_level = np.full((self._depths.max(), len(self._depths)), len(by_rows) - 1)
-        row_at_level[ranges(0, self._depths), self._token] = self._rows
-        by_states = by_rows.take(row_at_level[0], axis=0)
-        for rows in row_at_level[1:]:
+        scales.ravel()[self._rows] = 1 / self._totals
+        errors = scales * self._shares[:, None, :]
+        errors *= self._odds
+        errors.ravel()[self._taken] -= 1
+
+        by_tiles, first_tiles = self._states.transpose(0, 2, 1) @ errors, offsets_of(self._tiles)
+        by_weights = by_tiles.take(first_tiles[:-1], axis=0)
+        for node in np.flatnonzero(self._tiles > 1).tolist():
+            np.add.reduce(by_tiles[first_tiles[node] : first_tiles[node + 1]], out=by_weights[node])
+
+        # One more tile of zeros stands in for the choices that a short path does not have.
+        by_rows = np.empty((len(errors) + 1, *self._states.shape[1:]), errors.dtype)
+        by_rows[-1] = 0
+        np.matmul(errors, self._weights.transpose(0, 2, 1), out=by_rows[:-1])
+        by_rows = by_rows.reshape(-1, by_rows.shape[-1])
+        rows_by_level = np.full(self._shape, len(by_rows) - 1)
+        rows_by_level.ravel()[self._places] = self._rows
+        by_states = by_rows.take(rows_by_level[0], axis=0)
+        for rows in rows_by_level[1:]:
             by_states += by_rows.take(rows, axis=0)
         return by_states, by_weights
+
+
+def bounded(scores: np.ndarray) -> np.ndarray:
+    """Clip scores in place to a range in which single precision can exponentiate them as they are."""
+    is_within = -_MAX_SCORE <= scores.min() and scores.max() <= _MAX_SCORE
+    return scores if is_within else np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores)
