@@ -2,31 +2,34 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_ACTIONS = 8
+ACTIONS_AT_ONCE = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions under the caller's job group and return their results in order.
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Any], at_once: int = ACTIONS_AT_ONCE) -> list[Any]:
+    """Run the actions under the caller's job group and scratch scope, and return their results in order.
 
     If several fail, the error of the first in that order is raised.
     """
-    pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
+    pool = ThreadPoolExecutor(at_once)
     try:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)
 
 
-def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = ACTIONS_AT_ONCE
+) -> list[Result]:
     """Run one action for each item, side by side."""
-    return run_concurrently(spark, *(partial(action, item) for item in items))
+    return run_concurrently(spark, *(partial(action, item) for item in items), at_once=at_once)

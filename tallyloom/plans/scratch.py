@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder.
 
 What is written there outlives any executor and cuts the lineage. Scratch tables go to a new
-subfolder for each application, which is removed when it exits.
+subfolder for each application, which is removed when it exits, or sooner by a :func:`scratch_scope`.
 """
 
 import tempfile
@@ -9,6 +9,7 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _application_folders: dict[tuple[str, str], str] = {}
 _lock = threading.Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,13 +37,25 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path on shared storage that lasts as long as the application."""
+    """An unused path on shared storage that lasts as long as the enclosing scope, or else the application."""
     shared = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, shared)
     with _lock:
         if owner not in _application_folders:
             _application_folders[owner] = storage.make_temporary_folder(spark, shared)
-    return storage.join(_application_folders[owner], f"{purpose}-{uuid.uuid4().hex}")
+    return storage.join(_scope_folder.get() or _application_folders[owner], f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Put the scratch data of a block in a new folder, and remove that folder when the block ends."""
+    folder = scratch_path(spark, "scope")
+    outer = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        storage.remove_own_folder(spark, folder)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:

@@ -74,6 +74,13 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run has created under a name of its own making."""
+    filesystem, location = _resolve(spark, folder)
+    is_recursive = True
+    filesystem.delete(location, is_recursive)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
