@@ -1,12 +1,14 @@
 """Identifying documents, storing what has been found about them, and joining it back."""
 
+import re
+from collections.abc import Callable
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.plans.scratch import materialize
+from tallyloom.plans.scratch import scratch_path, scratch_scope
 
 # Ids may be null or repeat, so a hash of the text completes a document's key.
 KEY = ("doc_id", "text_hash")
@@ -36,13 +38,14 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     The table replaces the lineage, so those files would never be read again. Left to garbage
     collection, the shuffles of all steps would occupy the executors' disks together.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
-        return materialize(rows, purpose)
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+    return _written(rows, scratch_path(rows.sparkSession, purpose))
+
+
+def store_only_result(spark: SparkSession, build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """:func:`store` what ``build`` returns, and remove the scratch tables that it made on the way."""
+    path = scratch_path(spark, purpose)
+    with scratch_scope(spark):
+        return _written(build(), path)
 
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner") -> DataFrame:
@@ -56,4 +59,15 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str, how: str = "inner
 
 def open_location(uri: str) -> tuple[FileSystem, str]:
     """The Arrow file system and path of a location as Spark spells it, for tasks that use files directly."""
-    return FileSystem.from_uri(uri if uri.startswith("/") else quote(uri, safe=":/@="))
+    return FileSystem.from_uri(uri if uri.startswith("/") else quote(re.sub("^s3a:", "s3:", uri), safe=":/@="))
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        rows.write.parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import mix, offsets_of, run_heads, window_hashes
 from tallyloom.llm.components import connected_components
-from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store
+from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store, store_only_result
 from tallyloom.llm.skip_join import OrderedSets, similar_sets
 from tallyloom.llm.texts import Words, list_array, struct_array, text_function
 
@@ -66,7 +66,22 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     are. ``is_first`` marks that document. Rows that agree in id and text count as one document in
     ``n_links``. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = keyed_texts(docs)
+    return store_only_result(docs.sparkSession, lambda: _self_join(keyed_texts(docs), settings), "groups")
+
+
+def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
+    """Keep one row of each group, that of its smallest id, with all its columns. Texts without words all stay."""
+    groups = similarity_groups(docs, settings).where("n_shingles > 0").groupBy(*KEY, "is_first").count()
+    affected = store(groups.where("count > 1 OR NOT is_first"), "near-duplicates")
+    others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("doc_id", "text")]
+    marked = attach(docs.select("doc_id", "text", F.struct(*others).alias("others")), affected, "is_first")
+    kept = marked.where("is_first IS NULL")
+    if not affected.where("is_first").isEmpty():
+        kept = kept.unionByName(marked.where("is_first").dropDuplicates(["doc_id", "text"]))
+    return kept.select("doc_id", "text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+
+
+def _self_join(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     screened_share = _SCREEN_MARGIN * (100 - settings.percent + 1) / 100
     profile = _profile(settings.shingle_words, screened_share)("text").alias("profile")
     profiles = texts.select(*KEY, profile).select(*KEY, "profile.*", F.monotonically_increasing_id().alias("set_id"))
@@ -91,18 +106,6 @@ def similarity_groups(docs: DataFrame, settings: JoinSettings = JoinSettings())
     )
 
 
-def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings()) -> DataFrame:
-    """Keep one row of each group, that of its smallest id, with all its columns. Texts without words all stay."""
-    groups = similarity_groups(docs, settings).where("n_shingles > 0").groupBy(*KEY, "is_first").count()
-    affected = store(groups.where("count > 1 OR NOT is_first"), "near-duplicates")
-    others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("doc_id", "text")]
-    marked = attach(docs.select("doc_id", "text", F.struct(*others).alias("others")), affected, "is_first")
-    kept = marked.where("is_first IS NULL")
-    if not affected.where("is_first").isEmpty():
-        kept = kept.unionByName(marked.where("is_first").dropDuplicates(["doc_id", "text"]))
-    return kept.select("doc_id", "text", "others.*").select(*(f"`{name}`" for name in docs.columns))
-
-
 def _profile(shingle_words: int, share: float = 1.0) -> Callable[[str], Column]:
     """Each text's set: a digest, its size, and its shingles within the lowest ``share`` of the hash range."""
     limit = np.uint64(min(int(share * 2**64), 2**64 - 1))

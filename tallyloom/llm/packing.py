@@ -38,15 +38,16 @@ def pack_documents(
     ``with_ids`` adds ``token_ids`` for :func:`assemble_sequences`; without it no token is shuffled.
     """
     pieces = _cut_pieces(docs, tokenizer_path, end_id, capacity).withColumn("ids_crc32", F.crc32("token_ids"))
-    # The row number lets a great many equal pieces be ranked in different tasks.
+    # The row number tells equal pieces apart, and lets a great many of them be ranked in different tasks.
     pieces = pieces.withColumn("row_no", F.monotonically_increasing_id())
     pieces = store(pieces if with_ids else pieces.drop("token_ids"), "pieces")
     histogram = np.zeros(capacity + 1, np.int64)
     for length, count in pieces.groupBy("length").count().collect():
         histogram[length] = count
-    ranked = number_rows(pieces, ["length", "ids_crc32", "doc_id", "piece", "row_no"], "rank")
+    ranked = number_rows(pieces.drop("token_ids"), ["length", "ids_crc32", "doc_id", "piece", "row_no"], "rank")
     placed = ranked.withColumn("place", _place_by_rank(plan_packing(histogram))("rank"))
-    return placed.select("doc_id", "piece", "start", "length", "ids_crc32", "place.*", *["token_ids"] * with_ids)
+    placed = placed.select("row_no", "doc_id", "piece", "start", "length", "ids_crc32", "place.*")
+    return (placed.join(pieces.select("row_no", "token_ids"), "row_no") if with_ids else placed).drop("row_no")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

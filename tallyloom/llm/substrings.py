@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyloom.llm.arrays import mix, offsets_of, owners, run_heads, runs, window_hashes
-from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store
+from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store, store_only_result
 from tallyloom.llm.induced_sort import sorted_suffixes
 from tallyloom.llm.spill import DiskQueue, Workspace
 from tallyloom.llm.texts import batch_slices, cut_spans
@@ -73,14 +73,8 @@ def remove_repeated_substrings(docs: DataFrame, settings: SubstringSettings = Su
     shorter than a window is unchanged. Rows that agree in id and text are one document, so they do not
     remove each other. Input columns with the two names are replaced.
     """
-    pieces, spans = _pieces(keyed_texts(docs), settings), []
-    for anchor_bytes in chain([math.ceil(settings.length * share) for share in (0.32, 0.75)], repeat(settings.length)):
-        outcomes = _sort_shards(_passages(pieces, anchor_bytes, settings.length), settings)
-        spans.append(outcomes.where("content IS NULL").drop("content"))
-        pieces = outcomes.where("content IS NOT NULL").drop("end")
-        if pieces.isEmpty():
-            break
-    marked = attach(docs, _merged(reduce(DataFrame.unionByName, spans)), "removed_spans")
+    spans = store_only_result(docs.sparkSession, lambda: _repeated_spans(keyed_texts(docs), settings), "spans")
+    marked = attach(docs, spans, "removed_spans")
     return marked.withColumns(
         {
             "kept_bytes": F.coalesce(cut_spans("text", "removed_spans"), F.lit(b"")),
@@ -102,6 +96,17 @@ def later_windows(text: np.ndarray, length: int, workspace: Workspace) -> Iterat
     return (block[:, 0] for block, _ in by_position.drain())
 
 
+def _repeated_spans(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
+    pieces, spans = _pieces(texts, settings), []
+    for anchor_bytes in chain([math.ceil(settings.length * share) for share in (0.32, 0.75)], repeat(settings.length)):
+        outcomes = _sort_shards(_passages(pieces, anchor_bytes, settings.length), settings)
+        spans.append(outcomes.where("content IS NULL").drop("content"))
+        pieces = outcomes.where("content IS NOT NULL").drop("end")
+        if pieces.isEmpty():
+            break
+    return _merged(reduce(DataFrame.unionByName, spans))
+
+
 def _pieces(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
     """Overlapping pieces in which every window of every text lies exactly once."""
     whole = texts.where(F.octet_length("text") >= settings.length)
@@ -231,5 +236,4 @@ def _merged(spans: DataFrame) -> DataFrame:
     reach = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     numbered = spans.withColumn("is_new", F.col("start") > reach).withColumn("run", F.count_if("is_new").over(in_order))
     joined = numbered.groupBy(*KEY, "run").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    listed = F.sort_array(F.collect_list(F.struct("start", "end")))
-    return store(joined.groupBy(*KEY).agg(listed.alias("removed_spans")), "removed-spans")
+    return joined.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed_spans"))
