@@ -6,13 +6,15 @@ through as an empty table. Columns beyond ``doc_id``, ``text``, ``lang`` and ``n
 along untouched, whatever their names.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.sql_text import quoted
 from tallyloom.llm import quality
 from tallyloom.llm.decontamination import find_contamination
-from tallyloom.llm.documents import store
+from tallyloom.llm.documents import store_only_result
 from tallyloom.llm.jaccard import drop_near_duplicates
 from tallyloom.llm.line_chunks import remove_repeated_chunks
 from tallyloom.llm.packing import pack_documents
@@ -66,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet in the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        docs = store_only_result(spark, partial(stage, spark, docs, sf_dir), name)
     return docs
 
 
