@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.arrays import window_hashes
-from tallyloom.llm.documents import KEY, attach, keyed_texts, store
+from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store
 from tallyloom.llm.texts import batch_slices, cut_spans
 
-_CHUNKS = "doc_id long, text_hash int, start long, end long, fingerprint long"
+_CHUNKS = "doc_id long, text_hash int, start int, end int, size int, fingerprint long"
 
 
 @dataclass(frozen=True)
@@ -77,37 +77,36 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
 
 
 def _later_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
-    """Every step aggregates before it shuffles or is a join that Spark can split, so a hot chunk is safe."""
+    """The chunks that share a fingerprint, less the first of those with equal bytes.
+
+    This is left unevaluated, so that fetching the bytes and cutting the texts can share one shuffle.
+    """
     chunks = store(_fingerprints(texts, chunking), "line-chunks")
     repeated = chunks.groupBy("fingerprint").count().where("count > 1")
-    suspects = chunks.join(repeated, "fingerprint", "left_semi")
-    suspects = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("chunks"))
-
-    text = F.col("text").cast("binary")
-    with_bytes = F.transform(
-        "chunks",
-        lambda chunk: F.struct(
-            F.substring(text, (chunk.start + 1).cast("int"), (chunk.end - chunk.start).cast("int")).alias("content"),
-            F.struct(*KEY, chunk.start, F.least(chunk.end + 1, F.octet_length("text")).alias("end")).alias("place"),
-        ),
-    )
-    occurrences = store(attach(texts, suspects, "chunks", "inner").select(F.inline(with_bytes)), "suspect-chunks")
-    firsts = occurrences.groupBy("content").agg(F.min("place").alias("place"))
-    later = occurrences.join(firsts, "place", "left_anti").select("place.*")
-    spans = F.array_sort(F.collect_set(F.struct("start", "end")))
-    return store(later.groupBy(*KEY).agg(spans.alias("removed_spans")), "later-chunks")
+    suspects = store(join_summary(chunks, repeated, "fingerprint", "left_semi"), "suspect-chunks")
+
+    by_document = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("chunks"))
+    contents = attach(texts, by_document, "chunks", "inner").select(*KEY, F.col("text").cast("binary"), "chunks")
+    with_bytes = "transform(chunks, chunk -> struct(chunk.start, substring(text, chunk.start + 1, chunk.size) content))"
+    occurrences = contents.select(*KEY, F.inline(F.expr(with_bytes)))
+    place = F.struct(*KEY, "start")
+    firsts = occurrences.groupBy("content").agg(F.min(place).alias("first"))
+    later = suspects.join(firsts, place == F.col("first"), "left_anti")
+    return later.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
 
 
 def _fingerprints(texts: DataFrame, chunking: Chunking) -> DataFrame:
+    """Each chunk's ``start`` and ``size``, the ``end`` of the line feed after it, and its fingerprint."""
+
     def fingerprint_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in batch_slices(batches, "text"):
             found = [
-                (row, start, end, chunking.fingerprint(content[start:end]))
+                (row, start, min(end + 1, len(content)), end - start, chunking.fingerprint(content[start:end]))
                 for row, content in enumerate(part["text"].fill_null("").cast(pa.large_binary()).to_pylist())
                 for start, end in chunking.chunks(content)
             ]
-            rows, *values = np.array(found, np.int64).reshape(-1, 4).T
-            columns = [*part.select(KEY).take(rows).columns, *values]
-            yield pa.record_batch(columns, names=[*KEY, "start", "end", "fingerprint"])
+            rows, *places, fingerprints = np.array(found, np.int64).reshape(-1, 5).T
+            columns = [*part.select(KEY).take(rows).columns, *np.int32(places), fingerprints]
+            yield pa.record_batch(columns, names=[*KEY, "start", "end", "size", "fingerprint"])
 
     return texts.mapInArrow(fingerprint_chunks, _CHUNKS)
