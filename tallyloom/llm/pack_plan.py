@@ -26,8 +26,8 @@ def plan_packing(histogram: np.ndarray, depth: int = 3, grid: int = 512) -> list
     """Layouts that hold exactly ``histogram[n]`` pieces of each length ``n``; the capacity is its last index.
 
     Patterns are the ways to fill a sequence with up to ``depth`` lengths, rounded up to at most
-    ``grid`` sizes. Their repeats are fitted to the histogram and rounded. The pieces that are left
-    over go, longest first, into the tightest room that remains or into new sequences.
+    ``grid`` sizes. Their repeats are fitted to the histogram, rounded, and used while all their slots can
+    be filled. The pieces left over go, longest first, into the tightest room or into new sequences.
     """
     capacity, stock = len(histogram) - 1, histogram.astype(np.int64)
     step = -(-capacity // grid)
@@ -95,7 +95,7 @@ def _fill_pattern(slots: list[np.ndarray], repeats: int, stock: np.ndarray) -> I
         lengths: list[int] = []
         for choices in slots:
             lengths += [int(length) for length in choices if stock[length] > lengths.count(length)][-1:]
-        if not lengths:
+        if len(lengths) < len(slots):
             return
         count = min(repeats, *(int(stock[length]) // lengths.count(length) for length in lengths))
         np.subtract.at(stock, lengths, count)

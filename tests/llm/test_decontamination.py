@@ -32,16 +32,19 @@ def test_the_index_locates_exactly_the_occurrences(alphabet, length, sample_rate
 
 def test_odd_documents_and_items_match_sql(spark, tmp_path):
     words = prose("item", 30).split()
-    benchmark = [(10, " ".join(words)), (9, " ".join(words[10:25])), (9, "École, 内科!"), (2, "ONE"), (3, None), (4, "?!")]
+    benchmark = [(10, " ".join(words)), (9, " ".join(words[10:25])), (9, "École, 内科!")]
+    benchmark += [(2, "ONE"), (3, None), (4, "?!")]
     texts = [*ODD_TEXTS, " ".join(words[:12]), " ".join(words[12:24]), "one " * 5000, "école 内科", "École_内科"]
-    texts += ["-".join(words[5:]).replace("a", "A"), *(f"{prose(1, n)} {' '.join(words[:13])}" for n in (247, 248, 60_000))]
+    texts += ["-".join(words[5:]).replace("a", "A")]
+    texts += [f"{prose(1, n)} {' '.join(words[:13])}" for n in (247, 248, 60_000)]
     documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
     items(spark, benchmark * 2).write.parquet(str(tmp_path / "benchmark.parquet"))
     assert_matches_sql(queries.benchmark_overlap(spark, str(tmp_path)), sql.BENCHMARK_OVERLAP, str(tmp_path))
 
 
 def test_overlapping_occurrences_are_merged_and_cut_without_a_shuffle(spark):
-    docs = documents(spark, [(None, "é, A b; c d. Keep a b c!"), (1, None), (1, None)]).withColumn("contamination", F.lit(1))
+    docs = documents(spark, [(None, "é, A b; c d. Keep a b c!"), (1, None), (1, None)])
+    docs = docs.withColumn("contamination", F.lit(1))
     examined = find_contamination(docs, items(spark, [(None, "a b c"), (1, "b c d")]), window=3)
     assert "Exchange" not in physical_plan(examined)
     found = remove_passages(examined).select("doc_id", "text", "contamination.item_ids", "contamination.spans")

@@ -59,7 +59,8 @@ def test_tasks_that_own_different_tokens_report_every_link_once(percent):
         for other in others
     ]
     pairs = combinations(everyone, 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    assert sorted(found) == links
 
 
 def test_entries_that_stand_too_late_in_their_block_are_skipped():

@@ -110,7 +110,8 @@ def test_the_baseline_is_exact_however_few_words_are_broadcast(spark, max_broadc
 def test_odd_long_and_repeated_rows_with_clashing_columns(spark):
     rows = [*enumerate(ODD_TEXTS), (20, prose(1, 30_000)), (21, "twice"), (21, "twice"), (None, "no id")]
     docs = documents(spark, rows).withColumns(dict.fromkeys(["held_out", "ids", "score"], F.lit("x")))
-    scored = score_documents(docs, F.col("doc_id") < 3, tokenizer_file(), ScoringSettings(rounds=2, shard_tokens=20_000))
+    settings = ScoringSettings(rounds=2, shard_tokens=20_000)
+    scored = score_documents(docs, F.col("doc_id") < 3, tokenizer_file(), settings)
     found = rows_of(scored.select("doc_id", "held_out", "n_subwords", "score"))
     expected = [(key, key in (0, 1, 2), len(plain_ids(text, END_ID))) for key, text in [rows[-1], *rows[:-1]]]
     assert [row[:3] for row in found] == expected

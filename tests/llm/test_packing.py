@@ -61,8 +61,16 @@ def test_patterns_find_the_perfect_packing_that_greedy_misses():
     assert plan_packing(np.bincount([44, 30, 26] * 1000, minlength=101)) == [(1000, (44, 30, 26))]
 
 
+@pytest.mark.parametrize("median", [60, 330, 660])
+def test_plans_waste_little_even_where_three_pieces_cannot_fill_a_sequence(median):
+    lengths = np.random.default_rng(0).lognormal(math.log(median), 1, 50_000).astype(int) % 2048 + 1
+    plan = plan_packing(np.bincount(lengths, minlength=2049))
+    assert sum(layout.repeats for layout in plan) <= 1.003 * lengths.sum() / 2048
+
+
 def test_odd_long_and_repeated_rows_are_packed_and_assembled(spark):
-    rows = [*enumerate([*ODD_TEXTS, "a " * 31, "a " * 32, prose(1, 5000)]), *[(50, "the same row")] * 200, (None, "no id")]
+    rows = [*enumerate([*ODD_TEXTS, "a " * 31, "a " * 32, prose(1, 5000)]), (None, "no id")]
+    rows += [(50, "the same row")] * 200
     docs = documents(spark, rows).withColumns(dict.fromkeys(["length", "rank", "piece"], F.lit("x")))
     pieces = pack_documents(docs, tokenizer_file(), end_id=0, capacity=32)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces).collect()}

@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, read_table, rows_of
 
 def tables(spark, rows):
     """Documents and labels from (lang, text, label) triples."""
-    table = small_table(spark, [(n, *row) for n, row in enumerate(rows)], "doc_id long, lang string, text string, quality int")
+    numbered = [(number, *row) for number, row in enumerate(rows)]
+    table = small_table(spark, numbered, "doc_id long, lang string, text string, quality int")
     return table.drop("quality"), table.select("doc_id", "quality")
 
 

@@ -23,6 +23,8 @@ def fibonacci_word(length):
     return word
 
 
+EVERYTHING_SPLIT = SubstringSettings(12, piece_windows=100, home_windows=800, shard_bytes=30_000, memory_rows=5000)
+
 STRINGS = {
     "one byte": b"x",
     "one run": b"a" * 300,
@@ -65,7 +67,8 @@ def test_induced_order_and_common_prefixes_equal_plain_sorting(tmp_path, name, c
 
 
 def test_sorting_works_on_a_store_that_cannot_be_mapped(tmp_path, monkeypatch):
-    monkeypatch.setattr(spill, "open_location", lambda _: (fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem()), "a"))
+    remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+    monkeypatch.setattr(spill, "open_location", lambda _: (remote, "a"))
     with Workspace("remote://a", 50) as workspace:
         assert_sorts(STRINGS["copies"], workspace, 30)
 
@@ -80,17 +83,14 @@ def test_a_spilling_queue_pops_by_key_and_then_by_arrival(tmp_path):
         assert np.concatenate([block for block, _ in queue.drain()]).tolist() == sorted(rows.tolist())
 
 
-@pytest.mark.parametrize(
-    "settings",
-    [SubstringSettings(), SubstringSettings(12, piece_windows=100, home_windows=800, shard_bytes=30_000, memory_rows=5000)],
-    ids=["default", "everything split"],
-)
+@pytest.mark.parametrize("settings", [SubstringSettings(), EVERYTHING_SPLIT], ids=["default", "everything split"])
 def test_hot_overlapping_and_odd_texts_equal_brute_force(spark, settings):
     chance, passage = random.Random(3), prose("passage", 40, "abcdefgh")
     texts = [f"{prose(n, n % 7)}{passage[n % 5 :]}{prose(-n, 3)}" for n in range(120)] + [passage] * 30 + ODD_TEXTS * 2
     texts += ["a" * 99, "a" * 100, "a" * 101, "ab" * 3000, "é" * 70 + "è", "".join(chance.choices("ab", k=3000))]
     edge = prose("edge", 60, "xyz")
-    texts += [edge[:60], edge[60:120], edge[:120], f"1{edge[200:299]}2", f"3{edge[200:299]}4", edge[200:300], edge[199:]]
+    texts += [edge[:60], edge[60:120], edge[:120]]
+    texts += [f"1{edge[200:299]}2", f"3{edge[200:299]}4", edge[200:300], edge[199:]]
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
     cut = remove_repeated_substrings(documents(spark, rows), settings).select("doc_id", "removed_spans", "kept_bytes")
     assert rows_of(cut) == brute_force(rows, settings.length)

@@ -29,8 +29,9 @@ def test_documents_come_back_in_id_order(spark, folder):
     Path(folder.removeprefix("file:"), "tokens-000000-lost.arrow").write_bytes(b"half written")
     start = 0
     for row, (doc_id, text) in zip(read_token_files(spark, folder).orderBy("start").collect(), ROWS, strict=True):
-        assert (row.doc_id, row.start, np.frombuffer(row.token_ids, "<u4").tolist()) == (doc_id, start, plain_ids(text, 1))
-        start += len(row.token_ids) // 4
+        ids = np.frombuffer(row.token_ids, "<u4").tolist()
+        assert (row.doc_id, row.start, ids) == (doc_id, start, plain_ids(text, 1))
+        start += len(ids)
 
 
 def test_sequences_have_equal_length_and_are_read_without_copying(folder):

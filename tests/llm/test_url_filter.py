@@ -51,10 +51,10 @@ def test_one_strict_or_several_distinct_soft_terms_reject(spark):
 
 def test_the_automaton_counts_like_a_search_for_each_term():
     vocabulary, chance = Vocabulary(["a", "ab", "a b"], {"b": 1, "bab": 1, "b a": 1}), random.Random(0)
-    find_terms = vocabulary.matcher()
+    find_terms, terms = vocabulary.matcher(), [*vocabulary.strict, *vocabulary.soft]
+    patterns = {term: f"(?<![abé])(?={term.replace(' ', '-')}(?![abé]))" for term in terms}
     for _ in range(500):
         url = "".join(chance.choices("aab-/1é", k=chance.randrange(14)))
-        patterns = {term: f"(?<![abé])(?={term.replace(' ', '-')}(?![abé]))" for term in (*vocabulary.strict, *vocabulary.soft)}
         assert sorted(find_terms(url)) == sorted(term for term in patterns for _ in re.findall(patterns[term], url))
 
 
