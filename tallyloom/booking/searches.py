@@ -88,9 +88,9 @@ SELECTED_FEATURES = (
 )
 
 
-def read_searches(spark: SparkSession, path: str) -> ParsedLines:
+def read_searches(spark: SparkSession, path: str, multi_line: bool = False) -> ParsedLines:
     """Read a search export: CSV files with a header whose first name is blank."""
-    return scan_csv_null_tokens(spark, path, SEARCH_CSV)
+    return scan_csv_null_tokens(spark, path, SEARCH_CSV, multi_line)
 
 
 def with_days_of_year(searches: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.scores import binarize_label
-from tallyloom.operators.cleaning import drop_columns, drop_incomplete_rows, sparse_columns
+from tallyloom.operators.cleaning import drop_incomplete_rows, drop_sparse_columns
 from tallyloom.operators.features import FeatureColumns
 from tallyloom.sources.csv_exports import LINE_COLUMNS, CsvLayout, ParsedLines, scan_csv_null_tokens
 from tallyloom.sources.tables import Table
@@ -67,9 +67,9 @@ class CleanEncounters:
     removed_columns: list[str]
 
 
-def read_encounters(spark: SparkSession, path: str) -> ParsedLines:
+def read_encounters(spark: SparkSession, path: str, multi_line: bool = False) -> ParsedLines:
     """Read an encounter export: CSV files with a header."""
-    return scan_csv_null_tokens(spark, path, ENCOUNTER_CSV)
+    return scan_csv_null_tokens(spark, path, ENCOUNTER_CSV, multi_line)
 
 
 def label() -> Column:
@@ -87,8 +87,8 @@ def clean_encounters(encounters: DataFrame) -> CleanEncounters:
 
     The outcome becomes ``label``. Of the identifiers only the key stays.
     """
-    sparse = sparse_columns(encounters, SPARSE_TOKENS, MAX_MISSING_SHARE)
-    if sparse:
+    dense = drop_sparse_columns(encounters.select("*", label()), SPARSE_TOKENS, MAX_MISSING_SHARE)
+    if sparse := [name for name in encounters.columns if name not in dense.columns]:
         log.warning("Removed the columns that are more than half missing: %s", ", ".join(sparse))
-    complete = drop_incomplete_rows(drop_columns(encounters.select("*", label()), sparse), [MISSING])
+    complete = drop_incomplete_rows(dense, [MISSING])
     return CleanEncounters(complete.drop("patient_nbr", "readmitted"), sparse)

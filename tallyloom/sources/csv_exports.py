@@ -1,12 +1,13 @@
 """Strict reading of CSV exports that hold one record per line.
 
 Spark's CSV parser knows one missing-value token, turns empty text into null and forgives unclosed
-quotes. Here it only cuts files into lines and removes their headers. Splitting, checking and typing
-are column expressions, so a large file is still parsed by many tasks in one pass, and a bad line is
-set aside with a reason instead of being lost or half read.
+quotes. Here files are read as text, and splitting, checking and typing are column expressions. A large
+file is still parsed by many tasks, and a bad line is set aside with a reason instead of being lost or
+half read: headers, empty, rejected and accepted lines add up to the input.
 """
 
 import csv
+import posixpath
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,10 +15,13 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
 from tallyloom.functions.sql_text import literal, literal_list, quoted
+from tallyloom.plans.lookup import Lookup
 from tallyloom.plans.scratch import materialize
+from tallyloom.sources import storage
 from tallyloom.sources.outputs import set_aside, write_table
 
 # A table of unparsed exports has a row per line, and line 1 of each file is its header.
@@ -78,22 +82,50 @@ class ParsedLines:
 
 
 def read_lines(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
-    """The header names of the files at ``path``, and their data lines as ``file_name, line_text``.
+    """The header names of the files at ``path``, and all their other lines as ``file_name, line_text``.
 
-    Blank lines are skipped. A file whose header differs from the others fails the scan.
+    ``file_name`` is the path below the source. A file whose header differs from the others is an error.
     """
-    # With a separator that text does not use, the whole line is the only field. A line that does
-    # hold it counts as corrupt and is then recovered, whole, from the corrupt-record column.
-    whole_lines = {"sep": "\x1f", "quote": "", "columnNameOfCorruptRecord": "_corrupt"}
-    first = spark.read.csv(path, schema="header string", **whole_lines).first()
-    if first is None:
-        raise ValueError(f"There is no CSV header at {path}")
-    schema = f"{quoted(first.header)} string, _corrupt string"
-    lines = spark.read.csv(path, schema=schema, header=True, enforceSchema=False, **whole_lines).selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
-        f"coalesce(_corrupt, {quoted(first.header)}) AS line_text",
-    )
-    return next(csv.reader([first.header])), lines
+    text = spark.read.text(path, recursiveFileLookup=True)
+    header = _first_line(spark, path)
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place")
+    is_header = F.col("value") == header
+    by_file = text.select("_metadata.file_path", "value", place).groupBy("file_path")
+    files = by_file.agg(F.min_by("value", "place").alias("value"), F.count_if(is_header).alias("headers"))
+    odd_files = Lookup.measure(files.where(~is_header | (F.col("headers") > 1))).table
+    if differing := odd_files.where(~is_header).first():
+        raise ValueError(f"The header of {differing.file_path} differs from that of the other files")
+
+    # Only a file's first line is its header. A later line that reads the same is data.
+    repeats = odd_files.selectExpr("file_path", "explode(array_repeat(value, int(headers) - 1))")
+    lines = text.where(~is_header).select("_metadata.file_path", "value").union(repeats)
+    return next(csv.reader([header])), lines.select(_file_name(spark, path), F.col("value").alias("line_text"))
+
+
+def read_records(spark: SparkSession, path: str) -> tuple[list[str], DataFrame]:
+    """:func:`read_lines` for files whose quoted fields hold line breaks; ``line_text`` is then a whole record.
+
+    Only reading from a file's start tells where its records begin, so each file is one task.
+    """
+    header = next(csv.reader([_first_line(spark, path)]))
+    names = [f"_c{position}" for position in range(len(header))]
+    dialect = {"multiLine": True, "header": True, "escape": '"', "recursiveFileLookup": True}
+    schema = StructType([StructField(name, StringType()) for name in (*header, "_corrupt")])
+    records = spark.read.csv(path, schema, enforceSchema=False, columnNameOfCorruptRecord="_corrupt", **dialect)
+    records = records.select("*", "_metadata.file_path").toDF(*names, "_corrupt", "file_path")
+    line = F.coalesce("_corrupt", csv_line([F.coalesce(name, F.lit("")) for name in names]))
+    return header, _with_costly(records, "line_text", line).select(_file_name(spark, path), "line_text")
+
+
+def csv_line(fields: Sequence[Column]) -> Column:
+    """Join texts into one record, quoting those that hold a comma, a quote or a line break."""
+    quote = F.lit('"')
+
+    def written(text: Column) -> Column:
+        enclosed = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
+        return F.when(text.rlike('[,"\r\n]'), enclosed).otherwise(text)
+
+    return F.concat_ws(",", *map(written, fields))
 
 
 def data_lines(numbered_lines: DataFrame) -> DataFrame:
@@ -148,9 +180,9 @@ def infer_types(lines: DataFrame, names: Sequence[str], missing_tokens: Sequence
     )
 
 
-def scan_csv_null_tokens(spark: SparkSession, path: str, layout: CsvLayout) -> ParsedLines:
+def scan_csv_null_tokens(spark: SparkSession, path: str, layout: CsvLayout, multi_line: bool = False) -> ParsedLines:
     """Read CSV files under a declared layout. Their header may list the columns in any order."""
-    header, lines = read_lines(spark, path)
+    header, lines = (read_records if multi_line else read_lines)(spark, path)
     return parse_lines(lines, layout, layout.field_order(header))
 
 
@@ -166,12 +198,29 @@ def scan_csv_inferred(
     return parse_lines(lines, CsvLayout({name: types[name] for name in names}, missing_tokens))
 
 
-def load_export(spark: SparkSession, data_source: str, output_uri: str, layout: CsvLayout) -> DataFrame:
+def load_export(
+    spark: SparkSession, data_source: str, output_uri: str, layout: CsvLayout, multi_line: bool = False
+) -> DataFrame:
     """Load an export into the Parquet table ``<output_uri>/rows``, with ``rejected_lines`` beside it."""
-    rows = scan_csv_null_tokens(spark, data_source, layout).set_rejected_aside(output_uri)
+    rows = scan_csv_null_tokens(spark, data_source, layout, multi_line).set_rejected_aside(output_uri)
     return write_table(rows, output_uri, "rows")
 
 
+def _first_line(spark: SparkSession, path: str) -> str:
+    first = spark.read.text(path, recursiveFileLookup=True).where("_metadata.file_block_start = 0").first()
+    if first is None:
+        raise ValueError(f"There is no CSV header at {path}")
+    return first.value
+
+
+def _file_name(spark: SparkSession, source: str) -> Column:
+    """``file_path`` from the source folder on, or from the folder that holds the source file or pattern."""
+    fixed = re.split(r"[*?\[{]", source)[0]
+    is_folder = fixed == source and storage.is_folder(spark, source)
+    folder = source if is_folder else posixpath.dirname(fixed) or "."
+    return storage.relative_path(spark, storage.unescaped(F.col("file_path")), folder).alias("file_name")
+
+
 def _with_costly(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a column through a generator, so that the optimizer does not copy its expression into later filters."""
     return rows.withColumn(name, F.explode(F.array(value)))

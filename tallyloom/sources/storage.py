@@ -4,7 +4,8 @@ import json
 import uuid
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def join(root: str, *parts: str) -> str:
@@ -18,12 +19,29 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def unescaped(uri: Column) -> Column:
+    """A file's location without the percent escapes with which Spark reports it."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def relative_path(spark: SparkSession, location: Column, folder: str) -> Column:
+    """The part of a file's location that follows a folder above it."""
+    above = qualified(spark, folder).partition(":")[2].strip("/")
+    return F.substr(F.regexp_replace(location, "^[^/]*:/+", ""), F.lit(len(above) + 2 if above else 1))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _resolve(spark, path)
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether an existing path is a folder."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a small folder; none if it does not exist."""
     filesystem, location = _resolve(spark, folder)

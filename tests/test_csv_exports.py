@@ -5,8 +5,6 @@ import io
 import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
 from tallyloom.sources.csv_exports import (
@@ -17,6 +15,7 @@ from tallyloom.sources.csv_exports import (
     scan_csv_inferred,
     scan_csv_null_tokens,
 )
+from tests.pictures import write_tree
 from tests.support import read_report, rows_of, settings
 
 LAYOUT = CsvLayout({"id": "int", "note": "string", "amount": "double"}, ["?"], header_aliases={"": "id"})
@@ -80,10 +79,38 @@ def test_load_sets_rejected_lines_aside_with_their_file(spark, tmp_path):
     assert dict(zip(rejected.file_name, rejected.line_text)) == {"may 1+.csv": "x,b,3", "june.csv": "#,c,4"}
 
 
+@pytest.mark.parametrize("is_inferred", [False, True])
+def test_headers_empty_rejected_and_accepted_lines_of_real_files_add_up(spark, tmp_path, is_inferred):
+    header = "id,note,amount"
+    files = {
+        "may/a.csv": [header, "1,a,2", "", "   ", "\t", "1,a"],
+        "june/a.csv": [header, header, "2,b,3", "", header],
+    }
+    write_tree(tmp_path, {name: "\r\n".join(own).encode("utf-8-sig") for name, own in files.items()})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20"}):
+        source = spark, str(tmp_path)
+        parsed = scan_csv_inferred(*source) if is_inferred else scan_csv_null_tokens(*source, LAYOUT)
+        rejected, accepted = rows_of(parsed.rejected.drop("reason")), parsed.accepted.count()
+    repeated_headers = [] if is_inferred else [("june/a.csv", header)] * 2
+    assert rejected == [*repeated_headers, ("may/a.csv", "\t"), ("may/a.csv", "   "), ("may/a.csv", "1,a")]
+    assert len(files) + 2 + len(rejected) + accepted == sum(map(len, files.values()))
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_stay_in_their_field(spark, tmp_path, ending):
+    chance, letters = random.Random(4), 'a,"\\ #\né' + "\r" * (ending == "\n")
+    rows = [(n, "".join(chance.choices(letters, k=chance.randint(0, 8))), n / 8) for n in range(2000)]
+    with open(tmp_path / "a.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator=ending).writerows([LAYOUT.columns, (1, "a\nb"), ("x", "c\nd", 2), *rows])
+    parsed = scan_csv_null_tokens(spark, str(tmp_path), LAYOUT, multi_line=True)
+    assert rows_of(parsed.accepted) == rows
+    assert rows_of(parsed.rejected.drop("reason")) == [("a.csv", '1,"a\nb"'), ("a.csv", 'x,"c\nd",2')]
+
+
 def test_unexpected_headers_stop_the_load(spark, tmp_path):
     (tmp_path / "a.csv").write_text("id,note,amount\n1,a,2\n")
     (tmp_path / "b.csv").write_text("amount,note,id\n1,a,2\n")
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises(ValueError, match="header"):
         scan_csv_null_tokens(spark, str(tmp_path), LAYOUT).accepted.collect()
     with pytest.raises(ValueError, match="note"):
         scan_csv_null_tokens(spark, str(tmp_path / "a.csv"), CsvLayout({"id": "int", "amount": "int"}, []))
