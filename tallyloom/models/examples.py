@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 
 from tallyloom.operators.features import FeatureColumns, FeatureEncoder
@@ -47,7 +46,7 @@ class Examples:
 
     def vectors(self) -> DataFrame:
         """The rows with the ``pyspark.ml`` vector ``features`` in place of the sources."""
-        return self.rows.withColumn("features", array_to_vector(self.encoder.vector())).drop(*self.sources)
+        return self.encoder.with_sparse_vector(self.rows).drop(*self.sources)
 
     def with_test_split(self, test_share: float) -> Self:
         """Add a random ``split_name``, which :attr:`training` and :attr:`held_out` select by."""

@@ -5,19 +5,14 @@ from dataclasses import asdict, dataclass, replace
 from itertools import groupby
 from typing import Self
 
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.sql_text import literal_list, quoted
 from tallyloom.operators.frequencies import FrequencyEncoding
-from tallyloom.operators.indicators import (
-    Level,
-    OneHotEncoding,
-    indicator,
-    indicator_block,
-    indicator_name,
-    level_type,
-)
+from tallyloom.operators.indicators import Level, OneHotEncoding, indicator, indicator_name, level_type
 from tallyloom.plans.concurrency import run_concurrently
 from tallyloom.sources import storage
 
@@ -54,6 +49,11 @@ class Feature:
     def is_indicator(self) -> bool:
         return self.level is not None
 
+    @property
+    def sql(self) -> str:
+        """The feature's value, for rows that already have their shares."""
+        return indicator(self.column, self.level) if self.is_indicator else quoted(self.name)
+
 
 @dataclass(frozen=True)
 class FeatureEncoder:
@@ -99,19 +99,15 @@ class FeatureEncoder:
 
     def select_features(self, positions: Sequence[int]) -> Self:
         """An encoder for the features at these positions only."""
-        features = [self.features[position] for position in positions]
-        used = {feature.column for feature in features}
-        outputs = {column: name for column, name in self.shares.output_names.items() if column in used}
-        return type(self)(features, replace(self.shares, output_names=outputs))
+        return self._with_features([self.features[position] for position in positions])
+
+    def select_named(self, rows: DataFrame, columns: FeatureColumns, names: Sequence[str]) -> Self:
+        """What :meth:`fit_selected` would learn from the rows that this encoder has already seen."""
+        return self._with_features([_feature_named(name, rows, columns) for name in names])
 
     def to_columns(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, followed by one named column per feature."""
-        values = [
-            f"{indicator(feature.column, feature.level)} AS {quoted(feature.name)}"
-            if feature.is_indicator
-            else quoted(feature.name)
-            for feature in self.features
-        ]
+        values = [f"{feature.sql} AS {quoted(feature.name)}" for feature in self.features]
         return self.shares.transform(rows).selectExpr(*map(quoted, keep), *values)
 
     def to_vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -119,22 +115,36 @@ class FeatureEncoder:
         return self.shares.transform(rows).select(*map(quoted, keep), self.vector().alias("features"))
 
     def vector(self) -> Column:
-        """The array of all features, for rows that already have their shares."""
-        blocks = []
-        for column, run in groupby(self.features, lambda feature: feature.column if feature.is_indicator else None):
-            if column is None:
-                blocks.append(f"array({', '.join(f'double({quoted(feature.name)})' for feature in run)})")
+        """The dense array of all features, for rows that already have their shares."""
+        return F.expr(f"CAST(array({', '.join(feature.sql for feature in self.features)}) AS ARRAY<DOUBLE>)")
+
+    def with_sparse_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the ``pyspark.ml`` vector ``features`` to rows that already have their shares; a null becomes NaN.
+
+        Each category costs one hash lookup and one entry, however many levels it has.
+        """
+        assembled, parts = rows, []
+        for is_indicator, run in groupby(self.features, lambda feature: feature.is_indicator):
+            if is_indicator:
+                parts.append(f"_indicators_{len(parts)}")
+                assembled = _with_indicators(assembled, list(run), parts[-1])
             else:
-                blocks.append(indicator_block(column, [feature.level for feature in run], "DOUBLE"))
-        return F.expr(f"concat({', '.join(blocks)})" if blocks else "CAST(array() AS ARRAY<DOUBLE>)")
-
-    def nonzero_entries(self, vectors: DataFrame) -> DataFrame:
-        """The result of :meth:`to_vectors` in long form: a row for each feature that is not 0."""
+                parts += [feature.name for feature in run]
+        if not parts:
+            return rows.withColumn("features", array_to_vector(self.vector()))
+        assembler = VectorAssembler(inputCols=parts, outputCol="features", handleInvalid="keep")
+        return assembler.transform(assembled).select(*map(quoted, rows.columns), "features")
+
+    def nonzero_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns beside the position, name and value of each feature that is not 0."""
+        vectors = self.with_sparse_vector(self.shares.transform(rows)).withColumn("features", F.unwrap_udt("features"))
+        # A vector with few zeros is stored without its indices.
+        indices = f"coalesce(features.indices, sequence(0, {len(self.features) - 1}))"
+        entries = f"inline(arrays_zip({indices}, features.values)) AS (feature_position, feature_value)"
         return (
-            vectors.selectExpr("*", "posexplode(features) AS (feature_position, feature_value)")
+            vectors.selectExpr(*map(quoted, keep), entries)
             .where("feature_value != 0")
             .selectExpr("*", f"string(array({literal_list(self.names)})[feature_position]) AS feature_name")
-            .drop("features")
         )
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -147,6 +157,19 @@ class FeatureEncoder:
         features = [Feature(**each) for each in storage.read_json(spark, storage.join(path, "features.json"))]
         return cls(features, FrequencyEncoding.load(spark, path))
 
+    def _with_features(self, features: Sequence[Feature]) -> Self:
+        used = {feature.column for feature in features}
+        outputs = {column: name for column, name in self.shares.output_names.items() if column in used}
+        return type(self)(features, replace(self.shares, output_names=outputs))
+
+
+def _with_indicators(rows: DataFrame, features: Sequence[Feature], name: str) -> DataFrame:
+    numbers = {column: number for number, column in enumerate(dict.fromkeys(each.column for each in features))}
+    cells = ", ".join(f"coalesce('{number}:' || {quoted(column)}, '')" for column, number in numbers.items())
+    vocabulary = [f"{numbers[each.column]}:{each.level}" for each in features]
+    vectorizer = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="_cells", outputCol=name)
+    return vectorizer.transform(rows.withColumn("_cells", F.expr(f"array({cells})")))
+
 
 def _feature_named(name: str, rows: DataFrame, columns: FeatureColumns) -> Feature:
     if name in columns.numbers:

@@ -1,5 +1,8 @@
 """One-hot encoding of categories and of class labels."""
 
+import json
+import zlib
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -11,6 +14,7 @@ from tallyloom.functions.sql_text import literal, literal_list, quoted
 from tallyloom.operators.frequencies import value_counts
 from tallyloom.plans.partitioning import number_rows
 from tallyloom.sources import storage
+from tallyloom.sources.tables import small_table
 
 # Every encoded row is as wide as the vocabulary, so beyond this a column needs frequency encoding.
 MAX_INDICATORS = 100_000
@@ -84,19 +88,33 @@ class OneHotEncoding:
 
     @property
     def names(self) -> list[str]:
-        return [indicator_name(column, level) for column, levels in self.levels.items() for level in levels]
+        return [indicator_name(*source) for source in self._sources()]
 
-    def transform(self, rows: DataFrame) -> DataFrame:
-        """Replace the columns by one named 0/1 column per level, placed last.
+    def column_names(self, rows: DataFrame) -> list[str]:
+        """The :attr:`names` as columns of these rows.
 
-        Spark ignores case in column names, so levels that differ only by case need :meth:`indicators`.
+        Spark ignores case in column names. A name that would therefore clash gains a checksum of its
+        column and level, so it is the same whichever other levels there are.
         """
-        others = [name for name in rows.columns if name not in self.levels]
-        names = [*others, *self.names]
-        if len({name.lower() for name in names}) != len(names):
-            raise ValueError("Some indicator names clash; use the array of indicators instead")
-        values = [indicator(column, level) for column, levels in self.levels.items() for level in levels]
-        return rows.selectExpr(*map(quoted, others), *values).toDF(*names)
+        uses = Counter(map(_caseless, [*self._other_columns(rows), *self.names]))
+        return [
+            name if uses[_caseless(name)] == 1 else f"{name}_{zlib.crc32(json.dumps(source).encode()):08x}"
+            for name, source in zip(self.names, self._sources())
+        ]
+
+    def mapping(self, rows: DataFrame) -> DataFrame:
+        """For each indicator column of :meth:`transform`, the category and value that it stands for."""
+        named = enumerate(zip(self._sources(), self.column_names(rows)))
+        return small_table(
+            rows.sparkSession,
+            [(column, str(level), position, name) for position, ((column, level), name) in named],
+            "column_name string, category_value string, indicator_position int, stored_name string",
+        )
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Replace the columns by one 0/1 column per level, placed last under its :meth:`column_names`."""
+        others, values = self._other_columns(rows), [indicator(*source) for source in self._sources()]
+        return rows.selectExpr(*map(quoted, others), *values).toDF(*others, *self.column_names(rows))
 
     def indicators(self) -> Column:
         """All indicators as one array, in the order of :attr:`names`."""
@@ -127,6 +145,12 @@ class OneHotEncoding:
     def load(cls, spark: SparkSession, path: str) -> Self:
         return cls(storage.read_json(spark, storage.join(path, "levels.json")))
 
+    def _sources(self) -> list[tuple[str, Level]]:
+        return [(column, level) for column, levels in self.levels.items() for level in levels]
+
+    def _other_columns(self, rows: DataFrame) -> list[str]:
+        return [name for name in rows.columns if name not in self.levels]
+
 
 def one_hot_encode(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Replace each column by indicators ``<column>_<level>`` of all its levels in these same rows."""
@@ -160,3 +184,8 @@ def encode_labels(rows: DataFrame, label: str, classes: ClassNames) -> DataFrame
     """Add each label's ``class_index`` and its ``one_hot`` target."""
     one_hot = F.expr(indicator_block(label, classes.names, "INT"))
     return rows.withColumns({"class_index": classes.index(label), "one_hot": one_hot})
+
+
+def _caseless(name: str) -> str:
+    """A name as the JVM compares it when it ignores case: letter by letter, so 'ß' is not 'ss'."""
+    return "".join((letter.upper() if len(letter.upper()) == 1 else letter).lower()[0] for letter in name)

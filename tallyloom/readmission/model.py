@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +43,8 @@ class ReadmissionModel:
         training set no indicator and have share 0.
         """
         marked = encounters.withColumn("is_scored", is_complete(encounters, self.encoder.input_columns, [MISSING]))
-        vectors = self.encoder.to_vectors(marked, [*keep, "is_scored"])
-        filled = F.expr(f"IF(is_scored, features, array_repeat(0D, {self.forest.width}))")
-        scored = self.forest.score(vectors.withColumn("features", array_to_vector(filled)))
+        vectors = self.encoder.with_sparse_vector(self.encoder.shares.transform(marked))
+        scored = self.forest.score(vectors.select(*keep, "is_scored", "features"))
         probability = F.expr("IF(is_scored, probability, NULL)")
         return scored.withColumns({"probability": probability, "predicted": flag_readmission(probability)})
 

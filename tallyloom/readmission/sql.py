@@ -55,6 +55,12 @@ WHERE column_name IN {CATEGORIES} AND value != '?'
 GROUP BY column_no, column_name, number, value
 """
 
+SET_INDICATORS = f"""
+SELECT encounter_id, cells.column_name, category_value, indicator_position
+FROM ({_CELLS}) AS cells
+JOIN ({INDICATOR_VOCABULARY}) AS levels ON cells.column_name = levels.column_name AND value = category_value
+"""
+
 FEATURE_MATRIX = f"""
 {_CLEANING},
 kept_cells AS (SELECT dense_cells.*, label FROM dense_cells JOIN kept USING (encounter_id)),

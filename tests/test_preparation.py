@@ -83,8 +83,10 @@ def test_one_hot_arrays_tell_apart_any_text_and_allow_a_column_without_levels(sp
         ("new", [0, 0, 0, 0], [], 2),
         ("é'", [0, 0, 0, 1], ["t_é'"], 0),
     ]
-    with pytest.raises(ValueError, match="clash"):
-        encoding.transform(later)
+    empty, upper, lower, accented = (encoded := encoding.transform(later)).columns
+    assert (empty, upper[:4], lower[:4], accented) == ("t_", "t_A_", "t_a_", "t_é'")
+    assert rows_of(encoded.select(upper, lower)) == [(0, 0)] * 3 + [(1, 0)]
+    assert rows_of(encoding.mapping(later))[1] == ("t", "A", 1, upper)
 
 
 def test_too_many_levels_are_refused_rather_than_cut(spark, monkeypatch):
@@ -131,6 +133,10 @@ def test_encoder_lays_out_numbers_indicators_and_shares_and_survives_saving(spar
     later = small_table(spark, [(1, 30, "Up", "No", 11, "a"), (5, 1, "Down", "No", 3, "z")], SCHEMA)
     assert encoder.names == ["age", "drug_No", "drug_Up", "drug_mix_No", "ward_2", "ward_11", "code_freq"]
     assert rows_of(encoder.to_vectors(later, ["id"])) == [(1, [30, 0, 1, 1, 0, 1, 0.75]), (5, [1, 0, 0, 1, 0, 0, 0])]
+    for chosen in (encoder, encoder.select_features([4, 6, 2, 0])):
+        sparse = chosen.with_sparse_vector(chosen.shares.transform(later)).collect()
+        dense = rows_of(chosen.to_vectors(later, ["id"]))
+        assert sorted((row.id, list(row.features.toArray())) for row in sparse) == dense
     assert rows_of(encoder.select_features([6, 2]).to_vectors(later, ["id"])) == [(1, [0.75, 1]), (5, [0, 0])]
 
 
