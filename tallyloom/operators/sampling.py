@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED, DRAW_BITS, draw
 from tallyloom.functions.sql_text import Scalar, literal, literal_list
+from tallyloom.operators.ranking import top_rows
 from tallyloom.plans.lookup import Lookup
 from tallyloom.plans.partitioning import number_rows
 
@@ -24,6 +25,9 @@ from tallyloom.plans.partitioning import number_rows
 ZOOM_BITS = 10
 MAX_RANKED_DRAWS = 1_000_000
 
+# Up to this size a sample is one pass in which each task keeps its lowest draws. The rows are the same either way.
+MAX_TOP_ROWS = 10_000
+
 HOLDOUT_SEED = 123
 
 # A class of ``row_count`` rows gives four fifths to training and half the rest to testing, both floored.
@@ -119,6 +123,8 @@ def balanced_halves(rows: DataFrame, key: str, label: str, seed: int = DEFAULT_S
 def sample_n(rows: DataFrame, key: str, size: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """Exactly ``size`` random rows, or all if there are fewer, numbered from 1 in a leading ``draw_no``."""
     draws = draw(key, seed, "sample")
+    if size <= MAX_TOP_ROWS:
+        return top_rows(rows, [draws], size, "draw_no")
     drawn = assign_parts(rows, draws, [str(size)], "_part").where("_part = 0").withColumn("_draw", draws)
     numbered = number_rows(drawn, ["_draw"], "_number")
     return numbered.selectExpr("int(_number + 1) AS draw_no", "*").drop("_part", "_draw", "_number")

@@ -98,10 +98,12 @@ def test_undersample_keeps_whole_rows_and_later_splits_are_independent_of_it(row
 
 
 @pytest.mark.parametrize("size", [50, 5000])
-def test_sample_is_numbered_and_without_repeats(rows, size):
+def test_sample_is_numbered_without_repeats_and_the_same_by_either_plan(rows, size, monkeypatch):
     sample = rows_of(sampling.sample_n(rows, "id", size))
     assert [number for number, *_ in sample] == list(range(1, min(size, rows.count()) + 1))
     assert len({key for _, key, _ in sample}) == len(sample)
+    monkeypatch.setattr(sampling, "MAX_TOP_ROWS", 0)
+    assert rows_of(sampling.sample_n(rows, "id", size)) == sample
 
 
 def test_no_rows_give_no_rows(rows):
