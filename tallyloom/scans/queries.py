@@ -10,9 +10,9 @@ from tallyloom.plans.partitioning import spread
 from tallyloom.plans.scratch import materialize, scratch_path
 from tallyloom.scans.classifier import ScanClassifier, train_head
 from tallyloom.scans.filters import BACKBONE_FILTERS, activations, backbone_from_filters
-from tallyloom.scans.fine_tuning import fine_tune
 from tallyloom.scans.manifest import KEY, SCAN_FILES, class_balance, class_label, labeled_manifest
 from tallyloom.scans.split_store import SplitStore
+from tallyloom.sources.image_files import decode_other_formats
 from tallyloom.sources.outputs import set_aside
 
 PREVIEW_SCANS = 16
@@ -61,9 +61,11 @@ def decoded_scans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview(spark: SparkSession, data_dir: str, count: int = PREVIEW_SCANS) -> DataFrame:
-    """A random handful of decoded entries with their labels, to check by eye. Only those are decoded."""
-    drawn = sampling.sample_n(labeled_manifest(SCAN_FILES.read(spark, data_dir)), KEY, count)
-    return images.decode_images(drawn).select("draw_no", KEY, "label", "is_valid", "height", "width", "pixels")
+    """A random handful of decoded entries with their labels, to check by eye. Only those are fetched."""
+    paths = [row[KEY] for row in sorted(sampling.sample_n(_manifest(spark, data_dir), KEY, count).collect())]
+    drawn = images.decode_images(decode_other_formats(SCAN_FILES.read(spark, data_dir).where(F.col(KEY).isin(paths))))
+    draw_no = F.array_position(F.lit(paths).cast("array<string>"), F.col(KEY)).cast("int").alias("draw_no")
+    return drawn.select(draw_no, KEY, class_label(), "is_valid", "height", "width", "pixels")
 
 
 def resized_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +81,16 @@ def rescaled_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def brightness_shifts(spark: SparkSession, data_dir: str, epoch: int = 1) -> DataFrame:
     """The random brightness offset of each training scan in an epoch, and what it does to the mean level."""
-    entries = _entries(spark, data_dir)
-    readable = materialize(images.check_images(entries), "checked-files").where("is_valid")
-    split = sampling.stratified_split(entries, KEY, "label", population=readable)
-    scans = split.selectExpr(KEY, "split_name = 'train' AS is_training", "file_bytes")
-    shifted = images.random_brightness(scans, KEY, F.col("is_training"), epoch).where("height IS NOT NULL")
-    return shifted.drop("height", "width", "pixels")
+    # Which scans train is known only after decoding, so all are shifted and the others then set back.
+    shifts = images.random_brightness(_entries(spark, data_dir), KEY, F.lit(True), epoch, with_pixels=False)
+    scans = materialize(shifts.where("mean_before IS NOT NULL"), "brightness")
+    return sampling.stratified_split(scans, KEY, "label").selectExpr(
+        KEY,
+        "split_name = 'train' AS is_training",
+        "IF(split_name = 'train', brightness_offset, 0) AS brightness_offset",
+        "mean_before",
+        "IF(split_name = 'train', mean_after, mean_before) AS mean_after",
+    )
 
 
 def embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,12 +106,6 @@ def training_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return train_head(scans, backbone.output_width).learning_curves()
 
 
-def fine_tuning_history(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
-    """The learning curves of backbone and head trained together. Both are saved, by default to scratch."""
-    output_uri = output_uri or scratch_path(spark, "fine-tuned")
-    return fine_tune(_entries(spark, data_dir), load_backbone(spark, data_dir), output_uri).learning_curves()
-
-
 def classified_files(spark: SparkSession, data_dir: str, model_uri: str | None = None) -> DataFrame:
     """Every file, labelled or not, classified by a head that was trained on 80% of the scans and reloaded."""
     backbone = load_backbone(spark, data_dir)
@@ -132,7 +132,7 @@ def _manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(SCAN_FILES.read(spark, data_dir).select(KEY, "file_bytes"), KEY)
+    return decode_other_formats(spread(SCAN_FILES.read(spark, data_dir), KEY))
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from tallyloom.operators.images import Backbone, embed_images
 from tallyloom.plans.partitioning import spread
 from tallyloom.scans.manifest import IMAGE_ROOT, KEY, labeled_manifest
 from tallyloom.scans.tree import ImageTree
-from tallyloom.sources.image_files import arriving_files
-from tallyloom.streaming.appended_table import AppendedTable
+from tallyloom.sources.image_files import arriving_files, decode_other_formats
+from tallyloom.streaming.appended_table import BatchedTable
+
+_STORED_SCHEMA = f"{KEY} string, label string, embedding array<double>"
 
 
 def follow_embeddings(
@@ -18,8 +20,12 @@ def follow_embeddings(
 
     A file that does not decode is stored without an embedding, so it is reported and not tried again.
     """
-    entries = spread(labeled_manifest(files.select(KEY, "file_bytes"), root), KEY)
-    return AppendedTable(files.sparkSession, store_uri).follow(embed_images(entries, backbone), interval)
+
+    def embed(batch: DataFrame) -> DataFrame:
+        entries = spread(labeled_manifest(batch, root), KEY)
+        return embed_images(labeled_manifest(decode_other_formats(entries), root), backbone)
+
+    return BatchedTable(files.sparkSession, store_uri).follow(files.select(KEY, "file_bytes"), embed, interval)
 
 
 def follow_class_folders(
@@ -35,9 +41,9 @@ def follow_class_folders(
 
 def stored_embeddings(spark: SparkSession, store_uri: str) -> DataFrame:
     """``file_path``, ``label`` and ``embedding`` of all scans so far."""
-    return AppendedTable(spark, store_uri).read().where("embedding IS NOT NULL")
+    return BatchedTable(spark, store_uri).read(_STORED_SCHEMA).where("embedding IS NOT NULL")
 
 
 def unreadable_files(spark: SparkSession, store_uri: str) -> DataFrame:
     """The class entries so far that did not decode."""
-    return AppendedTable(spark, store_uri).read().where("embedding IS NULL").drop("embedding")
+    return BatchedTable(spark, store_uri).read(_STORED_SCHEMA).where("embedding IS NULL").drop("embedding")

@@ -1,38 +1,67 @@
-"""Pictures from folders, through Spark's own file sources.
+"""Decoding pictures with Spark's image source, which reads PNG, JPEG, BMP, GIF and TIFF.
 
-These read every format that the JVM knows, JPEG included, but skip hidden and empty files. Where
-each file must be accounted for, list and read them with :mod:`tallyloom.sources.file_tree`.
+That source reads only files, and passes over hidden and empty ones. Whatever it cannot read where
+it lies is copied to shared scratch under a plain name first, so that every entry gets a row. A file's
+path travels in that name, and pixels are never shuffled.
 """
 
+import re
+from functools import reduce
+from pathlib import PurePosixPath
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.pixels import SIGNATURES, image_format, is_cut_off
 from tallyloom.plans.large_rows import map_large_rows
+from tallyloom.plans.scratch import scratch_path
 from tallyloom.sources import storage
+from tallyloom.sources.file_tree import open_filesystem, read_files
 from tallyloom.sources.tables import ANY_FILE_AGE
 
+_DECODED = pa.schema({"image_format": pa.string(), "height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
+
+# Paths that Spark's file sources pass over.
+_UNLISTED = r"(^|/)[._]|\._COPYING_(/|\z)"
 
-def scan_images(spark: SparkSession, image_root: str) -> DataFrame:
-    """Decode the files under a root into ``file_path``, ``height``, ``width``, RGB byte ``pixels`` and ``is_valid``.
 
-    Paths start with the root's own name, as in ``data/clear/scan.jpg``.
+def scan_images(listing: DataFrame, root: str) -> DataFrame:
+    """Decode a listing of all files in some folders: one row per file, with ``is_valid`` and RGB byte ``pixels``.
+
+    The content decides what is a picture. ``image_format``, ``height`` and ``width`` are null for all else.
     """
+    folder = F.regexp_extract("file_path", "(?s)^(.*)/", 1)
+    is_visible = ~F.col("file_path").rlike(_UNLISTED)
+    filled = listing.where("size_bytes > 0")
+    has_colon = F.bool_or(F.contains("file_path", F.lit(":"))).alias("has_colon")
+    counts = F.count("*").alias("files"), F.count_if(is_visible).alias("visible")
+    folders = filled.groupBy(folder.alias("name")).agg(has_colon, *counts).collect()
+    # Hadoop cannot open a name with a colon, so no folder above such a file is read in place.
+    avoided = {above for each in folders if each.has_colon for above in PurePosixPath(each.name, "file").parents}
+    in_place = {each.name: each.visible for each in folders if each.visible and PurePosixPath(each.name) not in avoided}
+    is_in_place = is_visible & folder.isin(list(in_place))
 
-    def to_rgb(height: int, width: int, data: bytes) -> tuple | None:
-        if width < 0:
-            return None
-        # Spark holds one grey channel, or B, G, R and perhaps alpha.
-        levels = np.frombuffer(data, np.uint8).reshape(height, width, -1)
-        return height, width, levels[..., [0, 0, 0] if levels.shape[2] == 1 else [2, 1, 0]].tobytes()
+    parts = [_nothing_decoded(listing.where("size_bytes = 0"))]
+    if in_place:
+        parts.append(_decoded(_read(listing.sparkSession, root, list(in_place)).where(is_in_place), root))
+    if sum(in_place.values()) < sum(each.files for each in folders):
+        parts += _through_scratch(read_files(filled.where(~is_in_place), root))
+    return reduce(DataFrame.unionByName, parts).withColumn("is_valid", F.isnotnull("pixels"))
 
-    decoded = spark.read.format("image").option("recursiveFileLookup", True).load(image_root)
-    uri = F.url_decode(F.replace("image.origin", F.lit("+"), F.lit("%2B")))
-    files = decoded.select(_from_root(spark, uri, image_root), "image.height", "image.width", "image.data")
-    outputs = pa.schema({"height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
-    pictures = map_large_rows(files, to_rgb, ["height", "width", "data"], outputs, drop=["data"])
-    return pictures.withColumn("is_valid", F.isnotnull("pixels"))
+
+def decode_other_formats(files: DataFrame) -> DataFrame:
+    """Prepare ``file_path, file_bytes`` rows for the image operators, which can unpack only PNG bytes themselves.
+
+    A file in another format gets ``height``, ``width`` and ``pixels`` in place of its bytes.
+    """
+    files = files.select("file_path", "file_bytes")
+    others = [start for start, name in SIGNATURES.items() if name != "png"]
+    is_other = F.greatest(*(F.substring("file_bytes", 1, len(start)).eqNullSafe(F.lit(start)) for start in others))
+    for decoded in _through_scratch(files.where(is_other)):
+        files = files.where(~is_other).unionByName(decoded.drop("image_format"), allowMissingColumns=True)
+    return files
 
 
 def arriving_files(spark: SparkSession, image_root: str, files_per_batch: int = 100_000) -> DataFrame:
@@ -43,10 +72,63 @@ def arriving_files(spark: SparkSession, image_root: str, files_per_batch: int =
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
         .load(image_root)
     )
-    return files.select(_from_root(spark, F.col("path"), image_root), F.col("content").alias("file_bytes"))
+    parent = storage.qualified(spark, image_root).rpartition("/")[0] + "/"
+    path = storage.relative_path(spark, F.col("path"), parent)
+    return files.select(path.alias("file_path"), F.col("content").alias("file_bytes"))
+
+
+def _read(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    """Every visible file in and below the folders, once."""
+    given = set(map(PurePosixPath, folders))
+    outermost = [folder for folder in folders if given.isdisjoint(PurePosixPath(folder).parents)]
+    patterns = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", storage.join(root, folder)) for folder in outermost]
+    images = spark.read.format("image").option("recursiveFileLookup", True).load(patterns)
+    path = storage.relative_path(spark, storage.unescaped(F.col("image.origin")), root)
+    return images.select(path.alias("file_path"), "image.height", "image.width", "image.data")
+
+
+def _decoded(images: DataFrame, root: str) -> DataFrame:
+    """Turn what the source gives into RGB. It accepts some cut-off files, so their ends are looked at too."""
+    filesystem, base = open_filesystem(images.sparkSession, root)
+
+    def to_rgb(file_path: str, height: int, width: int, data: bytes) -> tuple | None:
+        if width < 0:
+            return None
+        with filesystem.open_input_file(storage.join(base, file_path)) as file:
+            if is_cut_off(file):
+                return None
+            name = image_format(file.read_at(8, 0))
+        # Spark holds one grey channel, or B, G, R and perhaps alpha.
+        levels = np.frombuffer(data, np.uint8).reshape(height, width, -1)
+        return name and (name, height, width, levels[..., [0, 0, 0] if levels.shape[2] == 1 else [2, 1, 0]].tobytes())
+
+    return map_large_rows(images, to_rgb, ["file_path", "height", "width", "data"], _DECODED, drop=["data"])
+
+
+def _through_scratch(files: DataFrame) -> list[DataFrame]:
+    """Copy the files to scratch and decode the copies: one table, or none if there are no files."""
+    spark = files.sparkSession
+    root = scratch_path(spark, "pictures")
+    filesystem, base = open_filesystem(spark, root)
+
+    def copy(file_path: str, content: bytes) -> tuple[bool]:
+        # A retried task writes the same bytes under the same name.
+        target = storage.join(base, *re.findall(".{1,200}", file_path.encode().hex())) + ".image"
+        filesystem.create_dir(target.rpartition("/")[0])
+        with filesystem.open_output_stream(target, compression=None) as stream:
+            stream.write(content)
+        return (True,)
+
+    columns = ["file_path", "file_bytes"]
+    if not map_large_rows(files.select(columns), copy, columns, pa.schema({"done": pa.bool_()}), columns).count():
+        return []
+    return [_decoded(_read(spark, root, [""]), root).withColumn("file_path", _original_path(F.col("file_path")))]
+
+
+def _original_path(staged: Column) -> Column:
+    return F.unhex(F.regexp_replace(staged, r"/|\.image", "")).cast("string")
 
 
-def _from_root(spark: SparkSession, uri: Column, image_root: str) -> Column:
-    parent = storage.qualified(spark, image_root).rpartition("/")[0].partition(":")[2].lstrip("/")
-    without_scheme = F.regexp_replace(uri, "^[^/]*:/+", "")
-    return F.substr(without_scheme, F.lit(len(parent) + 2 if parent else 1)).alias("file_path")
+def _nothing_decoded(listing: DataFrame) -> DataFrame:
+    nulls = "string(NULL) image_format", "int(NULL) height", "int(NULL) width", "binary(NULL) pixels"
+    return listing.selectExpr("file_path", *nulls)

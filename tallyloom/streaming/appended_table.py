@@ -1,11 +1,14 @@
 """Appending a stream to a Parquet table, each row exactly once."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.plans.scratch import scratch_scope
 from tallyloom.sources import storage
+from tallyloom.sources.versions import Versions
 from tallyloom.streaming.triggers import restartable
 
 
@@ -27,3 +30,36 @@ class AppendedTable:
     def read(self) -> DataFrame:
         """All rows appended so far."""
         return self.spark.read.parquet(storage.join(self.root, "rows"))
+
+
+@dataclass(frozen=True)
+class BatchedTable:
+    """An :class:`AppendedTable` for work that takes several Spark jobs per micro-batch.
+
+    Each batch is stored as a version of its own folder, and one that is already complete is skipped.
+    """
+
+    spark: SparkSession
+    root: str
+
+    def follow(
+        self, rows: DataFrame, compute: Callable[[DataFrame], DataFrame], interval: str | None = None
+    ) -> StreamingQuery:
+        """Start, or resume, appending what ``compute`` makes of each batch."""
+
+        def append(batch: DataFrame, number: int) -> None:
+            stored = self._batch(f"batch-{number}")
+            if stored.latest() is None:
+                with scratch_scope(self.spark):
+                    stored.publish(compute(batch))
+
+        return restartable(rows, self.root, interval).foreachBatch(append).start()
+
+    def read(self, schema: str) -> DataFrame:
+        """All rows appended so far."""
+        batches = map(self._batch, storage.child_names(self.spark, storage.join(self.root, "rows")))
+        paths = [batch.path(version) for batch in batches if (version := batch.latest())]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _batch(self, name: str) -> Versions:
+        return Versions(self.spark, storage.join(self.root, "rows", name))

@@ -38,6 +38,15 @@ def encode_png(samples, depth=8, filters=(0,), interlaced=False, palette=None):
     )
 
 
+def converted(spark, png, format_name):
+    """The same picture in another format, as the JVM writes it."""
+    java = spark.sparkContext._jvm
+    written = java.java.io.ByteArrayOutputStream()
+    picture = java.javax.imageio.ImageIO.read(java.java.io.ByteArrayInputStream(png))
+    assert java.javax.imageio.ImageIO.write(picture, format_name, written)
+    return bytes(written.toByteArray())
+
+
 def slow_resize(picture, height, width):
     """Bilinear resizing as two matrices of triangular weights."""
 

@@ -1,14 +1,16 @@
 import numpy as np
 import pytest
 from pyarrow import fs
+from pyspark.sql import functions as F
 
 from tallyloom.operators.images import decode_images
 from tallyloom.sources import file_tree
-from tallyloom.sources.file_tree import describe_paths, list_files, read_files
-from tallyloom.sources.image_files import scan_images
+from tallyloom.sources.file_tree import describe_paths, list_files, read_files, with_sizes
+from tallyloom.sources.image_files import decode_other_formats, scan_images
 from tallyloom.sources.outputs import write_csv_report
+from tallyloom.sources.tables import small_table
 from tallyloom.sources.versions import Versions
-from tests.pictures import encode_png, write_tree
+from tests.pictures import converted, encode_png, write_tree
 from tests.support import read_table, rows_of
 
 FILES = {
@@ -39,6 +41,15 @@ def test_listing_part_of_a_tree_on_another_file_system(spark, tmp_path, monkeypa
     assert {path for path, _ in rows_of(listing)} == {path for path in FILES if path.count("/") == 2}
 
 
+def test_the_files_of_one_folder_are_measured_in_several_tasks(spark, tmp_path):
+    write_tree(tmp_path, {f"one/{size}": bytes(size) for size in range(90)})
+    listing = list_files(spark, str(tmp_path))
+    assert len(listing.inputFiles()) == spark.sparkContext.defaultParallelism
+    measured = with_sizes(listing.select("file_path"), str(tmp_path))
+    assert max(count for _, count in measured.groupBy(F.spark_partition_id()).count().collect()) < 45
+    assert rows_of(measured) == rows_of(listing) == sorted((f"one/{size}", size) for size in range(90))
+
+
 def test_a_missing_root_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         list_files(spark, str(tmp_path / "absent"))
@@ -47,22 +58,32 @@ def test_a_missing_root_is_an_error(spark, tmp_path):
 def test_the_jvm_and_the_built_in_decoder_agree_on_the_scans(spark, tmp_path, small_dir):
     files = read_table(small_dir, "scan_files")
     write_tree(tmp_path, dict(zip(files.file_path, files.file_bytes)))
-    columns = ["file_path", "height", "width", "pixels"]
-    by_jvm = scan_images(spark, str(tmp_path / "data"))
+    columns = ["file_path", "is_valid", "height", "width", "pixels"]
+    by_jvm = scan_images(list_files(spark, str(tmp_path)), str(tmp_path))
     built_in = decode_images(spark.read.parquet(f"{small_dir}/scan_files.parquet"))
-    assert rows_of(by_jvm.where("is_valid").select(columns)) == rows_of(built_in.where("is_valid").select(columns))
-    assert not by_jvm.where("NOT is_valid").isEmpty()
-
-
-def test_the_jvm_reads_jpeg(spark, tmp_path):
-    colour = np.full((16, 24, 3), (200, 100, 30), np.uint8)
-    write_tree(tmp_path, {"source.png": encode_png(colour), "data/a/scan.jpg": b""})
-    java = spark.sparkContext._jvm
-    picture = java.javax.imageio.ImageIO.read(java.java.io.File(str(tmp_path / "source.png")))
-    java.javax.imageio.ImageIO.write(picture, "jpg", java.java.io.File(str(tmp_path / "data/a/scan.jpg")))
-    scan = scan_images(spark, str(tmp_path / "data")).first()
-    assert (scan.file_path, scan.height, scan.width) == ("data/a/scan.jpg", 16, 24)
-    np.testing.assert_allclose(np.frombuffer(scan.pixels, np.uint8).astype(int), colour.ravel(), atol=3)
+    assert rows_of(by_jvm.select(columns)) == rows_of(built_in.select(columns))
+
+
+def test_every_file_of_every_format_is_accounted_for_in_a_tree_and_in_a_table(spark, tmp_path):
+    colour = np.full((160, 24, 3), (200, 100, 30), np.uint8)
+    whole = {name: converted(spark, encode_png(colour), name) for name in ("png", "jpeg", "bmp", "gif", "tiff")}
+    places = ["a [1]*/50%+ {}.txt", "a [1]*/.{}", "a [1]*/deep/{}", "_hidden/{}", "b/10:30 {}", "c/.{}" + "é" * 120]
+    formats = {place.format(name): name for name in whole for place in places}
+    files = {path: whole[name] for path, name in formats.items()}
+    formats["c/with a tail"], files["c/with a tail"] = "jpeg", whole["jpeg"] + b"tail"
+    # The damage is made up for the test.
+    files |= {f"{folder}cut {name}": whole[name][:-14] for name in whole for folder in ("c/", "c/_")}
+    files |= {"c/empty": b"", "c/.notes": b"BMI is no picture"}
+    write_tree(tmp_path, files)
+
+    by_folder = scan_images(list_files(spark, str(tmp_path)), str(tmp_path))
+    expected = [(path, formats.get(path)) for path in sorted(files)]
+    assert rows_of(by_folder.select("file_path", "image_format")) == expected
+    for scan in by_folder.where("is_valid").collect():
+        np.testing.assert_allclose(np.frombuffer(scan.pixels, np.uint8).astype(int), colour.ravel(), atol=3)
+    table = small_table(spark, files.items(), "file_path string, file_bytes binary")
+    by_table = decode_images(decode_other_formats(table))
+    assert rows_of(by_table) == rows_of(by_folder.select(by_table.columns))
 
 
 def test_a_report_is_read_back_as_written_and_replaced_by_a_rerun(spark, tmp_path):

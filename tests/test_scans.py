@@ -8,12 +8,11 @@ import pytest
 
 from tallyloom.functions.pixels import decode_rgb
 from tallyloom.scans import queries, sql, streams
-from tallyloom.scans.filters import BACKBONE_FILTERS, backbone_from_filters
+from tallyloom.scans.filters import BACKBONE_FILTERS
 from tallyloom.scans.job import classify_image_tree, split_image_tree, train_scan_classifier
 from tallyloom.scans.manifest import SCAN_FILES, labeled_manifest
 from tallyloom.scans.split_store import SplitStore
-from tallyloom.sources.versions import Versions
-from tests.pictures import encode_png, random_picture, slow_embedding, write_tree
+from tests.pictures import converted, encode_png, random_picture, slow_embedding, write_tree
 from tests.support import NAN, assert_matches_sql, physical_plan, read_report, read_table, rows_of, write_table
 
 QUERIES = {
@@ -59,7 +58,17 @@ def test_content_decides_what_is_a_scan(spark, edge_dir):
     assert channels == [(path, channel) for path in sorted(SCANS) for channel in range(3)]
 
 
+def test_a_table_may_mix_formats(spark, tmp_path):
+    png = encode_png(COLOURED[..., :3])
+    files = {"data/a/1": png, "data/a/2": converted(spark, png, "bmp"), "data/a/3": converted(spark, png, "jpeg")}
+    records = [{"file_path": path, "file_bytes": data} for path, data in files.items()]
+    folder = write_table(tmp_path, SCAN_FILES, records)
+    plain, bitmap, lossy = (row[2:] for row in rows_of(queries.decoded_scans(spark, folder)))
+    assert plain == bitmap and lossy[:3] == plain[:3] == (True, 3, 5)
+
+
 def test_preview_shows_sixteen_of_the_decoded_entries(spark, tiny_dir):
+    assert "PushedFilters: [In(file_path" in physical_plan(queries.preview(spark, tiny_dir))
     preview = rows_of(queries.preview(spark, tiny_dir))
     assert [row[0] for row in preview] == list(range(1, 17))
     assert len({row[1:] for row in preview} & set(rows_of(queries.decoded_scans(spark, tiny_dir)))) == 16
@@ -151,16 +160,33 @@ def test_history_keeps_its_shape_without_training_scans(spark, edge_dir):
     assert len(curves) == 56 and curves.groupby("split_name").row_count.max().to_dict() == {"train": 0, "val": 2}
 
 
-def test_fine_tuning_changes_the_filters_and_saves_a_working_model(spark, small_dir, tmp_path):
-    assert_sound_curves(queries.fine_tuning_history(spark, small_dir, str(tmp_path)).toPandas())
-    pretrained = queries.load_backbone(spark, small_dir)
-    tuned = backbone_from_filters(Versions(spark, str(tmp_path / "filters")).read())
-    assert 0 < np.abs(tuned.filters - pretrained.filters).max() < np.abs(pretrained.filters).max()
+def test_a_tree_of_mixed_formats_is_trained_on_and_an_empty_split_is_never_reused(spark, tiny_dir, tmp_path):
+    root, output, backbone = tmp_path / "data", tmp_path / "out", queries.load_backbone(spark, tiny_dir)
+
+    def train(files, **options):
+        write_tree(tmp_path, files)
+        return train_scan_classifier(spark, str(root), str(output), backbone, **options).toPandas()
+
+    scans = {
+        f"data/{label}/{'.' * (number == 0)}{number}": converted(spark, encode_png(picture), name)
+        for label, damping in (("dark", 64), ("noisy", 1))
+        for number, name in enumerate(["jpeg", "png", "bmp", "gif", "jpeg"] * 3)
+        for picture in [random_picture(9, 9, seed=number) // damping]
+    }
+    damaged = UNREADABLE | {"data/dark/cut.jpg": scans["data/dark/4"][:-9]}
+    assert train(damaged).empty and not (output / "model").exists()
+    predictions = train(scans)
+    assert sorted(predictions.file_path) == sorted(scans) and predictions.eval("label == predicted").all()
+    assert sorted(read_report(output / "unreadable_files").file_path) == sorted(damaged)
+    assert len(pd.read_parquet(output / "entries")) == len(scans) + len(damaged)
 
-    files = read_table(small_dir, "scan_files").query("file_path.str.match('data/cystic/scan_')")
-    write_tree(tmp_path / "new", {f"{number}.png": content for number, content in enumerate(files.file_bytes)})
-    scores = classify_image_tree(spark, str(tmp_path / "new"), str(tmp_path), tuned, str(tmp_path / "model")).toPandas()
-    assert len(scores) == len(files) and (scores.predicted == "cystic").mean() > 0.8
+    late = {"data/dark/late": scans["data/dark/4"]}
+    assert len(train(late)) == len(scans)
+    assert set(read_report(output / "files_outside_split").file_path) == {*late, *damaged}
+    assert len(train({}, overwrite=True)) == len(scans) + 1
+    scores = classify_image_tree(spark, str(root), str(output), backbone, str(output / "model"))
+    expected = {path: path.split("/")[1] for path in scans | late} | dict.fromkeys(damaged)
+    assert dict(scores.select("file_path", "predicted").collect()) == expected
 
 
 def test_every_file_is_classified_by_its_picture_alone(spark, small_dir):
@@ -204,7 +230,7 @@ def test_scans_that_land_in_class_folders_are_embedded_once(spark, edge_dir, tmp
     backbone, root, store = queries.load_backbone(spark, edge_dir), tmp_path / "my scans", str(tmp_path / "store")
     arrivals = [
         {"a/one 50%+.png": encode_png(GREY), "a/cut.png": UNREADABLE["data/a/cut.png"], "loose.png": encode_png(GREY)},
-        {"b/old.png": encode_png(COLOURED)},
+        {"b/old.png": converted(spark, encode_png(COLOURED[..., :3]), "bmp")},
     ]
     for files in arrivals:
         write_tree(root, files)
