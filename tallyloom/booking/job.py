@@ -5,16 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.booking import searches
-from tallyloom.booking.model import TEST_SHARE, TRAINING, BookingModel, train_booking_network
+from tallyloom.booking.model import TEST_SHARE, TRAINING, BookingModel, train_on_encoded
 from tallyloom.booking.searches import FEATURE_COLUMNS, KEY, SELECTED_FEATURES
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
-from tallyloom.models.effort import THOROUGH, ForestEffort
 from tallyloom.models.examples import Examples
 from tallyloom.models.forest import feature_importances, random_forest, top_features
+from tallyloom.models.studies import ForestStudy
 from tallyloom.models.training import TrainingSettings
 from tallyloom.operators.cleaning import missing_profile
 from tallyloom.operators.evaluation import held_out_confusion
 from tallyloom.plans.concurrency import run_concurrently
+from tallyloom.plans.scratch import scratch_scope
 from tallyloom.sources import storage
 from tallyloom.sources.outputs import write_csv_reports, write_table
 
@@ -23,46 +24,50 @@ def train_booking_model(
     spark: SparkSession,
     data_source: str,
     output_uri: str,
-    effort: ForestEffort = THOROUGH,
+    study: ForestStudy = ForestStudy(),
     features: Sequence[str] = SELECTED_FEATURES,
     settings: TrainingSettings = TRAINING,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Train the network on the named features and return its predictions for all clean searches.
 
     Alongside, a forest ranks all possible features, which shows whether the named ones still suit the
     data. The model goes to ``<output_uri>/model``, beside a CSV folder for each report. Mostly missing
-    columns are reported, not dropped.
+    columns are reported, not dropped. ``multi_line`` allows line breaks in quoted fields.
     """
-    export = searches.read_searches(spark, data_source).stored().set_rejected_aside(output_uri)
-    labelled = searches.labelled_searches(export)
-    training, forest_reports = run_concurrently(
-        spark,
-        lambda: train_booking_network(labelled, TEST_SHARE, features, settings),
-        lambda: _study_features(labelled, effort),
-    )
-    training.model.save(spark, storage.join(output_uri, "model"))
-    predictions = write_table(training.predictions(), output_uri, "predictions")
-    reports = {
-        "missing_profile": missing_profile(export, USUAL_MISSING_TOKENS, searches.MAX_MISSING_SHARE),
-        "malformed_dates": searches.malformed_dates(export),
-        **forest_reports,
-        "test_confusion": held_out_confusion(predictions),
-    }
-    write_csv_reports(reports, output_uri)
+    with scratch_scope(spark):
+        export = searches.read_searches(spark, data_source, multi_line).stored().set_rejected_aside(output_uri)
+        examples = Examples.encode(searches.labelled_searches(export), KEY, FEATURE_COLUMNS)
+        encoder = examples.encoder.select_named(examples.rows, FEATURE_COLUMNS, features)
+        training, forest_reports = run_concurrently(
+            spark,
+            lambda: train_on_encoded(examples.rows, encoder, TEST_SHARE, settings),
+            lambda: _study_features(examples.with_balanced_halves(), study),
+        )
+        training.model.save(spark, storage.join(output_uri, "model"))
+        predictions = write_table(training.predictions(), output_uri, "predictions")
+        reports = {
+            "missing_profile": missing_profile(export, USUAL_MISSING_TOKENS, searches.MAX_MISSING_SHARE),
+            "malformed_dates": searches.malformed_dates(export),
+            **forest_reports,
+            "test_confusion": held_out_confusion(predictions),
+        }
+        write_csv_reports(reports, output_uri)
     return predictions
 
 
-def score_search_export(spark: SparkSession, data_source: str, output_uri: str, model_uri: str) -> DataFrame:
+def score_search_export(
+    spark: SparkSession, data_source: str, output_uri: str, model_uri: str, multi_line: bool = False
+) -> DataFrame:
     """Write and return a saved model's ``scores`` for an export, with its ``rejected_lines`` beside them."""
     model = BookingModel.load(spark, model_uri)
-    export = searches.read_searches(spark, data_source).set_rejected_aside(output_uri)
+    export = searches.read_searches(spark, data_source, multi_line).set_rejected_aside(output_uri)
     return write_table(model.score(export), output_uri, "scores")
 
 
-def _study_features(labelled: DataFrame, effort: ForestEffort) -> dict[str, DataFrame]:
-    examples = Examples.encode(labelled, KEY, FEATURE_COLUMNS).with_balanced_halves()
-    forest = random_forest(examples.training, effort.forest)
+def _study_features(examples: Examples, study: ForestStudy) -> dict[str, DataFrame]:
+    forest = random_forest(examples.training, study.forest)
     return {
         "forest_confusion": held_out_confusion(forest.predict(examples.vectors())),
-        "top_features": top_features(feature_importances(labelled.sparkSession, forest, examples.encoder.names)),
+        "top_features": top_features(feature_importances(examples.rows.sparkSession, forest, examples.encoder.names)),
     }

@@ -113,8 +113,15 @@ def train_booking_network(
     Shares and scaling involve no outcomes and are learned from all the given searches.
     """
     encoder = FeatureEncoder.fit_selected(labelled, FEATURE_COLUMNS, features)
-    vectors = materialize(encoder.to_vectors(labelled, [KEY, "label"]).toDF(KEY, "label", "inputs"), "examples")
-    scaling = Standardizer.fit(vectors, F.col("inputs"), len(features))
+    return train_on_encoded(encoder.shares.transform(labelled), encoder, test_share, settings)
+
+
+def train_on_encoded(
+    with_shares: DataFrame, encoder: FeatureEncoder, test_share: float, settings: TrainingSettings
+) -> BookingTraining:
+    """:func:`train_booking_network` for searches that already have the shares of a fitted encoder."""
+    vectors = materialize(with_shares.select(KEY, "label", encoder.vector().alias("inputs")), "examples")
+    scaling = Standardizer.fit(vectors, F.col("inputs"), len(encoder.features))
     if test_share:
         examples = train_test_split(vectors, KEY, test_share, settings.seed)
     else:

@@ -20,9 +20,9 @@ from tallyloom.booking.searches import (
 )
 from tallyloom.functions.missing import USUAL_MISSING_TOKENS
 from tallyloom.models import forest as forests
-from tallyloom.models.effort import QUICK, ForestEffort
 from tallyloom.models.elimination import recursive_feature_elimination
 from tallyloom.models.examples import Examples
+from tallyloom.models.studies import ForestStudy
 from tallyloom.operators import cleaning, frequencies, sampling
 from tallyloom.operators.features import FeatureEncoder
 from tallyloom.operators.indicators import OneHotEncoding
@@ -121,16 +121,16 @@ def train_test_split(spark: SparkSession, data_dir: str, test_share: float = TES
     return sampling.train_test_split(SEARCHES.read(spark, data_dir).select(KEY, OUTCOME), KEY, test_share)
 
 
-def top_features(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """The 20 features that matter most to a forest on half of a class-balanced sample."""
     training = _balanced_half(spark, data_dir)
-    forest = forests.random_forest(training, effort.forest)
+    forest = forests.random_forest(training, study.forest)
     return forests.top_features(forests.feature_importances(spark, forest, training.encoder.names))
 
 
-def feature_elimination(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def feature_elimination(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """Which features survive recursive elimination on half of a class-balanced sample."""
-    elimination = recursive_feature_elimination(_balanced_half(spark, data_dir), effort.elimination)
+    elimination = recursive_feature_elimination(_balanced_half(spark, data_dir), study.elimination, study.fits_at_once)
     return elimination.report(spark).drop("feature_position")
 
 

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
+from itertools import pairwise
 from statistics import fmean
 
 from pyspark.ml.feature import VectorSlicer
@@ -12,16 +14,17 @@ from pyspark.sql import functions as F
 from tallyloom.models.examples import Examples
 from tallyloom.models.forest import Forest, ForestSettings, folded_shards
 from tallyloom.operators.evaluation import recall
-from tallyloom.plans.concurrency import map_concurrently
+from tallyloom.plans.concurrency import ACTIONS_AT_ONCE, map_concurrently
 from tallyloom.sources.tables import small_table
 
 
 @dataclass(frozen=True)
 class EliminationSettings:
-    """Each step drops ``drop_share`` of the remaining features, and at least one."""
+    """Each step drops ``drop_share`` of the features beyond the last ``fine_from``, and at least one."""
 
-    forest: ForestSettings = field(default_factory=ForestSettings)
-    drop_share: float = 0.0
+    forest: ForestSettings = ForestSettings(trees=20, max_depth=5)
+    drop_share: float = 0.6
+    fine_from: int = 4
     min_features: int = 1
     folds: int = 5
 
@@ -29,7 +32,7 @@ class EliminationSettings:
         """The numbers of features that are tried, from all of them downwards."""
         sizes = [width]
         while sizes[-1] > self.min_features:
-            dropped = max(1, math.ceil(sizes[-1] * self.drop_share))
+            dropped = max(1, math.ceil((sizes[-1] - self.fine_from) * self.drop_share))
             sizes.append(max(self.min_features, sizes[-1] - dropped))
         return sizes
 
@@ -71,30 +74,35 @@ class Elimination:
         )
 
 
-def recursive_feature_elimination(examples: Examples, settings: EliminationSettings) -> Elimination:
+def recursive_feature_elimination(
+    examples: Examples, settings: EliminationSettings, fits_at_once: int = ACTIONS_AT_ONCE
+) -> Elimination:
     """Eliminate within each stratified fold to compare the set sizes, and on all examples to fill them.
 
-    These eliminations do not depend on each other, so their forests are fitted side by side.
+    These eliminations do not depend on each other, so their forests are fitted side by side. One action
+    per fold measures the recall at all sizes.
     """
     spark, sizes = examples.rows.sparkSession, settings.set_sizes(examples.width)
 
-    with folded_shards(examples, settings.folds, settings.forest.seed) as shards:
+    with folded_shards(examples, settings.folds, settings.forest.seed) as folds:
 
-        def eliminate(held_out_fold: int | None) -> list[tuple[list[int], float | None]]:
+        def eliminate(held_out_fold: int | None) -> tuple[dict[int, list[int]], dict[int, float]]:
             is_held_out = F.col("fold_no").eqNullSafe(held_out_fold)
-            steps, kept = [], list(range(examples.width))
-            for next_size in [*sizes[1:], 0]:
-                narrowed = _sliced(shards, kept) if steps else shards
-                forest = Forest.fit(narrowed.where(~is_held_out), len(kept), settings.forest)
-                held_out_recall = None if held_out_fold is None else _recall(forest, narrowed.where(is_held_out))
-                steps.append((kept, held_out_recall))
-                kept = _most_important(kept, forest.importances(), next_size)
-            return steps
+            row_count = folds.rows_without(held_out_fold).total()
+            survivors, predictions, kept = {}, [], list(range(examples.width))
+            for size, next_size in pairwise([*sizes, 0]):
+                narrowed = _sliced(folds.shards, kept) if survivors else folds.shards
+                forest = Forest.fit(narrowed.where(~is_held_out), row_count, size, settings.forest)
+                if held_out_fold is not None:
+                    predicted = forest.predict(narrowed.where(is_held_out).where("label = 1"))
+                    predictions.append(predicted.selectExpr(f"{size} AS size", "label", "predicted"))
+                survivors[size], kept = kept, _most_important(kept, forest.importances(), next_size)
+            return survivors, _recall_by_size(predictions) if predictions else {}
 
-        on_all_rows, *in_folds = map_concurrently(spark, eliminate, [None, *range(settings.folds)])
+        (on_all_rows, _), *in_folds = map_concurrently(spark, eliminate, [None, *range(settings.folds)], fits_at_once)
 
-    recalls = {size: fmean(steps[index][1] for steps in in_folds) for index, size in enumerate(sizes)}
-    return Elimination(examples.encoder.names, recalls, {len(kept): kept for kept, _ in on_all_rows})
+    recalls = {size: fmean(by_size.get(size, 0.0) for _, by_size in in_folds) for size in sizes}
+    return Elimination(examples.encoder.names, recalls, on_all_rows)
 
 
 def _sliced(vectors: DataFrame, positions: list[int]) -> DataFrame:
@@ -102,8 +110,9 @@ def _sliced(vectors: DataFrame, positions: list[int]) -> DataFrame:
     return slicer.transform(vectors.withColumnRenamed("features", "all_features"))
 
 
-def _recall(forest: Forest, held_out: DataFrame) -> float:
-    return forest.predict(held_out.where("label = 1")).agg(recall(F.col("label"), F.col("predicted"))).first()[0]
+def _recall_by_size(predictions: list[DataFrame]) -> dict[int, float]:
+    by_size = reduce(DataFrame.union, predictions).groupBy("size")
+    return dict(by_size.agg(recall(F.col("label"), F.col("predicted"))).collect())
 
 
 def _most_important(positions: list[int], importances: list[float], count: int) -> list[int]:

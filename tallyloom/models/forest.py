@@ -1,18 +1,15 @@
 """Random forests for a 0/1 label, on ``pyspark.ml``."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import AbstractContextManager
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.ml.classification import (
-    DecisionTreeClassificationModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import DEFAULT_SEED
@@ -41,34 +38,22 @@ _NODE_CACHE_DEPTH = 10
 # Declaring both classes spares a pass, and keeps two probabilities when only one class occurs.
 _BINARY_LABEL = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
-
-class _Model(RandomForestClassificationModel):
-    """Wraps its trees on demand. PySpark does so on every fit, at some sixty calls into the JVM per tree."""
-
-    @property
-    def trees(self) -> list[DecisionTreeClassificationModel]:
-        return super().trees
-
-
-class _Classifier(RandomForestClassifier):
-    def _create_model(self, java_model: object) -> _Model:
-        return _Model(java_model)
+# The fields of a saved forest's nodes that are read or edited here.
+_NODE_FIELDS = {"id", "leftChild", "rightChild", "rawCount", "impurityStats"}
 
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Bootstrapped Gini trees that try the square root of the number of features at each split.
 
-    Fully grown trees would grow with the data, and a forest is sent to every task that scores with it.
-    So each leaf must also hold its share of the weight under a budget of ``max_leaves`` for the whole
-    forest. With a hundred trees, the default first matters at some 50,000 training rows.
+    Only the depth and the row counts stated here bound a tree. A forest is sent to every task that scores
+    with it, so on very large data state a depth or a leaf size.
     """
 
     trees: int = 100
     max_depth: int = UNLIMITED_DEPTH
     min_split_rows: int = 2
     min_leaf_rows: int = 1
-    max_leaves: int = 10_000_000
     seed: int = DEFAULT_SEED
 
     @property
@@ -77,19 +62,44 @@ class ForestSettings:
         return self.max_depth or DEEPEST_TREE
 
 
-def training_shards(examples: Examples, seed: int) -> AbstractContextManager[DataFrame]:
+def training_shards(examples: Examples, row_count: int, seed: int) -> AbstractContextManager[DataFrame]:
     """The examples' vectors, pinned in a layout that depends only on their keys.
 
     A tree's bootstrap sample follows the partitioning, so this is what makes a forest repeatable.
     """
-    shards = shard_count(examples.rows.count(), MIN_SHARD_ROWS, MAX_SHARD_ROWS)
+    shards = shard_count(row_count, MIN_SHARD_ROWS, MAX_SHARD_ROWS)
     return pinned(examples.with_rows(shuffled_shards(examples.rows, examples.key, shards, seed)).vectors())
 
 
-def folded_shards(examples: Examples, folds: int, seed: int) -> AbstractContextManager[DataFrame]:
-    """:func:`training_shards` for cross-validation, with a stratified ``fold_no`` on every row."""
+@dataclass(frozen=True)
+class Folds:
+    """Training shards with a stratified ``fold_no`` on every row, and their ``sizes`` by fold and label."""
+
+    shards: DataFrame
+    sizes: Mapping[tuple[int, int], int]
+
+    def rows_without(self, held_out_fold: int | None) -> Counter[int]:
+        """The number of rows of each label in the other folds."""
+        counts = Counter()
+        for (fold, label), size in self.sizes.items():
+            if fold != held_out_fold:
+                counts[label] += size
+        return counts
+
+    def class_weight(self, held_out_fold: int) -> Column:
+        """The weight that makes all labels of the other folds count equally."""
+        counts = self.rows_without(held_out_fold)
+        weights = [counts.total() / (len(counts) * counts[label]) if counts[label] else 0.0 for label in (0, 1)]
+        return F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
+
+
+@contextmanager
+def folded_shards(examples: Examples, folds: int, seed: int) -> Iterator[Folds]:
+    """:func:`training_shards` for cross-validation. One count serves all the fits that follow."""
     folded = stratified_folds(examples.rows, examples.key, "label", folds, seed)
-    return training_shards(examples.with_rows(folded), seed)
+    sizes = {(fold, label): size for fold, label, size in folded.groupBy("fold_no", "label").count().collect()}
+    with training_shards(examples.with_rows(folded), sum(sizes.values()), seed) as shards:
+        yield Folds(shards, sizes)
 
 
 @dataclass(frozen=True)
@@ -100,19 +110,18 @@ class Forest:
     width: int
 
     @classmethod
-    def fit(cls, shards: DataFrame, width: int, settings: ForestSettings) -> Self:
-        """Fit on :func:`training_shards`, weighting rows by their ``class_weight`` if they have one."""
-        if not width or shards.isEmpty():
+    def fit(cls, shards: DataFrame, row_count: int, width: int, settings: ForestSettings) -> Self:
+        """Fit on ``row_count`` rows of :func:`training_shards`, weighted by ``class_weight`` if they have one."""
+        if not width or not row_count:
             log.warning("There is nothing to train on; the forest will give every row probability 0")
             return cls(None, width)
-        estimator = _Classifier(
+        estimator = RandomForestClassifier(
             weightCol="class_weight" if "class_weight" in shards.columns else "",
             predictionCol="",
             rawPredictionCol="",
             numTrees=settings.trees,
             maxDepth=settings.levels,
             minInstancesPerNode=settings.min_leaf_rows,
-            minWeightFractionPerNode=settings.trees / settings.max_leaves,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=settings.levels > _NODE_CACHE_DEPTH,
             seed=settings.seed,
@@ -142,7 +151,7 @@ class Forest:
         """All tree nodes as a table. Within a tree, ``node`` numbers them in preorder from 0."""
         node = F.col("nodeData")
         negative, positive = node.impurityStats[0], node.impurityStats[1]
-        return spark.read.parquet(storage.join(_saved(spark, self.model), "data")).select(
+        return _saved_nodes(spark, _saved(spark, self.model)).select(
             F.col("treeID").alias("tree"),
             node.id.alias("node"),
             node.leftChild.alias("left_child"),
@@ -172,8 +181,9 @@ class Forest:
 
 def random_forest(examples: Examples, settings: ForestSettings) -> Forest:
     """Fit one forest, the same for any row order or partitioning of the examples."""
-    with training_shards(examples, settings.seed) as shards:
-        return Forest.fit(shards, examples.width, settings)
+    row_count = examples.rows.count()
+    with training_shards(examples, row_count, settings.seed) as shards:
+        return Forest.fit(shards, row_count, examples.width, settings)
 
 
 def weighted_random_forest(examples: Examples, settings: ForestSettings) -> Forest:
@@ -199,6 +209,13 @@ def _saved(spark: SparkSession, model: RandomForestClassificationModel) -> str:
     return path
 
 
+def _saved_nodes(spark: SparkSession, path: str) -> DataFrame:
+    nodes = spark.read.parquet(storage.join(path, "data"))
+    if nodes.columns != ["treeID", "nodeData"] or not _NODE_FIELDS <= set(nodes.schema["nodeData"].dataType.names):
+        raise RuntimeError(f"Spark {spark.version} saves forests in an unknown layout: {nodes.schema.simpleString()}")
+    return nodes
+
+
 def _without_small_splits(
     spark: SparkSession, model: RandomForestClassificationModel, min_split_rows: int
 ) -> RandomForestClassificationModel:
@@ -207,7 +224,7 @@ def _without_small_splits(
     ``pyspark.ml`` has no such setting, but it saves its nodes as a table that can be edited and loaded.
     """
     source, target = _saved(spark, model), scratch_path(spark, "pruned-forest")
-    nodes = spark.read.parquet(storage.join(source, "data"))
+    nodes = _saved_nodes(spark, source)
     node = F.col("nodeData")
     as_leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
     pruned = nodes.withColumn("nodeData", F.when(node.rawCount < min_split_rows, as_leaf).otherwise(node))

@@ -5,10 +5,11 @@ splits. So the settings that differ only in those share one fully grown forest p
 evaluated by cutting its trees short. The usual grid of 27 settings needs 15 fits instead of 135.
 """
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
 from itertools import product
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.models.examples import Examples
 from tallyloom.models.forest import UNLIMITED_DEPTH, Forest, ForestSettings, folded_shards
-from tallyloom.operators.frequencies import balanced_class_weights
-from tallyloom.plans.concurrency import map_concurrently
+from tallyloom.plans.concurrency import ACTIONS_AT_ONCE, map_concurrently
 from tallyloom.plans.lookup import Lookup
+from tallyloom.plans.scratch import materialize, scratch_scope
 from tallyloom.sources.tables import small_table
 
 # A leaf is identified by its tree above this many bits and its number within the tree below.
@@ -62,53 +63,74 @@ class GridSearch:
         )
 
 
-def grid_search(examples: Examples, grid: Sequence[ForestSettings], folds: int = 5) -> GridSearch:
+@dataclass(frozen=True)
+class Trial:
+    """What is kept of one grown forest: its ``nodes``, and the ``leaves`` that each held-out positive reaches."""
+
+    nodes: DataFrame
+    routes: DataFrame
+
+    @classmethod
+    def of(cls, forest: Forest, held_out: DataFrame) -> Self:
+        """Store both tables, after which the forest itself is no longer needed."""
+        routes = forest.leaves(held_out.where("label = 1")).select("leaves")
+        return cls(forest.nodes(held_out.sparkSession), materialize(routes, "routes"))
+
+
+def grid_search(
+    examples: Examples, grid: Sequence[ForestSettings], folds: int = 5, fits_at_once: int = ACTIONS_AT_ONCE
+) -> GridSearch:
     """Try every setting on the same stratified folds, with class weights learned without the held-out fold."""
-    spark = examples.rows.sparkSession
-    families = defaultdict(list)
-    for settings in dict.fromkeys(grid):
-        families[replace(settings, max_depth=UNLIMITED_DEPTH, min_split_rows=2)].append(settings)
+    spark, deepest = examples.rows.sparkSession, max(each.levels for each in grid)
+    grown = {each: replace(each, max_depth=deepest, min_split_rows=2) for each in grid}
+    cuts = list(dict.fromkeys((each.levels, each.min_split_rows) for each in grid))
+
+    with scratch_scope(spark), folded_shards(examples, folds, grid[0].seed) as folded:
+
+        def grow(task: tuple[ForestSettings, int]) -> Trial:
+            settings, fold = task
+            training = folded.shards.where(f"fold_no != {fold}").withColumn("class_weight", folded.class_weight(fold))
+            forest = Forest.fit(training, folded.rows_without(fold).total(), examples.width, settings)
+            return Trial.of(forest, folded.shards.where(f"fold_no = {fold}"))
 
-    with folded_shards(examples, folds, grid[0].seed) as shards:
+        tasks = list(product(dict.fromkeys(grown.values()), filter(folded.rows_without, range(folds))))
+        recalls = recalls_when_cut(map_concurrently(spark, grow, tasks, fits_at_once), cuts)
 
-        def weigh(fold: int) -> DataFrame:
-            return balanced_class_weights(shards.where(F.col("fold_no") != fold), "label")
+    def mean_recall(each: ForestSettings) -> float:
+        own = [number for number, (settings, _) in enumerate(tasks) if settings == grown[each]]
+        return float(recalls[own, cuts.index((each.levels, each.min_split_rows))].sum() / folds)
 
-        def validate(task: tuple[list[ForestSettings], int]) -> dict[ForestSettings, float]:
-            family, fold = task
-            fully_grown = replace(family[0], max_depth=max(each.levels for each in family), min_split_rows=2)
-            forest = Forest.fit(training[fold], examples.width, fully_grown)
-            return recalls_when_cut(forest, shards.where(F.col("fold_no") == fold), family)
+    return GridSearch({each: mean_recall(each) for each in grid})
 
-        training = map_concurrently(spark, weigh, range(folds))
-        results = map_concurrently(spark, validate, product(families.values(), range(folds)))
 
-    return GridSearch({each: sum(result.get(each, 0.0) for result in results) / folds for each in grid})
+def recalls_when_cut(trials: Sequence[Trial], cuts: Sequence[tuple[int, int]]) -> np.ndarray:
+    """The recall, deciding above 0.5, of each trial's forest cut to each (depth, rows to split), in one plan."""
+    recalls, limits = np.zeros((len(trials), len(cuts))), np.array(cuts)
+    if not trials:
+        return recalls
 
+    def stacked(tables: Iterable[DataFrame]) -> DataFrame:
+        return reduce(DataFrame.union, (table.withColumn("trial", F.lit(at)) for at, table in enumerate(tables)))
 
-def recalls_when_cut(
-    forest: Forest, held_out: DataFrame, family: Sequence[ForestSettings]
-) -> dict[ForestSettings, float]:
-    """The recall, deciding above 0.5, of the forest cut to each setting's depth and rows to split."""
-    if forest.model is None:
-        return dict.fromkeys(family, 0.0)
-    limits = np.array([(each.levels, each.min_split_rows) for each in family])
-    answers = forest.nodes(held_out.sparkSession).groupBy("tree").applyInArrow(
+    trees = stacked(each.nodes for each in trials).withColumn("tree", F.expr(f"tree * {len(trials)} + trial"))
+    answers = trees.groupBy("tree").applyInArrow(
         lambda nodes: _answers_by_leaf(nodes, limits), "leaf_id bigint, row_count bigint, answers array<double>"
     )
     # Rows that reach the same leaves get the same answers, so they are looked up once.
-    routes = forest.leaves(held_out.where("label = 1")).groupBy("leaves").count()
-    visits = routes.selectExpr("xxhash64(leaves) AS route", "count", "posexplode(leaves) AS (tree, leaf)")
-    leaf_id = F.expr(f"shiftleft(bigint(tree), {_LEAF_BITS}) + leaf")
-    positions = range(len(family))
-    recalls = (
-        Lookup.measure(answers)
+    routes = stacked(each.routes for each in trials).groupBy("trial", "leaves").count()
+    visits = routes.selectExpr("trial", "xxhash64(leaves) AS route", "count", "posexplode(leaves) AS (tree, leaf)")
+    leaf_id = F.expr(f"shiftleft(bigint(tree * {len(trials)} + trial), {_LEAF_BITS}) + leaf")
+    by_trial = (
+        Lookup.measure_stored(materialize(answers, "answers"))
         .attach(visits, leaf_id, "leaf_id", {"answers": "answers"})
-        .groupBy("route", "count")
-        .agg(*(F.expr(f"avg(answers[{index}]) > 0.5 AS is_found_{index}") for index in positions))
-        .selectExpr(*(f"coalesce(sum(IF(is_found_{index}, count, 0)) / sum(count), 0)" for index in positions))
+        .groupBy("trial", "route", "count")
+        .agg(*(F.expr(f"avg(answers[{index}]) > 0.5 AS is_found_{index}") for index in range(len(cuts))))
+        .groupBy("trial")
+        .agg(*(F.expr(f"sum(IF(is_found_{index}, count, 0)) / sum(count)") for index in range(len(cuts))))
     )
-    return dict(zip(family, recalls.first()))
+    for trial, *values in by_trial.collect():
+        recalls[trial] = values
+    return recalls
 
 
 def _answers_by_leaf(nodes: pa.Table, limits: np.ndarray) -> pa.Table:

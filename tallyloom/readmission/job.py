@@ -6,16 +6,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.models.effort import THOROUGH, ForestEffort
 from tallyloom.models.elimination import recursive_feature_elimination
 from tallyloom.models.examples import Examples
 from tallyloom.models.forest import feature_importances, random_forest, top_features, weighted_random_forest
+from tallyloom.models.studies import ForestStudy
 from tallyloom.models.tuning import grid_search
 from tallyloom.operators.evaluation import held_out_confusion
 from tallyloom.operators.sampling import undersample
 from tallyloom.plans.concurrency import run_concurrently
-from tallyloom.plans.scratch import materialize
-from tallyloom.readmission.encounters import KEY, clean_encounters, read_encounters
+from tallyloom.plans.scratch import materialize, scratch_scope
+from tallyloom.readmission.encounters import KEY, CleanEncounters, clean_encounters, read_encounters
 from tallyloom.readmission.model import ReadmissionModel, encode_encounters, flag_readmission
 from tallyloom.sources import storage
 from tallyloom.sources.outputs import write_csv_reports, write_table
@@ -28,22 +28,41 @@ def train_readmission_model(
     spark: SparkSession,
     data_source: str,
     output_uri: str,
-    effort: ForestEffort = THOROUGH,
+    study: ForestStudy = ForestStudy(),
     features: Sequence[str] | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Select features, tune and fit a class-weighted forest, and return its predictions for all clean encounters.
 
     Half of the encounters are set aside first, so no forest is selected, tuned or fitted on
     them. Naming ``features``, such as those that an earlier run selected, skips the costly selection.
     The model goes to ``<output_uri>/model``, beside the predictions and a CSV folder for each report.
+    ``multi_line`` allows line breaks in quoted fields.
     """
-    clean = clean_encounters(read_encounters(spark, data_source).stored().set_rejected_aside(output_uri))
+    with scratch_scope(spark):
+        export = read_encounters(spark, data_source, multi_line).stored().set_rejected_aside(output_uri)
+        return _train_and_report(clean_encounters(export), output_uri, study, features)
+
+
+def score_encounter_export(
+    spark: SparkSession, data_source: str, output_uri: str, model_uri: str, multi_line: bool = False
+) -> DataFrame:
+    """Write and return a saved model's ``scores`` for an export, with its ``rejected_lines`` beside them."""
+    model = ReadmissionModel.load(spark, model_uri)
+    encounters = read_encounters(spark, data_source, multi_line).set_rejected_aside(output_uri)
+    return write_table(model.score(encounters), output_uri, "scores")
+
+
+def _train_and_report(
+    clean: CleanEncounters, output_uri: str, study: ForestStudy, features: Sequence[str] | None
+) -> DataFrame:
+    spark = clean.rows.sparkSession
     examples = encode_encounters(clean).with_test_split(TEST_SHARE)
 
-    positions, reports = (examples.encoder.positions(features), {}) if features else _select_features(examples, effort)
+    positions, reports = (examples.encoder.positions(features), {}) if features else _select_features(examples, study)
     selected = examples.select_features(positions)
-    search = grid_search(selected.training, effort.grid)
-    forest = weighted_random_forest(selected.training, replace(search.best, trees=effort.forest.trees))
+    search = grid_search(selected.training, study.grid, fits_at_once=study.fits_at_once)
+    forest = weighted_random_forest(selected.training, replace(search.best, trees=study.forest.trees))
     ReadmissionModel(selected.encoder, forest).save(spark, storage.join(output_uri, "model"))
 
     flagged = forest.score(selected.vectors()).withColumn("predicted", flag_readmission(F.col("probability")))
@@ -57,23 +76,16 @@ def train_readmission_model(
     return predictions
 
 
-def score_encounter_export(spark: SparkSession, data_source: str, output_uri: str, model_uri: str) -> DataFrame:
-    """Write and return a saved model's ``scores`` for an export, with its ``rejected_lines`` beside them."""
-    model = ReadmissionModel.load(spark, model_uri)
-    encounters = read_encounters(spark, data_source).set_rejected_aside(output_uri)
-    return write_table(model.score(encounters), output_uri, "scores")
-
-
-def _select_features(examples: Examples, effort: ForestEffort) -> tuple[list[int], dict[str, DataFrame]]:
+def _select_features(examples: Examples, study: ForestStudy) -> tuple[list[int], dict[str, DataFrame]]:
     """The positions that survive elimination on a balanced sample, and reports on a forest before and after."""
     spark, balanced = examples.rows.sparkSession, _balanced_sample(examples)
     first_forest, elimination = run_concurrently(
         spark,
-        lambda: random_forest(balanced.training, effort.forest),
-        lambda: recursive_feature_elimination(balanced.training, effort.elimination),
+        lambda: random_forest(balanced.training, study.forest),
+        lambda: recursive_feature_elimination(balanced.training, study.elimination, study.fits_at_once),
     )
     narrowed = balanced.select_features(elimination.selected)
-    refitted_forest = random_forest(narrowed.training, effort.forest)
+    refitted_forest = random_forest(narrowed.training, study.forest)
     return elimination.selected, {
         "first_forest_confusion": held_out_confusion(first_forest.predict(balanced.vectors())),
         "top_features": top_features(feature_importances(spark, first_forest, examples.encoder.names)),

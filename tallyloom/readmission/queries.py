@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.models import forest as forests
-from tallyloom.models.effort import QUICK, ForestEffort
 from tallyloom.models.elimination import recursive_feature_elimination
 from tallyloom.models.examples import Examples
+from tallyloom.models.studies import ForestStudy
 from tallyloom.models.tuning import grid_search
 from tallyloom.operators import cleaning, indicators, sampling
 from tallyloom.operators.evaluation import held_out_confusion
@@ -17,6 +17,7 @@ from tallyloom.readmission import encounters
 from tallyloom.readmission.encounters import ENCOUNTER_CSV, ENCOUNTER_LINES, ENCOUNTERS, FEATURE_COLUMNS, KEY
 from tallyloom.readmission.job import TEST_SHARE
 from tallyloom.readmission.model import ReadmissionModel, encode_encounters, flag_readmission
+from tallyloom.readmission.one_hot import set_indicators, store_one_hot
 from tallyloom.sources.csv_exports import ParsedLines, data_lines, parse_lines
 
 TRIAL_SAMPLE_SIZE = 5_000
@@ -51,11 +52,17 @@ def indicator_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.indicator_vocabulary(rows, FEATURE_COLUMNS.categories)
 
 
+def stored_indicators(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
+    """Store the encounters with named indicator columns, by default in scratch, and list those that are set."""
+    output_uri = output_uri or scratch_path(spark, "one-hot")
+    return set_indicators(*store_one_hot(ENCOUNTERS.read(spark, data_dir), output_uri))
+
+
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-zero entries of the matrix that the forests train on."""
     clean = encounters.clean_encounters(ENCOUNTERS.read(spark, data_dir))
     encoder = FeatureEncoder.fit(clean.rows, FEATURE_COLUMNS.without(clean.removed_columns))
-    entries = encoder.nonzero_entries(encoder.to_vectors(clean.rows, [KEY, "label"]))
+    entries = encoder.nonzero_entries(clean.rows, [KEY, "label"])
     return entries.select(KEY, "feature_position", "feature_name", "feature_value", "label")
 
 
@@ -75,59 +82,59 @@ def trial_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.sample_n(rows, KEY, TRIAL_SAMPLE_SIZE)
 
 
-def balanced_forest(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def balanced_forest(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """Every clean encounter, scored by a forest that saw half of a class-balanced sample."""
     examples = _examples(spark, data_dir).with_balanced_halves()
-    predictions = forests.random_forest(examples.training, effort.forest).predict(examples.vectors())
+    predictions = forests.random_forest(examples.training, study.forest).predict(examples.vectors())
     held_out_confusion(predictions).show()
     return predictions
 
 
-def weighted_forest(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def weighted_forest(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """Every clean encounter, flagged by a class-weighted forest that saw a random half of them."""
     examples = _examples(spark, data_dir).with_test_split(TEST_SHARE)
     training = balanced_class_weights(examples.training.rows, "label")
-    forest = forests.random_forest(examples.with_rows(training), effort.forest)
+    forest = forests.random_forest(examples.with_rows(training), study.forest)
     rows = training.unionByName(examples.held_out.rows, allowMissingColumns=True)
     scored = forest.score(examples.with_rows(rows).vectors())
     return scored.withColumn("predicted", flag_readmission(F.col("probability")))
 
 
-def feature_importances(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def feature_importances(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """How much each feature contributes to a forest on half of a class-balanced sample."""
     training = _examples(spark, data_dir).with_balanced_halves().training
-    return forests.feature_importances(spark, forests.random_forest(training, effort.forest), training.encoder.names)
+    return forests.feature_importances(spark, forests.random_forest(training, study.forest), training.encoder.names)
 
 
-def top_features(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """The 20 highest of the :func:`feature_importances`, ranked."""
-    return forests.top_features(feature_importances(spark, data_dir, effort))
+    return forests.top_features(feature_importances(spark, data_dir, study))
 
 
-def feature_elimination(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def feature_elimination(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """Which features survive recursive elimination on half of a class-balanced sample."""
     training = _examples(spark, data_dir).with_balanced_halves().training
-    return recursive_feature_elimination(training, effort.elimination).report(spark)
+    return recursive_feature_elimination(training, study.elimination, study.fits_at_once).report(spark)
 
 
 def tuned_settings(
-    spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK, model_uri: str | None = None
+    spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy(), model_uri: str | None = None
 ) -> DataFrame:
     """The five-fold recall of every forest setting.
 
     The best is refitted on all clean encounters and saved to ``model_uri``, by default a scratch folder.
     """
     examples = _examples(spark, data_dir)
-    search = grid_search(examples, effort.grid)
+    search = grid_search(examples, study.grid, fits_at_once=study.fits_at_once)
     model = ReadmissionModel(examples.encoder, forests.weighted_random_forest(examples, search.best))
     model.save(spark, model_uri or scratch_path(spark, "readmission-model"))
     return search.report(spark)
 
 
-def export_scores(spark: SparkSession, data_dir: str, effort: ForestEffort = QUICK) -> DataFrame:
+def export_scores(spark: SparkSession, data_dir: str, study: ForestStudy = ForestStudy()) -> DataFrame:
     """The later export in ``encounter_csv_lines``, flagged by a forest that saw all clean encounters."""
     examples = _examples(spark, data_dir)
-    model = ReadmissionModel(examples.encoder, forests.weighted_random_forest(examples, effort.forest))
+    model = ReadmissionModel(examples.encoder, forests.weighted_random_forest(examples, study.forest))
     export = _later_export(spark, data_dir).set_rejected_aside()
     return model.score(export.select("*", encounters.label()), [KEY, "label"])
 

@@ -1,5 +1,4 @@
 import math
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +7,6 @@ from tallyloom.booking import queries, sql, streams
 from tallyloom.booking.job import score_search_export, train_booking_model
 from tallyloom.booking.model import BookingModel
 from tallyloom.booking.searches import SEARCHES
-from tallyloom.models.effort import QUICK
 from tallyloom.plans import lookup
 from tests.support import (
     NAN,
@@ -96,8 +94,7 @@ def test_events_in_the_visit_are_a_top_feature(spark, small_dir):
 
 
 def test_events_in_the_visit_survive_elimination(spark, small_dir):
-    effort = replace(QUICK, elimination=replace(QUICK.elimination, drop_share=0.95, folds=2))
-    selected = queries.feature_elimination(spark, small_dir, effort).where("is_selected").toPandas()
+    selected = queries.feature_elimination(spark, small_dir).where("is_selected").toPandas()
     assert "cnt" in selected.feature_name.values and (selected.cv_recall > 0.6).all()
     assert (selected.set_size == len(selected)).all()
 
@@ -125,7 +122,7 @@ def job_folder(spark, small_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("booking")
     export = read_table(small_dir, "hotel_searches").convert_dtypes().rename(columns={"row_id": ""})
     export.to_csv(folder / "searches.csv", index=False, na_rep="#N/A")
-    train_booking_model(spark, str(folder / "searches.csv"), str(folder), QUICK)
+    train_booking_model(spark, str(folder / "searches.csv"), str(folder), multi_line=True)
     return folder
 
 

@@ -14,7 +14,7 @@ from tallyloom.models.forest import (
     top_features,
     weighted_random_forest,
 )
-from tallyloom.models.tuning import GridSearch, grid_search, recalls_when_cut, settings_grid
+from tallyloom.models.tuning import GridSearch, Trial, grid_search, recalls_when_cut, settings_grid
 from tallyloom.operators.features import FeatureColumns
 from tests.support import roc_auc, rows_of
 
@@ -79,16 +79,21 @@ def test_one_class_or_no_rows_give_a_constant(examples, held_out, condition, pro
     assert constant.importances() == [0] * examples.width
 
 
-def test_the_leaf_budget_bounds_the_model(spark, examples):
-    bounded = random_forest(examples, ForestSettings(trees=2, max_leaves=20))
-    assert 2 < bounded.nodes(spark).where("left_child < 0").count() <= 20
+def test_only_the_stated_settings_bound_a_tree(spark, examples):
+    grown = random_forest(examples, ForestSettings(trees=2, min_leaf_rows=3))
+    assert grown.model.getOrDefault("minWeightFractionPerNode") == 0
+    assert grown.nodes(spark).groupBy().min("row_count").first()[0] == 3
 
 
 def test_cutting_a_grown_forest_agrees_with_fitting_each_setting(spark, examples, held_out):
     grown = ForestSettings(trees=5, max_depth=8)
     cautious, stump = replace(grown, min_split_rows=150), replace(grown, max_depth=1)
     grown_forest, cautious_forest = (random_forest(examples.training, each) for each in (grown, cautious))
-    recalls = recalls_when_cut(grown_forest, held_out, [grown, cautious, stump])
+    cuts = [(each.levels, each.min_split_rows) for each in (grown, cautious, stump)]
+    trials = [Trial.of(each, held_out) for each in (grown_forest, cautious_forest)]
+    when_cut, of_cautious = recalls_when_cut(trials, cuts)
+    recalls = dict(zip((grown, cautious, stump), when_cut))
+    assert of_cautious.tolist() == [recalls[cautious], recalls[cautious], recalls[stump]]
 
     assert cautious_forest.nodes(spark).where("left_child >= 0 AND row_count < 150").isEmpty()
     assert cautious_forest.model.totalNumNodes < grown_forest.model.totalNumNodes
@@ -113,7 +118,7 @@ def test_the_usual_grid_has_27_settings_and_the_first_wins_a_tie():
 
 
 def test_elimination_keeps_the_signal(examples):
-    settings = EliminationSettings(SMALL, drop_share=0.5, folds=3)
+    settings = EliminationSettings(SMALL, drop_share=0.5, fine_from=0, folds=3)
     elimination = recursive_feature_elimination(examples.with_balanced_halves().training, settings)
     assert list(elimination.recalls) == [7, 3, 1]
     assert elimination.survivors[1] == [1] and "signal" in elimination.selected_names
@@ -121,8 +126,9 @@ def test_elimination_keeps_the_signal(examples):
 
 
 def test_elimination_steps():
-    assert EliminationSettings().set_sizes(4) == [4, 3, 2, 1]
-    assert EliminationSettings(drop_share=0.5, min_features=4).set_sizes(21) == [21, 10, 5, 4]
+    assert EliminationSettings(drop_share=0).set_sizes(7) == [7, 6, 5, 4, 3, 2, 1]
+    assert EliminationSettings().set_sizes(202) == [202, 83, 35, 16, 8, 5, 4, 3, 2, 1]
+    assert EliminationSettings(drop_share=0.5, fine_from=0, min_features=4).set_sizes(21) == [21, 10, 5, 4]
 
 
 def test_the_smaller_set_wins_a_tie_and_bounds_the_report(spark):

@@ -1,19 +1,20 @@
 import pandas as pd
 import pytest
 
-from tallyloom.models.effort import ForestEffort
 from tallyloom.models.elimination import EliminationSettings
 from tallyloom.models.forest import ForestSettings
+from tallyloom.models.studies import ForestStudy
 from tallyloom.models.tuning import settings_grid
+from tallyloom.operators.indicators import one_hot_encode
 from tallyloom.readmission import queries, sql
-from tallyloom.readmission.encounters import ENCOUNTERS
+from tallyloom.readmission.encounters import CATEGORIES, ENCOUNTERS
 from tallyloom.readmission.job import score_encounter_export, train_readmission_model
 from tallyloom.readmission.model import ReadmissionModel
-from tests.support import assert_matches_sql, read_report, read_table, roc_auc, run_sql, write_table
+from tests.support import assert_matches_sql, physical_plan, read_report, read_table, roc_auc, run_sql, write_table
 
-SMALL_SEARCH = ForestEffort(
+SMALL_SEARCH = ForestStudy(
     forest=ForestSettings(trees=20, max_depth=5),
-    elimination=EliminationSettings(ForestSettings(trees=20, max_depth=3), drop_share=0.95, folds=2),
+    elimination=EliminationSettings(ForestSettings(trees=20, max_depth=3), drop_share=0.95, fine_from=0, folds=2),
     grid=settings_grid(ForestSettings(trees=5), max_depths=(2, 4), min_split_rows=(5, 10), min_leaf_rows=(1,)),
 )
 
@@ -74,6 +75,29 @@ def test_samples_cover_all_encounters(spark, tiny_dir):
     assert set(folds[folds.label == 1].fold_no.value_counts()) <= {positives // 5, positives // 5 + 1}
 
 
+def test_the_trial_sample_is_5000_of_many_more_in_one_pass(spark, data_root):
+    sample = queries.trial_sample(spark, str(data_root / "sf0.1"))
+    assert "TakeOrderedAndProject" in physical_plan(sample) and "Exchange" not in physical_plan(sample)
+    drawn, everyone = sample.toPandas(), read_table(data_root / "sf0.1", "hospital_encounters").encounter_id
+    assert sorted(drawn.draw_no) == list(range(1, 5001)) and drawn.encounter_id.nunique() == 5000 < len(everyone)
+    assert (drawn.encounter_id < everyone.median()).mean() == pytest.approx(0.5, abs=0.03)
+
+
+def test_all_categories_of_a_large_table_get_named_columns(spark, data_root):
+    encoded = one_hot_encode(ENCOUNTERS.read(spark, str(data_root / "sf0.1")), CATEGORIES)
+    levels = read_table(data_root / "sf0.1", "hospital_encounters")[list(CATEGORIES)].nunique().sum()
+    assert len({name.lower() for name in encoded.columns}) == len(encoded.first()) == 15 + levels
+
+
+@pytest.mark.parametrize("case", ["no encounters", "odd values", "supplied"])
+def test_stored_indicators_match_sql_and_can_be_selected_by_name(spark, tiny_dir, tmp_path, case):
+    folder = write_table(tmp_path, ENCOUNTERS, EDGE_CASES[case]) if case in EDGE_CASES else tiny_dir
+    found = queries.stored_indicators(spark, folder, str(tmp_path / "out"))
+    assert_matches_sql(found.drop("stored_name"), sql.SET_INDICATORS, folder)
+    wide = pd.read_parquet(tmp_path / "out/encounters").set_index("encounter_id")
+    assert all(wide.at[row.encounter_id, row.stored_name] == 1 for row in found.collect())
+
+
 @pytest.fixture(scope="module")
 def clean(small_dir):
     return run_sql(sql.CLEAN_ENCOUNTERS, small_dir).to_pandas().set_index("encounter_id")
@@ -103,11 +127,12 @@ def test_weighted_forest(spark, small_dir, clean):
 
 def test_earlier_stays_matter_most_and_survive_elimination(spark, small_dir):
     importances = queries.feature_importances(spark, small_dir).toPandas()
-    selection = queries.feature_elimination(spark, small_dir, SMALL_SEARCH).toPandas()
+    selection = queries.feature_elimination(spark, small_dir).toPandas()
     assert importances.importance.sum() == pytest.approx(1)
     assert "number_inpatient" in importances.nlargest(3, "importance").feature_name.values
     assert selection.feature_name.tolist() == importances.feature_name.tolist()
     assert "number_inpatient" in selection[selection.is_selected].feature_name.values
+    assert (selection[selection.is_selected].cv_recall > 0.55).all()
 
 
 def test_top_features_are_ranked(spark, tiny_dir):
@@ -115,6 +140,13 @@ def test_top_features_are_ranked(spark, tiny_dir):
     assert top.feature_rank.tolist() == list(range(1, 21)) and top.importance.is_monotonic_decreasing
 
 
+def test_the_default_grid_search_tells_its_27_settings_apart(spark, small_dir):
+    report = queries.tuned_settings(spark, small_dir).toPandas()
+    assert len(report.drop_duplicates(["max_depth", "min_split_rows", "min_leaf_rows"])) == len(report) == 27
+    assert report.is_best.sum() == 1 and report[report.is_best].mean_recall.item() == report.mean_recall.max() > 0.15
+    assert report.mean_recall.nunique() > 9
+
+
 def test_tuning_saves_the_refitted_best_forest(spark, tiny_dir, tmp_path):
     report = queries.tuned_settings(spark, tiny_dir, SMALL_SEARCH, str(tmp_path))
     (best,) = report.where("is_best").collect()
@@ -163,9 +195,11 @@ def test_job_from_a_published_export_to_scores(spark, small_dir, clean, tmp_path
     assert len(scores) == len(export) and (both.probability_x == both.probability_y).all()
 
 
-def test_job_reuses_named_features_without_selecting_again(spark, tiny_dir, tmp_path):
+def test_job_reuses_named_features_and_reads_quoted_line_breaks(spark, tiny_dir, tmp_path):
     source, features = tmp_path / "encounters.csv", ["number_inpatient", "gender_Female", "diag_1_freq"]
-    read_table(tiny_dir, "hospital_encounters").convert_dtypes().to_csv(source, index=False, na_rep="?")
-    train_readmission_model(spark, str(source), str(tmp_path), SMALL_SEARCH, features)
+    export = read_table(tiny_dir, "hospital_encounters").convert_dtypes()
+    export.replace({"examide": {"No": "two\nlines"}}).to_csv(source, index=False, na_rep="?")
+    predictions = train_readmission_model(spark, str(source), str(tmp_path), SMALL_SEARCH, features, multi_line=True)
+    assert predictions.count() == len(run_sql(sql.CLEAN_ENCOUNTERS, tiny_dir))
     assert ReadmissionModel.load(spark, str(tmp_path / "model")).encoder.names == features
     assert not (tmp_path / "feature_selection").exists()
