@@ -7,7 +7,7 @@ batch that is replayed after a stop stores the same totals again, so nothing is
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ class RunningTotals:
     spark: SparkSession
     root: str
     keys: Sequence[str]
+    _own_versions: dict[str, int] = field(default_factory=dict, init=False, compare=False)
 
     def follow(self, totals: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start, or resume, storing a streaming aggregation by ``keys``."""
@@ -35,9 +36,20 @@ class RunningTotals:
         return updates.foreachBatch(lambda changed, _: self.store(changed)).start()
 
     def store(self, changed: DataFrame) -> None:
-        """Record new totals for some groups."""
-        if self._changes_after(self._snapshots.latest()).publish(changed) >= BATCHES_PER_SNAPSHOT:
-            self._snapshots.publish(self.read())
+        """Record new totals for some groups.
+
+        What this object has stored expires once two newer snapshots exist, which leaves readers time to finish.
+        """
+        snapshot = self._snapshots.latest() or 0
+        changes = self._changes_after(snapshot)
+        version = changes.publish(changed)
+        self._own_versions[changes.path(version)] = snapshot
+        if version >= BATCHES_PER_SNAPSHOT:
+            newest = self._snapshots.publish(self.read())
+            self._own_versions[self._snapshots.path(newest)] = newest
+            for path in [path for path, base in self._own_versions.items() if base < snapshot]:
+                storage.remove_own_folder(self.spark, path)
+                del self._own_versions[path]
 
     def read(self) -> DataFrame:
         """The current totals of all groups."""

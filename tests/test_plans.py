@@ -9,7 +9,7 @@ from tallyloom.plans import large_rows, lookup
 from tallyloom.plans.concurrency import map_concurrently
 from tallyloom.plans.lookup import Lookup
 from tallyloom.plans.partitioning import number_rows, shard_count, shuffled_shards
-from tallyloom.plans.scratch import materialize, shared_folder
+from tallyloom.plans.scratch import materialize, scratch_scope, shared_folder
 from tallyloom.sources import storage
 from tests.support import physical_plan, rows_of, settings
 
@@ -24,6 +24,14 @@ def test_scratch_tables_lie_in_the_sessions_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_also_those_of_its_threads(spark):
+    outside = materialize(spark.range(1), "kept")
+    with scratch_scope(spark):
+        inside = map_concurrently(spark, lambda size: materialize(spark.range(size), "gone"), [1, 2])
+        assert [table.count() for table in inside] == [1, 2]
+    assert [storage.exists(spark, table.inputFiles()[0]) for table in (outside, *inside)] == [True, False, False]
+
+
 def test_only_a_local_session_may_go_without_a_checkpoint_folder(monkeypatch):
     monkeypatch.setattr(storage, "make_temporary_folder", lambda _, parent: f"{parent}/new")
     local = session_without_checkpoint_folder("local[2]")

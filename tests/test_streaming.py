@@ -64,3 +64,13 @@ def test_snapshots_bound_what_a_reader_scans(spark, tmp_path, monkeypatch):
         expected |= batch
         assert dict(totals.read().collect()) == expected
         assert len(totals.read().inputFiles()) <= 2
+
+
+def test_only_versions_of_the_same_run_expire(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(running_totals, "BATCHES_PER_SNAPSHOT", 1)
+    for batches in (1, 4):
+        totals = RunningTotals(spark, str(tmp_path), ["key"])
+        for total in range(batches):
+            totals.store(small_table(spark, [(batches, total)], "key int, total int"))
+    assert rows_of(totals.read()) == [(1, 0), (4, 3)]
+    assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=1", "version=4", "version=5"]
