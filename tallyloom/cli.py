@@ -3,19 +3,21 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from tallyloom.booking import job as booking_job
 from tallyloom.booking import streams as booking_streams
 from tallyloom.booking.searches import SEARCH_CSV, SEARCHES, SELECTED_FEATURES
-from tallyloom.frames.queries import DOWNSCALE_FACTOR
+from tallyloom.frames.transitions import DOWNSCALE_FACTOR, store_transitions
 from tallyloom.models.backbones import OnnxBackbone
-from tallyloom.models.effort import EFFORTS
+from tallyloom.models.studies import ForestStudy
 from tallyloom.operators.cleaning import missing_counts
 from tallyloom.operators.images import Backbone, downscale_frames
 from tallyloom.readmission import job as readmission_job
 from tallyloom.readmission.encounters import ENCOUNTER_CSV
+from tallyloom.readmission.one_hot import store_one_hot
 from tallyloom.scans import job as scan_job
 from tallyloom.scans import streams as scan_streams
 from tallyloom.scans.filters import backbone_from_filters
@@ -42,11 +44,13 @@ OPTIONS = {
     "pattern": {"default": FILE_PATTERN, "help": "name of a month's file (default: %(default)s)"},
     "months": {"nargs": "+", "type": int, "default": list(ALL_MONTHS), "help": "default: 1 to 12"},
     "sql": {"required": True, "help": "a query over the view taxi_trip"},
-    "effort": {"choices": EFFORTS, "default": "thorough", "help": "forest sizes (default: %(default)s)"},
+    "trees": {"type": int, "help": "trees in every forest (default: 50, with 20 to select features and 5 to tune)"},
+    "fits_at_once": {"type": int, "default": ForestStudy.fits_at_once, "help": "forests that are fitted side by side"},
+    "multi_line": {"action": "store_true", "help": "allow line breaks in quoted fields; each file is then one task"},
+    "overwrite": {"action": "store_true", "help": "draw the split anew even if one is stored"},
     "features": {"nargs": "+", "help": "train on these features, such as those that an earlier run selected"},
     "model_uri": {"required": True, "help": "the folder 'model' that a training job wrote"},
     "backbone": {"required": True, "help": "a Parquet table of convolution filters, or an .onnx file"},
-    "filters": {"required": True, "help": "a Parquet table of convolution filters"},
     "interval": {"help": "keep running, with a batch every so often ('1 minute'); default: catch up and end"},
 }
 
@@ -102,29 +106,35 @@ def taxi_stream(spark: SparkSession, args: Arguments) -> None:
     taxi_streams.follow_report(trips, REPORTS[args.report], args.output_uri, args.interval).awaitTermination()
 
 
-@job()
+@job("multi_line")
 def encounters_load(spark: SparkSession, args: Arguments) -> None:
     """Load encounter CSV files into a typed table."""
-    load_export(spark, args.data_source, args.output_uri, ENCOUNTER_CSV)
+    load_export(spark, args.data_source, args.output_uri, ENCOUNTER_CSV, args.multi_line)
+
+
+@job()
+def encounters_one_hot(spark: SparkSession, args: Arguments) -> None:
+    """Store a Parquet table of encounters with a named indicator column per category value."""
+    store_one_hot(spark.read.parquet(args.data_source), args.output_uri)
 
 
-@job("effort", "features")
+@job("trees", "fits_at_once", "features", "multi_line")
 def readmission_train(spark: SparkSession, args: Arguments) -> None:
     """Select features for, tune and fit the readmission forest on encounter CSV files."""
-    effort = EFFORTS[args.effort]
-    readmission_job.train_readmission_model(spark, args.data_source, args.output_uri, effort, args.features)
+    options = _study(args), args.features, args.multi_line
+    readmission_job.train_readmission_model(spark, args.data_source, args.output_uri, *options)
 
 
-@job("model_uri")
+@job("model_uri", "multi_line")
 def readmission_score(spark: SparkSession, args: Arguments) -> None:
     """Flag likely readmissions in encounter CSV files."""
-    readmission_job.score_encounter_export(spark, args.data_source, args.output_uri, args.model_uri)
+    readmission_job.score_encounter_export(spark, args.data_source, args.output_uri, args.model_uri, args.multi_line)
 
 
-@job()
+@job("multi_line")
 def searches_load(spark: SparkSession, args: Arguments) -> None:
     """Load search CSV files into a typed table."""
-    load_export(spark, args.data_source, args.output_uri, SEARCH_CSV)
+    load_export(spark, args.data_source, args.output_uri, SEARCH_CSV, args.multi_line)
 
 
 @job("interval")
@@ -134,17 +144,17 @@ def searches_stream_frequencies(spark: SparkSession, args: Arguments) -> None:
     booking_streams.follow_frequencies(searches, args.output_uri, args.interval).awaitTermination()
 
 
-@job("effort", "features")
+@job("trees", "fits_at_once", "features", "multi_line")
 def booking_train(spark: SparkSession, args: Arguments) -> None:
     """Train the booking network on search CSV files."""
-    effort, features = EFFORTS[args.effort], args.features or SELECTED_FEATURES
-    booking_job.train_booking_model(spark, args.data_source, args.output_uri, effort, features)
+    options = _study(args), args.features or SELECTED_FEATURES
+    booking_job.train_booking_model(spark, args.data_source, args.output_uri, *options, multi_line=args.multi_line)
 
 
-@job("model_uri")
+@job("model_uri", "multi_line")
 def booking_score(spark: SparkSession, args: Arguments) -> None:
     """Score search CSV files."""
-    booking_job.score_search_export(spark, args.data_source, args.output_uri, args.model_uri)
+    booking_job.score_search_export(spark, args.data_source, args.output_uri, args.model_uri, args.multi_line)
 
 
 @job("model_uri", "interval")
@@ -154,23 +164,17 @@ def booking_stream(spark: SparkSession, args: Arguments) -> None:
     booking_streams.follow_scores(searches, args.model_uri, args.output_uri, args.interval).awaitTermination()
 
 
-@job()
+@job("overwrite")
 def scans_split(spark: SparkSession, args: Arguments) -> None:
     """Store a folder of class folders as train_val and test sets."""
-    scan_job.split_image_tree(spark, args.data_source, args.output_uri)
+    scan_job.split_image_tree(spark, args.data_source, args.output_uri, args.overwrite)
 
 
-@job("backbone")
+@job("backbone", "overwrite")
 def scans_train(spark: SparkSession, args: Arguments) -> None:
     """Train and evaluate a classifier on a frozen backbone."""
-    scan_job.train_scan_classifier(spark, args.data_source, args.output_uri, _backbone(spark, args.backbone))
-
-
-@job("filters")
-def scans_fine_tune(spark: SparkSession, args: Arguments) -> None:
-    """Train a convolution backbone together with its classifier."""
-    backbone = backbone_from_filters(spark.read.parquet(args.filters))
-    scan_job.fine_tune_scan_classifier(spark, args.data_source, args.output_uri, backbone)
+    backbone = _backbone(spark, args.backbone)
+    scan_job.train_scan_classifier(spark, args.data_source, args.output_uri, backbone, args.overwrite)
 
 
 @job("backbone", "model_uri")
@@ -194,6 +198,12 @@ def frames_downscale(spark: SparkSession, args: Arguments) -> None:
     write_table(downscale_frames(spark.read.parquet(args.data_source), DOWNSCALE_FACTOR), args.output_uri, "frames")
 
 
+@job()
+def frames_transitions(spark: SparkSession, args: Arguments) -> None:
+    """Store the replay table of a Parquet table of game frames."""
+    store_transitions(spark.read.parquet(args.data_source), args.output_uri)
+
+
 @job("interval")
 def scores_stream(spark: SparkSession, args: Arguments) -> None:
     """Track daily confusion counts from arriving Parquet score logs."""
@@ -224,6 +234,11 @@ def main(argv: Sequence[str] | None = None) -> None:
             raise SystemExit(str(error)) from error
 
 
+def _study(args: Arguments) -> ForestStudy:
+    study = ForestStudy().with_trees(args.trees) if args.trees else ForestStudy()
+    return replace(study, fits_at_once=args.fits_at_once)
+
+
 def _backbone(spark: SparkSession, path: str) -> Backbone:
     if path.endswith(".onnx"):
         return OnnxBackbone(storage.read_bytes(spark, path))

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyloom.frames.transitions import DOWNSCALE_FACTOR, store_transitions
 from tallyloom.operators.images import downscale_frames, swap_channels
+from tallyloom.plans.scratch import scratch_path
 from tallyloom.sources.tables import Table
 
 FRAMES = Table(
@@ -17,8 +19,6 @@ FRAMES = Table(
     },
 )
 
-DOWNSCALE_FACTOR = 5
-
 
 def downscaled_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each frame at a fifth of its width, which is all the detail that a game agent needs."""
@@ -31,5 +31,10 @@ def channel_swapped_frames(spark: SparkSession, data_dir: str) -> DataFrame:
     return swap_channels(_pictures(spark, data_dir))
 
 
+def stored_transitions(spark: SparkSession, data_dir: str, output_uri: str | None = None) -> DataFrame:
+    """Store the replay table of consecutive downscaled frames, by default in scratch, and read it back."""
+    return store_transitions(FRAMES.read(spark, data_dir), output_uri or scratch_path(spark, "replay"))
+
+
 def _pictures(spark: SparkSession, data_dir: str) -> DataFrame:
     return FRAMES.read(spark, data_dir).select("frame_id", "height", "width", "pixels")

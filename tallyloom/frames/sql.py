@@ -30,3 +30,18 @@ shrunk AS (
 )
 SELECT frame_id, new_height, new_width, shrunk.pixels FROM game_frames LEFT JOIN shrunk USING (frame_id)
 """
+
+TRANSITIONS = f"""
+WITH pairs AS (
+    SELECT frame_id, lead(frame_id) OVER steps AS next_frame_id, episode_id, step_no,
+           lead(frame_id, 2) OVER steps IS NULL AS is_done
+    FROM game_frames
+    WINDOW steps AS (PARTITION BY episode_id ORDER BY step_no, frame_id)
+),
+screens AS ({DOWNSCALED_FRAMES})
+SELECT pairs.frame_id, next_frame_id, episode_id,
+       row_number() OVER (ORDER BY episode_id, step_no, pairs.frame_id) AS reward, is_done,
+       earlier.new_height AS height, earlier.new_width AS width, earlier.pixels,
+       later.new_height AS next_height, later.new_width AS next_width, later.pixels AS next_pixels
+FROM pairs JOIN screens AS earlier USING (frame_id) JOIN screens AS later ON later.frame_id = next_frame_id
+"""

@@ -35,7 +35,6 @@ def test_every_job_explains_itself(job, capsys):
         ("booking-stream", "booking_streams.follow_scores"),
         ("scans-split", "scan_job.split_image_tree"),
         ("scans-train", "scan_job.train_scan_classifier"),
-        ("scans-fine-tune", "scan_job.fine_tune_scan_classifier"),
         ("scans-score", "scan_job.classify_image_tree"),
         ("scans-stream", "scan_streams.follow_class_folders"),
         ("scores-stream", "follow_daily_confusion"),
@@ -43,7 +42,7 @@ def test_every_job_explains_itself(job, capsys):
 )
 def test_command_reaches_its_job(spark, tiny_dir, tmp_path, job, target):
     filters = f"{tiny_dir}/backbone_filters.parquet"
-    required = {"model_uri": "model", "backbone": filters, "filters": filters}
+    required = {"model_uri": "model", "backbone": filters}
     options = [f"--{name}={value}" for name, value in required.items() if name in JOBS[job][1]]
     with patch(f"tallyloom.cli.{target}", autospec=True) as called:
         run(spark, job, tmp_path, "out", *options)
@@ -69,3 +68,15 @@ def test_frames_are_downscaled_with_their_other_columns(spark, tiny_dir, tmp_pat
     run(spark, "frames-downscale", f"{tiny_dir}/game_frames.parquet", tmp_path)
     frames, shrunk = read_table(tiny_dir, "game_frames"), spark.read.parquet(str(tmp_path / "frames")).toPandas()
     assert list(shrunk.columns) == list(frames.columns) and shrunk.width.max() == frames.width.max() // 5
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "output"),
+    [("frames-transitions", "game_frames", "transitions"), ("encounters-one-hot", "hospital_encounters", "indicators")],
+)
+def test_a_rerun_replaces_a_stored_table(spark, tiny_dir, tmp_path, job, table, output):
+    counts = set()
+    for _ in range(2):
+        run(spark, job, f"{tiny_dir}/{table}.parquet", tmp_path)
+        counts.add(spark.read.parquet(str(tmp_path / output)).count())
+    assert len(counts) == 1 and 0 not in counts
