@@ -1,4 +1,4 @@
-"""Trip reports, feature preparation, classifiers and image tables on PySpark."""
+"""Trip reports, feature preparation, classifiers, image tables and training corpora on PySpark."""
 
 import sys
 

@@ -2,7 +2,7 @@
 
 A version is a folder ``version=<n>``, and it counts only once its write has been marked as
 complete. A run that stops midway leaves the previous version in force, and readers never see half
-a table. Nothing is deleted; expire superseded versions with the storage's retention rules.
+a table. Nothing is deleted here; expire superseded versions with the storage's retention rules.
 """
 
 import re
