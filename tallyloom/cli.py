@@ -48,6 +48,7 @@ OPTIONS = {
     "fits_at_once": {"type": int, "default": ForestStudy.fits_at_once, "help": "forests that are fitted side by side"},
     "multi_line": {"action": "store_true", "help": "allow line breaks in quoted fields; each file is then one task"},
     "overwrite": {"action": "store_true", "help": "draw the split anew even if one is stored"},
+    "inventory": {"help": "a Parquet table of file_path values, used instead of listing very large folders"},
     "features": {"nargs": "+", "help": "train on these features, such as those that an earlier run selected"},
     "model_uri": {"required": True, "help": "the folder 'model' that a training job wrote"},
     "backbone": {"required": True, "help": "a Parquet table of convolution filters, or an .onnx file"},
@@ -164,17 +165,18 @@ def booking_stream(spark: SparkSession, args: Arguments) -> None:
     booking_streams.follow_scores(searches, args.model_uri, args.output_uri, args.interval).awaitTermination()
 
 
-@job("overwrite")
+@job("overwrite", "inventory")
 def scans_split(spark: SparkSession, args: Arguments) -> None:
     """Store a folder of class folders as train_val and test sets."""
-    scan_job.split_image_tree(spark, args.data_source, args.output_uri, args.overwrite)
+    inventory = args.inventory and spark.read.parquet(args.inventory)
+    scan_job.split_image_tree(spark, args.data_source, args.output_uri, args.overwrite, inventory)
 
 
-@job("backbone", "overwrite")
+@job("backbone", "overwrite", "inventory")
 def scans_train(spark: SparkSession, args: Arguments) -> None:
     """Train and evaluate a classifier on a frozen backbone."""
-    backbone = _backbone(spark, args.backbone)
-    scan_job.train_scan_classifier(spark, args.data_source, args.output_uri, backbone, args.overwrite)
+    backbone, inventory = _backbone(spark, args.backbone), args.inventory and spark.read.parquet(args.inventory)
+    scan_job.train_scan_classifier(spark, args.data_source, args.output_uri, backbone, args.overwrite, inventory)
 
 
 @job("backbone", "model_uri")

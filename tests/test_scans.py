@@ -141,6 +141,13 @@ def test_a_store_inside_the_tree_is_no_class(spark, tmp_path):
     assert {row.file_path for row in stored.collect()} == {*SCANS, *UNREADABLE}
 
 
+def test_an_inventory_replaces_the_listing(spark, tmp_path):
+    write_tree(tmp_path, ODD_TREE)
+    inventory = spark.createDataFrame(zip(SCANS), "file_path string")
+    stored = split_image_tree(spark, str(tmp_path / "data"), str(tmp_path / "store"), inventory=inventory)
+    assert {row.file_path for row in stored.collect()} == set(SCANS)
+
+
 def assert_sound_curves(curves):
     assert len(curves) == 7 * 2 * 4
     values = curves.pivot(index="round_no", columns=["split_name", "metric"], values="metric_value")
