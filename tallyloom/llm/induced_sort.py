@@ -153,11 +153,12 @@ class _Level:
         return differ
 
     def _backwards(self, stored: StoredArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Blocks of rows from last to first, each row beside the one given before it (the first beside itself)."""
+        """Use up an array from its end, in blocks, each row beside the one given before it or else itself."""
         for end in range(stored.length, 0, -self.workspace.block_rows):
             rows = stored.read(max(end - self.workspace.block_rows, 0), end + 1)[::-1]
             rows = np.concatenate([rows[:1], rows]) if end == stored.length else rows
             yield rows[1:], rows[:-1]
+        self.workspace.discard(stored)
 
     def _is_large(self, keys: np.ndarray) -> np.ndarray:
         return keys - keys // self.radix * self.radix <= self.longest_run

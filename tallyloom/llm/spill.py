@@ -1,7 +1,6 @@
 """Arrays and priority queues that a task keeps in files once they outgrow its memory budget."""
 
 import uuid
-from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
@@ -44,7 +43,7 @@ class Workspace:
         self.block_rows = max(capacity // 4, 1)
         self._filesystem, path = open_location(parent)
         self._folder = f"{path}/spill-{uuid.uuid4().hex}"
-        self.files: list[pa.NativeFile] = []
+        self.files: dict[pa.NativeFile, str] = {}
         self._has_folder = False
 
     def __enter__(self) -> Self:
@@ -70,6 +69,12 @@ class Workspace:
         row_type = np.dtype((held[0].dtype, held[0].shape[1:]) if held else np.uint8)
         return StoredArray(source, row_type, source.size() // row_type.itemsize)
 
+    def discard(self, stored: StoredArray) -> None:
+        """Remove the file of an array that will not be read again."""
+        stored.source.close()
+        if path := self.files.pop(stored.source, None):
+            self._filesystem.delete_file(path)
+
     def _write(self, blocks: Iterable[np.ndarray]) -> pa.NativeFile:
         if not self._has_folder:
             self._filesystem.create_dir(self._folder)
@@ -79,8 +84,9 @@ class Workspace:
             for block in blocks:
                 sink.write(block.ravel().view(np.uint8))
         is_mounted = isinstance(self._filesystem, LocalFileSystem)
-        self.files.append(pa.memory_map(path) if is_mounted else self._filesystem.open_input_file(path))
-        return self.files[-1]
+        file = pa.memory_map(path) if is_mounted else self._filesystem.open_input_file(path)
+        self.files[file] = path
+        return file
 
 
 def by_key(rows: np.ndarray) -> np.ndarray:
@@ -99,7 +105,8 @@ class DiskQueue:
     def __init__(self, workspace: Workspace, bounds: np.ndarray) -> None:
         self._workspace, self._bounds, self._pushed = workspace, bounds, 0
         self._waiting: list[list[np.ndarray]] = [[] for _ in bounds[1:]]
-        self._spilled: list[deque[tuple[StoredArray, int, int]]] = [deque() for _ in bounds[1:]]
+        self._spilled: list[list[tuple[StoredArray, int, int]]] = [[] for _ in bounds[1:]]
+        self._runs: list[StoredArray] = []
 
     def push(self, rows: np.ndarray) -> None:
         """Add rows, which during :meth:`drain` must lie beyond the current bucket."""
@@ -121,10 +128,13 @@ class DiskQueue:
                 parts = chain(spilled, [np.concatenate(waiting)] if waiting else [])
                 for block in parts if high - low == 1 else [by_key(np.concatenate(list(parts)))]:
                     yield block, high
+        for run in self._runs:
+            self._workspace.discard(run)
 
     def _spill(self) -> None:
         filled = {bucket: np.concatenate(parts) for bucket, parts in enumerate(self._waiting) if parts}
         stored, start = self._workspace.store(filled.values(), in_memory=0), 0
+        self._runs.append(stored)
         for bucket, rows in filled.items():
             self._spilled[bucket].append((stored, start, start + len(rows)))
             self._waiting[bucket] = []
