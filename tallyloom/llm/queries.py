@@ -12,7 +12,7 @@ from tallyloom.llm.line_chunks import remove_repeated_chunks
 from tallyloom.llm.lm_scoring import score_documents
 from tallyloom.llm.packing import pack_documents
 from tallyloom.llm.substrings import remove_repeated_substrings
-from tallyloom.llm.tables import read_documents, read_table, tokenizer_file
+from tallyloom.llm.tables import limit_arrow_batches, read_documents, read_table, tokenizer_file
 from tallyloom.llm.token_files import read_token_files, write_token_files
 from tallyloom.llm.tokens import TOKEN
 from tallyloom.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
@@ -82,6 +82,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as token files, and describe each document as it is read back."""
+    limit_arrow_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     folder = write_token_files(docs, scratch_path(spark, "token-files"), tokenizer_file(), FILE_END_ID)
     return read_token_files(spark, folder).select(

@@ -8,6 +8,7 @@ from tallyloom.plans.partitioning import spread
 from tallyloom.sources import storage
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+ARROW_BATCH_BYTES = 4 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -16,15 +17,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, in at least one task per core."""
-    return on_all_cores(read_table(spark, data_dir, "documents"))
+    """The documents, :func:`prepared`."""
+    return prepared(read_table(spark, data_dir, "documents"))
 
 
-def on_all_cores(scan: DataFrame) -> DataFrame:
-    """Shuffle a scan of documents only if it is too small to occupy every core."""
+def prepared(scan: DataFrame) -> DataFrame:
+    """Ready a scan of documents and its session for the operators, shuffling only a scan that leaves cores idle."""
+    limit_arrow_batches(scan.sparkSession)
     return spread(scan, "doc_id", tasks_per_core=1)
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Make the session hand texts to Python a few megabytes at a time.
+
+    Every task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+
+
 def tokenizer_file(name: str = WORD_TOKENIZER, folder: str | None = None) -> str:
     """The path of a tokenizer in ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -141,4 +141,5 @@ def cut_spans(text: Column | str, spans: Column | str) -> Column:
         pairs = zip(texts.cast(pa.large_binary()), cuts)
         return pa.array((remainder(content.as_py(), own.as_py()) for content, own in pairs), pa.binary())
 
-    return F.arrow_udf(remainders, "binary")(text, spans)
+    # Otherwise a filter on the result would evaluate it again, in a second Python worker per task.
+    return F.arrow_udf(remainders, "binary").asNondeterministic()(text, spans)
