@@ -4,8 +4,11 @@ Each stage takes the session, the documents that the stage before it kept, and t
 corpus tables, and all but the last return the columns they were given. An empty table passes
 through as an empty table. Columns beyond ``doc_id``, ``text``, ``lang`` and ``n_chars`` are carried
 along untouched, whatever their names.
+
+As a job: ``spark-submit --conf spark.checkpoint.dir=<shared> corpus_pipeline.py <tables> <output>``.
 """
 
+import argparse
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +20,11 @@ from tallyloom.llm.decontamination import find_contamination
 from tallyloom.llm.documents import store_only_result
 from tallyloom.llm.jaccard import drop_near_duplicates
 from tallyloom.llm.line_chunks import remove_repeated_chunks
-from tallyloom.llm.packing import pack_documents
+from tallyloom.llm.packing import assemble_sequences, pack_documents
 from tallyloom.llm.queries import PACKING_END_ID
-from tallyloom.llm.tables import on_all_cores, read_table, tokenizer_file
+from tallyloom.llm.tables import prepared, read_table, tokenizer_file
+from tallyloom.session import SESSION_SETTINGS
+from tallyloom.sources.versions import Versions
 
 _OWN_COLUMNS = ("doc_id", "text", "lang", "n_chars")
 
@@ -41,7 +46,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of near duplicates, once; texts without words all stay."""
-    return drop_near_duplicates(on_all_cores(docs))
+    return drop_near_duplicates(prepared(docs))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,7 +57,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its ``token_ids`` and its place in a sequence of 2,048 tokens."""
-    return pack_documents(on_all_cores(docs), tokenizer_file(), PACKING_END_ID)
+    return pack_documents(prepared(docs), tokenizer_file(), PACKING_END_ID)
 
 
 STAGES = [
@@ -72,6 +77,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Store the packed sequences as a new version under the output folder that the command line names."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus into training sequences.")
+    parser.add_argument("data_dir", help="folder with the Parquet tables documents, labels and benchmark")
+    parser.add_argument("output_uri", help="folder to write the sequences under")
+    args = parser.parse_args()
+    with SparkSession.builder.appName("corpus pipeline").config(map=SESSION_SETTINGS).getOrCreate() as spark:
+        Versions(spark, args.output_uri).publish(assemble_sequences(run(spark, args.data_dir)))
+
+
 def _has_words(text: Column) -> Column:
     return text.rlike(r"\S")
 
@@ -79,8 +94,12 @@ def _has_words(text: Column) -> Column:
 def _working_rows(docs: DataFrame) -> DataFrame:
     """The documents with all further columns in one struct, out of the way of what operators add."""
     extras = [quoted(name) for name in docs.columns if name not in _OWN_COLUMNS]
-    return on_all_cores(docs).select(*_OWN_COLUMNS, F.struct(*extras).alias("extras"))
+    return prepared(docs).select(*_OWN_COLUMNS, F.struct(*extras).alias("extras"))
 
 
 def _like(docs: DataFrame, working_rows: DataFrame) -> DataFrame:
     return working_rows.select(*_OWN_COLUMNS, "extras.*").select(*map(quoted, docs.columns))
+
+
+if __name__ == "__main__":
+    main()
