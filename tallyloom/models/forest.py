@@ -124,6 +124,8 @@ class Forest:
             minInstancesPerNode=settings.min_leaf_rows,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=settings.levels > _NODE_CACHE_DEPTH,
+            # The shards are checkpointed already, and thirty levels of lineage are cheap to replay.
+            checkpointInterval=-1,
             seed=settings.seed,
         )
         model = estimator.fit(shards.withMetadata("label", _BINARY_LABEL))

@@ -6,9 +6,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.models.elimination import recursive_feature_elimination
+from tallyloom.models.elimination import Elimination, recursive_feature_elimination
 from tallyloom.models.examples import Examples
-from tallyloom.models.forest import feature_importances, random_forest, top_features, weighted_random_forest
+from tallyloom.models.forest import Forest, feature_importances, random_forest, top_features, weighted_random_forest
 from tallyloom.models.studies import ForestStudy
 from tallyloom.models.tuning import grid_search
 from tallyloom.operators.evaluation import held_out_confusion
@@ -59,36 +59,49 @@ def _train_and_report(
     spark = clean.rows.sparkSession
     examples = encode_encounters(clean).with_test_split(TEST_SHARE)
 
-    positions, reports = (examples.encoder.positions(features), {}) if features else _select_features(examples, study)
-    selected = examples.select_features(positions)
-    search = grid_search(selected.training, study.grid, fits_at_once=study.fits_at_once)
-    forest = weighted_random_forest(selected.training, replace(search.best, trees=study.forest.trees))
-    ReadmissionModel(selected.encoder, forest).save(spark, storage.join(output_uri, "model"))
-
-    flagged = forest.score(selected.vectors()).withColumn("predicted", flag_readmission(F.col("probability")))
-    predictions = write_table(flagged, output_uri, "predictions")
-    reports |= {
-        "removed_columns": small_table(spark, zip(clean.removed_columns), "column_name string"),
-        "grid_search": search.report(spark),
-        "test_confusion": held_out_confusion(predictions),
-    }
-    write_csv_reports(reports, output_uri)
-    return predictions
-
+    reports = {"removed_columns": small_table(spark, zip(clean.removed_columns), "column_name string")}
+    if features:
+        return _tune_and_fit(examples.select_features(examples.encoder.positions(features)), output_uri, study, reports)
 
-def _select_features(examples: Examples, study: ForestStudy) -> tuple[list[int], dict[str, DataFrame]]:
-    """The positions that survive elimination on a balanced sample, and reports on a forest before and after."""
-    spark, balanced = examples.rows.sparkSession, _balanced_sample(examples)
+    balanced = _balanced_sample(examples)
     first_forest, elimination = run_concurrently(
         spark,
         lambda: random_forest(balanced.training, study.forest),
         lambda: recursive_feature_elimination(balanced.training, study.elimination, study.fits_at_once),
     )
-    narrowed = balanced.select_features(elimination.selected)
+    predictions, _ = run_concurrently(
+        spark,
+        lambda: _tune_and_fit(examples.select_features(elimination.selected), output_uri, study, reports),
+        lambda: write_csv_reports(_selection_reports(balanced, first_forest, elimination, study), output_uri),
+    )
+    return predictions
+
+
+def _tune_and_fit(selected: Examples, output_uri: str, study: ForestStudy, reports: dict[str, DataFrame]) -> DataFrame:
+    """Save the best forest, and write its predictions and reports beside the given ones."""
+    spark = selected.rows.sparkSession
+    search = grid_search(selected.training, study.grid, fits_at_once=study.fits_at_once)
+    forest = weighted_random_forest(selected.training, replace(search.best, trees=study.forest.trees))
+    flagged = forest.score(selected.vectors()).withColumn("predicted", flag_readmission(F.col("probability")))
+    predictions, _ = run_concurrently(
+        spark,
+        lambda: write_table(flagged, output_uri, "predictions"),
+        lambda: ReadmissionModel(selected.encoder, forest).save(spark, storage.join(output_uri, "model")),
+    )
+    outcomes = {"grid_search": search.report(spark), "test_confusion": held_out_confusion(predictions)}
+    write_csv_reports(reports | outcomes, output_uri)
+    return predictions
+
+
+def _selection_reports(
+    balanced: Examples, first_forest: Forest, elimination: Elimination, study: ForestStudy
+) -> dict[str, DataFrame]:
+    """What elimination chose on the balanced sample, and how a forest does before and after."""
+    spark, narrowed = balanced.rows.sparkSession, balanced.select_features(elimination.selected)
     refitted_forest = random_forest(narrowed.training, study.forest)
-    return elimination.selected, {
+    return {
         "first_forest_confusion": held_out_confusion(first_forest.predict(balanced.vectors())),
-        "top_features": top_features(feature_importances(spark, first_forest, examples.encoder.names)),
+        "top_features": top_features(feature_importances(spark, first_forest, balanced.encoder.names)),
         "feature_selection": elimination.report(spark),
         "selected_forest_confusion": held_out_confusion(refitted_forest.predict(narrowed.vectors())),
     }
