@@ -1,42 +1,54 @@
 """One round of data-parallel training: every shard improves a copy of the state, and the copies are averaged."""
 
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.arrays import runs
+from tallyloom.llm.documents import releasing_shuffles
+
 # Changes are added up as integers, so the result does not depend on the order in which tasks end.
 _FIXED_POINT = 2.0**20
 _SHARD_COUNT = -1
+_PARTITIONS_PER_SHARD = 3
 
 
 def train_round(
-    shards: DataFrame, state: np.ndarray, improve: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None]
+    rows: DataFrame,
+    draw: Column,
+    shards: int,
+    state: np.ndarray,
+    improve: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None],
 ) -> np.ndarray:
-    """The mean of the states that ``improve`` makes, in place, from each partition that has rows.
+    """The mean of the states that ``improve`` makes, in place, from each shard that has rows.
 
-    Tasks emit only the entries that they changed and Spark sums them by place, so no process ever
-    holds more than one state, however many shards there are. A retried task repeats its work exactly.
+    ``draw``, a hash of each row, decides its shard and its turn there, so partitioning has no say in
+    the result. Tasks emit only the entries that they changed and Spark sums them by place, so no
+    process holds more than one copy of the state. A retried task repeats its work exactly.
     """
-    shared = shards.sparkSession.sparkContext.broadcast(state)
+    shared = rows.sparkSession.sparkContext.broadcast(state)
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        own = shared.value.copy()
-        improve(own, chain([first], batches))
-        places = np.flatnonzero(own != shared.value)
-        steps = (own.ravel()[places].astype(np.float64) - shared.value.ravel()[places]) * _FIXED_POINT
-        if not np.isfinite(steps).all():
-            raise ArithmeticError("Training diverged; lower the learning rate")
-        steps = np.rint(steps).astype(np.int64)
-        yield pa.record_batch({"place": np.append(places, _SHARD_COUNT), "step": np.append(steps, 1)})
-
-    totals = shards.mapInArrow(changes, "place long, step long").groupBy("place")
-    totals = totals.agg(F.sum(F.col("step").cast("double")).alias("step")).toArrow()
+        parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy())))
+        for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+            own = shared.value.copy()
+            improve(own, shard)
+            places = np.flatnonzero(own != shared.value)
+            steps = (own.ravel()[places].astype(np.float64) - shared.value.ravel()[places]) * _FIXED_POINT
+            if not np.isfinite(steps).all():
+                raise ArithmeticError("Training diverged; lower the learning rate")
+            steps = np.rint(steps).astype(np.int64)
+            yield pa.record_batch({"place": np.append(places, _SHARD_COUNT), "step": np.append(steps, 1)})
+
+    # With several partitions per shard, few tasks get more than one.
+    dealt = rows.withColumn("shard", F.pmod(draw, F.lit(shards))).repartition(_PARTITIONS_PER_SHARD * shards, "shard")
+    steps = dealt.sortWithinPartitions("shard", draw).mapInArrow(changes, "place long, step long")
+    with releasing_shuffles(rows.sparkSession):
+        totals = steps.groupBy("place").agg(F.sum(F.col("step").cast("double")).alias("step")).toArrow()
     shared.destroy()
     sums = np.zeros(state.size + 1)
     sums[totals["place"].to_numpy()] = totals["step"].to_numpy()

@@ -1,7 +1,8 @@
 """Identifying documents, storing what has been found about them, and joining it back."""
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow.fs import FileSystem
@@ -16,9 +17,9 @@ KEY = ("doc_id", "text_hash")
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
-    """Only the key and the text of each row."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), "text")
+def keyed_texts(docs: DataFrame, *also: str) -> DataFrame:
+    """Only the key and the text of each row, and the columns named."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash"), "text", *also)
 
 
 def attach(docs: DataFrame, findings: DataFrame, column: str, how: str = "left") -> DataFrame:
@@ -32,12 +33,22 @@ def attach(docs: DataFrame, findings: DataFrame, column: str, how: str = "left")
     return joined.select("docs.*", f"findings.{column}")
 
 
-def store(rows: DataFrame, purpose: str) -> DataFrame:
-    """Write rows to a scratch table in the shared folder, and free the shuffle files that made them.
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as it ends, for results that replace their lineage.
 
-    The table replaces the lineage, so those files would never be read again. Left to garbage
-    collection, the shuffles of all steps would occupy the executors' disks together.
+    Left to garbage collection, the shuffles of all steps would occupy the executors' disks together.
     """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)
+
+
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write rows to a scratch table in the shared folder, and free the shuffle files that made them."""
     return _written(rows, scratch_path(rows.sparkSession, purpose))
 
 
@@ -63,11 +74,6 @@ def open_location(uri: str) -> tuple[FileSystem, str]:
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with releasing_shuffles(rows.sparkSession):
         rows.write.parquet(path)
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

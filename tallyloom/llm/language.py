@@ -181,8 +181,7 @@ def _fit_weights(examples: DataFrame, idf: np.ndarray, n_languages: int, setting
                     all_squares[features] = squares = squares + gradient * gradient
                     all_pulls[features] = pulls + gradient - (np.sqrt(squares) - roots) / settings.alpha * weights
 
-        order = F.xxhash64(F.lit(epoch), "text", "label")
-        return train_round(examples.repartition(shards, order).sortWithinPartitions(order), state, improve)
+        return train_round(examples, F.xxhash64(F.lit(epoch), "text", "label"), shards, state, improve)
 
     shards = max(math.ceil(examples.count() / settings.shard_examples), 1)
     state = np.zeros((2, len(idf), n_languages), np.float32)

@@ -93,7 +93,7 @@ def _train(training: DataFrame, n_ids: int, dtype: np.dtype, settings: ScoringSe
     shards = max(math.ceil(counts.sum() / settings.rounds / settings.shard_tokens), 1)
     for number in range(settings.rounds):
         texts = training.where(F.pmod("draw", F.lit(settings.rounds)) == number).select("draw", "ids")
-        state = train_round(texts.repartition(shards, "draw").sortWithinPartitions("draw"), state, improve)
+        state = train_round(texts, F.xxhash64("draw"), shards, state, improve)
     trained = context.broadcast(state)
 
     def score(ids: pa.Array) -> pa.Array:
