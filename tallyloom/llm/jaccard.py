@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.sql_text import quoted
 from tallyloom.llm.arrays import mix, offsets_of, run_heads, window_hashes
 from tallyloom.llm.components import connected_components
 from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store, store_only_result
@@ -31,6 +32,7 @@ from tallyloom.llm.texts import Words, list_array, struct_array, text_function
 
 # How many times the share of shingles that a set may lack is looked at in step 2.
 _SCREEN_MARGIN = 1.6
+_VOTERS = 64
 
 _PROFILE = pa.struct({"digest": pa.binary(), "size": pa.int64(), "tokens": pa.list_(pa.int64())})
 
@@ -73,12 +75,12 @@ def drop_near_duplicates(docs: DataFrame, settings: JoinSettings = JoinSettings(
     """Keep one row of each group, that of its smallest id, with all its columns. Texts without words all stay."""
     groups = similarity_groups(docs, settings).where("n_shingles > 0").groupBy(*KEY, "is_first").count()
     affected = store(groups.where("count > 1 OR NOT is_first"), "near-duplicates")
-    others = [docs[f"`{name}`"] for name in docs.columns if name.lower() not in ("doc_id", "text")]
+    others = [quoted(name) for name in docs.columns if name.lower() not in ("doc_id", "text")]
     marked = attach(docs.select("doc_id", "text", F.struct(*others).alias("others")), affected, "is_first")
     kept = marked.where("is_first IS NULL")
     if not affected.where("is_first").isEmpty():
         kept = kept.unionByName(marked.where("is_first").dropDuplicates(["doc_id", "text"]))
-    return kept.select("doc_id", "text", "others.*").select(*(f"`{name}`" for name in docs.columns))
+    return kept.select("doc_id", "text", "others.*").select(*map(quoted, docs.columns))
 
 
 def _self_join(texts: DataFrame, settings: JoinSettings) -> DataFrame:
@@ -88,9 +90,10 @@ def _self_join(texts: DataFrame, settings: JoinSettings) -> DataFrame:
     profiles = store(profiles, "shingle-profiles")
 
     document = F.struct(F.isnull("doc_id").alias("is_unnamed"), *KEY)
-    members = F.min("set_id").alias("set_id"), F.count_distinct(document).alias("copies"), F.min(document).alias("first")
-    classes = store(profiles.where("size > 0").groupBy("digest").agg(*members), "distinct-sets")
-    distinct = profiles.join(classes.select("set_id", "copies"), "set_id")
+    members = F.count_distinct(document).alias("copies"), F.min(document).alias("first")
+    classes = profiles.where("size > 0").groupBy("digest").agg(F.min("set_id").alias("set_id"), *members)
+    classes = store(classes, "distinct-sets")
+    distinct = profiles.join(classes.select("set_id", "copies").hint("merge"), "set_id")
 
     sets = _ordered_sets(texts, _may_link(distinct, settings), settings)
     cliques = _cliques(sets, settings)
@@ -163,20 +166,21 @@ def _ordered_sets(texts: DataFrame, open_sets: DataFrame, settings: JoinSettings
 def _cliques(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The sets that certainly link with all others of the same ``root``, and how many documents those are.
 
-    A crowd's consensus is the shingles that most of its sets hold. Sets that hold ``a`` and ``b`` of
-    its ``n`` shingles share at least ``a + b - n``, so each set can check its own half of the bound.
+    Sets that hold ``a`` and ``b`` of any ``n`` shingles share at least ``a + b - n``, so each set can check
+    its own half of that bound. It is tightest for the crowd's consensus, the shingles that most of its
+    sets hold. A few dozen sets vote on that; a poor vote would cost time, but never a link.
     """
     crowded = sets.where("crowd IS NOT NULL")
-    if crowded.isEmpty():
+    crowds = store(crowded.groupBy("crowd").count().where(F.col("count") >= settings.crowd), "crowds")
+    if crowds.isEmpty():
         return crowded.selectExpr("set_id", "set_id root", "copies n_links").limit(0)
-    postings = crowded.select("crowd", "set_id", "copies", "size", F.explode("tokens").alias("token"))
-    crowds = crowded.groupBy("crowd").agg(F.count("*").alias("n_sets"))
-    consensus = join_summary(postings.groupBy("crowd", "token").count(), crowds, "crowd").where("2 * count > n_sets")
-    consensus = store(consensus.select("crowd", "token"), "consensus")
-    held = postings.join(consensus, ["crowd", "token"]).groupBy("crowd", "set_id", "copies", "size").count()
-    held = join_summary(held, consensus.groupBy("crowd").agg(F.count("*").alias("total")), "crowd")
-    is_close = f"{100 + settings.percent} * (2 * count - total) >= {2 * settings.percent} * size"
-    members = store(held.where(is_close).select("crowd", "set_id", "copies"), "clique-members")
+    voters = store(crowded.join(crowds, "crowd").where(F.pmod(F.xxhash64("set_id"), "count") < _VOTERS), "voters")
+    votes = voters.select("crowd", F.least("count", F.lit(_VOTERS)).alias("voters"), F.explode("tokens").alias("token"))
+    agreed = votes.groupBy("crowd", "voters", "token").count().where("2 * count > voters")
+    compared = join_summary(crowded, agreed.groupBy("crowd").agg(F.collect_list("token").alias("consensus")), "crowd")
+    surplus = 2 * F.size(F.array_intersect("tokens", "consensus")).cast("long") - F.size("consensus")
+    is_close = (100 + settings.percent) * surplus >= 2 * settings.percent * F.col("size")
+    members = store(compared.where(is_close).select("crowd", "set_id", "copies"), "clique-members")
     cliques = members.groupBy("crowd").agg(F.min("set_id").alias("root"), F.sum("copies").alias("documents"))
     return join_summary(members, cliques, "crowd").selectExpr("set_id", "root", "documents - copies n_links")
 
@@ -200,8 +204,8 @@ def _join_tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     inner_parts, outer_parts = F.col("inner_parts"), F.col("outer_parts")
     part = F.when(is_inner, outer_parts + F.pmod(draw, inner_parts)).otherwise(F.pmod(draw, outer_parts))
     partners = F.sequence(F.lit(0), outer_parts + F.when(is_inner, 0).otherwise(inner_parts) - 1)
-    tiles = visits.join(store(homes, "homes"), "home").withColumn("part", part).withColumn("other", F.explode(partners))
-    tiles = tiles.selectExpr(
+    tiles = visits.join(store(homes, "homes").hint("merge"), "home").withColumn("part", part)
+    tiles = tiles.withColumn("other", F.explode(partners)).selectExpr(
         *("home", "least(part, other) low", "greatest(part, other) high", "part"),
         *("set_id", "copies", "size", "coalesce(clique, -1 - set_id) clique", "tokens", "homes"),
     )
@@ -226,6 +230,8 @@ def _join_tiles(sets: DataFrame, settings: JoinSettings) -> DataFrame:
                 roots[np.isin(roots, merged)] = merged.min()
         return pa.table({"set_id": set_ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
+    # Left as the join has partitioned them, all tiles of a home would stay in one task.
+    tiles = tiles.repartition("home", "low", "high")
     return tiles.groupBy("home", "low", "high").applyInArrow(join_tile, "set_id long, root long, n_links long")
 
 
@@ -234,6 +240,6 @@ def _groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     roots = connected_components(links.select("set_id", "root")).withColumnRenamed("node", "set_id")
     totals = links.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     sets = classes.join(roots, "set_id", "left").join(totals, "set_id", "left")
-    sets = sets.selectExpr("digest", "first", "coalesce(root, set_id) root", "coalesce(n_links, 0) + copies - 1 n_links")
-    sets = store(sets.where("n_links > 0"), "linked-sets")
+    sets = sets.withColumn("n_links", F.expr("coalesce(n_links, 0) + copies - 1")).where("n_links > 0")
+    sets = store(sets.selectExpr("digest", "first", "coalesce(root, set_id) root", "n_links"), "linked-sets")
     return join_summary(sets.drop("first"), sets.groupBy("root").agg(F.min("first").alias("first")), "root")
