@@ -5,7 +5,7 @@ in place and which Spark moves as one value instead of one per token.
 """
 
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 from pathlib import Path
 from typing import Self
@@ -17,14 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tallyloom.llm.texts import Words
+from tallyloom.llm.texts import Words, is_between, list_array
 
 TOKEN = np.dtype("<u4")
 ENCODING_SLICE_BYTES = 4 << 20
 MAX_CACHE_BYTES = 64 << 20
 
-# Words with which to find out whether a tokenizer looks across white space.
-_PROBE_WORDS = ("The", "of", "New", "York's", "12", "3.5%", "(é)", "-", "中文", "again")
+# Words with which to find out whether a tokenizer looks across white space or closing punctuation.
+_PROBE_WORDS = ("The", "of", "New", "York's", "12", "3.5%", "(é)", "-", "中文", "Mr.", "e.g.", "U.S.", "again,")
+# The library's result objects are large, so it is given only this many texts at a time.
+_TEXTS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -47,30 +49,35 @@ class SharedTokenizer:
         if "encoder" not in state:
             state["encoder"] = _Encoder(state["definition"])
         offsets, ids = state["encoder"].encode(texts.fill_null(""))
+        # Each copy of the growing cache is too small to be reused, and Arrow's allocator would keep them all.
+        pa.default_memory_pool().release_unused()
         return offsets + np.arange(len(offsets)), np.insert(ids, offsets[1:], end_id).astype(TOKEN, copy=False)
 
 
 class _Encoder:
-    """Encodes each distinct word once if the tokenizer drops white space, and whole texts otherwise."""
+    """Encodes each distinct word once if that gives the tokenizer's own result, and whole texts otherwise."""
 
     def __init__(self, definition: str) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        suffix, vocabulary = getattr(self.tokenizer.model, "end_of_word_suffix", None), self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget_words()
-        alone = list(chain.from_iterable(self._tokenize(list(_PROBE_WORDS)).to_pylist()))
-        together = self._tokenize([gap.join(("", *_PROBE_WORDS, "")) for gap in (*" \t\n\v\f\r", " \n ")])
-        self.is_wordwise = all(ids == alone for ids in together.to_pylist())
+        probes = [gap.join(("", *_PROBE_WORDS, "")) for gap in (*" \t\n\v\f\r", " \n ")]
+        self.is_wordwise = self._encode_by_words(pa.array(probes)).equals(self._tokenize(probes))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if not self.is_wordwise:
-            ids = self._tokenize(texts.to_pylist())
-            return ids.offsets.to_numpy(), ids.values.to_numpy()
-        words = Words.of(texts)
+        ids = self._encode_by_words(texts) if self.is_wordwise else self._tokenize(texts.to_pylist())
+        return ids.offsets.to_numpy(), ids.values.to_numpy()
+
+    def _encode_by_words(self, texts: pa.Array) -> pa.ListArray:
+        words = _without_closing_marks(Words.of(texts))
         distinct, places = words.encoded()
         ids = self._look_up(distinct).take(places)
-        return ids.offsets.to_numpy()[words.offsets], ids.values.to_numpy()
+        return list_array(ids.offsets.to_numpy()[words.offsets], ids.values)
 
     def _look_up(self, distinct: pa.StringArray) -> pa.ListArray:
         if self.words.nbytes + self.ids.nbytes > MAX_CACHE_BYTES:
@@ -78,18 +85,37 @@ class _Encoder:
         places = pc.index_in(self.words, distinct).fill_null(len(distinct)).to_numpy()
         entries = np.full(len(distinct) + 1, -1)
         entries[places] = np.arange(len(places))
-        new = np.flatnonzero(entries[:-1] < 0)
+        is_new, is_plain = entries[:-1] < 0, pc.utf8_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain, mixed = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
+        new = np.append(plain, mixed)
         entries[new] = len(self.words) + np.arange(len(new))
-        new_words = distinct.take(new)
-        ids = pa.concat_arrays([self.ids, self._tokenize(new_words.to_pylist())])
-        self.words, self.ids = pa.concat_arrays([self.words, new_words]), ids
+        plain_ids = map(self._tokenize_as_one_text, _in_groups(distinct.take(plain).to_pylist()))
+        ids = pa.concat_arrays([self.ids, *plain_ids, self._tokenize(distinct.take(mixed).to_pylist())])
+        self.words, self.ids = pa.concat_arrays([self.words, distinct.take(new)]), ids
         return ids.take(entries[:-1])
 
     def _forget_words(self) -> None:
         self.words, self.ids = pa.array([], pa.string()), self._tokenize([])
 
+    def _tokenize_as_one_text(self, words: list[str]) -> pa.ListArray:
+        """This is twice as fast, and safe if there is exactly one word-ending token for each word of letters."""
+        ids = self._tokenize([" ".join(words)]).values
+        ends = np.flatnonzero(self.ends_word[ids.to_numpy()]) + 1
+        return list_array(np.append(0, ends), ids) if len(ends) == len(words) else self._tokenize(words)
+
     def _tokenize(self, texts: list[str]) -> pa.ListArray:
-        # The library's result objects are large, so only a few are alive at a time.
-        groups = (texts[start : start + 256] for start in range(0, len(texts), 256))
-        encodings = chain.from_iterable(self.tokenizer.encode_batch_fast(g, add_special_tokens=False) for g in groups)
-        return pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
+        groups = (self.tokenizer.encode_batch_fast(group, add_special_tokens=False) for group in _in_groups(texts))
+        return pa.array([encoding.ids for encoding in chain.from_iterable(groups)], pa.list_(pa.uint32()))
+
+
+def _in_groups(texts: list[str]) -> list[list[str]]:
+    return [texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL)]
+
+
+def _without_closing_marks(words: Words) -> Words:
+    """Make a word of its own of each final full stop or comma that follows a letter."""
+    last = words.ends - 1
+    is_mark = (words.data[last] == ord(".")) | (words.data[last] == ord(","))
+    cut = np.flatnonzero(is_mark & is_between(words.data[last - 1], "a", "z"))
+    starts, ends = np.insert(words.starts, cut + 1, last[cut]), np.insert(words.ends, cut, last[cut])
+    return replace(words, starts=starts, ends=ends, offsets=np.searchsorted(starts, words.byte_offsets))
