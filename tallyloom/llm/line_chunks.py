@@ -67,7 +67,7 @@ def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) ->
     Null, empty and one-line texts are unchanged, and a copy of a whole document becomes empty. Rows
     that agree in id and text are one document, so they do not remove each other.
     """
-    marked = attach(docs, _later_chunks(keyed_texts(docs), chunking), "removed_spans")
+    marked = attach(docs, _later_chunks(docs.select("doc_id", "text"), chunking), "removed_spans")
     return marked.withColumns(
         {
             "text": cut_spans("text", "removed_spans").cast("string"),
@@ -81,12 +81,13 @@ def _later_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
 
     This is left unevaluated, so that fetching the bytes and cutting the texts can share one shuffle.
     """
-    chunks = store(_fingerprints(texts, chunking), "line-chunks")
+    chunks = store(_fingerprints(keyed_texts(texts), chunking), "line-chunks")
     repeated = chunks.groupBy("fingerprint").count().where("count > 1")
     suspects = store(join_summary(chunks, repeated, "fingerprint", "left_semi"), "suspect-chunks")
 
     by_document = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("chunks"))
-    contents = attach(texts, by_document, "chunks", "inner").select(*KEY, F.col("text").cast("binary"), "chunks")
+    contents = keyed_texts(attach(texts, by_document, "chunks", "inner"), "chunks")
+    contents = contents.withColumn("text", F.col("text").cast("binary"))
     with_bytes = "transform(chunks, chunk -> struct(chunk.start, substring(text, chunk.start + 1, chunk.size) content))"
     occurrences = contents.select(*KEY, F.inline(F.expr(with_bytes)))
     place = F.struct(*KEY, "start")
