@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from tallyloom.llm.arrays import ranges, runs, stable_order, suffix_array
 from tallyloom.llm.spill import DiskQueue, StoredArray, Workspace, by_key
@@ -22,6 +23,7 @@ from tallyloom.llm.spill import DiskQueue, StoredArray, Workspace, by_key
 _KEY, _POSITION, _PREFIX = range(3)
 _MIN_BUCKETS = 32
 _SAMPLES_PER_BUCKET = 64
+_COMPARED_AT_ONCE = 2048
 
 
 def sorted_suffixes(text: np.ndarray, workspace: Workspace, cap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,17 +46,18 @@ class _Level:
         self.key_limit = (int(symbols.max()) + 1) * self.radix
         self.dtype = np.int32 if max(self.key_limit, self.size) < 2**31 - 1 else np.int64
         # The end of the string has the otherwise unused key 0, and nothing precedes its start.
-        nothing = [np.zeros(1, self.dtype)]
-        self.keys = workspace.store(chain((self._keys_of(*part) for part in self._runs()), nothing)).mapped()
-        self.run_before = workspace.store(chain(nothing, (self._ends_of(*part) for part in self._runs()))).mapped()
+        keys = chain((self._keys_of(*part) for part in self._runs()), [np.zeros(1)])
+        ends = chain([np.zeros(1)], (self._ends_of(*part) for part in self._runs()))
+        self.keys = workspace.store(block.astype(np.min_scalar_type(~self.key_limit)) for block in keys).mapped()
+        self.run_before = workspace.store(block.astype(np.min_scalar_type(-self.radix)) for block in ends).mapped()
 
     def sort(self, cap: int = 0) -> Iterator[np.ndarray]:
         """The tuples of all suffixes in descending order; with common prefixes if the symbols are bytes."""
         descending = self._sorted_seeds()
 
         def seeds() -> Iterator[tuple[np.ndarray, np.ndarray | int]]:
-            for block, previous in self._backwards(descending):
-                yield block, _common_prefixes(self.symbols, block, previous, cap) if cap else 0
+            for block in self._backwards(descending):
+                yield block[1:], _common_prefixes(self.symbols, block, cap) if cap else 0
 
         return self._induce_all(seeds(), cap)
 
@@ -80,9 +83,10 @@ class _Level:
 
     def _induce_all(self, seeds: Iterable[tuple[np.ndarray, np.ndarray | int]], cap: int) -> Iterator[np.ndarray]:
         ascending = self._induce(seeds, 1, cap)
-        large = self.workspace.store(block[self._is_large(block[:, _KEY]), _POSITION:] for block in ascending)
+        large = (block.compress(self._is_large(block[:, _KEY]), axis=0) for block in ascending)
+        large = self.workspace.store(block[:, _POSITION:] for block in large)
         # Going down, a suffix takes over the common prefix of the one that followed it on the way up.
-        return self._induce(((block[:, 0], above[:, 1]) for block, above in self._backwards(large)), -1, cap)
+        return self._induce(((block[1:, 0], block[:-1, 1]) for block in self._backwards(large)), -1, cap)
 
     def _induce(
         self, given: Iterable[tuple[np.ndarray, np.ndarray | int]], direction: int, cap: int
@@ -91,7 +95,7 @@ class _Level:
         queue = DiskQueue(self.workspace, self._bounds(direction, by_symbol=cap > 0))
         prefixes = _PrefixTracker(self.radix, cap) if cap else None
         for positions, common in given:
-            queue.push(self._tuples(positions, common, direction))
+            queue.push(self._tuples(self._keys_at(positions, direction), positions, common))
         queue.push(self._predecessors(np.array([self.size]), direction)[0])
         for block, end in queue.drain():
             induced, sources = self._predecessors(block[:, _POSITION], direction)
@@ -118,16 +122,19 @@ class _Level:
         """By key, the tuples of the runs of this pass's type that end at the positions, and whose each is."""
         lengths = self.run_before.take(positions) * direction
         sources = np.flatnonzero(lengths > 0)
-        lengths = lengths[sources]
-        induced = self._tuples(ranges(positions[sources] - lengths, lengths), 0, direction)
-        order = stable_order(induced[:, _KEY])
-        return induced.take(order, axis=0), np.repeat(sources, lengths)[order]
+        lengths = lengths.take(sources)
+        places = ranges(positions[sources] - lengths, lengths)
+        keys = self._keys_at(places, direction)
+        order = stable_order(keys)
+        return self._tuples(keys.take(order), places.take(order), 0), np.repeat(sources, lengths).take(order)
 
-    def _tuples(self, positions: np.ndarray, common: np.ndarray | int, direction: int) -> np.ndarray:
+    def _keys_at(self, positions: np.ndarray, direction: int) -> np.ndarray:
         """Going down, keys are mirrored so that the same queue serves."""
-        tuples, keys = np.empty((len(positions), 3), self.dtype), self.keys.take(positions)
-        tuples[:, _KEY] = keys if direction > 0 else self.key_limit - keys
-        tuples[:, _POSITION], tuples[:, _PREFIX] = positions, common
+        return self.keys.take(positions) if direction > 0 else self.key_limit - self.keys.take(positions)
+
+    def _tuples(self, keys: np.ndarray, positions: np.ndarray, common: np.ndarray | int) -> np.ndarray:
+        tuples = np.empty((len(positions), 3), self.dtype)
+        tuples[:, _KEY], tuples[:, _POSITION], tuples[:, _PREFIX] = keys, positions, common
         return tuples
 
     def _bounds(self, direction: int, by_symbol: bool) -> np.ndarray:
@@ -153,11 +160,10 @@ class _Level:
         return differ
 
     def _backwards(self, stored: StoredArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Use up an array from its end, in blocks, each row beside the one given before it or else itself."""
+        """Use up an array from its end, in blocks that are each led by the row given last, or else a filler."""
         for end in range(stored.length, 0, -self.workspace.block_rows):
             rows = stored.read(max(end - self.workspace.block_rows, 0), end + 1)[::-1]
-            rows = np.concatenate([rows[:1], rows]) if end == stored.length else rows
-            yield rows[1:], rows[:-1]
+            yield np.concatenate([rows[:1], rows]) if end == stored.length else rows
         self.workspace.discard(stored)
 
     def _is_large(self, keys: np.ndarray) -> np.ndarray:
@@ -179,8 +185,7 @@ class _Level:
 
     def _keys_of(self, values: np.ndarray, lengths: np.ndarray, is_large: np.ndarray) -> np.ndarray:
         """Within a symbol, L suffixes come first by rising repeats, and then S suffixes by falling repeats."""
-        signed = ranges(np.where(is_large, -values, values + 1) * self.radix - lengths, lengths)
-        return np.abs(signed).astype(self.dtype)
+        return np.abs(ranges(np.where(is_large, -values, values + 1) * self.radix - lengths, lengths))
 
     def _ends_of(self, _: np.ndarray, lengths: np.ndarray, is_large: np.ndarray) -> np.ndarray:
         """At the last symbol of each run its length, negated for an S run; 0 elsewhere."""
@@ -229,20 +234,18 @@ def _split(keys: np.ndarray, radix: int) -> tuple[np.ndarray, np.ndarray]:
     return symbols, np.minimum(rest, radix - rest)
 
 
-def _common_prefixes(text: np.ndarray, first: np.ndarray, second: np.ndarray, cap: int) -> np.ndarray:
-    """How many bytes, up to ``cap``, pairs of suffixes share, compared eight at a time."""
-    limits = np.minimum(len(text) - np.maximum(first, second), cap)
-    text = text if len(text) >= 8 else np.pad(text, (0, 8))
-    eight_bytes = np.ndarray(len(text) - 7, "<u8", text, strides=(1,))
-
-    def load(places: np.ndarray) -> np.ndarray:
-        within = np.minimum(places, len(eight_bytes) - 1)
-        return eight_bytes[within] >> (8 * (places - within)).astype(np.uint64)
-
-    lengths, pending, depth = np.zeros(len(first), np.int64), np.arange(len(first)), 0
-    while len(pending):
-        difference = load(first[pending] + depth) ^ load(second[pending] + depth)
-        lengths[pending] += np.bitwise_count(~difference & (difference - 1)) >> 3
-        depth += 8
-        pending = pending[(difference == 0) & (depth < limits[pending])]
-    return np.minimum(lengths, limits)
+def _common_prefixes(text: np.ndarray, positions: np.ndarray, cap: int) -> np.ndarray:
+    """How many bytes, up to ``cap``, each suffix but the first shares with the one before it."""
+    # Bytes near the end come from a padded copy, so that every suffix gives a full row.
+    tail_start = max(len(text) - cap, 0)
+    tail = sliding_window_view(np.pad(text[tail_start:], (0, cap + 1)), cap + 1)
+    body = sliding_window_view(text, cap + 1) if tail_start else tail
+    lengths = []
+    for start in range(0, len(positions) - 1, _COMPARED_AT_ONCE):
+        places = positions[start : start + _COMPARED_AT_ONCE + 1]
+        rows, in_tail = body[np.minimum(places, len(body) - 1)], places >= tail_start
+        rows[in_tail] = tail[places[in_tail] - tail_start]
+        differs = rows[1:] != rows[:-1]
+        differs[:, cap] = True
+        lengths.append(np.minimum(differs.argmax(axis=1), len(text) - np.maximum(places[1:], places[:-1])))
+    return np.concatenate(lengths)
