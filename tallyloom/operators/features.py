@@ -1,5 +1,6 @@
 """From a clean table to model inputs: plain numbers, indicators and value shares."""
 
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import groupby
@@ -137,13 +138,19 @@ class FeatureEncoder:
 
     def nonzero_entries(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns beside the position, name and value of each feature that is not 0."""
-        vectors = self.with_sparse_vector(self.shares.transform(rows)).withColumn("features", F.unwrap_udt("features"))
-        # A vector with few zeros is stored without its indices.
-        indices = f"coalesce(features.indices, sequence(0, {len(self.features) - 1}))"
-        entries = f"inline(arrays_zip({indices}, features.values)) AS (feature_position, feature_value)"
+        entries, positions = [], defaultdict(list)
+        for position, feature in enumerate(self.features):
+            if feature.is_indicator:
+                positions[feature.column] += [feature.level, position]
+            else:
+                entries.append(f"struct({position}, double({feature.sql}))")
+        for column, pairs in positions.items():
+            entries.append(f"struct(try_element_at(map({literal_list(pairs)}), {quoted(column)}), 1D)")
+        vector = f"CAST(array({', '.join(entries)}) AS ARRAY<STRUCT<feature_position: INT, feature_value: DOUBLE>>)"
         return (
-            vectors.selectExpr(*map(quoted, keep), entries)
-            .where("feature_value != 0")
+            self.shares.transform(rows)
+            .selectExpr(*map(quoted, keep), f"inline({vector})")
+            .where("feature_position IS NOT NULL AND feature_value != 0")
             .selectExpr("*", f"string(array({literal_list(self.names)})[feature_position]) AS feature_name")
         )
 
