@@ -18,7 +18,7 @@ from tallyloom.functions.pixels import SIGNATURES, image_format, is_cut_off
 from tallyloom.plans.large_rows import map_large_rows
 from tallyloom.plans.scratch import scratch_path
 from tallyloom.sources import storage
-from tallyloom.sources.file_tree import open_filesystem, read_files
+from tallyloom.sources.file_tree import open_filesystem, read_files, task_count
 from tallyloom.sources.tables import ANY_FILE_AGE
 
 _DECODED = pa.schema({"image_format": pa.string(), "height": pa.int32(), "width": pa.int32(), "pixels": pa.binary()})
@@ -36,7 +36,7 @@ def scan_images(listing: DataFrame, root: str) -> DataFrame:
     is_visible = ~F.col("file_path").rlike(_UNLISTED)
     filled = listing.where("size_bytes > 0")
     has_colon = F.bool_or(F.contains("file_path", F.lit(":"))).alias("has_colon")
-    counts = F.count("*").alias("files"), F.count_if(is_visible).alias("visible")
+    counts = F.count("*").alias("files"), F.count_if(is_visible).alias("visible"), F.sum("size_bytes").alias("size")
     folders = filled.groupBy(folder.alias("name")).agg(has_colon, *counts).collect()
     # Hadoop cannot open a name with a colon, so no folder above such a file is read in place.
     avoided = {above for each in folders if each.has_colon for above in PurePosixPath(each.name, "file").parents}
@@ -45,7 +45,10 @@ def scan_images(listing: DataFrame, root: str) -> DataFrame:
 
     parts = [_nothing_decoded(listing.where("size_bytes = 0"))]
     if in_place:
-        parts.append(_decoded(_read(listing.sparkSession, root, list(in_place)).where(is_in_place), root))
+        # Spark reckons 4 MB for opening a file, which would give a task only a few dozen small pictures.
+        spark = listing.sparkSession
+        tasks = task_count(spark, sum(each.files for each in folders), sum(each.size for each in folders))
+        parts.append(_decoded(_read(spark, root, list(in_place)).where(is_in_place).coalesce(tasks), root))
     if sum(in_place.values()) < sum(each.files for each in folders):
         parts += _through_scratch(read_files(filled.where(~is_in_place), root))
     return reduce(DataFrame.unionByName, parts).withColumn("is_valid", F.isnotnull("pixels"))
