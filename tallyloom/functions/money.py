@@ -7,7 +7,11 @@ would let the order of addition decide the last cent.
 Casting every amount to a decimal is exact too, but slow. Here an amount is split into two
 integers, its nearest whole cents and the millionths left over, and only the rare amount with a
 fraction of a cent goes through a decimal. Integer sums can be merged in any order, across tasks,
-files or micro-batches. Totals can reach about 9e16; null, NaN and infinite amounts are skipped.
+files or micro-batches. They can reach about 9e16; null, NaN and infinite amounts are skipped.
+
+An amount of ``VAST_AMOUNT`` or more is too large for a double to hold its cents. Such amounts are
+added apart, in floating point, so an absurd one neither stops a report nor blurs the other amounts:
+once it is refunded, the total is exact again.
 """
 
 from pyspark.sql import Column
@@ -16,28 +20,35 @@ from pyspark.sql import functions as F
 from tallyloom.functions.sql_text import finite, quoted
 
 MICROS_PER_CENT = 10_000
+VAST_AMOUNT = 2**53 // 100
 
 
-def money_parts(column: str) -> tuple[str, str]:
-    """SQL for an amount's whole cents and leftover millionths, the two integers to add up."""
+def money_parts(column: str) -> tuple[str, str, str]:
+    """SQL for the terms to add up: an ordinary amount's whole cents and leftover millionths, and a vast amount."""
     amount = f"double({quoted(column)})"
-    cents = f"bigint(rint({finite(amount)} * 100))"
+    is_ordinary = f"abs({amount}) < {VAST_AMOUNT}"
+    cents = f"bigint(rint(IF({is_ordinary}, {amount}, NULL) * 100))"
     exact_micros = f"CAST({amount} AS DECIMAL(24, 6)) * 1000000"
     leftover = f"bigint({exact_micros} - {cents} * {MICROS_PER_CENT}BD)"
-    return cents, f"IF({cents} / 100 != {amount}, {leftover}, 0L)"
+    return cents, f"IF({cents} / 100 != {amount}, {leftover}, 0L)", f"IF({is_ordinary}, NULL, {finite(amount)})"
 
 
-def floored_cents(cents: str, micros: str) -> str:
-    """SQL that turns the two sums of :func:`money_parts` into a whole number of cents."""
-    return f"({cents} + ({micros} - pmod({micros}, {MICROS_PER_CENT})) div {MICROS_PER_CENT})"
+def floored_total(cents: str, micros: str, vast: str, in_cents: bool = False) -> str:
+    """SQL that turns the three sums of :func:`money_parts` into their total, floored to cents."""
+    unit = 1 if in_cents else 100
+    ordinary = f"({cents} + ({micros} - pmod({micros}, {MICROS_PER_CENT})) div {MICROS_PER_CENT}) / {unit}"
+    return f"IF({vast} IS NULL, {ordinary}, {vast} * {100 // unit} + coalesce({ordinary}, 0))"
 
 
 def sum_in_cents(column: str) -> Column:
     """Aggregate a column to its money total, as a whole number of cents."""
-    cents, micros = money_parts(column)
-    return F.expr(floored_cents(f"sum({cents})", f"sum({micros})"))
+    return F.expr(floored_total(*_sums(column), in_cents=True))
 
 
 def sum_floor_cents(column: str) -> Column:
     """Aggregate a column to its money total, null if it has no finite amount."""
-    return sum_in_cents(column) / 100
+    return F.expr(floored_total(*_sums(column)))
+
+
+def _sums(column: str) -> list[str]:
+    return [f"sum({part})" for part in money_parts(column)]

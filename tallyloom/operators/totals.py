@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.money import floored_cents, money_parts
+from tallyloom.functions.money import floored_total, money_parts
 from tallyloom.functions.sql_text import finite, quoted
 
 
@@ -36,8 +36,8 @@ def finite_sum(name: str, column: str) -> Measure:
 
 def money_total(name: str, column: str) -> Measure:
     """The exact sum of a column's amounts, floored to cents."""
-    cents, micros = f"{name}_cents", f"{name}_micros"
-    return Measure(name, dict(zip((cents, micros), money_parts(column))), f"{floored_cents(cents, micros)} / 100")
+    sums = f"{name}_cents", f"{name}_micros", f"{name}_vast"
+    return Measure(name, dict(zip(sums, money_parts(column))), floored_total(*sums))
 
 
 @dataclass(frozen=True)

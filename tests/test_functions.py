@@ -43,6 +43,11 @@ def test_money_total_floors_the_exact_sum(spark):
     assert money_totals(spark, [amounts for amounts, _ in cases]) == [total for _, total in cases]
 
 
+def test_an_absurd_amount_neither_stops_nor_blurs_a_money_total(spark):
+    groups = [[1e17], [1e17, 32.0], [1e17, 0.29, -1e17, 0.005, 0.005], [-1e300, NAN, 1.0], [9e16, 9e16], [0.29]]
+    assert money_totals(spark, groups) == [1e17, 1e17 + 32, 0.3, -1e300, 1.8e17, 0.29]
+
+
 def test_money_total_equals_decimal_arithmetic(spark):
     chance = random.Random(7)
     groups = [
