@@ -48,6 +48,7 @@ OPTIONS = {
     "fits_at_once": {"type": int, "default": ForestStudy.fits_at_once, "help": "forests that are fitted side by side"},
     "multi_line": {"action": "store_true", "help": "allow line breaks in quoted fields; each file is then one task"},
     "overwrite": {"action": "store_true", "help": "draw the split anew even if one is stored"},
+    "brightness_draws": {"type": int, "default": 1, "help": "random shifts per scan; 7 give each epoch a new one"},
     "inventory": {"help": "a Parquet table of file_path values, used instead of listing very large folders"},
     "features": {"nargs": "+", "help": "train on these features, such as those that an earlier run selected"},
     "model_uri": {"required": True, "help": "the folder 'model' that a training job wrote"},
@@ -172,11 +173,13 @@ def scans_split(spark: SparkSession, args: Arguments) -> None:
     scan_job.split_image_tree(spark, args.data_source, args.output_uri, args.overwrite, inventory)
 
 
-@job("backbone", "overwrite", "inventory")
+@job("backbone", "overwrite", "inventory", "brightness_draws")
 def scans_train(spark: SparkSession, args: Arguments) -> None:
     """Train and evaluate a classifier on a frozen backbone."""
     backbone, inventory = _backbone(spark, args.backbone), args.inventory and spark.read.parquet(args.inventory)
-    scan_job.train_scan_classifier(spark, args.data_source, args.output_uri, backbone, args.overwrite, inventory)
+    scan_job.train_scan_classifier(
+        spark, args.data_source, args.output_uri, backbone, args.overwrite, inventory, args.brightness_draws
+    )
 
 
 @job("backbone", "model_uri")

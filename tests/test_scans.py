@@ -1,6 +1,7 @@
 import hashlib
 import os
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -8,6 +9,7 @@ import pytest
 
 from tallyloom.functions.pixels import decode_rgb
 from tallyloom.scans import queries, sql, streams
+from tallyloom.scans.classifier import TRAINING, train_head
 from tallyloom.scans.filters import BACKBONE_FILTERS
 from tallyloom.scans.job import classify_image_tree, split_image_tree, train_scan_classifier
 from tallyloom.scans.manifest import SCAN_FILES, labeled_manifest
@@ -162,6 +164,19 @@ def test_training_history(spark, small_dir):
     assert values["train", "loss"][7] < values["train", "loss"][1]
 
 
+def test_each_epoch_trains_on_its_own_brightness_draw(spark):
+    scans = spark.range(20, numPartitions=1).selectExpr(
+        "string(id) file_path", "string(id % 2) label", "'train' split_name", "array(id % 2 + 0D, id / 9) embedding"
+    )
+
+    def weights_by_epoch(draws):
+        drawn = scans.selectExpr("*", f"array({draws}) shifted_embeddings")
+        return [network.weights.tolist() for network in train_head(drawn, 2, replace(TRAINING, epochs=2)).history]
+
+    one_draw, two_draws = weights_by_epoch("embedding"), weights_by_epoch("embedding, reverse(embedding)")
+    assert one_draw[0] == two_draws[0] and one_draw[1] != two_draws[1]
+
+
 def test_history_keeps_its_shape_without_training_scans(spark, edge_dir):
     curves = queries.training_history(spark, edge_dir).toPandas()
     assert len(curves) == 56 and curves.groupby("split_name").row_count.max().to_dict() == {"train": 0, "val": 2}
