@@ -13,8 +13,8 @@ from tallyloom.llm.documents import releasing_shuffles
 
 # Changes are added up as integers, so the result does not depend on the order in which tasks end.
 _FIXED_POINT = 2.0**20
+# One more entry after the state's own counts the shards.
 _SHARD_COUNT = -1
-_PARTITIONS_PER_SHARD = 3
 
 
 def train_round(
@@ -27,13 +27,16 @@ def train_round(
     """The mean of the states that ``improve`` makes, in place, from each shard that has rows.
 
     ``draw``, a hash of each row, decides its shard and its turn there, so partitioning has no say in
-    the result. Tasks emit only the entries that they changed and Spark sums them by place, so no
-    process holds more than one copy of the state. A retried task repeats its work exactly.
+    the result. A task adds up the changes of all its shards and emits the entries that moved, and Spark
+    sums them by place. So the number of tasks and of rows summed follows the session's shuffle
+    partitions, not the number of shards. A retried task repeats its work exactly.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(state)
+    spark = rows.sparkSession
+    shared = spark.sparkContext.broadcast(state)
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy())))
+        summed = np.zeros(shared.value.size + 1, np.int64)
         for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
             own = shared.value.copy()
             improve(own, shard)
@@ -41,13 +44,16 @@ def train_round(
             steps = (own.ravel()[places].astype(np.float64) - shared.value.ravel()[places]) * _FIXED_POINT
             if not np.isfinite(steps).all():
                 raise ArithmeticError("Training diverged; lower the learning rate")
-            steps = np.rint(steps).astype(np.int64)
-            yield pa.record_batch({"place": np.append(places, _SHARD_COUNT), "step": np.append(steps, 1)})
-
-    # With several partitions per shard, few tasks get more than one.
-    dealt = rows.withColumn("shard", F.pmod(draw, F.lit(shards))).repartition(_PARTITIONS_PER_SHARD * shards, "shard")
+            summed[places] += np.rint(steps).astype(np.int64)
+            summed[_SHARD_COUNT] += 1
+        moved = np.flatnonzero(summed)
+        yield pa.record_batch({"place": moved, "step": summed[moved]})
+
+    # Shards are dealt in turn. Hashing so few keys would leave some tasks idle and give others several.
+    tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
+    dealt = rows.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int")).repartitionById(tasks, "shard")
     steps = dealt.sortWithinPartitions("shard", draw).mapInArrow(changes, "place long, step long")
-    with releasing_shuffles(rows.sparkSession):
+    with releasing_shuffles(spark):
         totals = steps.groupBy("place").agg(F.sum(F.col("step").cast("double")).alias("step")).toArrow()
     shared.destroy()
     sums = np.zeros(state.size + 1)
