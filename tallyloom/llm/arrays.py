@@ -32,6 +32,12 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
+def put_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """``table[places] = rows`` for contiguous arrays of one type. Moving a short row as one item is much faster."""
+    row = np.dtype((np.void, table.nbytes // len(table)))
+    np.frombuffer(table, row).put(places, np.frombuffer(rows, row))
+
+
 def run_heads(values: np.ndarray) -> np.ndarray:
     """True where a value differs from the one before it, and for the first."""
     heads = np.ones(len(values), bool)
@@ -41,8 +47,10 @@ def run_heads(values: np.ndarray) -> np.ndarray:
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and length of each run of equal values."""
-    starts = np.flatnonzero(run_heads(values))
-    return starts, np.diff(starts, append=len(values))
+    is_bound = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
+    (bounds,) = is_bound.nonzero()
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 def true_spans(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

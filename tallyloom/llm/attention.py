@@ -6,19 +6,21 @@ and gives it between ``stride`` and twice as many tokens of context.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyloom.llm.arrays import offsets_of, owners, ranges, run_heads, runs, stable_order
+from tallyloom.llm.arrays import offsets_of, owners, put_rows, ranges, run_heads, runs, stable_order
 from tallyloom.llm.output_tree import BRANCHES, Choices, OutputTree, bounded
 
 # As a target this id is padding, and as an input it selects the last embedding, that of a text's start.
 _NO_TOKEN = -1
 _INITIAL_SQUARES = 1.0
+# The layers take a batch in blocks whose arrays stay in a core's cache. Their size affects only rounding.
+_BLOCK_TILES = 128
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class AttentionModel:
     def __init__(self, architecture: Architecture, tree: OutputTree, state: np.ndarray | None = None) -> None:
         width, hidden, self.stride = architecture.width, architecture.hidden, architecture.stride
         shapes = {
-            "embedding": (len(tree.depths), width),
+            "embedding": (len(tree.log_frequencies), width),
             "query": (width, width),
             "distance": (2 * self.stride,),
             "value": (width, width),
@@ -85,69 +87,52 @@ class AttentionModel:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """The natural log probability of each target given the tokens before it; 0 for padding."""
-        return self._forward(windows)[0].log_probabilities.reshape(windows.targets.shape)
+        states = np.concatenate([block.states for block in self._forward(windows)])
+        return self._choices(states, windows).log_probabilities().reshape(windows.targets.shape)
 
     def learn(self, windows: Windows, rate: float) -> None:
         """Take one AdaGrad step, touching only the embeddings and output nodes that the batch uses."""
         for name, (rows, gradient) in self.gradients(windows).items():
             squares = gradient * gradient
-            squares += self._squares[name][rows]
-            self._squares[name][rows] = squares
+            squares += self._squares[name].take(rows, 0)
+            put_rows(self._squares[name], rows, squares)
             gradient /= np.sqrt(squares, out=squares)
-            gradient *= rate
-            self.weights[name][rows] -= gradient
+            gradient *= -rate
+            gradient += self.weights[name].take(rows, 0)
+            put_rows(self.weights[name], rows, gradient)
 
-    def gradients(self, windows: Windows) -> dict[str, tuple[np.ndarray | slice, np.ndarray]]:
+    def gradients(self, windows: Windows) -> dict[str, tuple[np.ndarray, np.ndarray]]:
         """For each weight array, the rows that the summed negative log probability depends on, and how."""
-        weights, stride = self.weights, self.stride
-        choices, own, visible, queries, attention, context, mixed, hidden = self._forward(windows)
-        by_state, by_output = choices.gradients()
-        by_hidden = by_state @ weights["contract"].T
-        by_hidden *= hidden > 0
-        by_mixed = by_state + by_hidden @ weights["expand"].T
-        by_context = by_mixed @ weights["value"].T
-        by_scores = by_context.reshape(queries.shape) @ visible.transpose(0, 2, 1)
-        by_scores -= _row_sums(by_context * context).reshape(-1, stride, 1)
-        by_scores *= attention
-        by_queries = (by_scores @ visible).reshape(own.shape)
-        by_visible = attention.transpose(0, 2, 1) @ by_context.reshape(queries.shape)
-        by_visible += by_scores.transpose(0, 2, 1) @ queries
-
-        by_inputs = np.zeros((len(queries) + 1, *queries.shape[1:]), queries.dtype)
-        by_inputs[1:] = (by_mixed + by_queries @ weights["query"].T).reshape(queries.shape) + by_visible[:, stride:]
-        by_inputs[:-1] += by_visible[:, :stride]
+        blocks = list(self._forward(windows))
+        choices = self._choices(np.concatenate([block.states for block in blocks]), windows)
+        by_states, nodes, by_output = choices.gradients()
+        by_inputs = np.zeros((windows.inputs.size, by_states.shape[1]), by_states.dtype)
+        by_layers, size = Counter(), _BLOCK_TILES * self.stride
+        while blocks:
+            start = (len(blocks) - 1) * size
+            own = by_states[start : start + size], by_inputs[start : start + size + self.stride]
+            by_layers.update(blocks.pop().gradients(*own))
+        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_layers["distance"])
+        by_layers["distance"] = by_distance.astype(by_states.dtype)
+
         ids = windows.inputs.ravel()
         order = stable_order(ids - _NO_TOKEN)
         heads, _ = runs(ids.take(order))
-        by_distance = np.bincount(np.maximum(self._distances, 0).ravel(), by_scores.sum(axis=0).ravel())
-        everything = slice(None)
         return {
-            "embedding": (ids[order[heads]], np.add.reduceat(by_inputs.reshape(len(ids), -1).take(order, 0), heads)),
-            "query": (everything, own.T @ by_queries),
-            "distance": (everything, by_distance),
-            "value": (everything, context.T @ by_mixed),
-            "expand": (everything, mixed.T @ by_hidden),
-            "contract": (everything, hidden.T @ by_state),
-            "output": (choices.nodes, by_output),
+            "embedding": (ids.take(order.take(heads)), np.add.reduceat(by_inputs.take(order, 0), heads)),
+            "output": (nodes, by_output),
+            **{name: (np.arange(len(gradient)), gradient) for name, gradient in by_layers.items()},
         }
 
-    def _forward(self, windows: Windows) -> tuple:
-        weights, stride = self.weights, self.stride
-        embedded = weights["embedding"].take(windows.inputs.ravel(), axis=0)
-        own, visible = embedded[stride:], sliding_window_view(embedded, 2 * stride, axis=0)[::stride].transpose(0, 2, 1)
-        queries = (own @ weights["query"]).reshape(len(visible), stride, -1)
-        attention = queries @ visible.transpose(0, 2, 1)
-        np.exp(bounded(attention), out=attention)
-        # The mask: no token sees a later one, nor the text before its own.
-        attention *= np.exp(weights["distance"])[self._distances] * (self._distances >= 0)
-        attention[windows.starts_text, :, :stride] = 0
-        attention *= 1 / _row_sums(attention).reshape(-1, stride, 1)
-        context = (attention @ visible).reshape(own.shape)
-        mixed = own + context @ weights["value"]
-        hidden = mixed @ weights["expand"]
-        np.maximum(hidden, np.zeros_like(hidden), out=hidden)
-        choices = Choices(self.tree, weights["output"], mixed + hidden @ weights["contract"], windows.targets.ravel())
-        return choices, own, visible, queries, attention, context, mixed, hidden
+    def _forward(self, windows: Windows) -> Iterator["_Block"]:
+        # The mask: no token sees a later one.
+        reach = np.exp(self.weights["distance"])[self._distances] * (self._distances >= 0)
+        for start in range(0, len(windows.targets), _BLOCK_TILES):
+            end = start + _BLOCK_TILES
+            yield _Block(self.weights, reach, windows.inputs[start : end + 1], windows.starts_text[start:end])
+
+    def _choices(self, states: np.ndarray, windows: Windows) -> Choices:
+        return Choices(self.tree, self.weights["output"], states, windows.targets.ravel())
 
     def _initialise(self) -> None:
         random, self.state[1] = np.random.default_rng(0), _INITIAL_SQUARES
@@ -156,6 +141,70 @@ class AttentionModel:
         self.weights["distance"][:] = -0.5 * np.log1p(np.arange(2 * self.stride))
 
 
+class _Block:
+    """Consecutive tiles taken through both layers: their final ``states``, and what the gradients need."""
+
+    def __init__(
+        self, weights: dict[str, np.ndarray], reach: np.ndarray, inputs: np.ndarray, starts_text: np.ndarray
+    ) -> None:
+        self._weights, stride = weights, inputs.shape[1]
+        embedded = weights["embedding"].take(inputs.ravel(), 0)
+        self._own, self._visible = embedded[stride:], _overlapping(embedded, stride)
+        # Small products are twice as fast if their right side is not a transposed view.
+        self._keys = _overlapping(np.asfortranarray(embedded), stride).transpose(0, 2, 1)
+        self._queries = (self._own @ weights["query"]).reshape(len(starts_text), stride, -1)
+        self._attention = attention = bounded(self._queries @ self._keys)
+        np.exp(attention, out=attention)
+        attention *= reach
+        # No token sees the text before its own.
+        attention[starts_text, :, :stride] = 0
+        attention *= 1 / _row_sums(attention).reshape(-1, stride, 1)
+        self._context = (attention @ self._visible).reshape(self._own.shape)
+        self._mixed = self._context @ weights["value"]
+        self._mixed += self._own
+        self._hidden = self._mixed @ weights["expand"]
+        self._hidden.clip(0, np.inf, out=self._hidden)
+        self.states = self._hidden @ weights["contract"]
+        self.states += self._mixed
+
+    def gradients(self, by_states: np.ndarray, by_inputs: np.ndarray) -> dict[str, np.ndarray]:
+        """Add the gradient by the embedded inputs to ``by_inputs``, and return those by the layers' weights.
+
+        That by ``distance`` has an entry for every pair of a token and a place in its window.
+        """
+        backwards = {name: self._weights[name].T.copy() for name in ("query", "value", "expand", "contract")}
+        tiles, stride, width = shape = self._queries.shape
+        by_hidden = by_states @ backwards["contract"]
+        by_hidden *= (self._hidden > 0).view(np.uint8)
+        found = {"contract": self._hidden.T @ by_states, "expand": self._mixed.T @ by_hidden}
+        by_mixed = by_hidden @ backwards["expand"]
+        by_mixed += by_states
+        found["value"] = self._context.T @ by_mixed
+
+        by_context = by_mixed @ backwards["value"]
+        by_scores = by_context.reshape(shape) @ self._keys
+        by_scores -= _row_sums(by_context * self._context).reshape(tiles, stride, 1)
+        by_scores *= self._attention
+        found["distance"] = np.add.reduce(by_scores.reshape(tiles, -1))
+        by_queries = (by_scores @ self._visible).reshape(-1, width)
+        found["query"] = self._own.T @ by_queries
+        by_mixed += by_queries @ backwards["query"]
+        by_inputs[stride:] += by_mixed
+
+        by_visible = self._attention.transpose(0, 2, 1) @ by_context.reshape(shape)
+        by_visible += by_scores.transpose(0, 2, 1) @ self._queries
+        by_tiles = by_inputs.reshape(tiles + 1, stride, width)
+        by_tiles[:-1] += by_visible[:, :stride]
+        by_tiles[1:] += by_visible[:, stride:]
+        return found
+
+
+def _overlapping(rows: np.ndarray, stride: int) -> np.ndarray:
+    """A view of a contiguous matrix as windows of twice ``stride`` rows, one starting every ``stride`` rows."""
+    shape = len(rows) // stride - 1, 2 * stride, rows.shape[1]
+    return np.ndarray(shape, rows.dtype, rows, strides=(stride * rows.strides[0], *rows.strides))
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     # For short rows a matrix product is several times faster than a reduction.
     return values.reshape(-1, values.shape[-1]) @ np.ones(values.shape[-1], values.dtype)

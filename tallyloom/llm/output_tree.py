@@ -5,12 +5,13 @@ model is exactly the unigram model, and the network only has to learn what the c
 """
 
 import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-from tallyloom.llm.arrays import offsets_of, ranges, runs, stable_order
+from tallyloom.llm.arrays import offsets_of, put_rows, ranges, runs, stable_order
 
 BRANCHES = 16
 
@@ -20,13 +21,12 @@ _TILE = 16
 
 @dataclass(frozen=True)
 class OutputTree:
-    """``paths[:, t]`` lists the edges above token ``t`` as ``node * BRANCHES + branch``, and then -1.
+    """``paths[:, t]`` lists the edges from the root to token ``t`` as ``node * BRANCHES + branch``, and then -1.
 
-    The token -1 has no edges and probability 1.
+    The root is the last node. The token -1 has no edges and probability 1.
     """
 
     paths: np.ndarray
-    depths: np.ndarray
     shares: np.ndarray
     log_frequencies: np.ndarray
 
@@ -47,64 +47,110 @@ class OutputTree:
         levels = [np.append(edge_above[: len(counts)], -1)]
         while (levels[-1] >= 0).any():
             levels.append(np.where(levels[-1] >= 0, edge_above[leaves + levels[-1] // BRANCHES], -1))
-        paths = np.array(levels, np.int32)
+        upwards = np.array(levels, np.int32)
+        depths = (upwards >= 0).sum(axis=0)
+        paths = np.take_along_axis(upwards, np.maximum(depths - 1 - np.arange(len(levels))[:, None], -1), axis=0)
         shares = np.float32(weights / np.sum(weights, axis=1, keepdims=True))
-        return cls(paths, (paths >= 0).sum(axis=0), shares, np.append(np.log(counts / counts.sum()), 0))
+        return cls(paths, shares, np.append(np.log(counts / counts.sum()), 0))
+
+    def descend(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each level from the root, the places of the tokens that reach it and their edges; the last is empty."""
+        places = np.arange(len(tokens))
+        for level in self.paths:
+            edges = level.take(tokens.take(places))
+            (reached,) = (edges >= 0).nonzero()
+            places = places.take(reached)
+            yield places, edges.take(reached)
+            if not len(places):
+                return
 
 
 class Choices:
-    """All choices of one batch of targets, grouped by node into equal tiles for batched products."""
+    """All choices of one batch of targets.
+
+    Every target has a choice at the root, which takes the states as they lie. The choices further
+    down are grouped by node into equal tiles for batched products.
+    """
 
     def __init__(self, tree: OutputTree, node_weights: np.ndarray, states: np.ndarray, targets: np.ndarray) -> None:
-        paths = tree.paths[: tree.depths.take(targets).max()].take(targets, axis=1)
-        places = np.flatnonzero(paths >= 0)
-        self._shape, self._places = paths.shape, places.take(stable_order(paths.take(places)))
-        edges, token = paths.take(self._places), self._places - self._places // len(targets) * len(targets)
-        nodes = edges // BRANCHES
+        self._tree, self._node_weights, self._targets = tree, node_weights, targets
+        (real, *self._levels), (root_edges, *lower_edges) = zip(*tree.descend(targets))
+        self._root = _Tiles(states[None], node_weights[-1:], tree.shares[-1:], real, root_edges)
+
+        self._tokens, edges = np.concatenate(self._levels), np.concatenate(lower_edges)
+        order = stable_order(edges)
+        nodes = edges.take(order) // BRANCHES
         heads, counts = runs(nodes)
-        self.nodes, self._tiles = nodes[heads], -(-counts // _TILE)
-        tile_nodes = self.nodes.repeat(self._tiles)
-        self._rows = ranges(offsets_of(self._tiles)[:-1] * _TILE, counts)
-        self._taken = (self._rows - nodes) * BRANCHES + edges
-
-        sources = np.zeros(len(tile_nodes) * _TILE, np.int64)
-        sources[self._rows] = token
-        self._states = states.take(sources, axis=0).reshape(len(tile_nodes), _TILE, -1)
-        self._weights, self._shares = node_weights.take(tile_nodes, axis=0), tree.shares.take(tile_nodes, axis=0)
-        scores = bounded(self._states @ self._weights)
-        chosen = scores.take(self._taken)
+        self._nodes, self._tile_counts = nodes.take(heads), (counts + (_TILE - 1)) // _TILE
+        self._first_tiles = offsets_of(self._tile_counts)
+        rows = np.empty(len(edges), np.intp)
+        rows[order] = ranges(self._first_tiles[:-1] * _TILE, counts)
+        sources = np.zeros((self._first_tiles[-1], _TILE), np.intp)
+        sources.ravel()[rows] = self._tokens
+        tile_nodes = self._nodes.repeat(self._tile_counts)
+        tiles = states.take(sources, 0), node_weights.take(tile_nodes, 0), tree.shares.take(tile_nodes, 0)
+        self._below = _Tiles(*tiles, rows, edges)
+
+    def log_probabilities(self) -> np.ndarray:
+        """The natural log probability of each target."""
+        scores = self._tree.log_frequencies.take(self._targets)
+        scores[self._root.rows] += self._root.gains()
+        return scores + np.bincount(self._tokens, self._below.gains(), minlength=len(scores))
+
+    def gradients(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For the summed negative log probability: the gradient by the states, the nodes used, and that by them.
+
+        It is written over the states and the odds, so it can be taken only once.
+        """
+        nodes, first_tiles = np.append(self._nodes, len(self._node_weights) - 1), self._first_tiles.tolist()
+        shares = self._tree.shares.take(nodes, 0)[:, None, :]
+        backwards = np.ascontiguousarray((self._node_weights.take(nodes, 0) * shares).transpose(0, 2, 1))
+        by_states, by_root = self._root.gradients(self._tree.shares, backwards[-1:])
+        by_rows, by_tiles = self._below.gradients(self._tree.shares, backwards[:-1].repeat(self._tile_counts, 0))
+
+        by_weights = np.concatenate([by_tiles.take(self._first_tiles[:-1], 0), by_root])
+        for node in (self._tile_counts > 1).nonzero()[0].tolist():
+            np.add.reduce(by_tiles[first_tiles[node] : first_tiles[node + 1]], out=by_weights[node])
+        by_weights *= shares
+
+        done = 0
+        for tokens in self._levels:
+            sums = by_rows.take(self._below.rows[done : done + len(tokens)], 0)
+            sums += by_states.take(tokens, 0)
+            put_rows(by_states, tokens, sums)
+            done += len(tokens)
+        return by_states, nodes, by_weights
+
+
+class _Tiles:
+    """Tiles of states that each face one node. Those of their ``rows`` that are no padding take the ``edges``."""
+
+    def __init__(
+        self, states: np.ndarray, weights: np.ndarray, shares: np.ndarray, rows: np.ndarray, edges: np.ndarray
+    ) -> None:
+        self.rows, self._states, self._edges = rows, states, edges
+        self._taken = (rows - edges // BRANCHES) * BRANCHES + edges
+        scores = bounded(states @ weights)
         self._odds = np.exp(scores, out=scores)
-        self._totals = (self._odds @ self._shares[:, :, None]).take(self._rows)
-        gains = np.bincount(token, chosen - np.log(self._totals), minlength=len(targets))
-        self.log_probabilities = tree.log_frequencies.take(targets) + gains
+        self._totals = (self._odds @ shares[:, :, None]).take(rows)
 
-    def gradients(self) -> tuple[np.ndarray, np.ndarray]:
-        """The gradient of the summed negative log probability by the states, and by the weights of ``nodes``."""
-        scales = np.zeros((*self._odds.shape[:2], 1), self._odds.dtype)
-        scales.ravel()[self._rows] = 1 / self._totals
-        errors = scales * self._shares[:, None, :]
-        errors *= self._odds
-        errors.ravel()[self._taken] -= 1
-
-        by_tiles, first_tiles = self._states.transpose(0, 2, 1) @ errors, offsets_of(self._tiles)
-        by_weights = by_tiles.take(first_tiles[:-1], axis=0)
-        for node in np.flatnonzero(self._tiles > 1).tolist():
-            np.add.reduce(by_tiles[first_tiles[node] : first_tiles[node + 1]], out=by_weights[node])
+    def gains(self) -> np.ndarray:
+        """The log of how much likelier the state makes each edge than its share of the corpus does."""
+        return np.log(self._odds.take(self._taken) / self._totals)
 
-        # One more tile of zeros stands in for the choices that a short path does not have.
-        by_rows = np.empty((len(errors) + 1, *self._states.shape[1:]), errors.dtype)
-        by_rows[-1] = 0
-        np.matmul(errors, self._weights.transpose(0, 2, 1), out=by_rows[:-1])
-        by_rows = by_rows.reshape(-1, by_rows.shape[-1])
-        rows_by_level = np.full(self._shape, len(by_rows) - 1)
-        rows_by_level.ravel()[self._places] = self._rows
-        by_states = by_rows.take(rows_by_level[0], axis=0)
-        for rows in rows_by_level[1:]:
-            by_states += by_rows.take(rows, axis=0)
-        return by_states, by_weights
+    def gradients(self, edge_shares: np.ndarray, backwards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient by each row, and that by each tile's weights divided by the branches' shares.
+
+        ``backwards`` is each tile's weights times those shares, transposed.
+        """
+        scales = np.zeros((*self._odds.shape[:2], 1), self._odds.dtype)
+        scales.ravel()[self.rows] = 1 / self._totals
+        errors = np.multiply(self._odds, scales, out=self._odds)
+        np.subtract.at(errors.ravel(), self._taken, np.reciprocal(edge_shares.take(self._edges), dtype=errors.dtype))
+        by_weights = self._states.transpose(0, 2, 1) @ errors
+        return np.matmul(errors, backwards, out=self._states).reshape(-1, backwards.shape[-1]), by_weights
 
 
 def bounded(scores: np.ndarray) -> np.ndarray:
     """Clip scores in place to a range in which single precision can exponentiate them as they are."""
-    is_within = -_MAX_SCORE <= scores.min() and scores.max() <= _MAX_SCORE
-    return scores if is_within else np.clip(scores, -_MAX_SCORE, _MAX_SCORE, out=scores)
+    return scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)

@@ -73,7 +73,9 @@ def test_every_token_is_scored_once_whatever_the_batch(model, batch_tokens):
     np.testing.assert_allclose(token_scores(model, texts, batch_tokens), alone)
 
 
-def test_gradients_are_the_slope_of_the_loss(model):
+@pytest.mark.parametrize("block_tiles", [1, 4, 128])
+def test_gradients_are_the_slope_of_the_loss(model, block_tiles, monkeypatch):
+    monkeypatch.setattr("tallyloom.llm.attention._BLOCK_TILES", block_tiles)
     (windows,) = batches(model, [[1, 2, 39, 4, 2, 2, 20], [7], [30, 0, 1, 2]])
     for name, (rows, gradient) in model.gradients(windows).items():
         weights = model.weights[name]
