@@ -14,11 +14,12 @@ from typing import NamedTuple
 import numpy as np
 
 from tallyloom.llm.arrays import offsets_of, owners, put_rows, ranges, run_heads, runs, stable_order
-from tallyloom.llm.output_tree import BRANCHES, Choices, OutputTree, bounded
+from tallyloom.llm.output_tree import BRANCHES, Choices, OutputTree, needs_shift, shift_down
 
 # As a target this id is padding, and as an input it selects the last embedding, that of a text's start.
 _NO_TOKEN = -1
 _INITIAL_SQUARES = 1.0
+_LAYERS = ("query", "value", "expand", "contract")
 # The layers take a batch in blocks whose arrays stay in a core's cache. Their size affects only rounding.
 _BLOCK_TILES = 128
 
@@ -91,13 +92,16 @@ class AttentionModel:
         return self._choices(states, windows).log_probabilities().reshape(windows.targets.shape)
 
     def learn(self, windows: Windows, rate: float) -> None:
-        """Take one AdaGrad step, touching only the embeddings and output nodes that the batch uses."""
+        """Take one AdaGrad step, touching only the embeddings and output nodes that the batch uses.
+
+        The steps of a layer's weights add up over its inputs, so its rate is divided by the root of their number.
+        """
         for name, (rows, gradient) in self.gradients(windows).items():
             squares = gradient * gradient
             squares += self._squares[name].take(rows, 0)
             put_rows(self._squares[name], rows, squares)
             gradient /= np.sqrt(squares, out=squares)
-            gradient *= -rate
+            gradient *= -rate / math.sqrt(len(rows)) if name in _LAYERS else -rate
             gradient += self.weights[name].take(rows, 0)
             put_rows(self.weights[name], rows, gradient)
 
@@ -136,7 +140,7 @@ class AttentionModel:
 
     def _initialise(self) -> None:
         random, self.state[1] = np.random.default_rng(0), _INITIAL_SQUARES
-        for name in ("embedding", "query", "value", "expand", "contract"):
+        for name in ("embedding", *_LAYERS):
             self.weights[name][:] = random.normal(0, 0.1, self.weights[name].shape)
         self.weights["distance"][:] = -0.5 * np.log1p(np.arange(2 * self.stride))
 
@@ -153,7 +157,10 @@ class _Block:
         # Small products are twice as fast if their right side is not a transposed view.
         self._keys = _overlapping(np.asfortranarray(embedded), stride).transpose(0, 2, 1)
         self._queries = (self._own @ weights["query"]).reshape(len(starts_text), stride, -1)
-        self._attention = attention = bounded(self._queries @ self._keys)
+        self._attention = attention = self._queries @ self._keys
+        if needs_shift(attention):
+            attention[:, reach == 0] = attention[starts_text, :, :stride] = -np.inf
+            shift_down(attention)
         np.exp(attention, out=attention)
         attention *= reach
         # No token sees the text before its own.
@@ -172,7 +179,7 @@ class _Block:
 
         That by ``distance`` has an entry for every pair of a token and a place in its window.
         """
-        backwards = {name: self._weights[name].T.copy() for name in ("query", "value", "expand", "contract")}
+        backwards = {name: self._weights[name].T.copy() for name in _LAYERS}
         tiles, stride, width = shape = self._queries.shape
         by_hidden = by_states @ backwards["contract"]
         by_hidden *= (self._hidden > 0).view(np.uint8)

@@ -130,7 +130,9 @@ class _Tiles:
     ) -> None:
         self.rows, self._states, self._edges = rows, states, edges
         self._taken = (rows - edges // BRANCHES) * BRANCHES + edges
-        scores = bounded(states @ weights)
+        scores = states @ weights
+        if needs_shift(scores):
+            shift_down(scores)
         self._odds = np.exp(scores, out=scores)
         self._totals = (self._odds @ shares[:, :, None]).take(rows)
 
@@ -151,6 +153,12 @@ class _Tiles:
         return np.matmul(errors, backwards, out=self._states).reshape(-1, backwards.shape[-1]), by_weights
 
 
-def bounded(scores: np.ndarray) -> np.ndarray:
-    """Clip scores in place to a range in which single precision can exponentiate them as they are."""
-    return scores.clip(-_MAX_SCORE, _MAX_SCORE, out=scores)
+def needs_shift(scores: np.ndarray) -> bool:
+    """Whether any score is too far from 0 for single precision to exponentiate it as it is."""
+    return scores.min(initial=0) < -_MAX_SCORE or scores.max(initial=0) > _MAX_SCORE
+
+
+def shift_down(scores: np.ndarray) -> None:
+    """Make each row's largest score 0, which leaves its softmax as it is. A floor keeps all odds above 0."""
+    scores -= scores.max(axis=-1, keepdims=True)
+    np.maximum(scores, -2 * _MAX_SCORE, out=scores)

@@ -89,8 +89,19 @@ def test_gradients_are_the_slope_of_the_loss(model, block_tiles, monkeypatch):
         np.testing.assert_allclose(expected, slopes, atol=1e-6, err_msg=name)
 
 
-def test_attention_learns_what_the_previous_token_cannot_tell():
-    first, second = np.random.default_rng(1).integers(0, 8, (2, 12_000))
+def test_scores_beyond_the_safe_range_give_the_same_softmax(model, monkeypatch):
+    sharp = AttentionModel(SMALL, model.tree, model.state.copy())
+    sharp.weights["query"] *= 100
+    sharp.weights["output"] += 50
+    texts = [list(range(30)), [7, 3], [30, 0, 1, 2]]
+    shifted = token_scores(sharp, texts)
+    monkeypatch.setattr("tallyloom.llm.output_tree._MAX_SCORE", math.inf)
+    np.testing.assert_allclose(shifted, token_scores(sharp, texts))
+
+
+@pytest.mark.parametrize("seed", range(1, 10))
+def test_attention_learns_what_the_previous_token_cannot_tell(seed):
+    first, second = np.random.default_rng(seed).integers(0, 8, (2, 12_000))
     texts = np.column_stack([first, second + 8, first + 16])
     learner = AttentionModel(Architecture(stride=4), OutputTree.from_counts(np.ones(24)))
     for windows in batches(learner, texts[:-100], batch_tokens=128):
