@@ -1,20 +1,20 @@
 """Removing blocks of lines that occur more than once in a corpus.
 
-A rolling hash over the hashes of the last few lines decides where a chunk ends. The decision
-depends on those lines alone, so copies of a passage fall into the same chunks wherever they
-stand. Fingerprints find the chunks that may be repeated, and their bytes settle it.
+Every line that is not blank starts a chunk and ends one, each as short as the limits allow. Chunks
+overlap and depend on their own lines alone, so they cover the whole of a repeated passage wherever
+it stands. Fingerprints find the chunks that may be repeated, and their bytes settle it.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import window_hashes
 from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store
 from tallyloom.llm.texts import batch_slices, cut_spans
 
@@ -23,36 +23,39 @@ _CHUNKS = "doc_id long, text_hash int, start int, end int, size int, fingerprint
 
 @dataclass(frozen=True)
 class Chunking:
-    """A chunk ends after one line in ``spacing``, once it has ``min_lines`` and at the latest at ``max_lines``.
+    """A chunk is a block of at least ``min_lines`` and ``min_bytes``; a smaller repeat is never removed.
 
-    Blank lines belong to a chunk but are not counted. A chunk under ``min_bytes`` is never removed.
+    Blank lines belong to a chunk but are not counted.
     """
 
-    window: int = 2
-    spacing: int = 2
     min_lines: int = 2
-    max_lines: int = 16
     min_bytes: int = 32
 
     def chunks(self, content: bytes) -> list[tuple[int, int]]:
-        """The byte ranges of a text's multi-line chunks, each without its final line feed.
+        """The byte ranges of a text's chunks, each without its final line feed. Starts and ends both ascend.
 
-        Too few lines at the end of a text join the chunk before them.
+        The first and last chunk also come with the text's outer blank lines, so that a whole copy leaves nothing.
         """
-        lines = content.split(b"\n")
-        hashes = np.array([0] * (self.window - 1) + [xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64)
-        may_end = (window_hashes(hashes, self.window) >> 32) % self.spacing == 0
-        chunks, start, end, counted = [], 0, -1, 0
-        for line, is_boundary in zip(lines, may_end.tolist()):
-            end += len(line) + 1
-            counted += bool(line) and not line.isspace()
-            if counted >= (self.min_lines if is_boundary else self.max_lines):
-                chunks.append((start, end))
-                start, counted = end + 1, 0
-        if counted >= self.min_lines or (counted and chunks):
-            start = start if counted >= self.min_lines else chunks.pop()[0]
-            chunks.append((start, end - content.endswith(b"\n")))
-        return [(start, end) for start, end in chunks if end - start >= self.min_bytes]
+        starts, ends, start = [], [], 0
+        for line in content.split(b"\n"):
+            if line and not line.isspace():
+                starts.append(start)
+                ends.append(start + len(line))
+            start += len(line) + 1
+        text_end = len(content) - content.endswith(b"\n")
+        if len(starts) < self.min_lines or text_end < self.min_bytes:
+            return []
+
+        chunks = set()
+        for number, (start, end) in enumerate(zip(starts, ends)):
+            last = max(number + self.min_lines - 1, bisect_left(ends, start + self.min_bytes))
+            if last < len(ends):
+                chunks.add((start, ends[last]))
+            first = min(number - self.min_lines + 1, bisect_right(starts, end - self.min_bytes) - 1)
+            if first >= 0:
+                chunks.add((starts[first], end))
+        outer = {(0, min(chunks)[1]), (max(chunks)[0], text_end)} if chunks else {(0, text_end)}
+        return sorted(chunks | outer)
 
     def fingerprint(self, chunk: bytes) -> int:
         """A signed 64-bit number that equal chunks share."""
@@ -62,10 +65,11 @@ class Chunking:
 def remove_repeated_chunks(docs: DataFrame, chunking: Chunking = Chunking()) -> DataFrame:
     """Cut from ``text`` every chunk whose bytes also form an earlier chunk, and add ``removed_spans``.
 
-    The first occurrence stays: that of the smallest id, then of the smallest offset. A removed chunk
-    takes its final line feed with it. ``removed_spans`` are sorted byte ranges of the input text.
-    Null, empty and one-line texts are unchanged, and a copy of a whole document becomes empty. Rows
-    that agree in id and text are one document, so they do not remove each other.
+    Earlier means of a smaller id, then of a smaller offset. A line goes, with its line feed, if any such
+    chunk holds it, so the first occurrence of every line stays. ``removed_spans`` are sorted, disjoint
+    byte ranges of the input text, in which overlapping chunks are merged. Null, empty and one-line texts
+    are unchanged, and a copy of a whole document becomes empty. Rows that agree in id and text are one
+    document, so they do not remove each other.
     """
     marked = attach(docs, _later_chunks(docs.select("doc_id", "text"), chunking), "removed_spans")
     return marked.withColumns(
@@ -88,12 +92,20 @@ def _later_chunks(texts: DataFrame, chunking: Chunking) -> DataFrame:
     by_document = suspects.groupBy(*KEY).agg(F.collect_set(F.struct("start", "size")).alias("chunks"))
     contents = keyed_texts(attach(texts, by_document, "chunks", "inner"), "chunks")
     contents = contents.withColumn("text", F.col("text").cast("binary"))
-    with_bytes = "transform(chunks, chunk -> struct(chunk.start, substring(text, chunk.start + 1, chunk.size) content))"
-    occurrences = contents.select(*KEY, F.inline(F.expr(with_bytes)))
-    place = F.struct(*KEY, "start")
+    with_bytes = "transform(chunks, chunk -> struct(chunk, substring(text, chunk.start + 1, chunk.size) content))"
+    occurrences = contents.select(*KEY, F.inline(F.expr(with_bytes))).select(*KEY, "chunk.*", "content")
+    place = F.struct(*KEY, "start", "size")
     firsts = occurrences.groupBy("content").agg(F.min(place).alias("first"))
     later = suspects.join(firsts, place == F.col("first"), "left_anti")
-    return later.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed_spans"))
+    spans = later.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return spans.select(*KEY, _merged(F.col("spans")).alias("removed_spans"))
+
+
+def _merged(spans: Column) -> Column:
+    """Join the spans that overlap. Starts and ends both ascend, so only neighbours need comparing."""
+    heads = F.filter(spans, lambda span, at: (at == 0) | (F.get(spans, at - 1).end <= span.start))
+    tails = F.filter(spans, lambda span, at: (at == F.size(spans) - 1) | (span.end <= F.get(spans, at + 1).start))
+    return F.zip_with(heads, tails, lambda head, tail: F.struct(head.start.alias("start"), tail.end.alias("end")))
 
 
 def _fingerprints(texts: DataFrame, chunking: Chunking) -> DataFrame:

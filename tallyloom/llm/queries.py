@@ -31,7 +31,7 @@ SITE_RULES = (
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text without the line chunks that occur earlier, and how much it lost."""
+    """Each text without the line chunks that occur earlier, and how much it lost. Overlapping chunks count as one."""
     return remove_repeated_chunks(read_documents(spark, data_dir)).select(
         "doc_id",
         "text",

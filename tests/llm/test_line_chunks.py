@@ -1,3 +1,6 @@
+import random
+from itertools import combinations
+
 from pyspark.sql import functions as F
 
 from tallyloom.llm import queries
@@ -24,11 +27,47 @@ def plain_dedup(rows, chunking=Chunking()):
     return kept
 
 
-def test_chunks_have_several_lines_and_tile_the_text():
+def test_every_pair_of_neighbouring_lines_is_a_chunk():
     content = lines(0, 200).encode()
     chunks = [content[start:end] for start, end in Chunking().chunks(content)]
-    assert b"\n".join(chunks) == content
-    assert len(chunks) > 40 and all(2 <= len(chunk.splitlines()) <= 17 for chunk in chunks)
+    each = content.split(b"\n")
+    assert chunks == [b"\n".join(pair) for pair in zip(each, each[1:])]
+
+
+def test_embedded_passages_of_two_to_six_lines_are_removed_whole(spark):
+    rows, expected = [], []
+    for count in range(2, 7):
+        passage = "\n".join(prose(f"passage {count}:{number}", 30) for number in range(count))
+        for shift in range(6):
+            doc_id = len(rows)
+            before, after = lines(f"before {doc_id}", shift + 1), lines(f"after {doc_id}", 2)
+            rows.append((doc_id, f"{before}\n{passage}\n{after}"))
+            expected.append((doc_id, f"{before}\n{after}", 1) if shift else (*rows[-1], 0))
+    cut = remove_repeated_chunks(documents(spark, rows))
+    assert rows_of(cut.select("doc_id", "text", F.size("removed_spans"))) == expected
+
+
+def test_short_and_blank_lines_equal_a_search_of_all_blocks(spark):
+    draw = random.Random(0)
+    choices = ["", " ", "a", "é", "ten bytes.", "a line of twenty-one.", prose("long", 12)]
+    rows, expected, seen = [], [], set()
+    for doc_id in range(150):
+        own = [f"head {doc_id}", *draw.choices(choices, k=12), f"foot {doc_id}"]
+        lost = set()
+        for first, last in combinations([number for number, line in enumerate(own) if line.strip()], 2):
+            block = "\n".join(own[first : last + 1]).encode()
+            if len(block) >= 32 and block in seen:
+                lost.update(range(first, last + 1))
+            seen.add(block)
+        rows.append((doc_id, "\n".join(own)))
+        expected.append((doc_id, "\n".join(line for number, line in enumerate(own) if number not in lost)))
+    assert rows_of(remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text")) == expected != rows
+
+
+def test_a_whole_copy_loses_its_outer_blank_lines_too(spark):
+    texts = [f"\n \n{lines(1, 3)}\n\n\n", "a\nb" + "\n" * 40]
+    cut = remove_repeated_chunks(documents(spark, list(enumerate(texts * 2))))
+    assert rows_of(cut.select("doc_id", "text")) == list(enumerate([*texts, "", ""]))
 
 
 def test_a_passage_is_removed_however_it_is_shifted(spark):
