@@ -86,10 +86,14 @@ class Folds:
                 counts[label] += size
         return counts
 
-    def class_weight(self, held_out_fold: int) -> Column:
-        """The weight that makes all labels of the other folds count equally."""
+    def class_weights(self, held_out_fold: int) -> list[float]:
+        """By label, the weights that make all labels of the other folds count equally."""
         counts = self.rows_without(held_out_fold)
-        weights = [counts.total() / (len(counts) * counts[label]) if counts[label] else 0.0 for label in (0, 1)]
+        return [counts.total() / (len(counts) * counts[label]) if counts[label] else 0.0 for label in (0, 1)]
+
+    def class_weight(self, held_out_fold: int) -> Column:
+        """Each row's own of the :meth:`class_weights`."""
+        weights = self.class_weights(held_out_fold)
         return F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
 
 

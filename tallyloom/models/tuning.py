@@ -3,6 +3,7 @@
 A depth limit and a minimum number of rows to split only decide where a tree stops, never how it
 splits. So the settings that differ only in those share one fully grown forest per fold, and each is
 evaluated by cutting its trees short. The usual grid of 27 settings needs 15 fits instead of 135.
+Fully grown forests grow with the data, so on large data they are never assembled: see ``deep_forests``.
 """
 
 from collections.abc import Iterable, Sequence
@@ -16,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.models.deep_forests import held_out_recalls
 from tallyloom.models.examples import Examples
 from tallyloom.models.forest import UNLIMITED_DEPTH, Forest, ForestSettings, folded_shards
 from tallyloom.plans.concurrency import ACTIONS_AT_ONCE, map_concurrently
@@ -23,6 +25,9 @@ from tallyloom.plans.lookup import Lookup
 from tallyloom.plans.scratch import materialize, scratch_scope
 from tallyloom.sources.tables import small_table
 
+# Up to this many rows, fully grown forests are small enough to be assembled in the application's own JVM.
+MAX_ASSEMBLED_ROWS = 50_000
+
 # A leaf is identified by its tree above this many bits and its number within the tree below.
 _LEAF_BITS = 32
 
@@ -94,7 +99,10 @@ def grid_search(
             return Trial.of(forest, folded.shards.where(f"fold_no = {fold}"))
 
         tasks = list(product(dict.fromkeys(grown.values()), filter(folded.rows_without, range(folds))))
-        recalls = recalls_when_cut(map_concurrently(spark, grow, tasks, fits_at_once), cuts)
+        if folded.rows_without(None).total() > MAX_ASSEMBLED_ROWS:
+            recalls = held_out_recalls(examples, folded, tasks, cuts)
+        else:
+            recalls = recalls_when_cut(map_concurrently(spark, grow, tasks, fits_at_once), cuts)
 
     def mean_recall(each: ForestSettings) -> float:
         own = [number for number, (settings, _) in enumerate(tasks) if settings == grown[each]]
