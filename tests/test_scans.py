@@ -6,10 +6,13 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
 from tallyloom.functions.pixels import decode_rgb
+from tallyloom.models.dense import DenseNetwork
+from tallyloom.operators.indicators import ClassNames
 from tallyloom.scans import queries, sql, streams
-from tallyloom.scans.classifier import TRAINING, train_head
+from tallyloom.scans.classifier import TRAINING, ScanClassifier, train_head
 from tallyloom.scans.filters import BACKBONE_FILTERS
 from tallyloom.scans.job import classify_image_tree, split_image_tree, train_scan_classifier
 from tallyloom.scans.manifest import SCAN_FILES, labeled_manifest
@@ -211,6 +214,24 @@ def test_a_tree_of_mixed_formats_is_trained_on_and_an_empty_split_is_never_reuse
     assert dict(scores.select("file_path", "predicted").collect()) == expected
 
 
+def test_files_are_decoded_without_generating_code_and_the_session_is_restored(spark, tmp_path):
+    setting, interpreted = "spark.sql.codegen.factoryMode", spark.sparkContext.accumulator(0)
+
+    class Watching:
+        input_size, output_width = (2, 2), 1
+
+        def embed(self, pictures):
+            for _ in pictures:
+                interpreted.add(TaskContext.get().getLocalProperty(setting) == "NO_CODEGEN")
+                yield np.zeros(1)
+
+    write_tree(tmp_path, {"data/a/x.png": encode_png(GREY)})
+    model_uri, before = str(tmp_path / "model"), spark.conf.get(setting)
+    ScanClassifier(ClassNames(["a"]), DenseNetwork.untrained([0], [1], [2], [0], 1)).save(spark, model_uri)
+    scores = classify_image_tree(spark, str(tmp_path / "data"), str(tmp_path / "out"), Watching(), model_uri)
+    assert (scores.first().predicted, interpreted.value, spark.conf.get(setting)) == ("a", 1, before)
+
+
 def test_every_file_is_classified_by_its_picture_alone(spark, small_dir):
     classified = queries.classified_files(spark, small_dir).toPandas()
     files = classified.merge(read_table(small_dir, "scan_files"), how="outer")
