@@ -67,9 +67,11 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
 
 def stable_order(keys: np.ndarray) -> np.ndarray:
     """A stable argsort of non-negative integers, by the fastest sort that their range allows."""
-    key_bits, index_bits = int(keys.max(initial=0)).bit_length(), len(keys).bit_length()
+    least = int(keys.min()) if len(keys) else 0
+    key_bits, index_bits = (int(keys.max(initial=0)) - least).bit_length(), len(keys).bit_length()
+    keys = keys - least if least else keys
     if key_bits <= 16:
-        return np.argsort(keys.astype(np.uint16, copy=False), kind="stable")
+        return keys.astype(np.uint8 if key_bits <= 8 else np.uint16, copy=False).argsort(kind="stable")
     if key_bits + index_bits > 63:
         return np.argsort(keys, kind="stable")
     packed = (keys.astype(np.int64, copy=False) << index_bits) | np.arange(len(keys))
@@ -101,12 +103,12 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     radix = max(size, int(rank.max())) + 1
     order, tied, depth = np.arange(size), np.arange(size), 1
     while len(tied):
-        suffixes = order[tied]
-        keys = rank[suffixes] * radix + rank[np.minimum(suffixes + depth, size)]
+        suffixes = order.take(tied)
+        keys = rank.take(suffixes) * radix + rank.take(suffixes + depth, mode="clip")
         by_key = stable_order(keys)
-        order[tied] = suffixes = suffixes[by_key]
-        heads = run_heads(keys[by_key])
+        order[tied] = suffixes = suffixes.take(by_key)
+        heads = run_heads(keys.take(by_key))
         rank[suffixes] = np.maximum.accumulate(tied * heads) + 1
-        tied = tied[~(heads & np.append(heads[1:], True))]
+        tied = tied.compress(~(heads & np.append(heads[1:], True)))
         depth *= 2
     return order

@@ -3,8 +3,8 @@
 It follows Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory" (2013).
 A suffix is L if it is larger than the next one and S otherwise, and a seed is an S suffix that
 follows an L suffix. Given the seeds in order, an ascending pass induces the order of all L suffixes,
-and a descending pass that of the rest. The seeds are ordered by naming the substrings between them
-and sorting the suffixes of that shorter string in the same way, until it fits in memory.
+and a descending pass that of the rest. The seeds are ordered by sorting and naming the substrings between
+them, and then sorting the suffixes of that shorter string of names in the same way, until it fits in memory.
 
 A queue tuple is (key, position, common prefix). The key holds the suffix's first symbol, its type and
 how often that symbol repeats, so a whole run is induced at once and no bucket feeds itself. The suffix
@@ -17,8 +17,8 @@ from itertools import chain
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from tallyloom.llm.arrays import ranges, runs, stable_order, suffix_array
-from tallyloom.llm.spill import DiskQueue, StoredArray, Workspace, by_key
+from tallyloom.llm.arrays import ranges, run_heads, runs, stable_order, suffix_array
+from tallyloom.llm.spill import DiskQueue, StoredArray, Workspace, by_key, by_position
 
 _KEY, _POSITION, _PREFIX = range(3)
 _MIN_BUCKETS = 32
@@ -49,7 +49,7 @@ class _Level:
         keys = chain((self._keys_of(*part) for part in self._runs()), [np.zeros(1)])
         ends = chain([np.zeros(1)], (self._ends_of(*part) for part in self._runs()))
         self.keys = workspace.store(block.astype(np.min_scalar_type(~self.key_limit)) for block in keys).mapped()
-        self.run_before = workspace.store(block.astype(np.min_scalar_type(-self.radix)) for block in ends).mapped()
+        self.run_before = workspace.store(block.astype(self.keys.dtype) for block in ends).mapped()
 
     def sort(self, cap: int = 0) -> Iterator[np.ndarray]:
         """The tuples of all suffixes in descending order; with common prefixes if the symbols are bytes."""
@@ -64,22 +64,19 @@ class _Level:
     def _sorted_seeds(self) -> StoredArray:
         """The positions of the seeds, from the largest suffix to the smallest."""
         workspace, rows = self.workspace, self.workspace.block_rows
-        everywhere = (np.arange(at, min(at + rows, self.size), dtype=self.dtype) for at in range(0, self.size, rows))
-        seeds = workspace.store(block[self._is_seed(block)] for block in everywhere).mapped()
-        unordered = ((seeds[start : start + rows], 0) for start in range(0, len(seeds), rows))
-
-        by_position = DiskQueue(workspace, np.arange(0, self.size + rows, rows))
-        last_seed, last_name = self.size, len(seeds)
-        for block in self._induce_all(unordered, 0):
-            if len(positions := block[self._is_seed(block[:, _POSITION]), _POSITION]):
-                names = last_name - np.cumsum(self._substrings_differ(positions, np.append(last_seed, positions[:-1])))
-                by_position.push(np.column_stack([positions, names]).astype(self.dtype))
-                last_seed, last_name = positions[-1], int(names[-1])
-        reduced = workspace.store(block[:, 1] - last_name for block, _ in by_position.drain()).mapped()
+        seeds = workspace.store(map(self._seeds_from, range(0, self.size, rows))).mapped()
+        unordered = (seeds[start : start + rows] for start in range(0, len(seeds), rows))
 
+        def named() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            names = [-1]
+            for positions, is_new in self._by_substring(unordered):
+                names = names[-1] + np.cumsum(is_new, dtype=self.dtype)
+                yield positions, names
+
+        reduced = workspace.store(by_position(workspace, self.size, named())).mapped()
         if len(reduced) <= workspace.capacity:
             return workspace.store([seeds[suffix_array(reduced)[::-1]]])
-        return workspace.store(seeds[block[:, _POSITION]] for block in _Level(reduced, workspace).sort())
+        return workspace.store(seeds.take(block[:, _POSITION]) for block in _Level(reduced, workspace).sort())
 
     def _induce_all(self, seeds: Iterable[tuple[np.ndarray, np.ndarray | int]], cap: int) -> Iterator[np.ndarray]:
         ascending = self._induce(seeds, 1, cap)
@@ -101,7 +98,9 @@ class _Level:
             induced, sources = self._predecessors(block[:, _POSITION], direction)
             if (is_inside := induced[:, _KEY] < end).any():
                 inside = self._induced_inside(block[np.unique(sources[is_inside])], end, direction)
-                block = by_key(np.concatenate([block, inside]))
+                block = np.concatenate([block, inside])
+                # NumPy's stable sort merges two sorted halves in one pass.
+                block = block.take(np.argsort(block[:, _KEY], kind="stable"), axis=0)
                 induced, sources = self._predecessors(block[:, _POSITION], direction)
             if prefixes:
                 block = prefixes.settled(block)
@@ -120,13 +119,22 @@ class _Level:
 
     def _predecessors(self, positions: np.ndarray, direction: int) -> tuple[np.ndarray, np.ndarray]:
         """By key, the tuples of the runs of this pass's type that end at the positions, and whose each is."""
-        lengths = self.run_before.take(positions) * direction
-        sources = np.flatnonzero(lengths > 0)
-        lengths = lengths.take(sources)
-        places = ranges(positions[sources] - lengths, lengths)
-        keys = self._keys_at(places, direction)
-        order = stable_order(keys)
-        return self._tuples(keys.take(order), places.take(order), 0), np.repeat(sources, lengths).take(order)
+        before = self.run_before.take(positions)
+        sources = np.flatnonzero(before > 0 if direction > 0 else before < 0)
+        first_keys = np.abs(before.take(sources))
+        symbols = first_keys // self.radix
+        lengths = first_keys - symbols * self.radix
+        # Listed by rising repeats, the tuples need sorting only by their symbols. Most runs have just one.
+        long = np.flatnonzero(lengths > 1)
+        further = lengths.take(long) - 1
+        repeats = ranges(2, further)
+        by_repeats = stable_order(repeats)
+        owners = long.repeat(further).take(by_repeats)
+        repeats = np.concatenate([np.ones(len(sources), self.dtype), repeats.take(by_repeats)], dtype=self.dtype)
+        symbols, sources = (np.concatenate([values, values.take(owners)]) for values in (symbols, sources))
+        order = stable_order(symbols)
+        repeats, sources = repeats.take(order), sources.take(order)
+        return self._tuples(symbols.take(order) * self.radix + repeats, positions.take(sources) - repeats, 0), sources
 
     def _keys_at(self, positions: np.ndarray, direction: int) -> np.ndarray:
         """Going down, keys are mirrored so that the same queue serves."""
@@ -146,18 +154,51 @@ class _Level:
         bounds = np.unique(np.concatenate([symbols, quantiles, quantiles[1:][np.diff(quantiles) == 0] + 1]))
         return bounds if direction > 0 else self.key_limit + 1 - bounds[::-1]
 
-    def _substrings_differ(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-        """Compare pairs of seeds run by run, up to and including the key of the next seed."""
-        differ, pending = np.zeros(len(first), bool), np.arange(len(first))
-        was_large = np.zeros(len(first), bool)
-        while len(pending):
-            keys = self.keys.take(first)
-            differ[pending] = is_different = keys != self.keys.take(second)
-            is_large, (_, run) = self._is_large(keys), _split(keys, self.radix)
-            goes_on = np.flatnonzero(~is_different & (is_large | ~was_large))
-            pending, was_large = pending[goes_on], is_large[goes_on]
-            first, second = (first + run)[goes_on], (second + run)[goes_on]
-        return differ
+    def _by_substring(
+        self, seeds: Iterable[np.ndarray], depth: int = 0, was_large: bool = False
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Seeds that share ``depth`` symbols by rising substring, and whether each differs from the one before it.
+
+        Substrings are compared run by run, up to and including the key of the next seed. A queue deals the
+        seeds by their next key, and a key with too many of them for memory is dealt again by the key after it.
+        """
+        workspace, rows = self.workspace, self.workspace.block_rows
+        queue = DiskQueue(workspace, self._bounds(1, by_symbol=False))
+        for positions in seeds:
+            queue.push(np.column_stack([self.keys.take(positions + depth), positions]))
+        for bucket in map(workspace.store, queue.buckets()):
+            key, last_key = (int(bucket.read(row, row + 1)[0, _KEY]) for row in (0, bucket.length - 1))
+            blocks = (bucket.read(start, start + rows)[:, _POSITION].copy() for start in range(0, bucket.length, rows))
+            if bucket.length <= workspace.capacity or key != last_key:
+                yield self._ordered_in_memory(bucket.mapped()[:, _POSITION].copy(), depth, was_large)
+            elif self._is_large(key) or not was_large:
+                yield from self._by_substring(blocks, depth + int(_split(key, self.radix)[1]), self._is_large(key))
+            else:
+                for number, positions in enumerate(blocks):
+                    yield positions, np.arange(len(positions)) + number == 0
+            workspace.discard(bucket)
+
+    def _ordered_in_memory(self, seeds: np.ndarray, depth: int, was_large: bool) -> tuple[np.ndarray, np.ndarray]:
+        """Sort the seeds that are still tied by as many further keys as fit in one integer, until none are."""
+        is_new, tied, cursors = np.arange(len(seeds)) == 0, np.arange(len(seeds)), seeds.astype(np.int64) + depth
+        was_large = np.full(len(seeds), was_large)
+        while len(tied):
+            packed, is_open = np.cumsum(is_new.take(tied)) - 1, np.ones(len(tied), bool)
+            free_bits = 63 - len(tied).bit_length() - int(packed[-1]).bit_length()
+            for _ in range(max(free_bits // self.key_limit.bit_length(), 1)):
+                keys = self.keys.take(cursors) * is_open
+                packed *= self.key_limit
+                packed += keys
+                cursors += _split(keys, self.radix)[1]
+                is_large = self._is_large(keys)
+                is_open, was_large = is_open & (is_large | ~was_large), is_large
+            order = stable_order(packed)
+            seeds[tied] = seeds.take(tied).take(order)
+            is_new[tied] = heads = run_heads(packed.take(order))
+            goes_on = np.flatnonzero(is_open.take(order) & ~(heads & np.append(heads[1:], True)))
+            tied, order = tied.take(goes_on), order.take(goes_on)
+            cursors, was_large = cursors.take(order), was_large.take(order)
+        return seeds, is_new
 
     def _backwards(self, stored: StoredArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Use up an array from its end, in blocks that are each led by the row given last, or else a filler."""
@@ -169,8 +210,11 @@ class _Level:
     def _is_large(self, keys: np.ndarray) -> np.ndarray:
         return keys - keys // self.radix * self.radix <= self.longest_run
 
-    def _is_seed(self, positions: np.ndarray) -> np.ndarray:
-        return (self.run_before.take(positions) > 0) & ~self._is_large(self.keys.take(positions))
+    def _seeds_from(self, start: int) -> np.ndarray:
+        """The seeds in one block of positions."""
+        block = slice(start, min(start + self.workspace.block_rows, self.size))
+        is_seed = (self.run_before[block] > 0) & ~self._is_large(self.keys[block])
+        return (start + np.flatnonzero(is_seed)).astype(self.dtype)
 
     def _runs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The symbol, length and type (true for L) of each run, a block of whole runs at a time."""
@@ -179,18 +223,22 @@ class _Level:
             heads, lengths = runs(self.symbols[start : start + reach])
             whole = len(heads) if start + reach >= self.size else len(heads) - 1
             if whole:
-                values = self.symbols[start + heads].astype(np.int64)
-                yield values[:whole], lengths[:whole], (values > np.append(values[1:], -1))[:whole]
+                values = self.symbols[start:].take(heads)
+                yield values[:whole], lengths[:whole], np.append(values[:-1] > values[1:], True)[:whole]
             start, reach = start + int(lengths[:whole].sum()), self.workspace.block_rows if whole else 2 * reach
 
     def _keys_of(self, values: np.ndarray, lengths: np.ndarray, is_large: np.ndarray) -> np.ndarray:
         """Within a symbol, L suffixes come first by rising repeats, and then S suffixes by falling repeats."""
-        return np.abs(ranges(np.where(is_large, -values, values + 1) * self.radix - lengths, lengths))
-
-    def _ends_of(self, _: np.ndarray, lengths: np.ndarray, is_large: np.ndarray) -> np.ndarray:
-        """At the last symbol of each run its length, negated for an S run; 0 elsewhere."""
-        ends = np.zeros(lengths.sum(), self.dtype)
-        ends[np.cumsum(lengths) - 1] = np.where(is_large, lengths, -lengths)
+        last_keys = values.astype(self.dtype) * self.radix + (~is_large * self.dtype(self.radix - 2) + 1)
+        long = np.flatnonzero(lengths > 1)
+        further, signed = lengths.take(long) - 1, np.where(is_large.take(long), -1, 1) * last_keys.take(long)
+        return np.insert(last_keys, long.repeat(further), np.abs(ranges(signed - further, further)))
+
+    def _ends_of(self, values: np.ndarray, lengths: np.ndarray, is_large: np.ndarray) -> np.ndarray:
+        """At the last symbol of each run the key of its first, mirrored and negated for an S run; 0 elsewhere."""
+        ends, places, lengths = np.zeros(lengths.sum(), self.dtype), np.cumsum(lengths) - 1, lengths.astype(self.dtype)
+        first_keys = values.astype(self.dtype) * self.radix + lengths
+        ends[places] = first_keys - ~is_large * (2 * lengths) - ~is_large * self.dtype(self.key_limit - self.radix)
         return ends
 
 
@@ -221,9 +269,12 @@ class _PrefixTracker:
         symbol, run = _split(keys[heads], self._radix)
         run = np.minimum(run, self._cap)
         beyond_run = np.roll(np.minimum.reduceat(popped, sources + 1), 1)
-        beyond_run[heads] = np.minimum(self._least_since[symbol, run], np.minimum.accumulate(popped)[sources[heads]])
-        np.minimum(self._least_since, popped.min(), out=self._least_since)
-        self._least_since[symbol, run] = np.minimum.accumulate(popped[::-1])[::-1][sources[heads + counts - 1] + 1]
+        # The least values up to a key's first source and after its last come from the stretches between these.
+        cuts, places = np.unique(np.append(0, sources[[heads, heads + counts - 1]] + 1), return_inverse=True)
+        least, (after_first, after_last) = np.minimum.reduceat(popped, cuts), places[1:].reshape(2, len(heads))
+        beyond_run[heads] = np.minimum(self._least_since[symbol, run], np.minimum.accumulate(least)[after_first - 1])
+        np.minimum(self._least_since, least.min(), out=self._least_since)
+        self._least_since[symbol, run] = np.minimum.accumulate(least[::-1])[::-1][after_last]
         return np.minimum(np.repeat(run, counts) + beyond_run, self._cap)
 
 
@@ -237,15 +288,15 @@ def _split(keys: np.ndarray, radix: int) -> tuple[np.ndarray, np.ndarray]:
 def _common_prefixes(text: np.ndarray, positions: np.ndarray, cap: int) -> np.ndarray:
     """How many bytes, up to ``cap``, each suffix but the first shares with the one before it."""
     # Bytes near the end come from a padded copy, so that every suffix gives a full row.
-    tail_start = max(len(text) - cap, 0)
-    tail = sliding_window_view(np.pad(text[tail_start:], (0, cap + 1)), cap + 1)
-    body = sliding_window_view(text, cap + 1) if tail_start else tail
+    tail_start, row = max(len(text) - cap, 0), np.dtype((np.void, cap + 1))
+    tail = sliding_window_view(np.pad(text[tail_start:], (0, cap + 1)), cap + 1).view(row)[:, 0]
+    body = sliding_window_view(text, cap + 1).view(row)[:, 0] if tail_start else tail
     lengths = []
     for start in range(0, len(positions) - 1, _COMPARED_AT_ONCE):
         places = positions[start : start + _COMPARED_AT_ONCE + 1]
         rows, in_tail = body[np.minimum(places, len(body) - 1)], places >= tail_start
         rows[in_tail] = tail[places[in_tail] - tail_start]
-        differs = rows[1:] != rows[:-1]
+        differs = (rows[1:].view(np.uint8) != rows[:-1].view(np.uint8)).reshape(-1, cap + 1)
         differs[:, cap] = True
-        lengths.append(np.minimum(differs.argmax(axis=1), len(text) - np.maximum(places[1:], places[:-1])))
-    return np.concatenate(lengths)
+        lengths.append(differs.argmax(axis=1))
+    return np.minimum(np.concatenate(lengths), len(text) - np.maximum(positions[1:], positions[:-1]))

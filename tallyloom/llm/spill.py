@@ -3,7 +3,7 @@
 import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from itertools import chain, groupby
 from typing import Self
 
 import numpy as np
@@ -91,7 +91,7 @@ class Workspace:
 
 def by_key(rows: np.ndarray) -> np.ndarray:
     """Rows in the order of their first column; equal ones keep their order."""
-    keys = rows[:, 0]
+    keys = rows[:, 0].copy()
     return rows if (keys[1:] >= keys[:-1]).all() else rows.take(stable_order(keys), axis=0)
 
 
@@ -131,6 +131,10 @@ class DiskQueue:
         for run in self._runs:
             self._workspace.discard(run)
 
+    def buckets(self) -> Iterator[Iterator[np.ndarray]]:
+        """:meth:`drain` a queue that gets no more rows, with the blocks of each bucket together."""
+        return ((block for block, _ in parts) for _, parts in groupby(self.drain(), lambda part: part[1]))
+
     def _spill(self) -> None:
         filled = {bucket: np.concatenate(parts) for bucket, parts in enumerate(self._waiting) if parts}
         stored, start = self._workspace.store(filled.values(), in_memory=0), 0
@@ -140,3 +144,23 @@ class DiskQueue:
             self._waiting[bucket] = []
             start += len(rows)
         self._pushed = 0
+
+
+def by_position(
+    workspace: Workspace, size: int, blocks: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> Iterator[np.ndarray]:
+    """From blocks of distinct positions below ``size`` and their values, none negative, the values by position.
+
+    A queue deals them into stretches that fit in memory, where each goes straight to its place without a sort.
+    """
+    span = workspace.block_rows
+    queue = DiskQueue(workspace, np.arange(size // span + 2))
+    for positions, values in blocks:
+        stretches = positions // span
+        order = stable_order(stretches)
+        queue.push(np.column_stack([column.take(order) for column in (stretches, positions, values)]))
+    for bucket in queue.buckets():
+        stretches, positions, values = np.concatenate(list(bucket)).T
+        placed = np.full(span, -1, values.dtype)
+        placed.put(positions - stretches[0] * span, values)
+        yield placed.compress(placed >= 0)

@@ -30,7 +30,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tallyloom.llm.arrays import mix, offsets_of, owners, run_heads, runs, window_hashes
 from tallyloom.llm.documents import KEY, attach, join_summary, keyed_texts, store, store_only_result
 from tallyloom.llm.induced_sort import sorted_suffixes
-from tallyloom.llm.spill import DiskQueue, Workspace
+from tallyloom.llm.spill import Workspace, by_position
 from tallyloom.llm.texts import batch_slices, cut_spans
 from tallyloom.plans.lookup import Lookup
 from tallyloom.plans.scratch import scratch_path
@@ -85,15 +85,18 @@ def remove_repeated_substrings(docs: DataFrame, settings: SubstringSettings = Su
 
 def later_windows(text: np.ndarray, length: int, workspace: Workspace) -> Iterator[np.ndarray]:
     """In ascending blocks, the positions whose next ``length`` bytes also start at a smaller position."""
-    by_position = DiskQueue(workspace, np.arange(0, len(text) + workspace.capacity, workspace.capacity))
-    earliest = 0
-    for positions, common in sorted_suffixes(text, workspace, length):
-        # A group of equal windows may go on from the last block, whose earliest member stands in for it.
-        positions, heads = np.insert(positions, 0, earliest), np.flatnonzero(np.append(True, common < length))
-        firsts = np.minimum.reduceat(positions, heads)
-        by_position.push(np.sort(positions[positions != firsts.repeat(np.diff(heads, append=len(positions)))])[:, None])
-        earliest = firsts[-1]
-    return (block[:, 0] for block, _ in by_position.drain())
+
+    def in_suffix_order() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        earliest = 0
+        for positions, common in sorted_suffixes(text, workspace, length):
+            # A group of equal windows may go on from the last block, whose earliest member stands in for it.
+            positions, heads = np.insert(positions, 0, earliest), np.flatnonzero(np.append(True, common < length))
+            firsts = np.minimum.reduceat(positions, heads)
+            later = positions.compress(positions != firsts.repeat(np.diff(heads, append=len(positions))))
+            yield later, later
+            earliest = firsts[-1]
+
+    return (block.astype(np.int64) for block in by_position(workspace, len(text), in_suffix_order()))
 
 
 def _repeated_spans(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
@@ -207,6 +210,8 @@ class _Shard:
         done = 0
         for later in chain(later_windows(self.text, self.length, self.workspace), [np.array([len(self.text)])]):
             yield self._spans(later, with_content=False)
+            if not self.is_split.any():
+                continue
             for start in range(done, later[-1], self.workspace.capacity):
                 everywhere = np.arange(start, min(start + self.workspace.capacity, later[-1]))
                 firsts = everywhere[~np.isin(everywhere, later, kind="table")]

@@ -8,7 +8,7 @@ import pytest
 from pyarrow import fs
 from pyspark.sql import functions as F
 
-from tallyloom.llm import queries, spill
+from tallyloom.llm import induced_sort, queries, spill
 from tallyloom.llm.induced_sort import sorted_suffixes
 from tallyloom.llm.spill import DiskQueue, Workspace
 from tallyloom.llm.substrings import SubstringSettings, remove_repeated_substrings
@@ -66,6 +66,28 @@ def test_induced_order_and_common_prefixes_equal_plain_sorting(tmp_path, name, c
     assert not any(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("capacity", [4, 30, 10_000])
+def test_frequent_substrings_that_differ_late_are_told_apart(tmp_path, capacity):
+    hills = [b"abcdefgfedcb", b"abcdefgfedc", b"abcdefggfedcb", b"aabcdefgfedcb", b"ab"]
+    with Workspace(str(tmp_path), capacity) as workspace:
+        assert_sorts(b"".join(random.Random(2).choices(hills, k=80)), workspace, 40)
+
+
+def test_each_suffix_is_induced_only_once(tmp_path, monkeypatch):
+    text, induced = prose(1, 500).encode() * 2, []
+    induce = induced_sort._Level._induce
+
+    def noting(level, given, direction, cap):
+        for block in induce(level, given, direction, cap):
+            induced.extend(block[:, 1].tolist() if direction < 0 else [])
+            yield block
+
+    monkeypatch.setattr(induced_sort._Level, "_induce", noting)
+    with Workspace(str(tmp_path), len(text)) as workspace:
+        assert_sorts(text, workspace, 100)
+    assert sorted(induced) == list(range(len(text)))
+
+
 def test_sorting_works_on_a_store_that_cannot_be_mapped(tmp_path, monkeypatch):
     remote = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
     monkeypatch.setattr(spill, "open_location", lambda _: (remote, "a"))
