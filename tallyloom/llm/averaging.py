@@ -1,6 +1,6 @@
 """One round of data-parallel training: every shard improves a copy of the state, and the copies are averaged."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
 import numpy as np
@@ -8,13 +8,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.arrays import runs
+from tallyloom.llm.arrays import runs, stable_order
 from tallyloom.llm.documents import releasing_shuffles
+from tallyloom.llm.texts import binary_array, flat_values
 
 # Changes are added up as integers, so the result does not depend on the order in which tasks end.
 _FIXED_POINT = 2.0**20
 # One more entry after the state's own counts the shards.
 _SHARD_COUNT = -1
+# Changes travel as one row for each block of this many entries.
+_BLOCK_ENTRIES = 1 << 14
+_BLOCKS = "block long, places binary, steps binary"
 
 
 def train_round(
@@ -27,16 +31,17 @@ def train_round(
     """The mean of the states that ``improve`` makes, in place, from each shard that has rows.
 
     ``draw``, a hash of each row, decides its shard and its turn there, so partitioning has no say in
-    the result. A task adds up the changes of all its shards and emits the entries that moved, and Spark
-    sums them by place. So the number of tasks and of rows summed follows the session's shuffle
-    partitions, not the number of shards. A retried task repeats its work exactly.
+    the result. A task adds up the changes of all its shards and emits the entries that moved, packed by
+    block, and each block is summed in the task that Spark sends it to. So the number of tasks and of rows
+    summed follows the session's shuffle partitions, not the number of shards. A retried task repeats its
+    work exactly.
     """
     spark = rows.sparkSession
-    shared = spark.sparkContext.broadcast(state)
+    shared, size = spark.sparkContext.broadcast(state), state.size + 1
 
     def changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["shard"].to_numpy())))
-        summed = np.zeros(shared.value.size + 1, np.int64)
+        summed = np.zeros(size, np.int64)
         for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
             own = shared.value.copy()
             improve(own, shard)
@@ -46,16 +51,37 @@ def train_round(
                 raise ArithmeticError("Training diverged; lower the learning rate")
             summed[places] += np.rint(steps).astype(np.int64)
             summed[_SHARD_COUNT] += 1
-        moved = np.flatnonzero(summed)
-        yield pa.record_batch({"place": moved, "step": summed[moved]})
+        yield _packed(summed)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _packed(_summed(batches, size))
 
     # Shards are dealt in turn. Hashing so few keys would leave some tasks idle and give others several.
     tasks = min(shards, max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))
     dealt = rows.withColumn("shard", F.pmod(draw, F.lit(shards)).cast("int")).repartitionById(tasks, "shard")
-    steps = dealt.sortWithinPartitions("shard", draw).mapInArrow(changes, "place long, step long")
+    steps = dealt.sortWithinPartitions("shard", draw).mapInArrow(changes, _BLOCKS)
     with releasing_shuffles(spark):
-        totals = steps.groupBy("place").agg(F.sum(F.col("step").cast("double")).alias("step")).toArrow()
+        totals = steps.repartition("block").mapInArrow(add_up, _BLOCKS).toArrow()
     shared.destroy()
-    sums = np.zeros(state.size + 1)
-    sums[totals["place"].to_numpy()] = totals["step"].to_numpy()
+    sums = _summed(totals.to_batches(), size)
     return (state + sums[:-1].reshape(state.shape) / (_FIXED_POINT * max(sums[_SHARD_COUNT], 1))).astype(state.dtype)
+
+
+def _packed(sums: np.ndarray) -> pa.RecordBatch:
+    """The entries that are not 0, as one row for each block that has any.
+
+    Entries are dealt to the blocks in turn, so that rows are even wherever in the state the changes lie.
+    """
+    blocks, places = -(-len(sums) // _BLOCK_ENTRIES), np.flatnonzero(sums != 0)
+    places = places[stable_order(places % blocks)]
+    heads, _ = runs(places % blocks)
+    offsets, steps = np.append(heads, len(places)), sums[places].astype(np.float64)
+    packed = {"places": binary_array(offsets, places), "steps": binary_array(offsets, steps)}
+    return pa.record_batch({"block": places[heads] % blocks, **packed})
+
+
+def _summed(batches: Iterable[pa.RecordBatch], size: int) -> np.ndarray:
+    sums = np.zeros(size)
+    for batch in filter(len, batches):
+        np.add.at(sums, flat_values(batch["places"], np.int64)[1], flat_values(batch["steps"], np.float64)[1])
+    return sums

@@ -89,8 +89,8 @@ class _Encoder:
         plain, mixed = np.flatnonzero(is_new & is_plain), np.flatnonzero(is_new & ~is_plain)
         new = np.append(plain, mixed)
         entries[new] = len(self.words) + np.arange(len(new))
-        plain_ids = map(self._tokenize_as_one_text, _in_groups(distinct.take(plain).to_pylist()))
-        ids = pa.concat_arrays([self.ids, *plain_ids, self._tokenize(distinct.take(mixed).to_pylist())])
+        plain_ids = map(self._tokenize_as_one_text, _in_groups(_strings(distinct.take(plain))))
+        ids = pa.concat_arrays([self.ids, *plain_ids, self._tokenize(_strings(distinct.take(mixed)))])
         self.words, self.ids = pa.concat_arrays([self.words, distinct.take(new)]), ids
         return ids.take(entries[:-1])
 
@@ -108,6 +108,11 @@ class _Encoder:
         return pa.array([encoding.ids for encoding in chain.from_iterable(groups)], pa.list_(pa.uint32()))
 
 
+def _strings(words: pa.StringArray) -> list[str]:
+    # Ten times faster than ``to_pylist``, which makes an Arrow scalar of every word first.
+    return words.to_numpy(zero_copy_only=False).tolist()
+
+
 def _in_groups(texts: list[str]) -> list[list[str]]:
     return [texts[start : start + _TEXTS_PER_CALL] for start in range(0, len(texts), _TEXTS_PER_CALL)]
 

@@ -27,5 +27,20 @@ def test_many_shards_share_the_sessions_partitions_evenly(spark):
     assert shares.tolist() == [1 / tasks] * tasks
 
 
+def test_a_large_state_is_averaged_exactly_and_not_as_a_row_for_each_entry(spark, monkeypatch):
+    def move_some(state, batches):
+        shard = next(batches)["id"][0].as_py()
+        state[:: shard + 1] += np.arange(len(state))[:: shard + 1] * (-1) ** shard
+
+    rows, collected = spark.range(4), []
+    to_arrow = type(rows).toArrow
+    monkeypatch.setattr(type(rows), "toArrow", lambda table: collected.append(to_arrow(table)) or collected[-1])
+    state = train_round(rows, F.col("id"), 4, np.ones(100_000), move_some)
+    places = np.arange(len(state))
+    moves = [places * (-1) ** shard * (places % (shard + 1) == 0) for shard in range(4)]
+    np.testing.assert_array_equal(state, 1 + np.mean(moves, axis=0))
+    assert 0 < sum(map(len, collected)) < 100
+
+
 def test_without_rows_the_state_stays(spark):
     assert train_round(spark.range(0), F.col("id"), 3, np.ones(2), lambda *_: None).tolist() == [1, 1]
